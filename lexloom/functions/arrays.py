@@ -1,18 +1,29 @@
 """Helpers for array expressions."""
 
+import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and pass it to `use`.
+def bind(*values_then_use: Column | Callable[..., Column]) -> Column:
+    """`bind(a, b, use)` evaluates `a` and `b` once and passes them to `use`.
 
-    An expression written inside a lambda is evaluated again for every array element, which makes
-    long documents quadratic. A lambda variable is not.
+    An expression inside a lambda is evaluated again for every array element, which makes long
+    documents quadratic. Even a column is not safe there, as the optimizer may put its definition in
+    its place. A lambda variable is.
     """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    first, *others, use = values_then_use
+    if others:
+        return bind(first, lambda bound: bind(*others, partial(use, bound)))
+    return F.transform(F.array(first), lambda bound: use(bound))[0]
+
+
+def constant(values: list | dict, data_type: str) -> Column:
+    """A literal array or map, passed to the JVM in one call where `lit` makes several for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def or_empty(values: Column) -> Column:

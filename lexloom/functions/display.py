@@ -53,7 +53,7 @@ def summary(text: Column, words: Column) -> Column:
         chosen = bind(_best_first(sentences, stems), lambda best: _choose(sentences, best))
         return bind(chosen, lambda it: F.array_join(F.transform(it.texts, lambda s: _shorten(s, it.room)), "..."))
 
-    return bind(sentences, lambda sentences: bind(word_stems, lambda stems: summarise(sentences, stems)))
+    return bind(sentences, word_stems, summarise)
 
 
 def _sentence_score(sentence: Column, stems: Column) -> Column:

@@ -4,9 +4,7 @@ Each task stems only the distinct words it meets. Joining every token to a stemm
 would instead shuffle the whole corpus on its most skewed key.
 """
 
-import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,11 +27,12 @@ def _longest_first(rules: str) -> dict[str, str]:
 
 
 _PLURALS, _DOUBLE_SUFFIXES, _DERIVATIONS, _ENDINGS = map(_longest_first, (_STEP_1A, _STEP_2, _STEP_3, _STEP_4))
+_LETTER_KINDS = defaultdict(lambda: "c", str.maketrans("aeiouy", "vvvvvy"))
 
 
 def _shape(word: str) -> str:
     """The word with vowels as v and all else as c; y is a vowel after a consonant."""
-    shape = re.sub("[aeiou]", "v", re.sub("[^aeiouy]", "c", word))
+    shape = word.translate(_LETTER_KINDS)
     while "y" in shape:
         at = shape.index("y")
         shape = shape.replace("y", "v" if shape[:at].endswith("c") else "c", 1)
@@ -95,16 +94,27 @@ def stem_word(word: str, variant: str = "porter") -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
-def stem_words(words: Column, variant: str = "porter") -> Column:
-    """Stem every element of a non-null array of words; null elements stay null."""
-    if variant not in VARIANTS:
-        raise ValueError(f"unknown stemmer {variant!r}; choose from {VARIANTS}")
+def stem_array(words: pa.Array, variant: str = "porter") -> pa.Array:
+    """Stem an Arrow array of words, each distinct word once; nulls stay null."""
+    encoded = words.dictionary_encode()
+    stems = [stem_word(word, variant) for word in encoded.dictionary.to_pylist()]
+    return pa.array(stems, words.type).take(encoded.indices)
 
-    def stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        stem = lru_cache(maxsize=1 << 18)(stem_word)
-        for lists in batches:
-            encoded = lists.flatten().dictionary_encode()
-            stems = pa.array([stem(word, variant) for word in encoded.dictionary.to_pylist()], pa.string())
-            yield pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), stems.take(encoded.indices))
 
-    return F.arrow_udf(stem_batches, "array<string>")(words)
+def stem(word: Column, variant: str = "porter") -> Column:
+    """Stem a column of words."""
+
+    def stem_batch(words: pa.Array) -> pa.Array:
+        return stem_array(words, variant)
+
+    return F.arrow_udf(stem_batch, "string")(word)
+
+
+def stem_each(words: Column, variant: str = "porter") -> Column:
+    """Stem every element of a column of non-null arrays."""
+
+    def stem_batch(lists: pa.Array) -> pa.Array:
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pa.ListArray.from_arrays(offsets, stem_array(lists.flatten(), variant))
+
+    return F.arrow_udf(stem_batch, "array<string>")(words)

@@ -20,12 +20,15 @@ def _intersection(sets: Column) -> Column:
 def _window_starts(positions: Column, width: Column | int, needed: Column | int = 1) -> Column:
     """Ascending starts of the windows of `width` positions that hold `needed` of `positions`."""
 
-    def led_by(position: Column, i: Column) -> Column:
-        last_needed = F.get(positions, i + needed - 1)
-        earliest = F.greatest(last_needed - width + 1, F.get(positions, i - 1) + 1, F.lit(0))
-        return inclusive_range(earliest, F.when(last_needed.isNotNull(), position))
+    def starts(places: Column) -> Column:
+        def led_by(place: Column, i: Column) -> Column:
+            last_needed = F.get(places, i + needed - 1)
+            earliest = F.greatest(last_needed - width + 1, F.get(places, i - 1) + 1, F.lit(0))
+            return inclusive_range(earliest, F.when(last_needed.isNotNull(), place))
 
-    return F.flatten(F.transform(positions, led_by))
+        return F.flatten(F.transform(places, led_by))
+
+    return bind(positions, starts)
 
 
 def phrase_starts(members: Column) -> Column:
@@ -45,14 +48,14 @@ def near_starts(members: Column, width: Column) -> Column:
 def count_in_windows(positions: Column, starts: Column, width: Column) -> Column:
     """How many of `positions` lie in at least one of the windows at the ascending `starts`."""
 
-    def covered(bound: Column) -> Column:
+    def count(places: Column, openings: Column) -> Column:
         def until_next(start: Column, i: Column) -> Column:
-            room = F.least(F.get(bound, i + 1) - 1, F.try_element_at(positions, F.lit(-1))) - start
+            room = F.least(F.get(openings, i + 1) - 1, F.try_element_at(places, F.lit(-1))) - start
             return inclusive_range(start, start + F.least(room, width - 1))
 
-        return F.flatten(F.transform(bound, until_next))
+        return F.size(F.array_intersect(F.flatten(F.transform(openings, until_next)), places))
 
-    return F.size(F.array_intersect(positions, bind(starts, covered)))
+    return bind(positions, starts, count)
 
 
 def settle_shared_position(members: Column, width: Column, shared: int) -> Column:
@@ -76,7 +79,7 @@ def settle_shared_position(members: Column, width: Column, shared: int) -> Colum
 
 def ordered_count(first: Column, second: Column, width: int, length: Column) -> Column:
     """Occurrences of the first term that open a full window in which the second term follows."""
-    followed = bind(F.transform(second, lambda at: at - 1), lambda before: _window_starts(before, width - 1))
+    followed = _window_starts(F.transform(second, lambda at: at - 1), width - 1)
     return F.size(F.array_intersect(F.filter(first, lambda at: at + width <= length), followed))
 
 

@@ -5,7 +5,7 @@ gives the same rows, but needs a shuffle of the whole corpus and a sort-based ag
 positions. Here one vectorised sort per Arrow batch does it.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,27 +59,26 @@ def count_terms(
     field_masks: Column | None = None,
     fields: Sequence[str] = (),
     positions: Positions | None = None,
-    only: Collection[str] | None = None,
     leading: int | None = None,
+    rewrite: Callable[[pa.Array], pa.Array] | None = None,
 ) -> Column:
     """A document's length `dl`, its `n_terms` distinct terms, and their `vector` in code point order.
 
     Null elements of `terms` are dropped tokens and take no position. Bit i of the parallel
-    `field_masks` element puts an occurrence into `fields[i]`. With `only`, the vector is limited
-    to those terms, while lengths and positions still describe the whole document. With
-    `leading`, the document is taken to end after that many terms.
+    `field_masks` element puts an occurrence into `fields[i]`. With `leading`, the document is taken
+    to end after that many terms. `rewrite` changes the terms first, on the same trip to Python.
     """
 
     def count_batch(*columns: pa.Array) -> pa.Array:
-        return _count(columns[0], columns[1] if fields else None, fields, positions, only, leading)
+        return _count(columns[0], columns[1] if fields else None, fields, positions, leading, rewrite)
 
     # Declared non-deterministic so that a filter on the counts is not pushed down as a second evaluation.
     count = F.arrow_udf(count_batch, counts_type(fields, positions is not None)).asNondeterministic()
     return count(terms, field_masks) if fields else count(terms)
 
 
-def _count(terms, field_masks, fields, positions, only, leading) -> pa.StructArray:
-    flat = terms.flatten()
+def _count(terms, field_masks, fields, positions, leading, rewrite) -> pa.StructArray:
+    flat = rewrite(terms.flatten()) if rewrite else terms.flatten()
     vocabulary = pc.unique(flat).drop_null().sort()
     doc = pc.list_parent_indices(terms).to_numpy()
     code = pc.index_in(flat, vocabulary).fill_null(-1).to_numpy()
@@ -106,9 +105,6 @@ def _count(terms, field_masks, fields, positions, only, leading) -> pa.StructArr
     if fields:
         counts["field_len"] = _field_counts(doc[at], len(terms), mask[at], fields)
 
-    if only is not None:
-        wanted = _is_in(vocabulary, only)[code[at]]
-        at, opens_entry = at[wanted], opens_entry[wanted]
     entry_no, first = np.cumsum(opens_entry) - 1, at[opens_entry]
     entries = {"term": vocabulary.take(code[first]), "tf": np.bincount(entry_no, minlength=len(first))}
     if fields:

@@ -12,23 +12,17 @@ MAX_TOKEN_LENGTH = 2000
 MAX_DIGITS = 4
 MAX_REPEATS = 3
 
+# Java looks behind by whole code points only if the pattern itself holds a character beyond 16 bits.
+_LETTERS_AND_MARKS = r"\p{L}\p{Mn}\p{Mc}" + "\N{MATHEMATICAL BOLD CAPITAL A}"
+
 # Per alphabet, the regular-expression classes of a token's characters other than digits, and of its digits.
 ALPHABETS = {
     "ascii": (r"\p{Alpha}", r"\d"),
-    "unicode": (r"\p{L}\p{Mn}\p{Mc}", r"\p{Nd}"),
-    "social": (r"\p{L}\p{Mn}\p{Mc}@/", r"\p{Nd}"),
+    "unicode": (_LETTERS_AND_MARKS, r"\p{Nd}"),
+    "social": (_LETTERS_AND_MARKS + "@/", r"\p{Nd}"),
 }
 
 
-def _word_pattern(alphabet: str, max_length: int) -> str:
-    """Matches whole runs of token characters that pass the noise checks, in time linear in the text."""
-    letters, digit = ALPHABETS[alphabet]
-    character = f"[{letters}{digit}]"
-    few_digits = f"(?!(?:[{letters}]*+{digit}){{{MAX_DIGITS + 1}}})"
-    unrepeated = f"({character})(?!" + r"\1" * MAX_REPEATS + ")"
-    return f"(?<!{character}){few_digits}(?:{unrepeated}){{1,{max_length}}}+(?!{character})"
-
-
 def pattern_tokens(text: Column, pattern: str, lowercase: bool = True) -> Column:
     """Every match of a Java regular expression.
 
@@ -43,7 +37,14 @@ def word_tokens(
     text: Column, alphabet: str = "ascii", max_length: int = MAX_TOKEN_LENGTH, lowercase: bool = True
 ) -> Column:
     """Maximal runs of an alphabet's letters and digits, without noise such as '123456' or 'zzzz'."""
-    return pattern_tokens(text, _word_pattern(alphabet, max_length), lowercase)
+    letters, digit = ALPHABETS[alphabet]
+    character = f"[{letters}{digit}]"
+    # Repeats are rewritten as too many digits, which the word pattern then rejects. Looking for them
+    # within that pattern takes a lookahead at every character and twice as long.
+    marked = F.regexp_replace(text, f"({character})" + r"\1" * MAX_REPEATS, "0" * (MAX_DIGITS + 1))
+    few_digits = f"(?!{f'[{letters}]*+{digit}' * (MAX_DIGITS + 1)})"
+    word = f"(?<!{character}){few_digits}{character}{{1,{max_length}}}+(?!{character})"
+    return pattern_tokens(marked, word, lowercase)
 
 
 def whole_value(text: Column) -> Column:

@@ -6,7 +6,9 @@ statistics let a search skip the rest. Any number of segments are written by the
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -28,52 +30,76 @@ REJECTS = "rejects"
 # Each segment costs folders and a manifest entry; more than this in one write means a wrong segment column.
 MAX_SEGMENTS = 10_000
 
+# A task writes at least the first number of rows, and at most the second until there are too many to sample bounds for.
+_ROWS_PER_TASK = (20_000, 20_000_000)
+_MAX_TASKS = 100_000
+
 _SORT_KEYS = {"postings": ["term", "doc_id"], "lexicon": ["term"], "documents": ["doc_id"], "direct": ["doc_id"]}
 
 # Minimum and maximum cannot exclude a row group for a long list of query terms, but a Bloom filter can.
-_TERM_FILTERS = {"parquet.bloom.filter.enabled#term": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+_TERM_FILTERS = {"parquet.bloom.filter.enabled#term": "true"}
+
+SegmentStats = Mapping[int, CollectionStats]
 
 
 def build_index(documents: DataFrame, spec: IndexSpec, folder: str) -> StoredIndex:
     """Index tokenised documents into a folder that holds no index yet."""
     empty = StoredIndex.create(documents.sparkSession, folder, spec)
-    return with_merged_lexicon(add_vectors(empty, term_vectors(documents, spec))).commit()
+    index = add_vectors(empty, term_vectors(documents, spec))
+    return (with_merged_lexicon(index) if spec.term_ids else index).commit()
 
 
 def add_vectors(index: StoredIndex, vectors: DataFrame) -> StoredIndex:
     """Write term vectors as further tables of their segments, by default of a new one. Commits nothing."""
-    if "segment" not in vectors.columns:
-        vectors = vectors.withColumn("segment", F.lit(max(index.segments, default=-1) + 1))
-    with staged(vectors.withColumn("segment", F.col("segment").cast("long"))) as vectors:
-        if "problem" in vectors.columns:
-            index = with_rejects(index, vectors.select(*index.spec.meta, "problem", "detail"))
-            vectors = vectors.where(F.col("problem").isNull())
-        added = write_segments(index, vectors, invert(vectors))
+    with staged_vectors(index, vectors) as (index, documents, stats):
+        added = write_segments(index, stats, documents, invert(documents), documents)
     segments = {number: index.segments.get(number, Segment()) + segment for number, segment in added.items()}
-    return replace(index, segments={**index.segments, **segments}, merged_lexicon=None, n_terms=None)
+    return replace(index, segments={**index.segments, **segments}, merged_lexicon=None)
+
+
+@contextmanager
+def staged_vectors(index: StoredIndex, vectors: DataFrame) -> Iterator[tuple[StoredIndex, DataFrame, SegmentStats]]:
+    """Compute term vectors once: the index with any rejects attached, the documents, and their totals by segment."""
+    fields, next_segment = index.spec.fields, max(index.segments, default=-1) + 1
+    has_segments = "segment" in vectors.columns
+    is_document = F.col("problem").isNull() if "problem" in vectors.columns else F.lit(True)
+    vectors = vectors.withColumn("segment", (F.col("segment") if has_segments else F.lit(next_segment)).cast("long"))
+    counts = [*CollectionStats.aggregates(fields, is_document), F.count_if(~is_document).alias("n_rejects")]
+    with staged(vectors, *counts) as (vectors, totals):
+        if totals["n_rejects"]:
+            rejects = vectors.where(~is_document).select(*index.spec.meta, "problem", "detail")
+            index = with_attachment(index, REJECTS, rejects, extend=True)
+            logger.warning("%s: %d inputs were left out; see its table %r", index.folder, totals["n_rejects"], REJECTS)
+        documents = vectors.where(is_document)
+        if has_segments:
+            stats = _stats_by_segment(documents, fields)
+        else:
+            stats = {next_segment: CollectionStats.from_totals(totals, fields)} if totals["n_docs"] else {}
+        yield index, documents, stats
+
+
+def _stats_by_segment(documents: DataFrame, fields: Sequence[str]) -> SegmentStats:
+    rows = documents.groupBy("segment").agg(*CollectionStats.aggregates(fields)).take(MAX_SEGMENTS + 1)
+    if len(rows) > MAX_SEGMENTS or any(row.segment is None for row in rows):
+        raise ValueError(f"every document needs a segment, and one write takes at most {MAX_SEGMENTS} of them")
+    return {row.segment: CollectionStats.from_totals(row.asDict(), fields) for row in rows}
 
 
 def write_segments(
-    index: StoredIndex, documents: DataFrame, postings: DataFrame, direct: DataFrame | None = None
+    index: StoredIndex, stats: SegmentStats, documents: DataFrame, postings: DataFrame, direct: DataFrame | None
 ) -> dict[int, Segment]:
-    """Write all tables of the segments that `documents` name; they also hold the vectors unless `direct` does."""
-    stats = segment_stats(documents, index.spec)
-    with_terms = [number for number, totals in stats.items() if totals.n_postings]
+    """Write all tables of the segments in `stats`; `direct` only if the index has a direct index."""
 
     def write_inverted() -> dict:
-        written = write_table(index, "postings", postings, with_terms)
-        # Sorted postings collapse to one row per term and file before the lexicon's shuffle.
-        paths = [f"{index.folder}/{folder}" for folder in written.values()]
-        stored = read_folders(index.spark, paths, index.spec.schema("postings"))
-        lexicon = build_lexicon(stored, index.spec.fields, by=["segment"])
-        return {"postings": written, "lexicon": write_table(index, "lexicon", lexicon, with_terms)}
+        written = write_table(index, "postings", postings, stats)
+        return {"postings": written, "lexicon": write_lexicons(index, list(written.values()), stats)}
 
     def write_by_document(table: str, rows: DataFrame) -> dict:
         return {table: write_table(index, table, rows, stats)}
 
     writes = [write_inverted, partial(write_by_document, "documents", documents)]
     if index.spec.direct:
-        writes.append(partial(write_by_document, "direct", documents if direct is None else direct))
+        writes.append(partial(write_by_document, "direct", direct))
     tables = {table: folders for done in concurrently(index.spark, *writes) for table, folders in done.items()}
     return {
         number: Segment(totals, {table: [folders[number]] for table, folders in tables.items() if number in folders})
@@ -81,48 +107,56 @@ def write_segments(
     }
 
 
-def segment_stats(documents: DataFrame, spec: IndexSpec) -> dict[int, CollectionStats]:
-    rows = documents.groupBy("segment").agg(*CollectionStats.aggregates(spec.fields)).take(MAX_SEGMENTS + 1)
-    if len(rows) > MAX_SEGMENTS or any(row.segment is None for row in rows):
-        raise ValueError(f"every document needs a segment, and one write takes at most {MAX_SEGMENTS} of them")
-    return {row.segment: CollectionStats.from_totals(row.asDict(), spec.fields) for row in rows}
+def write_lexicons(index: StoredIndex, posting_folders: Sequence[str], stats: SegmentStats) -> dict[int, str]:
+    """Count stored postings. Being sorted, they collapse to one row per term and file before the shuffle."""
+    paths = [f"{index.folder}/{folder}" for folder in posting_folders]
+    postings = read_folders(index.spark, paths, index.spec.schema("postings"))
+    return write_table(index, "lexicon", build_lexicon(postings, index.spec.fields, by=["segment"]), stats)
 
 
 def write_table(
     index: StoredIndex,
     table: str,
     rows: DataFrame,
-    segments: Collection[int],
+    stats: SegmentStats,
     subfolders: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
 ) -> dict[int, str]:
-    """Write one sorted table for the `segments` that have rows in it, and return each one's new folder."""
+    """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it."""
+    by_term = table in ("postings", "lexicon")
+    segments = [number for number, totals in stats.items() if totals.n_postings or not by_term]
     if not segments:
         return {}
-    name = unique_name(table)
-    # Partition columns are not stored in the files, so the folders are named by a copy of `segment`.
-    rows = rows.select(*index.spec.schema(table).names, F.col("segment").alias("part"), *subfolders)
-    order = ["part", *subfolders, *_SORT_KEYS[table]]
-    if table == "postings" or len(segments) > 1:
-        rows = rows.repartitionByRange(*order)
-    writer = rows.sortWithinPartitions(*order).write.partitionBy("part", *subfolders)
+    name, is_split = unique_name(table), len(segments) > 1
+    rows = rows.select(*index.spec.schema(table).names, *subfolders)
+    if is_split:
+        # Partition columns are not stored in the files, so the folders are named by a copy of `segment`.
+        rows, subfolders = rows.withColumn("part", F.col("segment")), ["part", *subfolders]
+    order = [*subfolders, *_SORT_KEYS[table]]
+    if is_split or table == "postings":
+        whole = sum(stats.values(), CollectionStats())
+        n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
+        rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)
+    writer = rows.sortWithinPartitions(*order).write.partitionBy(*subfolders)
     writer.options(**_TERM_FILTERS, **(options or {})).parquet(f"{index.folder}/{name}")
-    return {number: f"{name}/part={number}" for number in segments}
+    return {number: f"{name}/part={number}" if is_split else name for number in segments}
+
+
+def _task_count(index: StoredIndex, n_rows: int, n_segments: int) -> int:
+    """Sized by the data, so that a micro-batch and a whole corpus both get files of a sensible size."""
+    fewest_rows, most_rows = _ROWS_PER_TASK
+    worthwhile = min(index.spark.sparkContext.defaultParallelism, max(n_segments, n_rows // fewest_rows))
+    return max(worthwhile, min(_MAX_TASKS, math.ceil(n_rows / most_rows)))
 
 
 def with_merged_lexicon(index: StoredIndex, entries: DataFrame | None = None) -> StoredIndex:
     """Store one lexicon for the whole index, from `entries` that add up to it or from all segments."""
-    own = index.folders_of("lexicon")
-    if len(own) == 1 and not index.spec.term_ids:
-        index = replace(index, merged_lexicon=own[0])
-    else:
-        lexicon = add_up_lexicons(index.table("lexicon") if entries is None else entries, index.spec.fields)
-        if index.spec.term_ids:
-            lexicon = number_rows(lexicon, ["term"], "term_id")
-        index = replace(index, merged_lexicon=unique_name("lexicon"))
-        writer = lexicon.sortWithinPartitions("term").write.options(**_TERM_FILTERS)
-        writer.parquet(f"{index.folder}/{index.merged_lexicon}")
-    return replace(index, n_terms=index.lexicon().count())
+    lexicon = add_up_lexicons(index.table("lexicon") if entries is None else entries, index.spec.fields)
+    if index.spec.term_ids:
+        lexicon = number_rows(lexicon, ["term"], "term_id")
+    folder = unique_name("lexicon")
+    lexicon.sortWithinPartitions("term").write.options(**_TERM_FILTERS).parquet(f"{index.folder}/{folder}")
+    return replace(index, merged_lexicon=folder)
 
 
 def with_attachment(index: StoredIndex, name: str, rows: DataFrame, extend: bool = False) -> StoredIndex:
@@ -131,11 +165,3 @@ def with_attachment(index: StoredIndex, name: str, rows: DataFrame, extend: bool
     rows.write.parquet(f"{index.folder}/{folder}")
     earlier = index.attachments.get(name, ()) if extend else ()
     return replace(index, attachments={**index.attachments, name: [*earlier, folder]})
-
-
-def with_rejects(index: StoredIndex, rows: DataFrame) -> StoredIndex:
-    """Quarantine the rows that have a `problem`, and log how many there are of each kind."""
-    index = with_attachment(index, REJECTS, rows.where(F.col("problem").isNotNull()), extend=True)
-    for problem, count in index.attachment(REJECTS).groupBy("problem").count().collect():
-        logger.warning("%s: %d inputs left out as %s", index.folder, count, problem)
-    return index

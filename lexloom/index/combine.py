@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.functions.arrays import constant
 from lexloom.index.build import with_merged_lexicon, write_segments
 from lexloom.index.inversion import add_up_lexicons
 from lexloom.index.model import CollectionStats, Index, IndexSpec, require_compatible
 from lexloom.index.store import StoredIndex
 from lexloom.operators.ordering import number_rows
-from lexloom.sources.parquet import store
+from lexloom.sources.parquet import read_folders, store
 
 
 def merge_indexes(indexes: Sequence[StoredIndex], folder: str) -> StoredIndex:
@@ -24,9 +25,13 @@ def merge_indexes(indexes: Sequence[StoredIndex], folder: str) -> StoredIndex:
     require_compatible([index.spec for index in indexes], same_meta=True)
     whole = federate(indexes, shift_ids=True)
     target = StoredIndex.create(indexes[0].spark, folder, replace(whole.spec, term_ids=indexes[0].spec.term_ids))
-    tables = [table for table in (whole.documents, whole.postings, whole.direct) if table is not None]
-    segments = write_segments(target, *(table.withColumn("segment", F.lit(0).cast("long")) for table in tables))
-    return with_merged_lexicon(replace(target, segments=segments)).commit()
+
+    def as_one_segment(table: DataFrame | None) -> DataFrame | None:
+        return None if table is None else table.withColumn("segment", F.lit(0).cast("long"))
+
+    tables = map(as_one_segment, (whole.documents, whole.postings, whole.direct))
+    merged = replace(target, segments=write_segments(target, {0: whole.stats} if whole.stats.n_docs else {}, *tables))
+    return (with_merged_lexicon(merged) if merged.spec.term_ids else merged).commit()
 
 
 def merge_lexicons(indexes: Sequence[StoredIndex], folder: str) -> DataFrame:
@@ -47,26 +52,46 @@ def federate(indexes: Sequence[StoredIndex], shift_ids: bool = False) -> Index:
     require_compatible(specs, same_meta=False)
     shared_meta = [key for key in specs[0].meta if all(key in other.meta for other in specs)]
     spec = replace(specs[0], meta=shared_meta, direct=all(other.direct for other in specs), term_ids=False)
-    shifts = _id_shifts(indexes) if shift_ids else [0] * len(indexes)
+    shifts = _id_shifts(indexes) if shift_ids else None
 
-    def united(table: str) -> DataFrame:
-        return _union(
-            _conform(index.table(table), spec, table).withColumns(
-                {"index_no": F.lit(index_no)} | ({"doc_id": F.col("doc_id") + shift} if shift else {})
-            )
-            for index_no, (index, shift) in enumerate(zip(indexes, shifts))
-        )
+    def by_document(table: str) -> DataFrame:
+        rows = united_table(indexes, spec, table)
+        if not shifts:
+            return rows
+        return rows.withColumn("doc_id", F.col("doc_id") + constant(shifts, "array<long>")[F.col("index_no")])
 
     return Index(
         spec,
         sum((index.stats for index in indexes), CollectionStats()),
-        united("postings"),
-        add_up_lexicons(_union(_conform(index.lexicon(), spec, "lexicon") for index in indexes), spec.fields),
-        united("documents"),
-        united("direct") if spec.direct else None,
+        by_document("postings"),
+        add_up_lexicons(united_table(indexes, spec, "lexicon"), spec.fields),
+        by_document("documents"),
+        by_document("direct") if spec.direct else None,
+        is_stored=True,
     )
 
 
+def united_table(indexes: Sequence[StoredIndex], spec: IndexSpec, table: str) -> DataFrame:
+    """The rows of one table of all indexes, with the `index_no` they are from.
+
+    Neighbouring indexes with the same settings and different segment numbers, as shards have, share
+    a scan. The plan therefore stays small however many shards there are.
+    """
+    scans: list[tuple[IndexSpec, dict[int, int], list[str]]] = []
+    for index_no, index in enumerate(indexes):
+        if not scans or scans[-1][0] != index.spec or scans[-1][1].keys() & index.segments.keys():
+            scans.append((index.spec, {}, []))
+        _, owners, paths = scans[-1]
+        owners.update(dict.fromkeys(index.segments, index_no))
+        paths.extend(f"{index.folder}/{folder}" for folder in index.folders_of(table))
+
+    def scan(own_spec: IndexSpec, owners: dict[int, int], paths: list[str]) -> DataFrame:
+        rows = _conform(read_folders(indexes[0].spark, paths, own_spec.schema(table)), spec, table)
+        return rows.withColumn("index_no", constant(owners, "map<string, int>")[F.col("segment").cast("string")])
+
+    return _union(scan(*members) for members in scans)
+
+
 def _id_shifts(indexes: Sequence[StoredIndex]) -> list[int]:
     """How far each index's ids move so that its lowest follows the highest before it."""
     shifts, next_free = [], None
@@ -79,10 +104,7 @@ def _id_shifts(indexes: Sequence[StoredIndex]) -> list[int]:
 
 def _conform(table: DataFrame, spec: IndexSpec, name: str) -> DataFrame:
     """The columns that `spec` gives the table; casting a struct renames its fields by place."""
-    columns = [column for column in spec.schema(name) if column.name != "segment"]
-    if all(table.schema[column.name].dataType == column.dataType for column in columns):
-        return table.select(*(column.name for column in columns))
-    return table.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+    return table.select(*(F.col(it.name).cast(it.dataType) for it in spec.schema(name) if it.name in table.columns))
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:

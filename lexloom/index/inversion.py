@@ -5,17 +5,14 @@ fields, and the spec's metadata columns. It may also name its `segment`. A row w
 no document: it only travels along, with its `detail`, to be stored in the index's reject table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import or_empty
 from lexloom.functions.numeric import or_zero
-from lexloom.functions.term_vectors import count_terms
-from lexloom.index.model import CollectionStats, Index, IndexSpec
-from lexloom.operators.joins import Lookup
-from lexloom.runtime.scratch import materialize_with_totals
+from lexloom.index.model import IndexSpec
 
 
 def _present(table: DataFrame, *columns: str) -> list[str]:
@@ -32,10 +29,15 @@ def sum_by_field(column: str, fields: Sequence[str], name: str) -> list[Column]:
     return [F.struct(*sums).alias(name)] if fields else []
 
 
-def term_vectors(documents: DataFrame, spec: IndexSpec, only: Collection[str] | None = None) -> DataFrame:
+def term_vectors(documents: DataFrame, spec: IndexSpec) -> DataFrame:
     """Analyse and count every tokenised document, without a shuffle."""
-    terms = spec.analyzer.normalize(or_empty(F.col("tokens")))
-    counts = count_terms(terms, F.col("field_masks"), spec.fields, spec.positions, only, spec.leading_terms)
+    counts = spec.analyzer.count(
+        or_empty(F.col("tokens")),
+        field_masks=F.col("field_masks"),
+        fields=spec.fields,
+        positions=spec.positions,
+        leading=spec.leading_terms,
+    )
     carried = _present(documents, "segment", "problem", "detail")
     counted = documents.select(F.col("doc_id").cast("long"), *carried, *_stored_meta(spec), counts.alias("_counts"))
     return _as_indexed(counted.select("*", "_counts.*").drop("_counts"), spec)
@@ -95,29 +97,8 @@ def build_lexicon(postings: DataFrame, fields: Sequence[str] = (), by: Sequence[
     )
 
 
-def add_up_lexicons(entries: DataFrame, fields: Sequence[str], *extra: Column) -> DataFrame:
+def add_up_lexicons(entries: DataFrame, fields: Sequence[str], *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """One entry per term from the entries of lexicons over disjoint sets of documents."""
-    return entries.groupBy("term").agg(
+    return entries.groupBy(*by, "term").agg(
         F.sum("df").alias("df"), F.sum("cf").alias("cf"), *sum_by_field("field_cf", fields, "field_cf"), *extra
     )
-
-
-def transient_index(documents: DataFrame, spec: IndexSpec, for_terms: DataFrame | None = None) -> Index:
-    """Index tokenised documents for this session only, in one pass and without sorting postings.
-
-    For a single batch of queries this is much cheaper than storing an index. With `for_terms`,
-    postings are kept only for the values of its `term` column, if they are few enough to list.
-    """
-    only = None if for_terms is None else Lookup(for_terms.select("term").distinct()).keys("term")
-    vectors, totals = materialize_with_totals(
-        term_vectors(documents, spec, only), *CollectionStats.aggregates(spec.fields)
-    )
-    postings = invert(vectors)
-    return Index(
-        spec,
-        CollectionStats.from_totals(totals, spec.fields),
-        postings,
-        build_lexicon(postings, spec.fields),
-        documents=vectors.drop("vector"),
-        direct=vectors.drop(*spec.meta) if for_terms is None else None,
-    )

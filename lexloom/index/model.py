@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from lexloom.functions.term_vectors import Positions, counts_type, field_counts_type
 from lexloom.operators.analysis import Analyzer, Plugin
+from lexloom.operators.joins import Lookup
 
 # A token's fields are the bits of one signed 32-bit integer.
 MAX_FIELDS = 31
@@ -97,15 +98,17 @@ class CollectionStats:
         return n_tokens / self.n_docs if self.n_docs else 0.0
 
     @staticmethod
-    def aggregates(fields: Sequence[str]) -> list[Column]:
-        """The aggregates over a documents table that `from_totals` reads."""
-        return [
-            F.count("*").alias("n_docs"),
-            F.count_if(F.col("dl") == 0).alias("n_empty"),
-            F.sum("dl").alias("n_tokens"),
-            F.sum("n_terms").alias("n_postings"),
-            *(F.sum(F.col("field_len")[name]).alias(f"field_{i}") for i, name in enumerate(fields)),
-        ]
+    def aggregates(fields: Sequence[str], is_document: Column | None = None) -> list[Column]:
+        """The aggregates that `from_totals` reads, over all rows or over those that stand for a document."""
+        amounts = {
+            "n_docs": F.lit(1),
+            "n_empty": (F.col("dl") == 0).cast("int"),
+            "n_tokens": F.col("dl"),
+            "n_postings": F.col("n_terms"),
+            **{f"field_{i}": F.col("field_len")[name] for i, name in enumerate(fields)},
+        }
+        counts = F.lit(True) if is_document is None else is_document
+        return [F.sum(F.when(counts, amount)).alias(name) for name, amount in amounts.items()]
 
     @classmethod
     def from_totals(cls, totals: Mapping[str, int | None], fields: Sequence[str]) -> "CollectionStats":
@@ -131,6 +134,13 @@ class Index:
     lexicon: DataFrame
     documents: DataFrame
     direct: DataFrame | None = None
+    is_stored: bool = False
+
+    def fetch(self, table: str, wanted: Lookup) -> DataFrame:
+        """Join a table with the wanted terms or doc_ids. A stored table is read only where it can have them."""
+        rows, key = getattr(self, table), "term" if table in ("postings", "lexicon") else "doc_id"
+        rows = wanted.prune(rows, key) if self.is_stored else rows
+        return wanted.join(rows, [key], spread_by=None if table == "lexicon" else "doc_id")
 
 
 def require_compatible(specs: Sequence[IndexSpec], same_meta: bool) -> None:

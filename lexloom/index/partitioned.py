@@ -3,7 +3,6 @@
 import logging
 import math
 import string
-from collections.abc import Collection
 from dataclasses import replace
 from functools import partial
 
@@ -11,17 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.ranges import range_number
-from lexloom.index.build import MAX_SEGMENTS, add_vectors, segment_stats, with_merged_lexicon, write_table
-from lexloom.index.inversion import build_lexicon, invert, term_vectors
+from lexloom.index.build import (
+    MAX_SEGMENTS,
+    add_vectors,
+    staged_vectors,
+    with_merged_lexicon,
+    write_lexicons,
+    write_table,
+)
+from lexloom.index.inversion import invert, term_vectors
 from lexloom.index.model import IndexSpec
-from lexloom.index.segments import with_segment_totals
 from lexloom.index.store import Segment, StoredIndex
 from lexloom.operators.ordering import number_rows
 from lexloom.runtime import folders
 from lexloom.runtime.commits import CommitLog
 from lexloom.runtime.concurrency import concurrently
-from lexloom.runtime.scratch import staged, unique_name
-from lexloom.sources.parquet import read_folders
+from lexloom.runtime.scratch import unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +47,7 @@ def shard_by_range(documents: DataFrame, spec: IndexSpec, folder: str, n_shards:
     ids = number_rows(documents.select("doc_id"), ["doc_id"], "number")
     shard_size = max(1, math.ceil(ids.count() / n_shards))
     firsts = sorted(row.doc_id for row in ids.where(F.col("number") % shard_size == 0).collect())
-    names = [str(number) for number in range(len(firsts))]
+    names = [str(number) for number in range(len(firsts) or 1)]
     return _write_shards(documents, range_number(F.col("doc_id"), firsts[1:]), names, spec, folder)
 
 
@@ -54,7 +58,7 @@ def shard_by_value(documents: DataFrame, spec: IndexSpec, folder: str, column: s
     names = sorted(value for (value,) in documents.select(name).distinct().take(MAX_SEGMENTS + 1))
     if len(names) > MAX_SEGMENTS:
         raise ValueError(f"{column} has more than {MAX_SEGMENTS} values, too many for an index each")
-    return _write_shards(documents, range_number(name, names[1:]), names, spec, folder)
+    return _write_shards(documents, range_number(name, names[1:]), names or [""], spec, folder)
 
 
 def load_shards(spark: SparkSession, folder: str) -> dict[str, StoredIndex]:
@@ -65,13 +69,6 @@ def load_shards(spark: SparkSession, folder: str) -> dict[str, StoredIndex]:
     return {name: StoredIndex.load(spark, f"{folder}/{shard}") for name, shard in log.read(version).items()}
 
 
-def shard_lexicons(spark: SparkSession, shards: Collection[StoredIndex], spec: IndexSpec) -> DataFrame:
-    """The lexicons of the shards of one build in a single scan, with each `segment`'s n_docs and n_tokens."""
-    paths = [f"{shard.folder}/{name}" for shard in shards for name in shard.folders_of("lexicon")]
-    segments = {number: segment for shard in shards for number, segment in shard.segments.items()}
-    return with_segment_totals(read_folders(spark, paths, spec.schema("lexicon")), segments)
-
-
 def _refuse_existing(spark: SparkSession, folder: str) -> None:
     if StoredIndex.exists(spark, folder) or StoredIndex.exists(spark, folder, _SHARD_LIST):
         raise FileExistsError(f"there already is an index in {folder}")
@@ -91,13 +88,15 @@ def _write_shards(
         for table, name in moved.items():
             folders.move(spark, f"{folder}/{segment.folders[table][0]}", f"{home}/{name}")
         own = Segment(segment.stats, {table: [name] for table, name in moved.items()})
-        shard = StoredIndex(spark, home, spec, segments={number: own}, merged_lexicon=moved.get("lexicon"))
+        shard = StoredIndex(spark, home, spec, segments={number: own})
         if StoredIndex.exists(spark, home):
             shard = replace(shard, version=StoredIndex.load(spark, home).version)
         return (with_merged_lexicon(shard) if spec.term_ids else shard).commit()
 
-    numbers = sorted(built.segments)
-    shards = concurrently(spark, *(partial(separate, number, built.segments[number]) for number in numbers))
+    # No documents at all make one empty shard, so that there always is something to open.
+    segments = built.segments or {0: Segment()}
+    numbers = sorted(segments)
+    shards = concurrently(spark, *(partial(separate, number, segments[number]) for number in numbers))
     CommitLog(spark, f"{folder}/{_SHARD_LIST}").commit({names[n]: f"shard-{n}" for n in numbers}, based_on=0)
     return {names[number]: shard for number, shard in zip(numbers, shards)}
 
@@ -115,17 +114,15 @@ def write_pieces(documents: DataFrame, spec: IndexSpec, folder: str) -> None:
     index = StoredIndex.create(documents.sparkSession, folder, spec)
     if StoredIndex.exists(index.spark, folder, _PIECE_MANIFESTS):
         raise FileExistsError(f"{folder} already holds pieces that wait to be finished")
-    with staged(term_vectors(documents, spec).withColumn("segment", F.lit(0).cast("long"))) as vectors:
-        stats = segment_stats(vectors, spec)
-        with_terms = [number for number, totals in stats.items() if totals.n_postings]
+    with staged_vectors(index, term_vectors(documents, spec)) as (index, vectors, stats):
         postings = invert(vectors).withColumn("piece", piece_of(F.col("term")))
-        written = concurrently(
-            index.spark,
-            partial(write_table, index, "postings", postings, with_terms, ["piece"]),
-            partial(write_table, index, "documents", vectors, stats),
-        )
-    tables = {table: list(by_segment.values()) for table, by_segment in zip(("postings", "documents"), written)}
-    replace(index, segments={number: Segment(stats[number], tables) for number in stats}).commit(_PIECE_MANIFESTS)
+        writes = {"postings": partial(write_table, index, "postings", postings, stats, ["piece"])}
+        for table in ["documents", "direct"] if spec.direct else ["documents"]:
+            writes[table] = partial(write_table, index, table, vectors, stats)
+        index = replace(index, segments={number: Segment(totals) for number, totals in stats.items()})
+        for table, written in zip(writes, concurrently(index.spark, *writes.values())):
+            index = index.with_table(table, written)
+    index.commit(_PIECE_MANIFESTS)
 
 
 def finish_pieces(spark: SparkSession, folder: str) -> StoredIndex:
@@ -133,10 +130,8 @@ def finish_pieces(spark: SparkSession, folder: str) -> StoredIndex:
     if StoredIndex.exists(spark, folder):
         return StoredIndex.load(spark, folder)
     index = replace(StoredIndex.load(spark, folder, log=_PIECE_MANIFESTS), version=0)
-    lexicon = build_lexicon(index.table("postings"), index.spec.fields, by=["segment"])
-    written = write_table(index, "lexicon", lexicon, [0] if index.stats.n_postings else [])
-    finished = {n: index.segments[n] + Segment(folders={"lexicon": [name]}) for n, name in written.items()}
-    index = with_merged_lexicon(replace(index, segments={**index.segments, **finished})).commit()
+    index = index.with_table("lexicon", write_lexicons(index, index.folders_of("postings"), index.stats_by_segment))
+    index = with_merged_lexicon(index).commit()
     filled = {piece for (piece,) in index.lexicon().select(piece_of(F.col("term"))).distinct().collect()}
     if empty := sorted(set(range(len(_PIECE_BOUNDS) + 1)) - filled):
         logger.warning("%s: pieces without terms: %s", folder, empty)

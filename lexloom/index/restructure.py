@@ -1,7 +1,7 @@
 """Derive further structures from a stored index, or lay it out anew, without reading any text."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,8 @@ def add_direct_index(index: StoredIndex) -> StoredIndex:
     if any(segment.stats.n_postings and "postings" not in segment.folders for segment in index.segments.values()):
         raise FileNotFoundError(f"the index in {index.folder} has no postings to transpose")
     vectors = vectors_from_counts(index.table("documents"), index.table("postings"), replace(index.spec, meta=()))
-    written = write_table(index, "direct", vectors, index.segments)
-    return replace(_with_table(index, "direct", written), spec=replace(index.spec, direct=True)).commit()
+    written = write_table(index, "direct", vectors, index.stats_by_segment)
+    return replace(index.with_table("direct", written), spec=replace(index.spec, direct=True)).commit()
 
 
 def add_reverse_meta(index: StoredIndex, keys: Sequence[str]) -> StoredIndex:
@@ -53,14 +53,13 @@ def relayout_postings(index: StoredIndex, n_ranges: int, compression: str) -> St
         raise ValueError("n_ranges must be at least 1")
     range_no = range_number(F.col("term"), _balanced_bounds(index, n_ranges))
     postings = index.table("postings").withColumn("range_no", range_no)
-    with_terms = [number for number, segment in index.segments.items() if segment.stats.n_postings]
-    written = write_table(index, "postings", postings, with_terms, ["range_no"], {"compression": compression})
-    return _with_table(index, "postings", written).commit()
+    written = write_table(index, "postings", postings, index.stats_by_segment, ["range_no"], {"compression": compression})
+    return index.with_table("postings", written).commit()
 
 
 def subfolder_number(name: str) -> Column:
     """For rows scanned from a table that was written in `name=N` subfolders, that N."""
-    return F.regexp_extract("_metadata.file_path", rf"/{name}=(\d+)/[^/]*\z", 1).cast("int")
+    return F.substring_index(F.substring_index(F.input_file_name(), f"/{name}=", -1), "/", 1).cast("int")
 
 
 def _balanced_bounds(index: StoredIndex, n_ranges: int) -> list[str]:
@@ -69,11 +68,3 @@ def _balanced_bounds(index: StoredIndex, n_ranges: int) -> list[str]:
     share = max(1, index.stats.n_postings) / n_ranges
     firsts = placed.groupBy(F.floor(F.col("before") / share)).agg(F.min("term").alias("term")).collect()
     return sorted(row.term for row in firsts)[1:n_ranges]
-
-
-def _with_table(index: StoredIndex, table: str, written: Mapping[int, str]) -> StoredIndex:
-    changed = {
-        number: replace(index.segments[number], folders={**index.segments[number].folders, table: [folder]})
-        for number, folder in written.items()
-    }
-    return replace(index, segments={**index.segments, **changed})

@@ -39,9 +39,9 @@ class Segment:
 class StoredIndex:
     """One version of the index in `folder`.
 
-    `merged_lexicon` is the folder of the lexicon over all segments, with `n_terms` entries. Without
-    it, readers add up the segments' lexicons. `attachments` are further tables, such as rejected
-    input. `applied` holds each writer's last batch number, so that a repeated batch can be ignored.
+    `merged_lexicon` is the folder of the lexicon over all segments. Without it, readers add up the
+    segments' lexicons. `attachments` are further tables, such as rejected input. `applied` holds each
+    writer's last batch number, so that a repeated batch can be ignored.
     """
 
     spark: SparkSession = field(repr=False, compare=False)
@@ -50,7 +50,6 @@ class StoredIndex:
     version: int = 0
     segments: Mapping[int, Segment] = field(default_factory=dict, repr=False)
     merged_lexicon: str | None = None
-    n_terms: int | None = None
     attachments: Mapping[str, Sequence[str]] = field(default_factory=dict)
     applied: Mapping[str, int] = field(default_factory=dict)
 
@@ -69,11 +68,16 @@ class StoredIndex:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, folder: str, plugins: Iterable[Plugin] = (), log: str = MANIFESTS
+        cls,
+        spark: SparkSession,
+        folder: str,
+        plugins: Iterable[Plugin] = (),
+        version: int | None = None,
+        log: str = MANIFESTS,
     ) -> "StoredIndex":
-        """The newest committed version."""
+        """The newest committed version, or the given one."""
         commits = CommitLog(spark, f"{folder}/{log}")
-        if not (version := commits.version()):
+        if not (version := version or commits.version()):
             raise FileNotFoundError(f"there is no complete index in {folder}")
         record = commits.read(version)
         segments = {
@@ -89,7 +93,6 @@ class StoredIndex:
             "spec": self.spec.to_record(),
             "segments": {number: asdict(segment) for number, segment in sorted(self.segments.items())},
             "merged_lexicon": self.merged_lexicon,
-            "n_terms": self.n_terms,
             "attachments": self.attachments,
             "applied": self.applied,
         }
@@ -102,12 +105,24 @@ class StoredIndex:
         nothing = CollectionStats(field_tokens=[0] * len(self.spec.fields))
         return sum((segment.stats for segment in self.segments.values()), nothing)
 
+    @property
+    def stats_by_segment(self) -> dict[int, CollectionStats]:
+        return {number: segment.stats for number, segment in self.segments.items()}
+
+    def with_table(self, table: str, written: Mapping[int, str]) -> "StoredIndex":
+        """The state in which each segment in `written` has that one folder for the table."""
+        changed = {
+            number: replace(self.segments[number], folders={**self.segments[number].folders, table: [folder]})
+            for number, folder in written.items()
+        }
+        return replace(self, segments={**self.segments, **changed})
+
     def only(self, numbers: Iterable[int]) -> "StoredIndex":
         """A view of some segments, with statistics from those alone. The others are not even listed."""
         chosen = {number: self.segments[number] for number in numbers}
         if len(chosen) == len(self.segments):
             return self
-        return replace(self, segments=chosen, merged_lexicon=None, n_terms=None)
+        return replace(self, segments=chosen, merged_lexicon=None)
 
     def newest(self, n_segments: int) -> "StoredIndex":
         if n_segments < 1:
@@ -124,11 +139,19 @@ class StoredIndex:
     def lexicon(self) -> DataFrame:
         """The lexicon over all segments."""
         if self.merged_lexicon is None:
-            return add_up_lexicons(self.table("lexicon"), self.spec.fields)
+            entries = self.table("lexicon").drop("segment")
+            return add_up_lexicons(entries, self.spec.fields) if len(self.folders_of("lexicon")) > 1 else entries
         columns = [column for column in self.spec.schema("lexicon") if column.name != "segment"]
         term_id = [T.StructField("term_id", T.LongType())] if self.spec.term_ids else []
         return self._read([self.merged_lexicon], T.StructType(columns + term_id))
 
+    def segment_lexicons(self) -> DataFrame:
+        """One entry per `segment` and term, also where several batches have written to a segment."""
+        entries = self.table("lexicon")
+        if all(len(segment.folders.get("lexicon", ())) <= 1 for segment in self.segments.values()):
+            return entries
+        return add_up_lexicons(entries, self.spec.fields, by=["segment"])
+
     def attachment(self, name: str) -> DataFrame:
         if name not in self.attachments:
             raise FileNotFoundError(f"the index in {self.folder} has no table {name!r}")
@@ -136,7 +159,8 @@ class StoredIndex:
 
     def open(self) -> Index:
         direct = self.table("direct") if self.spec.direct else None
-        return Index(self.spec, self.stats, self.table("postings"), self.lexicon(), self.table("documents"), direct)
+        tables = self.table("postings"), self.lexicon(), self.table("documents"), direct
+        return Index(self.spec, self.stats, *tables, is_stored=True)
 
     def folders_in_use(self) -> set[str]:
         """The relative data folders that this version reads."""

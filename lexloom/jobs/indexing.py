@@ -33,11 +33,18 @@ def index_table(
     documents: DataFrame, folder: str, spec: IndexSpec, id_column: str = "doc_id", text_columns: Sequence[str] = ()
 ) -> StoredIndex:
     """Index any table with a unique integer id. The text is in the columns named like the fields, unless given."""
+    return build_index(tokenize_table(documents, spec, id_column, text_columns), spec, folder)
+
+
+def tokenize_table(
+    documents: DataFrame, spec: IndexSpec, id_column: str = "doc_id", text_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The first half of `index_table`, for those who shard, append or stream the tokenised documents."""
     columns = text_columns or spec.fields
     if not columns or (spec.fields and len(columns) != len(spec.fields)):
         raise ValueError("name one text column for each field, or any number for an index without fields")
-    tokenized = tokenize_columns(documents.withColumn("doc_id", F.col(id_column)), columns, spec.analyzer)
-    return build_index(tokenized.select("doc_id", "tokens", "field_masks", *spec.meta), spec, folder)
+    tokenized = tokenize_columns(documents, columns, spec.analyzer)
+    return tokenized.select(F.col(id_column).alias("doc_id"), "tokens", "field_masks", *spec.meta)
 
 
 def index_first_copies(documents: DataFrame, folder: str, spec: IndexSpec) -> StoredIndex:

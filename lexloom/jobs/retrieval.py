@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lexloom.index.model import Index
 from lexloom.models.evidence import Model
+from lexloom.operators.clauses import analyze_clauses
 from lexloom.operators.feedback import Expansion, expand, expand_from_top, search_expanded
 from lexloom.operators.metadata import attach_meta
 from lexloom.operators.ordering import DEFAULT_DEPTH
 from lexloom.operators.queries import prepare_queries, strip_operators
 from lexloom.operators.results import result_pages
 from lexloom.operators.search import DEFAULT_MODEL, positive_only, search
+from lexloom.operators.structured import structured_search
 from lexloom.runtime.scratch import materialize
 from lexloom.sources.text_output import write_queries, write_run
 
@@ -22,7 +24,7 @@ def batch_search(
     topics: DataFrame,
     output: str,
     model: Model = DEFAULT_MODEL,
-    k: int = DEFAULT_DEPTH,
+    k: int | None = DEFAULT_DEPTH,
     keys: Sequence[str] = ("docno",),
 ) -> DataFrame:
     """Write each topic's positively scored top `k`, with the metadata `keys`, as a run file; return its rows."""
@@ -30,12 +32,24 @@ def batch_search(
     return _publish(index, run, output, keys)
 
 
+def clause_search(
+    index: Index,
+    clauses: DataFrame,
+    output: str,
+    model: Model = DEFAULT_MODEL,
+    k: int | None = DEFAULT_DEPTH,
+    keys: Sequence[str] = ("docno",),
+) -> DataFrame:
+    """Write and return the run for structured queries, given as a table of clauses."""
+    return _publish(index, structured_search(index, analyze_clauses(clauses, index.spec.analyzer), model, k), output, keys)
+
+
 def feedback_search(
     index: Index,
     topics: DataFrame,
     output: str,
     model: Model = DEFAULT_MODEL,
-    k: int = DEFAULT_DEPTH,
+    k: int | None = DEFAULT_DEPTH,
     keys: Sequence[str] = ("docno",),
     expansion: Expansion = Expansion(),
     feedback: DataFrame | None = None,

@@ -6,15 +6,18 @@ an index, so that queries are always analysed the way the documents were.
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import or_empty
+from lexloom.functions.language_stems import stem_in
 from lexloom.functions.numeric import or_zero
-from lexloom.functions.porter import stem_words
+from lexloom.functions.porter import VARIANTS, stem_array, stem_each
+from lexloom.functions.suffix_rules import LANGUAGES
+from lexloom.functions.term_vectors import count_terms
 from lexloom.functions.tokens import MAX_TOKEN_LENGTH, Tokenizer, whole_value, word_tokens
 
 # A stage maps an array of terms to an array of the same length, with null for each dropped term.
@@ -60,8 +63,26 @@ class Stem:
 
     variant: str = "porter"
 
+    def __post_init__(self):
+        if self.variant not in VARIANTS:
+            raise ValueError(f"unknown stemmer {self.variant!r}; choose from {VARIANTS}")
+
     def __call__(self, terms: Column) -> Column:
-        return stem_words(terms, self.variant)
+        return stem_each(terms, self.variant)
+
+
+@dataclass(frozen=True)
+class StemLanguage:
+    """Strip the suffixes of a language other than English, given by its two-letter code."""
+
+    language: str
+
+    def __post_init__(self):
+        if self.language not in LANGUAGES:
+            raise ValueError(f"no suffix rules for {self.language!r}; choose from {list(LANGUAGES)}")
+
+    def __call__(self, terms: Column) -> Column:
+        return F.transform(terms, lambda term: stem_in(term, self.language))
 
 
 @dataclass(frozen=True)
@@ -92,7 +113,7 @@ def term_stage(name: str, change: Callable[[Column], Column]) -> Plugin:
     return Plugin(name, lambda terms: F.transform(terms, lambda term: F.when(term.isNotNull(), change(term))))
 
 
-_BUILT_IN = {step.__name__: step for step in (Words, WholeValue, DropWords, Stem, Crop)}
+_BUILT_IN = {step.__name__: step for step in (Words, WholeValue, DropWords, Stem, StemLanguage, Crop)}
 
 
 @dataclass(frozen=True)
@@ -117,6 +138,13 @@ class Analyzer:
         protected = list(self.protected)
         return F.zip_with(tokens, terms, lambda token, term: F.when(token.isin(protected), token).otherwise(term))
 
+    def count(self, tokens: Column, **settings) -> Column:
+        """`count_terms` of the tokens' terms. A final stemmer runs inside it, which spares a trip to Python."""
+        if self.stages and isinstance(self.stages[-1], Stem) and not self.protected:
+            unstemmed = replace(self, stages=self.stages[:-1]).normalize(tokens)
+            return count_terms(unstemmed, rewrite=partial(stem_array, variant=self.stages[-1].variant), **settings)
+        return count_terms(self.normalize(tokens), **settings)
+
     def terms(self, *texts: Column) -> Column:
         """The terms of one or more texts, in order."""
         return F.array_compact(self.normalize(self.tokens(*texts)))

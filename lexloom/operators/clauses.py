@@ -66,9 +66,8 @@ def match_near(index: Index, clauses: DataFrame) -> DataFrame:
 
 def satisfied_by_position(index: Index, clauses: DataFrame, *keep: str) -> DataFrame:
     """`clause_id`, `doc_id`, `qid` and the `keep` columns wherever a phrase or near clause holds."""
-    is_phrase = F.col("kind") == "phrase"
+    held, is_phrase = _hold_all_members(index, clauses, "kind", *keep), F.col("kind") == "phrase"
     starts = F.when(is_phrase, positions.phrase_starts(F.col("members"))).otherwise(_near_starts(index))
-    held = _hold_all_members(index, clauses, "kind", *keep)
     return held.where(F.size(starts) > 0).select("clause_id", "doc_id", "qid", *keep)
 
 

@@ -58,24 +58,25 @@ def feedback_terms(index: Index, queries: DataFrame, feedback: DataFrame, min_do
     """
     if index.direct is None:
         raise ValueError("query expansion needs an index with a direct index")
-    vectors = Lookup(feedback.select("qid", "doc_id")).fetch(index.direct, ["doc_id"])
+    vectors = index.fetch("direct", Lookup(feedback).reduced(lambda rows: rows.select("qid", "doc_id")))
     # A row without a term stands for a whole document, so one aggregate counts terms and documents.
     entries = F.arrays_zip(F.col("vector.term").alias("term"), F.col("vector.tf").alias("x"))
     whole = F.struct(F.lit(None).cast("string").alias("term"), F.col("dl").alias("x"))
     seen = vectors.select("qid", F.inline(F.array_append(entries, whole)))
-    counts = materialize(
+    counts = Lookup(
         seen.unionByName(queries.select("qid", "term"), allowMissingColumns=True)
         .groupBy("qid", "term")
         .agg(F.sum("x").alias("x"), F.count("x").alias("fb_df"), F.some(F.col("x").isNull()).alias("in_query"))
     )
     is_total = F.col("term").isNull()
-    sizes = counts.groupBy("qid").agg(
+    totals = [
         F.max(F.when(is_total, F.col("x"))).alias("fb_length"),
         F.max(F.when(is_total, F.col("fb_df"))).alias("fb_docs"),
         F.count_if("in_query").alias("query_size"),
-    )
-    terms = Lookup(sizes).join(counts.dropna(), ["qid"], spread_by="term").where(is_supported(min_docs))
-    return Lookup(terms).fetch(index.lexicon.select("term", "cf"), ["term"], spread_by=None)
+    ]
+    sizes = counts.reduced(lambda rows: rows.groupBy("qid").agg(*totals))
+    terms = index.fetch("lexicon", counts).where(F.col("fb_df") > 0).select(*counts.table.columns, "cf")
+    return sizes.join(terms, ["qid"], spread_by="term").where(is_supported(min_docs))
 
 
 def expand_from_terms(
@@ -146,22 +147,25 @@ def search_until_stable(
     """
     if max_passes < 1:
         raise ValueError("max_passes must be at least 1")
-    feedback = materialize(top_documents(search(index, queries, model, FEEDBACK_DOCUMENTS, after=[positive_only])))
+    feedback = Lookup(search(index, queries, model, FEEDBACK_DOCUMENTS, after=[positive_only]))
     finished = []
     for passes in range(1, max_passes + 1):
-        active = materialize(queries.join(feedback, "qid", "left_semi"))
-        run = materialize(search_expanded(index, expand(index, active, feedback, expansion), model, k))
-        verdicts, totals = materialize_with_totals(
-            _same_documents(feedback, top_documents(run)), F.count_if(~F.col("converged")).alias("moving")
+        active = feedback.join(queries, ["qid"], "left_semi", spread_by=None)
+        run = search_expanded(index, expand(index, active, feedback.table, expansion), model, k)
+        run, totals = materialize_with_totals(
+            _with_convergence(run, feedback).withColumn("passes", F.lit(passes)),
+            F.count_if(~F.col("converged")).alias("moving"),
         )
-        judged = run.join(verdicts, "qid").withColumn("passes", F.lit(passes))
-        finished.append(judged if passes == max_passes else judged.where("converged"))
         if passes == max_passes or not totals["moving"]:
             break
-        feedback = materialize(top_documents(judged.where(~F.col("converged"))))
-    return reduce(DataFrame.unionByName, finished)
+        finished.append(run.where("converged"))
+        feedback = Lookup(top_documents(run.where(~F.col("converged"))))
+    return reduce(DataFrame.unionByName, finished, run)
 
 
-def _same_documents(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.union(after).repartition("qid").groupBy("qid", "doc_id").count()
-    return both.groupBy("qid").agg(F.every(F.col("count") == 2).alias("converged"))
+def _with_convergence(run: DataFrame, feedback: Lookup) -> DataFrame:
+    """Add whether the query's top documents are just its feedback documents."""
+    before = feedback.reduced(lambda rows: rows.groupBy("qid").agg(F.collect_list("doc_id").alias("_before")))
+    top = F.collect_list(F.when(F.col("rank") < FEEDBACK_DOCUMENTS, F.col("doc_id"))).over(Window.partitionBy("qid"))
+    converged = F.sort_array(top) == F.sort_array("_before")
+    return before.join(run, ["qid"], spread_by=None).withColumn("converged", converged).drop("_before")

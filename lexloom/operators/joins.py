@@ -1,6 +1,7 @@
 """Joins between a table of corpus size and a lookup table that is usually, but not surely, small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ BROADCAST_SETTING = "spark.lexloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A longer list of keys costs more to plan than it saves in skipped Parquet row groups.
-MAX_LISTED_KEYS = 20_000
+MAX_LISTED_KEYS = 10_000
+
+# Rows and bytes of the tables measured so far, so that passing one on does not compute it again.
+_measured: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
 
 class Lookup:
@@ -25,17 +29,21 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        self.table, totals = materialize_with_totals(
-            table, F.count("*").alias("rows"), F.sum(_row_bytes(table.schema)).alias("bytes")
-        )
-        self.n_rows = totals["rows"]
-        self.is_small = (totals["bytes"] or 0) < _broadcast_limit(table.sparkSession)
-
-    def keys(self, column: str) -> list | None:
-        """The distinct values of a column, or None if the table is too large to list them."""
-        if not self.is_small or self.n_rows > MAX_LISTED_KEYS:
-            return None
-        return sorted({key for (key,) in self.table.select(column).collect() if key is not None})
+        if table not in _measured:
+            table, totals = materialize_with_totals(
+                table, F.count("*").alias("rows"), F.sum(_row_bytes(table.schema)).alias("bytes")
+            )
+            _measured[table] = totals["rows"], totals["bytes"] or 0
+        self.table = table
+        self.max_rows, n_bytes = _measured[table]
+        self.is_small = n_bytes < _broadcast_limit(table.sparkSession)
+
+    def reduced(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """The lookup for a filter or aggregate of this table, which need not be measured if this one is small."""
+        table = shrink(self.table)
+        if self.is_small:
+            _measured[table] = _measured[self.table]
+        return Lookup(table)
 
     def join(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = "doc_id"
@@ -50,10 +58,15 @@ class Lookup:
             return rows.join(self.table, list(on), how)
         return _salted_join(rows, self.table, on, how, spread_by)
 
-    def fetch(self, stored: DataFrame, on: Sequence[str], spread_by: str | None = "doc_id") -> DataFrame:
-        """An inner join that also hands the first key's values to the scan of a table sorted by it."""
-        keys = self.keys(on[0])
-        return self.join(stored if keys is None else stored.where(_is_one_of(on[0], keys)), on, "inner", spread_by)
+    def prune(self, stored: DataFrame, key: str) -> DataFrame:
+        """Hand this table's values of `key`, if they are few, to the scan of a Parquet table sorted by it.
+
+        A join alone gives the scan no filter, and so no way to skip row groups.
+        """
+        if not self.is_small or self.max_rows > MAX_LISTED_KEYS:
+            return stored
+        values = {value for (value,) in self.table.select(key).collect() if value is not None}
+        return stored.where(_is_one_of(key, sorted(values)))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

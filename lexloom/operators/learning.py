@@ -43,8 +43,8 @@ def mean_average_precision(runs: DataFrame, relevant: DataFrame, models: Sequenc
         shares.union(nothing)
         .groupBy("model")
         .agg(
-            F.lit(targets.n_rows).cast("long").alias("n_topics"),
-            (F.sum("share") / max(1, targets.n_rows)).alias("mean_ap"),
+            F.lit(targets.max_rows).cast("long").alias("n_topics"),
+            (F.sum("share") / max(1, targets.max_rows)).alias("mean_ap"),
         )
     )
 

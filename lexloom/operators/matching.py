@@ -20,7 +20,7 @@ def match_all(index: Index, queries: DataFrame) -> DataFrame:
 def count_hits(index: Index, topics: DataFrame, queries: DataFrame) -> DataFrame:
     """Per topic: its terms, the usable ones, and the documents that hold any and all of those."""
     usable = Lookup(resolve_terms(index, queries).select("qid", "term"))
-    hits = usable.fetch(index.postings, ["term"]).groupBy("qid", "doc_id").agg(F.count("*").alias("matched"))
+    hits = index.fetch("postings", usable).groupBy("qid", "doc_id").agg(F.count("*").alias("matched"))
     by_matched = hits.groupBy("qid", "matched").agg(F.count("*").alias("documents"))
     counts = (
         topics.select("qid")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.arrays import unnest
 from lexloom.functions.numeric import or_zero
 from lexloom.operators.analysis import Analyzer
-from lexloom.runtime.scratch import materialize
+from lexloom.operators.joins import Lookup
 
 
 def prepare_queries(topics: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -16,7 +16,7 @@ def prepare_queries(topics: DataFrame, analyzer: Analyzer) -> DataFrame:
     """
     terms = unnest(topics, analyzer.terms(F.col("query_text")), "term", "qid").repartition("qid")
     counted = terms.groupBy("qid", "term").agg(F.count("*").alias("q"), F.min("ord").alias("ord"))
-    return materialize(scale_weights(counted))
+    return Lookup(scale_weights(counted)).table
 
 
 def scale_weights(queries: DataFrame) -> DataFrame:

@@ -32,17 +32,17 @@ def resolve_terms(index: Index, queries: DataFrame, skip_frequent: bool = True)
 
     Non-null values in `df` or `cf` columns of `queries` override those of the lexicon.
     """
-    overridden = [name for name in ("df", "cf") if name in queries.columns]
-    lexicon = index.lexicon.drop("term_id").withColumnsRenamed({name: f"_{name}" for name in overridden})
-    resolved = Lookup(queries).fetch(lexicon, ["term"], spread_by=None)
-    for name in overridden:
-        resolved = resolved.withColumn(name, F.coalesce(name, f"_{name}")).drop(f"_{name}")
+    overrides = {name: f"_given_{name}" for name in ("df", "cf") if name in queries.columns}
+    wanted = Lookup(queries.withColumnsRenamed(overrides) if overrides else queries)
+    resolved = index.fetch("lexicon", wanted).drop("term_id")
+    for name, given in overrides.items():
+        resolved = resolved.withColumn(name, F.coalesce(given, name)).drop(given)
     return resolved.where(is_informative(index)) if skip_frequent else resolved
 
 
 def matching_postings(index: Index, terms: DataFrame) -> DataFrame:
     """Each row of `terms` with every posting of its term."""
-    return Lookup(terms).fetch(index.postings, ["term"])
+    return index.fetch("postings", Lookup(terms))
 
 
 def sum_of_values(value: Column) -> Column:

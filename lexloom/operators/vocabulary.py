@@ -26,26 +26,27 @@ def token_counts(documents: DataFrame, tokens: Column, *keep: Column | str) -> D
 def conflate(counts: DataFrame, to_stem: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Per `stem`: its documents `df`, its occurrences `cf` and `n_forms`, the distinct terms behind it.
 
-    `to_stem` adds a `stem` to a table of `by` and `term`, or null to drop the term. It sees each
-    distinct term once, so it may be costly. A document with two forms of a stem must count once,
-    so only the postings of stems with several forms are shuffled.
+    `to_stem` adds a `stem`, or null to drop the term, to the distinct terms of `token_counts` and
+    their kept columns. It sees each once, so it may be costly. A document with two forms of a stem
+    must count once, but only the postings of stems with several forms are shuffled for that.
     """
-    counts, form, stem = materialize(counts), [*by, "term"], [*by, "stem"]
+    counts = materialize(counts)
+    form, stem = counts.drop("doc_id", "tf").columns, [*by, "stem"]
     forms = counts.groupBy(*form).agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
-    forms = materialize(to_stem(forms)).where(F.col("stem").isNotNull())
-    stems = materialize(
-        forms.groupBy(*stem).agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"), F.count("*").alias("n_forms"))
-    )
-    shared = Lookup(stems.where(F.col("n_forms") > 1).select(*stem)).join(forms, stem, spread_by="term")
-    holders = Lookup(shared.select(*form, "stem")).join(counts, form).select(*stem, "doc_id").distinct()
-    exact = holders.groupBy(*stem).agg(F.count("*").alias("exact_df"))
-    return stems.join(exact, stem, "left").select(*stem, F.coalesce("exact_df", "df").alias("df"), "cf", "n_forms")
+    forms = Lookup(to_stem(forms))
+    totals = [F.sum("df").alias("df"), F.sum("cf").alias("cf"), F.count_distinct("term").alias("n_forms")]
+    stems = Lookup(forms.table.dropna(subset="stem").groupBy(*stem).agg(*totals, (F.count("*") > 1).alias("is_shared")))
+    shared = stems.reduced(lambda rows: rows.where("is_shared").select(*stem))
+    sharing = forms.reduced(lambda rows: shared.join(rows, stem, "left_semi", "term").select(*form, "stem"))
+    exact = sharing.join(counts, form).groupBy(*stem).agg(F.count_distinct("doc_id").alias("exact_df"))
+    return stems.table.join(exact, stem, "left").select(*stem, F.coalesce("exact_df", "df").alias("df"), "cf", "n_forms")
 
 
 def dictionary_stems(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the least non-empty `stem` that a dictionary has for the `lang` and `term`, or else the term."""
-    entries = dictionary.where(F.col("stem") != "").groupBy("lang", "term").agg(F.min("stem").alias("stem"))
-    return terms.join(entries, ["lang", "term"], "left").withColumn("stem", F.coalesce("stem", "term"))
+    """Add the least non-empty `stem` among the dictionary rows that agree in all else, or else the term."""
+    keys = dictionary.drop("stem").columns
+    entries = dictionary.where(F.col("stem") != "").groupBy(*keys).agg(F.min("stem").alias("stem"))
+    return terms.join(entries, keys, "left").withColumn("stem", F.coalesce("stem", "term"))
 
 
 def estimate_size(documents: DataFrame, tokens: Column, by: str) -> DataFrame:
@@ -89,7 +90,8 @@ def numbered_lexicon(postings: DataFrame, fields: Sequence[str] = ()) -> DataFra
 
 def look_up_terms(lexicon: DataFrame, wanted: DataFrame, by: str = "term") -> DataFrame:
     """Each row of `wanted` with the lexicon entry for its `term` or `term_id`; unknown ones count 0."""
-    found = Lookup(wanted.select(by).distinct()).fetch(lexicon, [by], spread_by=None)
+    keys = Lookup(wanted.select(by).distinct())
+    found = keys.join(keys.prune(lexicon, by), [by], spread_by=None)
     return wanted.join(found, by, "left").fillna(0, ["df", "cf"])
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.numeric import or_zero
-from lexloom.index.inversion import transient_index
 from lexloom.index.model import Index, IndexSpec
+from lexloom.index.transient import transient_index
 from lexloom.jobs import retrieval
 from lexloom.models.classic import bm25
 from lexloom.models.expansion import EXPANSION_MODELS, Sample

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import Positions
-from lexloom.index.inversion import invert, term_vectors, transient_index
+from lexloom.index.combine import united_table
+from lexloom.index.inversion import invert, term_vectors
 from lexloom.index.model import IndexSpec
-from lexloom.index.partitioned import finish_pieces, piece_of, shard_by_range, shard_lexicons, write_pieces
+from lexloom.index.partitioned import finish_pieces, piece_of, shard_by_range, write_pieces
+from lexloom.index.segments import with_segment_totals
 from lexloom.index.store import open_index
 from lexloom.jobs.indexing import index_first_copies, index_items
 from lexloom.operators.analysis import Analyzer, DropWords, tokenize_columns
@@ -15,7 +17,7 @@ from lexloom.operators.metadata import without_docnos
 from lexloom.operators.ordering import number_rows
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, long_literal
-from lexloom.runtime.scratch import materialize, new_folder
+from lexloom.runtime.scratch import materialize, materialize_with_totals, new_folder
 from lexloom.sources.items import ENTITY_LABELS, once_each, surface_forms
 
 N_SHARDS = 26
@@ -79,7 +81,8 @@ def index_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the articles into 26 self-contained indexes, and list each one's lexicon and totals."""
     spec = inputs.article_spec(spark, data_dir, positions=None)
     shards = shard_by_range(inputs.tokenized_articles(spark, data_dir), spec, new_folder(spark, "shards"), N_SHARDS)
-    return shard_lexicons(spark, shards.values(), spec).select(
+    segments = {number: segment for shard in shards.values() for number, segment in shard.segments.items()}
+    return with_segment_totals(united_table(list(shards.values()), spec, "lexicon"), segments).select(
         F.col("segment").cast("int").alias("shard"),
         "term",
         "df",
@@ -102,8 +105,9 @@ def index_leading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer = Analyzer(stages=[DropWords(inputs.stop_words(spark, data_dir))])
     allowed = without_docnos(inputs.corpus(spark, data_dir), inputs.blacklist(spark, data_dir))
     spec = IndexSpec(analyzer, leading_terms=LEADING_TERMS, skip_empty=True)
-    index = transient_index(tokenize_columns(allowed, ARTICLE_FIELDS, analyzer), spec)
-    return index.postings.select("term", "doc_id", "tf", "dl", long_literal(index.stats.n_docs).alias("n_docs"))
+    vectors = term_vectors(tokenize_columns(allowed, ARTICLE_FIELDS, analyzer), spec)
+    vectors, totals = materialize_with_totals(vectors, F.count("*").alias("n_docs"))
+    return invert(vectors).select("term", "doc_id", "tf", "dl", long_literal(totals["n_docs"]).alias("n_docs"))
 
 
 def block_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def delimited_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index: every article's dense id, length, distinct terms and field lengths."""
-    vectors = term_vectors(inputs.tokenized_articles(spark, data_dir), IndexSpec(fields=ARTICLE_FIELDS), only=())
+    vectors = term_vectors(inputs.tokenized_articles(spark, data_dir), IndexSpec(fields=ARTICLE_FIELDS))
     lengths = [F.col("field_len")[name].alias(f"{name}_len") for name in ARTICLE_FIELDS]
     numbered = number_rows(materialize(vectors.drop("vector")), ["doc_id"], "dense_id")
     return numbered.select("doc_id", "dense_id", "dl", "n_terms", *lengths)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lexloom.functions.names import epoch_hour
 from lexloom.functions.term_vectors import Positions
 from lexloom.index.build import build_index
-from lexloom.index.inversion import transient_index
 from lexloom.index.model import Index, IndexSpec
 from lexloom.index.store import StoredIndex
+from lexloom.index.transient import index_for_terms, transient_index
 from lexloom.jobs.indexing import index_pages, index_table
 from lexloom.operators.analysis import Analyzer, english, tokenize_columns
 from lexloom.operators.queries import prepare_queries
@@ -117,8 +117,9 @@ def hourly_articles(spark: SparkSession, data_dir: str, spec: IndexSpec) -> Stor
 
 
 def plain_index(spark: SparkSession, data_dir: str, for_terms: DataFrame | None = None, **settings) -> Index:
-    """A transient index of the articles' plain words."""
-    return transient_index(tokenized_articles(spark, data_dir), IndexSpec(PLAIN, **settings), for_terms)
+    """A transient index of the articles' plain words, or of just some of them."""
+    documents, spec = tokenized_articles(spark, data_dir), IndexSpec(PLAIN, **settings)
+    return transient_index(documents, spec) if for_terms is None else index_for_terms(documents, spec, for_terms)
 
 
 def plain_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import EXACT_POSITIONS
-from lexloom.index.inversion import build_lexicon, invert, term_vectors, transient_index
+from lexloom.index.inversion import build_lexicon, invert, term_vectors
 from lexloom.index.model import IndexSpec
+from lexloom.index.transient import index_for_terms
 from lexloom.operators.analysis import tokenize_columns
 from lexloom.operators.joins import Lookup
 from lexloom.operators.learning import judged_documents
@@ -45,7 +46,7 @@ def lookup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = inputs.plain_queries(spark, data_dir)
     judged = Lookup(judged_documents(judgments, topics, articles).select("qid", "doc_id"))
     documents = tokenize_columns(judged.join(inputs.corpus(spark, data_dir), ["doc_id"], "left_semi"), ARTICLE_FIELDS, PLAIN)
-    index = transient_index(documents, IndexSpec(PLAIN, ARTICLE_FIELDS, EXACT_POSITIONS), queries)
+    index = index_for_terms(documents, IndexSpec(PLAIN, ARTICLE_FIELDS, EXACT_POSITIONS), queries)
     return judged.join(matching_postings(index, queries), ["qid", "doc_id"], "left_semi").select(
         "qid",
         "doc_id",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import EXACT_POSITIONS
-from lexloom.index.inversion import transient_index
 from lexloom.index.model import Index, IndexSpec
+from lexloom.index.transient import index_for_terms
 from lexloom.models.classic import bm25
 from lexloom.operators import clauses
 from lexloom.operators.matching import count_hits, match_all, match_empty
@@ -26,7 +26,7 @@ def _index_and_clauses(spark: SparkSession, data_dir: str, kind: str | None, spe
     typed = inputs.table(spark, data_dir, "query_clauses")
     analysed = clauses.analyze_clauses(typed.where(F.col("kind") == kind) if kind else typed, spec.analyzer)
     terms = analysed.select(F.explode("terms").alias("term"))
-    return transient_index(inputs.tokenized_articles(spark, data_dir), spec, terms), analysed
+    return index_for_terms(inputs.tokenized_articles(spark, data_dir), spec, terms), analysed
 
 
 def match_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.index.combine import federate
-from lexloom.index.inversion import transient_index
 from lexloom.index.model import IndexSpec
 from lexloom.index.partitioned import shard_by_value
 from lexloom.index.store import open_index
+from lexloom.index.transient import index_for_terms
 from lexloom.jobs.retrieval import batch_search
 from lexloom.models import MODELS
 from lexloom.models.classic import bm25, custom_tf_idf, sum_of
@@ -18,6 +18,7 @@ from lexloom.models.dfr import NORMALISATIONS, dfr
 from lexloom.models.evidence import Evidence, Model
 from lexloom.models.fields import in_fields
 from lexloom.operators.analysis import Analyzer, Words, tokenize_columns
+from lexloom.operators.joins import Lookup
 from lexloom.operators.metadata import attach_meta
 from lexloom.operators.ordering import rank_scores
 from lexloom.operators.queries import add_word_forms, prepare_queries
@@ -25,7 +26,7 @@ from lexloom.operators.results import collapse
 from lexloom.operators.search import compare_models, score_documents, search, search_labelled
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
-from lexloom.runtime.scratch import materialize, new_folder
+from lexloom.runtime.scratch import new_folder
 from lexloom.sources import items
 
 RECENT_SEGMENTS = 6
@@ -130,7 +131,7 @@ def search_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_with_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """BM25 between a caller's own stages: other forms of the query words before, one hit per docno after."""
     forms = inputs.table(spark, data_dir, "stem_forms").where(F.col("lang") == "en")
-    queries = materialize(add_word_forms(inputs.plain_queries(spark, data_dir), forms))
+    queries = Lookup(add_word_forms(inputs.plain_queries(spark, data_dir), forms)).table
     with_docno = partial(attach_meta, documents=inputs.table(spark, data_dir, "articles"), keys=["docno"])
     index = inputs.plain_index(spark, data_dir, queries)
     return search(index, queries, bm25, after=[with_docno, partial(collapse, key="docno")]).drop("docno")
@@ -141,7 +142,7 @@ def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer = Analyzer(Words("unicode"))
     queries = prepare_queries(inputs.table(spark, data_dir, "benchmark").toDF("qid", "query_text"), analyzer)
     documents = tokenize_columns(inputs.corpus(spark, data_dir, "documents"), ["text"], analyzer)
-    return search(transient_index(documents, IndexSpec(analyzer), queries), queries, bm25).withColumnRenamed("qid", "item_id")
+    return search(index_for_terms(documents, IndexSpec(analyzer), queries), queries, bm25).withColumnRenamed("qid", "item_id")
 
 
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = inputs.plain_queries(spark, data_dir)
     tokenized = items.tokenize_items(items.usable(inputs.items(spark, data_dir)), {name: [name] for name in items.ENTITY_LABELS})
     documents = items.once_each(tokenized.select("item_no", "tokens", "field_masks")).withColumnRenamed("item_no", "doc_id")
-    index = transient_index(documents, IndexSpec(PLAIN, items.ENTITY_LABELS), queries)
+    index = index_for_terms(documents, IndexSpec(PLAIN, items.ENTITY_LABELS), queries)
     run = search_labelled(index, queries, items.ENTITY_LABELS, bm25)
     return run.select("qid", F.col("doc_id").alias("item_no"), "rank", "score", F.array_join("labels", ",").alias("entities"))
 

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexloom.functions import language_stems
 from lexloom.functions.arrays import unnest
-from lexloom.functions.porter import stem_words
+from lexloom.functions.porter import stem
 from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.functions.tokens import pattern_tokens
 from lexloom.index.inversion import invert, term_vectors
@@ -22,8 +23,8 @@ SOCIAL = Analyzer(Words("social"))
 KEYWORD_COLUMNS = ["feed", "source", "url"]
 
 
-def _unicode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_counts(inputs.corpus(spark, data_dir), article_tokens(UNICODE), text_or_empty("lang"))
+def _unicode_counts(spark: SparkSession, data_dir: str, *keep: Column) -> DataFrame:
+    return token_counts(inputs.corpus(spark, data_dir), article_tokens(UNICODE), text_or_empty("lang"), *keep)
 
 
 def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stem(variant: str) -> Column:
-    return stem_words(F.array("term"), variant)[0]
+    return stem(F.col("term"), variant)
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,15 @@ def stem_vocabulary_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stems of each language under a supplied dictionary; articles without a language stay unstemmed."""
-    dictionary = inputs.table(spark, data_dir, "stem_forms").where(F.col("lang") != "")
-    return conflate(_unicode_counts(spark, data_dir), partial(dictionary_stems, dictionary=dictionary), by=["lang"])
+    dictionary = inputs.table(spark, data_dir, "stem_forms").withColumn("has_lang", F.lit(True))
+    counts = _unicode_counts(spark, data_dir, F.col("lang").isNotNull().alias("has_lang"))
+    return conflate(counts, partial(dictionary_stems, dictionary=dictionary), by=["lang"])
+
+
+def stem_by_language_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stems of each language under its suffix rules; fifteen languages have some, and the others stay unstemmed."""
+    by_rule = language_stems.stem_by_language(F.col("term"), F.col("lang"))
+    return conflate(_unicode_counts(spark, data_dir), lambda forms: forms.withColumn("stem", by_rule), by=["lang"])
 
 
 def analyze_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:

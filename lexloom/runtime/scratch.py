@@ -60,15 +60,15 @@ def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold `rows` in a scratch Parquet table while the block runs.
+def staged(rows: DataFrame, *totals: Column) -> Iterator[tuple[DataFrame, dict]]:
+    """Like `materialize_with_totals`, but into a Parquet table that is removed when the block ends.
 
     Unlike a checkpoint, the table lets each of several readers scan only the columns it needs.
     """
-    spark = rows.sparkSession
+    spark, observation = rows.sparkSession, Observation()
     folder = new_folder(spark, "staged")
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        rows.observe(observation, *totals).write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder), observation.get
     finally:
         folders.remove(spark, folder)

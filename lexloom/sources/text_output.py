@@ -20,9 +20,8 @@ def _line(*columns: str) -> Column:
 
 
 def write_run(run: DataFrame, folder: str, keys: Sequence[str] = ("docno",)) -> None:
-    """Write 'qid rank <keys> doc_id score' lines, each query's together and in rank order."""
-    ordered = run.repartition("qid").sortWithinPartitions("qid", "rank")
-    ordered.select(_line("qid", "rank", *keys, "doc_id", "score")).write.text(folder)
+    """Write 'qid rank <keys> doc_id score' lines, sorted by query and rank across the files."""
+    run.orderBy("qid", "rank").select(_line("qid", "rank", *keys, "doc_id", "score")).write.text(folder)
 
 
 def write_queries(queries: DataFrame, folder: str, by: Sequence[str] = ("qid",)) -> None:

@@ -8,7 +8,7 @@ import re
 import zlib
 from collections import Counter
 from contextlib import suppress
-from xml.dom import minidom
+from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
 from tests.brute import text
@@ -121,6 +121,10 @@ def index_file_tree(c):
                 yield path, docno, reader, len(terms), len(set(terms))
 
 
+def _parse_xml(data):
+    return expatbuilder.parseString(data, namespaces=False)
+
+
 def _elements(node, name, outermost=False):
     for child in node.childNodes:
         is_wanted = child.nodeType == child.ELEMENT_NODE and child.tagName.lower() == name
@@ -143,7 +147,7 @@ def _texts_within(node, name):
 def index_xml_files(c):
     for path, data in _files(c, "xml"):
         with suppress(ExpatError):
-            for number, document in enumerate(_elements(minidom.parseString(data), "document", outermost=True)):
+            for number, document in enumerate(_elements(_parse_xml(data), "document", outermost=True)):
                 docnos = ["".join(_texts(element)).strip() for element in _elements(document, "docno")]
                 docno = docnos[-1] if docnos else document.getAttribute("id")
                 terms = c.terms(*_texts_within(document, "text"))
@@ -155,7 +159,7 @@ def index_citation_files(c):
     for path, data in _files(c, "citations"):
         for number, record in enumerate(re.findall(b"<MedlineCitation .*?</MedlineCitation>", data, re.DOTALL)):
             with suppress(ExpatError):
-                root = minidom.parseString(record).documentElement
+                root = _parse_xml(record).documentElement
                 ids = ["".join(_texts(child)).strip() for child in root.childNodes if child.nodeName == "PMID"]
                 title, abstract = (Counter(c.terms(*_texts_within(root, tag))) for tag in ("articletitle", "abstracttext"))
                 if (docno := ids[0] if ids else "") not in c.blacklist:

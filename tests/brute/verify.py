@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tests.brute import files, indexing, searching
+from tests.brute import files, indexing, searching, text
 from tests.brute.collection import ranked
 
 
@@ -54,6 +54,19 @@ def _estimates_are_close(rows, collection):
     assert all(abs(got[-1] - true[-1]) <= max(2, 0.05 * true[-1]) for got, true in zip(sorted(rows), exact))
 
 
+def _stems_partition_the_words(rows, collection):
+    """Exact for English and for languages without rules; elsewhere no word or occurrence may be lost."""
+    with_rules = set("da de es fi fr hu it nl no pt ro ru sv tr".split())
+    tokens = indexing.unicode_tokens(collection)
+    expected = indexing.conflated(((lang or "", text.stem(t) if lang == "en" else t), d, t) for lang, d, t in tokens)
+    assert_same_rows(*([row for row in side if row[0] not in with_rules] for side in (rows, expected)))
+    for lang in with_rules:
+        (df, *totals), (unstemmed_df, *wanted) = (
+            [sum(row[i] for row in side if row[0] == lang) for i in (2, 3, 4)] for side in (rows, expected)
+        )
+        assert totals == wanted and df <= unstemmed_df
+
+
 def _objective_and_best_weights(collection):
     examples = list(searching.training_examples(collection))
     x = np.array([values for values, _ in examples]).reshape(-1, 4)
@@ -91,6 +104,7 @@ def _scores_follow_the_best_weights(rows, collection):
 _BOUNDED = {
     "relayout_index": _ranges_are_ordered_and_balanced,
     "estimate_vocabulary_size": _estimates_are_close,
+    "stem_by_language_rules": _stems_partition_the_words,
     "learn_score_weights": _weights_are_optimal,
     "rerank_learned_weights": _scores_follow_the_best_weights,
 }
