@@ -42,7 +42,10 @@ _ANALYSIS = _STOP_LISTS | {
 _BUILD = _INPUT | _INDEX | _ANALYSIS
 _BUILD["--positions"] = {"type": int, "nargs": "?", "const": 1, "metavar": "BLOCK_SIZE", "help": "allow phrases"}
 _BUILD["--direct"] = {"action": "store_true", "help": "allow query expansion"}
-_ROLES = {"--id": {"default": "doc_id", "help": "a unique integer column"}, "--meta": {"nargs": "*", "default": ["docno"]}}
+_ROLES = {
+    "--id": {"default": "doc_id", "help": "a unique integer column"},
+    "--meta": {"nargs": "*", "default": ["docno"]},
+}
 _FIELDS = {"--fields": {"nargs": "+", "required": True, "help": "the text columns"}}
 _BLACKLIST = {"--blacklist": {"metavar": "FILE", "help": "one docno per line"}}
 _QUERYING = {
@@ -128,7 +131,8 @@ def index_shards(spark, args):
 def index_pieces(spark, args):
     """Write a table's postings in term ranges, and leave the rest to 'finish'."""
     documents, spec = _table(spark, args)
-    partitioned.write_pieces(indexing.tokenize_table(documents, spec, args.id), replace(spec, term_ids=True), args.index)
+    tokenized = indexing.tokenize_table(documents, spec, args.id)
+    partitioned.write_pieces(tokenized, replace(spec, term_ids=True), args.index)
 
 
 @_command(_INDEX)

@@ -24,6 +24,11 @@ def clean(text: Column, ascii_only: bool = False) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), unwanted, "")
 
 
+def opening(text: Column, length: int) -> Column:
+    """The first `length` characters once white space is collapsed."""
+    return F.trim(F.substring(F.trim(F.regexp_replace(text, r"\s\s+|[^\S ]", " ")), 1, length))
+
+
 def escape_html(text: Column) -> Column:
     for character, entity in _HTML_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
@@ -86,12 +91,12 @@ def _choose(sentences: Column, best_first: Column) -> Column:
     half = _SUMMARY_LENGTH // 2
     best_no = F.get(best_first, 0)
     best = F.get(sentences, best_no)
-    opening = F.slice(F.filter(sentences, lambda it: F.length(it) >= _MIN_FALLBACK_LENGTH), 1, 2)
+    first_two = F.slice(F.filter(sentences, lambda it: F.length(it) >= _MIN_FALLBACK_LENGTH), 1, 2)
     companion = F.coalesce(
         F.get(sentences, F.get(best_first, 1)), F.get(sentences, best_no + 1), F.when(best_no > 0, sentences[0])
     )
     return (
-        F.when(best_no.isNull(), choice(opening, half))
+        F.when(best_no.isNull(), choice(first_two, half))
         .when(F.length(best) >= half, choice(F.array(best), _SUMMARY_LENGTH))
         .otherwise(choice(F.filter(F.array(best, companion), lambda it: it.isNotNull()), half))
     )

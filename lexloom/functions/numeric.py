@@ -23,7 +23,7 @@ _STIRLING_SHIFT = 8
 def rounded(score: Column, decimals: int = SCORE_DECIMALS) -> Column:
     """The score as it is compared, so that the order of a floating-point sum cannot change a rank.
 
-    `round` goes through a decimal string for every row and is ten times slower than `rint`.
+    `F.round` goes through a decimal string for every row and is ten times slower than `rint`.
     """
     return F.rint(score * 10.0**decimals) / 10.0**decimals
 

@@ -7,6 +7,9 @@ A clause's `members` are an array of structs with the document's `positions` of
 term's `offsets` within the clause; a repeated term has several offsets.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,10 +86,10 @@ def ordered_count(first: Column, second: Column, width: int, length: Column) ->
     return F.size(F.array_intersect(F.filter(first, lambda at: at + width <= length), followed))
 
 
-def window_count(first: Column, second: Column, width: int, length: Column) -> Column:
-    """The document's sliding windows that hold both terms; a short document is a single window."""
-    both = F.array_intersect(_window_starts(first, width), _window_starts(second, width))
-    return F.size(F.filter(both, lambda start: (start == 0) | (start + width <= length)))
+def window_count(terms: Sequence[Column], width: int, length: Column) -> Column:
+    """The document's sliding windows that hold all the terms; a short document is a single window."""
+    starts = reduce(F.array_intersect, (_window_starts(positions, width) for positions in terms))
+    return F.size(F.filter(starts, lambda start: (start == 0) | (start + width <= length)))
 
 
 def min_distance(first: Column, second: Column) -> Column:

@@ -124,8 +124,10 @@ def _french() -> Language:
     tense = "(?:a|ai|aient|ais|ait|as|ez|iez|ions|ons|ont)"
     derivations = """(?:ance|ique|isme|able|iste)s? (?:ic)?(?:atrice|ateur|ation)s? (?:abil|ic|iv)?ités?
         (?:(?:ic)?at)?(?:if|ive)s? (?:(?:at)?iv|eus|abl|iqu)ements? eux euses?"""
-    second_conjugation = f"îmes ît îtes i ie ies ir ir{tense} irent is it iss(?:ai(?:ent|s|t)|ante?s?|es?|ent|i?ez|i?ons)"
-    first_conjugation = f"ée?s? èrent er er{tense} i?ez e?(?:âmes|ât|âtes|as?|ai|aient|ais|ait|ante?s?|ass(?:es?|ent|iez|ions))"
+    second_conjugation = f"""îmes ît îtes i ie ies ir ir{tense} irent is it
+        iss(?:ai(?:ent|s|t)|ante?s?|es?|ent|i?ez|i?ons)"""
+    first_conjugation = f"""ée?s? èrent er er{tense} i?ez
+        e?(?:âmes|ât|âtes|as?|ai|aient|ais|ait|ante?s?|ass(?:es?|ent|iez|ions))"""
     return Language(
         [
             [
@@ -154,10 +156,12 @@ def _french() -> Language:
 
 def _spanish() -> Language:
     r1, r2, rv = _romance_regions("aeiouáéíóúü")
-    derivations = """(?:anza|ic[oa]|ismo|[ai]ble|ista|os[oa]|[ai]miento)s? (?:ic)?(?:ador(?:as?|es)?|ación|aciones|antes?|ancias?)
-        (?:abil|ic|iv)?idad(?:es)? (?:at)?iv[oa]s? (?:(?:at)?iv|os|ic|ad)amente (?:ante|[ai]ble)mente"""
-    verbs = """[aei]r(?:ía(?:n|s|is|mos)?|á[ns]?|é|éis|emos)? (?:aba|ía|ara|iera|ase|iese)(?:n|s|is)? [ai]d[oa]s? [aei]d
-        [ai]ste(?:is)? (?:a|ie)ron (?:[aá]|i[eé])ndo [áéí]r (?:a|e|i|ába|ía|ára|iéra|áse|iése)mos [ae][ns] ió ís [áé]is"""
+    derivations = """(?:anza|ic[oa]|ismo|[ai]ble|ista|os[oa]|[ai]miento)s?
+        (?:ic)?(?:ador(?:as?|es)?|ación|aciones|antes?|ancias?) (?:abil|ic|iv)?idad(?:es)? (?:at)?iv[oa]s?
+        (?:(?:at)?iv|os|ic|ad)amente (?:ante|[ai]ble)mente"""
+    verbs = """[aei]r(?:ía(?:n|s|is|mos)?|á[ns]?|é|éis|emos)? (?:aba|ía|ara|iera|ase|iese)(?:n|s|is)? [ai]d[oa]s?
+        [aei]d [ai]ste(?:is)? (?:a|ie)ron (?:[aá]|i[eé])ndo [áéí]r (?:a|e|i|ába|ía|ára|iéra|áse|iése)mos [ae][ns] ió
+        ís [áé]is"""
     return Language(
         [
             [Rule(rv, "me se nos (?:se)?l[ao]s? les?", after="i[eé]ndo|[aá]ndo|[aeiáéí]r")],
@@ -181,8 +185,9 @@ def _portuguese() -> Language:
     r1, r2, rv = _romance_regions("aeiouáéíóúâêôãõ")
     derivations = """(?:eza|ic[oa]|ismo|ista|os[oa]|[ai]mento|ante|ância)s? [áí]vel ador(?:as?|es)? ação ações
         (?:abil|ic|iv)?idades? (?:at)?iv[oa]s? (?:(?:at)?iv|os|ic|ad)amente (?:ante|[aí]vel)mente"""
-    verbs = """[aei]r(?:ia[ms]?|íeis|íamos|ás?|a[ms]?|eis?|em|es|ão|des|e?mos)? [aei]ss(?:e[ms]?) [aei]stes? [ai]d[oa]s?
-        [aei]ndo ava[ms]? ia[ms]? [áéí](?:reis|sseis|ramos) [áêí]ssemos (?:áv|í)(?:eis|amos) [aáei]mos [ae][ms] [ae]?is ei [eio]u"""
+    verbs = """[aei]r(?:ia[ms]?|íeis|íamos|ás?|a[ms]?|eis?|em|es|ão|des|e?mos)? [aei]ss(?:e[ms]?) [aei]stes?
+        [ai]d[oa]s? [aei]ndo ava[ms]? ia[ms]? [áéí](?:reis|sseis|ramos) [áêí]ssemos (?:áv|í)(?:eis|amos) [aáei]mos
+        [ae][ms] [ae]?is ei [eio]u"""
     return Language(
         [
             [
@@ -205,8 +210,9 @@ def _italian() -> Language:
     r1, r2, rv = _romance_regions("aeiouàèìòùé")
     derivations = """anz[ae] ic(?:[oiae]|h[ei]) ism[oi] [ai]bil[ei] ist[aeiàèì] os[oiae] atric[ei] ant[ei]
         (?:ic)?(?:azion|ator)[ei] (?:abil|ic|iv)?ità (?:(?:ic)?at)?iv[oiae] (?:(?:at)?iv|os|ic|abil)amente"""
-    verbs = """[aei](?:mmo|re|rono|v(?:[aio]|amo|ano|ate)) [aiu]t[aeio] [ei]r(?:à|ò|anno|ai|ei|ebbe(?:ro)?|emm?o|est[ei]|ete)
-        ass(?:e|ero|i|imo) essero ete ando end[aeio] [ao]no iamo isc(?:[aeio]|[ao]no) ar ir"""
+    verbs = """[aei](?:mmo|re|rono|v(?:[aio]|amo|ano|ate)) [aiu]t[aeio]
+        [ei]r(?:à|ò|anno|ai|ei|ebbe(?:ro)?|emm?o|est[ei]|ete) ass(?:e|ero|i|imo) essero ete ando end[aeio] [ao]no iamo
+        isc(?:[aeio]|[ao]no) ar ir"""
     return Language(
         [
             [Rule(rv, "[cmstv]i gli l[aeio] ne sene (?:glie|[cmtv]e)(?:l[aeio]|ne)", after="[ae]ndo|[aei]r")],
@@ -228,8 +234,8 @@ def _italian() -> Language:
 
 def _romanian() -> Language:
     r1, r2, rv = _romance_regions("aeiouăâî")
-    derivations = """[aiu]t[aăie]? (?:ic|iv|ant)(?:[aăie]|itate|it[ăa][țţ]i)? [ai]bil(?:[aăie]|itate|it[ăa][țţ]i)? oas[aăe] os o[sșş]i
-        (?:ic)?[aăi]to(?:ri?|are) [ai]tiv[aăie]? [ai][țţ]iune ical[aăie]? itate it[ăa][tțţ]i"""
+    derivations = """[aiu]t[aăie]? (?:ic|iv|ant)(?:[aăie]|itate|it[ăa][țţ]i)? [ai]bil(?:[aăie]|itate|it[ăa][țţ]i)?
+        oas[aăe] os o[sșş]i (?:ic)?[aăi]to(?:ri?|are) [ai]tiv[aăie]? [ai][țţ]iune ical[aăie]? itate it[ăa][tțţ]i"""
     verbs = """[aeiâ]re [iâ]nd[u]? ez[ie]? ează [eă]sc [eă][șş]t[ie] ească [ei]?a(?:m|i|[țţ]i|u) [ei]a
         [auiâ](?:[șş]i|ră(?:m|[țţ]i)?|se(?:m|[șş]i|ră(?:m|[țţ]i)?)?) [uâ]i"""
     return Language(

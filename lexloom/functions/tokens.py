@@ -15,11 +15,11 @@ MAX_REPEATS = 3
 # Java looks behind by whole code points only if the pattern itself holds a character beyond 16 bits.
 _LETTERS_AND_MARKS = r"\p{L}\p{Mn}\p{Mc}" + "\N{MATHEMATICAL BOLD CAPITAL A}"
 
-# Per alphabet, the regular-expression classes of a token's characters other than digits, and of its digits.
+# Per alphabet, the regular expressions for any character of a token, for those that are no digits, and for digits.
 ALPHABETS = {
-    "ascii": (r"\p{Alpha}", r"\d"),
-    "unicode": (_LETTERS_AND_MARKS, r"\p{Nd}"),
-    "social": (_LETTERS_AND_MARKS + "@/", r"\p{Nd}"),
+    "ascii": (r"\p{Alnum}", r"\p{Alpha}", r"\d"),
+    "unicode": (rf"[{_LETTERS_AND_MARKS}\p{{Nd}}]", f"[{_LETTERS_AND_MARKS}]", r"\p{Nd}"),
+    "social": (rf"[{_LETTERS_AND_MARKS}@/\p{{Nd}}]", f"[{_LETTERS_AND_MARKS}@/]", r"\p{Nd}"),
 }
 
 
@@ -37,12 +37,11 @@ def word_tokens(
     text: Column, alphabet: str = "ascii", max_length: int = MAX_TOKEN_LENGTH, lowercase: bool = True
 ) -> Column:
     """Maximal runs of an alphabet's letters and digits, without noise such as '123456' or 'zzzz'."""
-    letters, digit = ALPHABETS[alphabet]
-    character = f"[{letters}{digit}]"
+    character, letter, digit = ALPHABETS[alphabet]
     # Repeats are rewritten as too many digits, which the word pattern then rejects. Looking for them
     # within that pattern takes a lookahead at every character and twice as long.
     marked = F.regexp_replace(text, f"({character})" + r"\1" * MAX_REPEATS, "0" * (MAX_DIGITS + 1))
-    few_digits = f"(?!{f'[{letters}]*+{digit}' * (MAX_DIGITS + 1)})"
+    few_digits = "(?!" + f"{letter}*+{digit}" * (MAX_DIGITS + 1) + ")"
     word = f"(?<!{character}){few_digits}{character}{{1,{max_length}}}+(?!{character})"
     return pattern_tokens(marked, word, lowercase)
 

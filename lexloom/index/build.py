@@ -36,9 +36,6 @@ _MAX_TASKS = 100_000
 
 _SORT_KEYS = {"postings": ["term", "doc_id"], "lexicon": ["term"], "documents": ["doc_id"], "direct": ["doc_id"]}
 
-# Minimum and maximum cannot exclude a row group for a long list of query terms, but a Bloom filter can.
-_TERM_FILTERS = {"parquet.bloom.filter.enabled#term": "true"}
-
 SegmentStats = Mapping[int, CollectionStats]
 
 
@@ -138,10 +135,15 @@ def write_table(
         n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
         rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)
     writer = rows.sortWithinPartitions(*order).write.partitionBy(*subfolders)
-    writer.options(**_TERM_FILTERS, **(options or {})).parquet(f"{index.folder}/{name}")
+    writer.options(**_bloom_filter(_SORT_KEYS[table][0]), **(options or {})).parquet(f"{index.folder}/{name}")
     return {number: f"{name}/part={number}" if is_split else name for number in segments}
 
 
+def _bloom_filter(column: str) -> dict[str, str]:
+    """Minimum and maximum cannot exclude a row group for a long list of wanted keys, but a Bloom filter can."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def _task_count(index: StoredIndex, n_rows: int, n_segments: int) -> int:
     """Sized by the data, so that a micro-batch and a whole corpus both get files of a sensible size."""
     fewest_rows, most_rows = _ROWS_PER_TASK
@@ -155,7 +157,7 @@ def with_merged_lexicon(index: StoredIndex, entries: DataFrame | None = None) ->
     if index.spec.term_ids:
         lexicon = number_rows(lexicon, ["term"], "term_id")
     folder = unique_name("lexicon")
-    lexicon.sortWithinPartitions("term").write.options(**_TERM_FILTERS).parquet(f"{index.folder}/{folder}")
+    lexicon.sortWithinPartitions("term").write.options(**_bloom_filter("term")).parquet(f"{index.folder}/{folder}")
     return replace(index, merged_lexicon=folder)
 
 

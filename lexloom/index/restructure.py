@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexloom.functions.ranges import range_number
@@ -53,7 +53,9 @@ def relayout_postings(index: StoredIndex, n_ranges: int, compression: str) -> St
         raise ValueError("n_ranges must be at least 1")
     range_no = range_number(F.col("term"), _balanced_bounds(index, n_ranges))
     postings = index.table("postings").withColumn("range_no", range_no)
-    written = write_table(index, "postings", postings, index.stats_by_segment, ["range_no"], {"compression": compression})
+    written = write_table(
+        index, "postings", postings, index.stats_by_segment, ["range_no"], {"compression": compression}
+    )
     return index.with_table("postings", written).commit()
 
 

@@ -64,16 +64,17 @@ def index_for_terms(documents: DataFrame, spec: IndexSpec, terms: DataFrame) ->
 
 def _occurrences(documents: DataFrame, spec: IndexSpec) -> DataFrame:
     """One row per `term` with its place `ord`, its field `mask` and the lengths; one of nulls if there is none."""
-    terms = spec.analyzer.normalize(or_empty(F.col("tokens"))).alias("term")
-    entries = F.arrays_zip(terms, F.col("field_masks").alias("mask")) if spec.fields else F.arrays_zip(terms)
+    entries = spec.analyzer.normalize(or_empty(F.col("tokens")))
+    if spec.fields:
+        entries = F.arrays_zip(entries.alias("term"), F.col("field_masks").alias("mask"))
     if spec.analyzer.stages:
-        entries = F.filter(entries, lambda entry: entry.term.isNotNull())
-    sized = documents.select(F.col("doc_id").cast("long"), entries.alias("entries"))
-    sized = sized.withColumn("dl", F.size("entries").cast("long"))
+        entries = F.filter(entries, lambda entry: (entry.term if spec.fields else entry).isNotNull())
+    lengths = {"dl": F.size("entries").cast("long")}
     if spec.fields:
-        sized = sized.withColumn("field_len", _field_lengths(F.col("entries.mask"), spec))
-    exploded = sized.select(*sized.drop("entries").columns, F.posexplode_outer("entries").alias("ord", "entry"))
-    return exploded.select("*", "entry.*")
+        lengths["field_len"] = _field_lengths(F.col("entries.mask"), spec)
+    sized = documents.select(F.col("doc_id").cast("long"), entries.alias("entries")).withColumns(lengths)
+    exploded = sized.select("doc_id", *lengths, F.posexplode_outer("entries").alias("ord", "entry"))
+    return exploded.select("*", "entry.*") if spec.fields else exploded.withColumnRenamed("entry", "term")
 
 
 def _in_field(mask: Column, field_no: int) -> Column:

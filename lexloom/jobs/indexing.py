@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexloom.functions.display import opening
 from lexloom.functions.term_vectors import Positions
 from lexloom.index.build import build_index
 from lexloom.index.model import IndexSpec
@@ -65,7 +66,8 @@ def index_items(
     """Index delivered stream items under their item_no, with sections, lemmas and entity types as fields."""
     spec = IndexSpec(analyzer, list(fields), Positions(), list(stream_items.META_WIDTHS))
     tokenized = stream_items.once_each(stream_items.tokenize_items(stream_items.usable(items), fields))
-    return build_index(fit_widths(tokenized, stream_items.META_WIDTHS).withColumnRenamed("item_no", "doc_id"), spec, folder)
+    documents = fit_widths(tokenized, stream_items.META_WIDTHS).withColumnRenamed("item_no", "doc_id")
+    return build_index(documents, spec, folder)
 
 
 def index_chunk_files(
@@ -115,12 +117,21 @@ def with_abstracts(
 
 
 def index_file_tree(
-    spark: SparkSession, root: str, folder: str, spec: IndexSpec, default_reader: str | None = None
+    spark: SparkSession,
+    root: str,
+    folder: str,
+    spec: IndexSpec,
+    default_reader: str | None = None,
+    recursive: bool = True,
+    abstract_length: int = 200,
 ) -> StoredIndex:
-    """Index every text or markup file under `root` as one document, without fields."""
-    spec = replace(spec, fields=(), meta=["docno", "file_path", "reader"])
-    files = read_tree(spark, root, default_reader)
-    return build_index(files.withColumns({"doc_id": F.col("docno"), "tokens": spec.analyzer.tokens(F.col("text"))}), spec, folder)
+    """Index every text or markup file under `root` as one document, and keep its name and an `abstract`."""
+    spec = replace(spec, fields=(), meta=["docno", "file_path", "reader", "abstract"])
+    text = F.col("text")
+    documents = read_tree(spark, root, default_reader, recursive).withColumns(
+        {"doc_id": F.col("docno"), "tokens": spec.analyzer.tokens(text), "abstract": opening(text, abstract_length)}
+    )
+    return build_index(documents, spec, folder)
 
 
 def index_xml_files(

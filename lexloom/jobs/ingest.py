@@ -40,7 +40,8 @@ def validate_items(items: DataFrame, output: str) -> DataFrame:
 
 def write_item_meta(items: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write and return the fixed-width metadata of the usable items, numbered by `meta_id` in delivery order."""
-    values = stream_items.usable(items).withColumns(stream_items.item_meta()).select("item_no", *stream_items.META_WIDTHS)
+    described = stream_items.usable(items).withColumns(stream_items.item_meta())
+    values = described.select("item_no", *stream_items.META_WIDTHS)
     fitted = fit_widths(values, stream_items.META_WIDTHS, strict).distinct()
     return store(number_rows(fitted, ["item_no"], "meta_id"), output)
 

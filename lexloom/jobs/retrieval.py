@@ -41,7 +41,8 @@ def clause_search(
     keys: Sequence[str] = ("docno",),
 ) -> DataFrame:
     """Write and return the run for structured queries, given as a table of clauses."""
-    return _publish(index, structured_search(index, analyze_clauses(clauses, index.spec.analyzer), model, k), output, keys)
+    run = structured_search(index, analyze_clauses(clauses, index.spec.analyzer), model, k)
+    return _publish(index, run, output, keys)
 
 
 def feedback_search(

@@ -68,7 +68,9 @@ def _binomial(s: Sample, count: Column) -> Column:
 
 
 EXPANSION_MODELS = {
-    "bo1": ExpansionModel(lambda s: _bose_einstein(s.x, s.cf / s.n_docs), lambda s: _bose_einstein(s.x, s.x / s.n_docs)),
+    "bo1": ExpansionModel(
+        lambda s: _bose_einstein(s.x, s.cf / s.n_docs), lambda s: _bose_einstein(s.x, s.x / s.n_docs)
+    ),
     "bo2": ExpansionModel(_by_sample_size, _by_sample_size),
     "information": ExpansionModel(lambda s: -F.log2(s.share), _kl_ceiling),
     "kl": ExpansionModel(_kl, _kl_ceiling),

@@ -155,7 +155,7 @@ class Analyzer:
         return F.array_compact(self.normalize(or_empty(tokens)))
 
     def tokens(self, *texts: Column) -> Column:
-        return F.concat(*(or_empty(self.tokenizer(text)) for text in texts))
+        return reduce(F.concat, (or_empty(self.tokenizer(text)) for text in texts))
 
     def to_record(self) -> dict:
         def describe(step) -> dict:
@@ -221,8 +221,10 @@ def with_token_runs(documents: DataFrame, runs: Column) -> DataFrame:
 
 def tokenize_columns(documents: DataFrame, columns: Sequence[str], analyzer: Analyzer) -> DataFrame:
     """Tokenise text columns one after the other; the i-th column feeds the index's i-th field."""
-    runs = [token_run(analyzer.tokens(F.col(column)), 1 << i) for i, column in enumerate(columns)]
-    return with_token_runs(documents, F.array(*runs))
+    by_column = {f"_tokens_{i}": analyzer.tokens(F.col(column)) for i, column in enumerate(columns)}
+    masks = [F.array_repeat(F.lit(1 << i), F.size(name)) for i, name in enumerate(by_column)]
+    joined = {"tokens": F.concat(*by_column), "field_masks": F.concat(*masks)}
+    return documents.withColumns(by_column).withColumns(joined).drop(*by_column)
 
 
 def tokenize_spans(documents: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -13,6 +13,7 @@ from lexloom.functions.numeric import or_zero
 from lexloom.index.inversion import sum_by_field
 from lexloom.index.model import Index
 from lexloom.operators.analysis import Analyzer
+from lexloom.operators.matching import conjunction_postings
 from lexloom.operators.search import matching_postings
 from lexloom.runtime.scratch import materialize
 
@@ -88,7 +89,7 @@ def _hold_all_members(index: Index, clauses: DataFrame, *keep: str) -> DataFrame
     if index.spec.positions is None:
         raise ValueError("phrase and near clauses need an index with positions")
     width = F.greatest(or_zero(F.col("window_size")), F.size("terms")).alias("width")
-    held = matching_postings(index, clause_members(clauses, width, *keep))
+    held = conjunction_postings(index, clause_members(clauses, width, *keep), "clause_id")
     members = F.collect_list(F.struct("offsets", "term", "tf", "positions")).alias("members")
     grouped = held.groupBy("doc_id", "clause_id", "qid", "width", "n_members", *keep).agg(members)
     return grouped.where(F.size("members") == F.col("n_members"))

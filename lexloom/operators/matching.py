@@ -6,14 +6,38 @@ from pyspark.sql import functions as F
 from lexloom.index.model import Index
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import number_rows
-from lexloom.operators.search import matching_postings, resolve_terms
+from lexloom.operators.search import resolve_terms
 from lexloom.runtime.session import shuffle_partitions
 
+# A term in at most this many documents can narrow down a conjunction. Smaller collections need no narrowing.
+RARE_TERM_DOCUMENTS = 200_000
+
+
+def conjunction_postings(index: Index, members: DataFrame, group: str) -> DataFrame:
+    """`matching_postings` for groups of terms that must all occur, less many that cannot be part of a match.
+
+    Where a group has a term much rarer than the rest, only that term's documents are let through.
+    The postings of a word like 'of' in a phrase are then dropped at the scan instead of shuffled.
+    """
+    wanted = Lookup(members)
+    matches = index.fetch("postings", wanted)
+    if index.stats.n_docs <= RARE_TERM_DOCUMENTS:
+        return matches
+    is_selective = (F.min("df") <= RARE_TERM_DOCUMENTS) & (F.min("df") * 4 < F.sum("df"))
+    groups = index.fetch("lexicon", wanted).groupBy(group)
+    rarest = Lookup(groups.agg(F.min_by("term", "df").alias("term"), is_selective.alias("_narrow")).where("_narrow"))
+    holders = Lookup(index.fetch("postings", rarest).select(group, "doc_id", F.lit(True).alias("_holds")))
+    if not (rarest.is_small and holders.is_small):
+        return matches
+    flagged = rarest.reduced(lambda rows: rows.drop("term")).join(matches, [group], "left")
+    flagged = holders.join(flagged, [group, "doc_id"], "left")
+    return flagged.where(F.col("_narrow").isNull() | F.col("_holds")).drop("_narrow", "_holds")
+
 
 def match_all(index: Index, queries: DataFrame) -> DataFrame:
     """`qid` and `doc_id` of every document that holds all terms of a query."""
     sized = queries.select("qid", "term", F.count("*").over(Window.partitionBy("qid")).alias("needed"))
-    held = matching_postings(index, sized).groupBy("qid", "doc_id", "needed").count()
+    held = conjunction_postings(index, sized, "qid").groupBy("qid", "doc_id", "needed").count()
     return held.where(F.col("count") == F.col("needed")).select("qid", "doc_id")
 
 

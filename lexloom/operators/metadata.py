@@ -40,7 +40,8 @@ def reverse_lookup(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def attach_meta(run: DataFrame, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add document columns to the rows of a run. Done after top-k, it leaves the documents where they are."""
-    return Lookup(run).join(documents.select("doc_id", *keys), ["doc_id"]).select(*run.columns, *keys)
+    hits = Lookup(run)
+    return hits.join(hits.prune(documents.select("doc_id", *keys), "doc_id"), ["doc_id"]).select(*run.columns, *keys)
 
 
 def resolve_names(names: DataFrame, documents: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

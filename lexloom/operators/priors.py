@@ -35,7 +35,9 @@ def scale_priors(priors: DataFrame) -> DataFrame:
     )
     mean, low, high = (F.lit(totals[name]).cast("double") for name in ("mean", "low", "high"))
     min_max = or_zero(F.try_divide(prior - low, high - low))
-    return priors.withColumns({"mean_one": or_zero(F.try_divide(prior, mean)), "min_max": min_max, "negated": 0 - min_max})
+    return priors.withColumns(
+        {"mean_one": or_zero(F.try_divide(prior, mean)), "min_max": min_max, "negated": 0 - min_max}
+    )
 
 
 def reset_scores(run: DataFrame, value: float = RESET_SCORE) -> DataFrame:

@@ -12,7 +12,13 @@ from lexloom.models.evidence import Evidence
 from lexloom.models.proximity import ProximityModel
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import rerank
-from lexloom.operators.search import has_positive_score, matching_postings, one_row_per_model, resolve_terms, sum_of_values
+from lexloom.operators.search import (
+    has_positive_score,
+    matching_postings,
+    one_row_per_model,
+    resolve_terms,
+    sum_of_values,
+)
 
 # Ways to weigh a pair from the query weights of its two terms.
 PAIR_WEIGHTS = {"mean": lambda a, b: (a + b) / 2, "product": lambda a, b: a * b, "min": F.least, "max": F.greatest}
@@ -47,7 +53,7 @@ def measure_pairs(index: Index, queries: DataFrame, width: int) -> DataFrame:
         F.col("b.term").alias("term_b"),
         "doc_id",
         positions.ordered_count(first, second, width, length).cast("long").alias("n_ordered"),
-        positions.window_count(first, second, width, length).cast("long").alias("n_windows"),
+        positions.window_count([first, second], width, length).cast("long").alias("n_windows"),
         positions.min_distance(first, second).cast("long").alias("min_distance"),
     )
 
@@ -69,12 +75,16 @@ def rerank_by_dependence(
     any two in either order. Only positive scores gain, unless all of a query's scores are 0.
     """
     hits = Lookup(run.select("qid", "doc_id", "score"))
-    count = positions.ordered_count if sequential else positions.window_count
+    first, second, length = F.col("a.positions"), F.col("b.positions"), F.col("dl")
+    if sequential:
+        together = positions.ordered_count(first, second, width, length)
+    else:
+        together = positions.window_count([first, second], width, length)
     pairs = _term_pairs(index, queries, sequential, hits).select(
         "qid",
         "doc_id",
         "dl",
-        count(F.col("a.positions"), F.col("b.positions"), width, F.col("dl")).cast("double").alias("together"),
+        together.cast("double").alias("together"),
         (pair_weight * PAIR_WEIGHTS[combine](F.col("a.q"), F.col("b.q"))).alias("weight"),
     )
     evidence = Evidence.of(index)

@@ -30,9 +30,8 @@ def scoring_units(clauses: DataFrame) -> DataFrame:
     group_unit = F.array(_unit(F.concat(F.lit("{"), F.array_join(group, " "), F.lit("}")), group))
     term_units = F.transform("terms", lambda term: _unit(term, F.array(term)))
     adds = (kind == "synonym") | ((kind == "term") & ((F.col("occur") == "should") | F.col("field_name").isNotNull()))
-    mention = F.struct(
-        "clause_id", adds.alias("adds"), F.when(is_finite(weight) & (weight >= 0), weight).otherwise(1.0).alias("weight")
-    )
+    valid_weight = F.when(is_finite(weight) & (weight >= 0), weight).otherwise(1.0)
+    mention = F.struct("clause_id", adds.alias("adds"), valid_weight.alias("weight"))
     mentions = clauses.where((F.col("occur") != "must_not") | (kind == "term")).select(
         "qid", mention.alias("mention"), F.inline(F.when(kind == "synonym", group_unit).otherwise(term_units))
     )
@@ -84,11 +83,18 @@ def score_units(index: Index, units: DataFrame, model: Model, *extra: Column) ->
     return score_matches(index, united, {"score": model}, *extra)
 
 
-def structured_search(index: Index, clauses: DataFrame, model: Model = bm25, k: int = DEFAULT_DEPTH) -> DataFrame:
+def structured_search(
+    index: Index,
+    clauses: DataFrame,
+    model: Model = bm25,
+    k: int | None = DEFAULT_DEPTH,
+    candidate_limit: int | None = None,
+) -> DataFrame:
     """The run for analysed clauses.
 
     A hit holds a scoring unit, satisfies no must_not clause, and satisfies every other clause that
     is a must, a phrase, a near or restricted to a field. Frequent terms count in constraints.
+    With `candidate_limit`, only that many of each query's best-scored documents can be hits.
     """
     by_position = F.col("kind").isin("phrase", "near")
     in_field = (F.col("kind") == "term") & F.col("field_name").isNotNull()
@@ -107,6 +113,8 @@ def structured_search(index: Index, clauses: DataFrame, model: Model = bm25, k:
     required = clauses.groupBy("qid").agg(F.count_if(requires).alias("n_required"))
     units = scoring_units(clauses).join(required, "qid")
     scores = score_units(index, units, model, F.max("n_required").alias("n_required"))
+    if candidate_limit is not None:
+        scores = rank_scores(scores, candidate_limit)
     qualifies = (or_zero(F.col("n_met")) == F.col("n_required")) & ~F.col("excluded").eqNullSafe(True)
     hits = scores.join(verdicts, ["qid", "doc_id"], "left").where(qualifies).select("qid", "doc_id", "score")
     return rank_scores(hits, k).select("qid", "doc_id", "rank", "score")

@@ -39,7 +39,9 @@ def conflate(counts: DataFrame, to_stem: Callable[[DataFrame], DataFrame], by: S
     shared = stems.reduced(lambda rows: rows.where("is_shared").select(*stem))
     sharing = forms.reduced(lambda rows: shared.join(rows, stem, "left_semi", "term").select(*form, "stem"))
     exact = sharing.join(counts, form).groupBy(*stem).agg(F.count_distinct("doc_id").alias("exact_df"))
-    return stems.table.join(exact, stem, "left").select(*stem, F.coalesce("exact_df", "df").alias("df"), "cf", "n_forms")
+    return stems.table.join(exact, stem, "left").select(
+        *stem, F.coalesce("exact_df", "df").alias("df"), "cf", "n_forms"
+    )
 
 
 def dictionary_stems(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -63,9 +65,8 @@ def estimate_size(documents: DataFrame, tokens: Column, by: str) -> DataFrame:
         F.hll_sketch_agg("term", _SKETCH_BITS).alias("sketch"),
     )
     groups = materialize(groups)
-    overall = groups.agg(
-        *(or_zero(F.sum(name)).alias(name) for name in ("n_docs", "n_tokens")), F.hll_union_agg("sketch").alias("sketch")
-    )
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("n_docs", "n_tokens")]
+    overall = groups.agg(*sums, F.hll_union_agg("sketch").alias("sketch"))
     both = groups.withColumn("is_total", F.lit(False)).unionByName(
         overall.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )

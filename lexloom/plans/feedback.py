@@ -79,7 +79,7 @@ def enrich_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_judged_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each topic from all articles judged relevant to it, and mark those in the new ranking."""
-    topics, judgments, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "judgments", "articles"))
+    topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     index, queries = _stemmed(spark, data_dir)
     relevant = relevant_documents(judgments, topics, articles)
     run = feedback.search_expanded(index, feedback.expand(index, queries, relevant))

@@ -26,12 +26,16 @@ BLOCK_SIZE = 10
 SENTENCE_ENDS = (".", "!", "?")
 
 
+def article_postings(postings: DataFrame, *keep: str) -> DataFrame:
+    """Postings of articles in flat columns."""
+    title_tf, positions = F.col("field_tf.title").alias("title_tf"), comma_joined("positions").alias("positions")
+    return postings.select(*keep, "tf", title_tf, "dl", positions)
+
+
 def index_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the default index of the articles, reopen it from its folder and list its postings."""
     postings = open_index(spark, inputs.stored_articles(spark, data_dir).folder).postings
-    return postings.select(
-        "term", "doc_id", "tf", F.col("field_tf.title").alias("title_tf"), "dl", comma_joined("positions").alias("positions")
-    )
+    return article_postings(postings, "term", "doc_id")
 
 
 def index_stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +124,12 @@ def block_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimited_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of tagged item bodies whose positions are sentence numbers, counted by punctuation."""
     spec = IndexSpec(positions=Positions(limit=None, delimiters=SENTENCE_ENDS))
-    bodies = once_each(inputs.items(spark, data_dir).select("item_no", surface_forms(F.col("body"), "serif").alias("tokens")))
+    tokens = surface_forms(F.col("body"), "serif").alias("tokens")
+    bodies = once_each(inputs.items(spark, data_dir).select("item_no", tokens))
     postings = invert(term_vectors(bodies.withColumnRenamed("item_no", "doc_id"), spec))
-    return postings.select("term", F.col("doc_id").alias("item_no"), "tf", "dl", comma_joined("positions").alias("blocks"))
+    return postings.select(
+        "term", F.col("doc_id").alias("item_no"), "tf", "dl", comma_joined("positions").alias("blocks")
+    )
 
 
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [table(spark, data_dir, name) for name in names]
+
+
 def corpus(spark: SparkSession, data_dir: str, name: str = "articles", key: str = "doc_id") -> DataFrame:
     """A table whose text is about to be analysed."""
     return read_corpus(spark, table_path(data_dir, name), key, SCHEMAS[name])

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.index.inversion import build_lexicon, invert, term_vectors
 from lexloom.index.model import IndexSpec
@@ -16,6 +15,7 @@ from lexloom.operators.ordering import number_rows
 from lexloom.operators.search import matching_postings
 from lexloom.operators.vocabulary import look_up_terms, terms_starting_with
 from lexloom.plans import inputs
+from lexloom.plans.indexing import article_postings
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
 from lexloom.runtime.scratch import new_folder
 from lexloom.sources.parquet import store
@@ -42,23 +42,18 @@ def term_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of each topic's words in the articles judged for it. Other articles are not even tokenised."""
-    topics, judgments, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "judgments", "articles"))
+    topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     queries = inputs.plain_queries(spark, data_dir)
     judged = Lookup(judged_documents(judgments, topics, articles).select("qid", "doc_id"))
-    documents = tokenize_columns(judged.join(inputs.corpus(spark, data_dir), ["doc_id"], "left_semi"), ARTICLE_FIELDS, PLAIN)
+    wanted = judged.join(inputs.corpus(spark, data_dir), ["doc_id"], "left_semi")
+    documents = tokenize_columns(wanted, ARTICLE_FIELDS, PLAIN)
     index = index_for_terms(documents, IndexSpec(PLAIN, ARTICLE_FIELDS, EXACT_POSITIONS), queries)
-    return judged.join(matching_postings(index, queries), ["qid", "doc_id"], "left_semi").select(
-        "qid",
-        "doc_id",
-        "term",
-        "tf",
-        F.col("field_tf.title").alias("title_tf"),
-        "dl",
-        comma_joined("positions").alias("positions"),
-    )
+    postings = judged.join(matching_postings(index, queries), ["qid", "doc_id"], "left_semi")
+    return article_postings(postings, "qid", "doc_id", "term")
 
 
 def lookup_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every judged docno to the first article that has it, with that article's metadata."""
-    articles = inputs.table(spark, data_dir, "articles").withColumns({key: text_or_empty(key) for key in ("url", "source")})
-    return resolve_names(inputs.table(spark, data_dir, "judgments"), articles, "docno", ["url", "source", "published_at"])
+    articles, judgments = inputs.tables(spark, data_dir, "articles", "judgments")
+    articles = articles.withColumns({key: text_or_empty(key) for key in ("url", "source")})
+    return resolve_names(judgments, articles, "docno", ["url", "source", "published_at"])

@@ -21,7 +21,9 @@ from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
 PAIR_WINDOW = 5
 
 
-def _index_and_clauses(spark: SparkSession, data_dir: str, kind: str | None, spec: IndexSpec) -> tuple[Index, DataFrame]:
+def _index_and_clauses(
+    spark: SparkSession, data_dir: str, kind: str | None, spec: IndexSpec
+) -> tuple[Index, DataFrame]:
     """The analysed clauses of one kind, or of all, and a transient index that holds just their terms."""
     typed = inputs.table(spark, data_dir, "query_clauses")
     analysed = clauses.analyze_clauses(typed.where(F.col("kind") == kind) if kind else typed, spec.analyzer)

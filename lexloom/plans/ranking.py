@@ -82,7 +82,8 @@ def search_composed_dfr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divergence-from-randomness models assembled from parts, named 'basic model+after-effect'."""
     names = ["B+L", "BM+none", "Br+L5", "DFR_BM+none", "IF+L", "In+LL", "In_exp+L", "P+B", "PL+none"]
     parts = {name: name.split("+") for name in names}
-    return _compare(spark, data_dir, {name: partial(dfr, basic=basic, after=after) for name, (basic, after) in parts.items()})
+    models = {name: partial(dfr, basic=basic, after=after) for name, (basic, after) in parts.items()}
+    return _compare(spark, data_dir, models)
 
 
 def search_length_normalisations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,24 +143,29 @@ def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer = Analyzer(Words("unicode"))
     queries = prepare_queries(inputs.table(spark, data_dir, "benchmark").toDF("qid", "query_text"), analyzer)
     documents = tokenize_columns(inputs.corpus(spark, data_dir, "documents"), ["text"], analyzer)
-    return search(index_for_terms(documents, IndexSpec(analyzer), queries), queries, bm25).withColumnRenamed("qid", "item_id")
+    index = index_for_terms(documents, IndexSpec(analyzer), queries)
+    return search(index, queries, bm25).withColumnRenamed("qid", "item_id")
 
 
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stream items in which a tagger marked a query word as a named entity, and list those labels."""
     queries = inputs.plain_queries(spark, data_dir)
-    tokenized = items.tokenize_items(items.usable(inputs.items(spark, data_dir)), {name: [name] for name in items.ENTITY_LABELS})
-    documents = items.once_each(tokenized.select("item_no", "tokens", "field_masks")).withColumnRenamed("item_no", "doc_id")
+    fields = {label: [label] for label in items.ENTITY_LABELS}
+    tokenized = items.tokenize_items(items.usable(inputs.items(spark, data_dir)), fields)
+    documents = items.once_each(tokenized).withColumnRenamed("item_no", "doc_id")
     index = index_for_terms(documents, IndexSpec(PLAIN, items.ENTITY_LABELS), queries)
     run = search_labelled(index, queries, items.ENTITY_LABELS, bm25)
-    return run.select("qid", F.col("doc_id").alias("item_no"), "rank", "score", F.array_join("labels", ",").alias("entities"))
+    return run.select(
+        "qid", F.col("doc_id").alias("item_no"), "rank", "score", F.array_join("labels", ",").alias("entities")
+    )
 
 
 def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one index per source, and search them together with global statistics."""
-    indexes = shard_by_value(inputs.tokenized_articles(spark, data_dir), IndexSpec(PLAIN), new_folder(spark, "sources"), "source")
+    documents, queries = inputs.tokenized_articles(spark, data_dir), inputs.plain_queries(spark, data_dir)
+    indexes = shard_by_value(documents, IndexSpec(PLAIN), new_folder(spark, "sources"), "source")
     origin = F.max("index_no").alias("index_no")
-    scores = score_documents(federate(list(indexes.values())), inputs.plain_queries(spark, data_dir), {"score": bm25}, origin)
+    scores = score_documents(federate(list(indexes.values())), queries, {"score": bm25}, origin)
     index_name = F.lit(list(indexes))[F.col("index_no")].alias("index_name")
     return rank_scores(scores).select("qid", "doc_id", index_name, "rank", "score")
 

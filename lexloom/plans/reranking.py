@@ -45,7 +45,7 @@ def rerank_full_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's static score, raw and scaled over the whole collection."""
-    articles, lines = (inputs.table(spark, data_dir, name) for name in ("articles", "doc_priors"))
+    articles, lines = inputs.tables(spark, data_dir, "articles", "doc_priors")
     return load_priors(articles, lines, new_folder(spark, "unknown-priors")).withColumnRenamed("prior", "raw_prior")
 
 
@@ -64,14 +64,16 @@ def rerank_static_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_length_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean average precision of BM25 for ten values of b, all scored in one pass, and the `chosen` one."""
-    topics, judgments, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "judgments", "articles"))
+    topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     models = {str(tenths): partial(bm25, b=tenths / 10) for tenths in range(1, 11)}
     runs = compare_models(*inputs.index_and_queries(spark, data_dir), models)
-    quality = learning.mean_average_precision(runs, learning.relevant_documents(judgments, topics, articles), list(models))
+    relevant = learning.relevant_documents(judgments, topics, articles)
+    quality = learning.mean_average_precision(runs, relevant, list(models))
     b_tenths = F.col("model").cast("int")
     best = F.min_by(b_tenths, F.struct(-rounded(F.col("mean_ap")), b_tenths))
     quality, totals = materialize_with_totals(quality, best.alias("best"))
-    return quality.select(b_tenths.alias("b_tenths"), "n_topics", "mean_ap", (b_tenths == totals["best"]).alias("chosen"))
+    chosen = b_tenths == totals["best"]
+    return quality.select(b_tenths.alias("b_tenths"), "n_topics", "mean_ap", chosen.alias("chosen"))
 
 
 def _text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def _text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learn(spark: SparkSession, data_dir: str, text_features: DataFrame) -> DataFrame:
     """Fit the feature weights on all labelled pairs of a topic and an article, and store them."""
-    topics, judgments, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "judgments", "articles"))
+    topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     labelled = learning.judged_documents(judgments.dropna(subset="relevance"), topics, articles)
     examples = (
         document_priors(labelled, inputs.table(spark, data_dir, "doc_priors"))
@@ -103,4 +105,5 @@ def rerank_learned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialize(_text_features(spark, data_dir))
     weights = {row.feature: row.weight for row in _learn(spark, data_dir, features).take(len(FEATURES))}
     run = _with_prior(spark, data_dir, rank_scores(features.withColumn("score", F.col("bm25"))))
-    return learning.rerank_with_weights(run.withColumn("bias", F.lit(1.0)), weights).select("qid", "doc_id", "rank", "score")
+    reranked = learning.rerank_with_weights(run.withColumn("bias", F.lit(1.0)), weights)
+    return reranked.select("qid", "doc_id", "rank", "score")

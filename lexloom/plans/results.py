@@ -20,14 +20,14 @@ PAGE_SIZE = 10
 
 
 def _first_page(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
-    topics, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "articles"))
+    topics, articles = inputs.tables(spark, data_dir, "topics", "articles")
     run = search(*inputs.index_and_queries(spark, data_dir), bm25, PAGE_SIZE)
     return with_display_text(run, topics, articles, keys, PLAIN)
 
 
 def filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restrict each topic's BM25 run to its site and scopes, and cut out the page it asks for."""
-    topics, articles = (inputs.table(spark, data_dir, name) for name in ("topics", "articles"))
+    topics, articles = inputs.tables(spark, data_dir, "topics", "articles")
     run = attach_meta(search_bm25(spark, data_dir), articles, ["docno", "url"])
     return page(restrict(run, topics), topics).select("qid", "doc_id", "rank", "old_rank", "score")
 

@@ -10,7 +10,7 @@ from lexloom.functions.arrays import unnest
 from lexloom.functions.porter import stem
 from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.functions.tokens import pattern_tokens
-from lexloom.index.inversion import invert, term_vectors
+from lexloom.index.inversion import build_lexicon, invert, term_vectors
 from lexloom.index.model import IndexSpec
 from lexloom.operators.analysis import Analyzer, Crop, DropWords, Plugin, WholeValue, Words, term_stage
 from lexloom.operators.metadata import text_or_empty
@@ -29,7 +29,7 @@ def _unicode_counts(spark: SparkSession, data_dir: str, *keep: Column) -> DataFr
 
 def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of each language, with words of any script."""
-    return _unicode_counts(spark, data_dir).groupBy("lang", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
+    return build_lexicon(_unicode_counts(spark, data_dir), by=["lang"])
 
 
 def tokenize_social(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def tokenize_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unnest(inputs.corpus(spark, data_dir), article_tokens(), "term").groupBy("term").agg(F.count("*").alias("cf"))
+    words = unnest(inputs.corpus(spark, data_dir), article_tokens(), "term")
+    return words.groupBy("term").agg(F.count("*").alias("cf"))
 
 
 def _stem(variant: str) -> Column:
@@ -105,6 +106,5 @@ def assign_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon with dense ids in alphabetical, first-seen and frequency order."""
     spec = IndexSpec(fields=ARTICLE_FIELDS, positions=EXACT_POSITIONS)
     lexicon = numbered_lexicon(invert(term_vectors(inputs.tokenized_articles(spark, data_dir), spec)), ["title"])
-    return lexicon.select(
-        "term", "df", "cf", F.col("field_cf.title").alias("title_cf"), "id_by_term", "id_by_first_seen", "id_by_frequency"
-    )
+    ids = ["id_by_term", "id_by_first_seen", "id_by_frequency"]
+    return lexicon.select("term", "df", "cf", F.col("field_cf.title").alias("title_cf"), *ids)

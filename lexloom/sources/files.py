@@ -49,7 +49,7 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every file under `folder`: its relative `file_path`, its full `location` and `n_bytes`.
 
     The top levels are opened one at a time, and the subtrees below them are walked in parallel.
@@ -58,10 +58,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(folder)
     root = folders.qualified(spark, folder).rstrip("/")
     entries = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(None).cast("long")).toDF(*_ENTRY.names)
-    for _ in range(_FAN_OUT_LEVELS):
+    for _ in range(_FAN_OUT_LEVELS if recursive else 0):
         entries = flat_map(entries, partial(_open_folder, recursive=False), _ENTRY)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "location")
-    files = flat_map(entries, partial(_open_folder, recursive=True), _ENTRY).dropna()
+    files = flat_map(entries, partial(_open_folder, recursive=recursive), _ENTRY).dropna()
     return files.select(F.substr("location", F.lit(len(root) + 2)).alias("file_path"), "*")
 
 
@@ -78,7 +78,8 @@ def _open_folder(entry: dict, recursive: bool) -> Iterator[dict]:
 def parse_files(files: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict]], schema: T.StructType) -> DataFrame:
     """The rows that `parse` yields for each file's name and open stream, after the file's own columns."""
     files, totals = materialize_with_totals(files, F.sum(F.col("n_bytes") + _OPEN_COST_BYTES).alias("bytes"))
-    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((totals["bytes"] or 0) / _BYTES_PER_TASK))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil((totals["bytes"] or 0) / _BYTES_PER_TASK))
 
     def parse_file(file: dict) -> Iterator[dict]:
         system, path = locate(file["location"])

@@ -64,7 +64,7 @@ def usable(items: DataFrame) -> DataFrame:
 
 
 def once_each(items: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, which are exact copies. Select columns first: all of them are shuffled."""
+    """Drop repeated deliveries, which are exact copies. Analyse first, as the tagger output is bulky to shuffle."""
     return items.dropDuplicates(["item_no"])
 
 

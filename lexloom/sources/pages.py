@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions import markup
 from lexloom.functions.arrays import unnest
+from lexloom.functions.display import opening
 from lexloom.operators.analysis import Analyzer, field_mask, text_span, token_run, with_token_runs
 
 
@@ -33,7 +34,8 @@ TITLE_AND_REST = PageLayout({"TITLE": ["title"], "ELSE": []}, skip=["dochdr", "s
 
 def page_spans(html: Column, layout: PageLayout = TITLE_AND_REST) -> Column:
     """A page's visible text as `text_span`s. An element runs to the next closing tag of its name."""
-    parts = markup.split_at_elements(markup.without_elements(F.coalesce(html, F.lit("")), layout.skip), layout.field_tags)
+    kept = markup.without_elements(F.coalesce(html, F.lit("")), layout.skip)
+    parts = markup.split_at_elements(kept, layout.field_tags)
 
     def span(part: Column) -> Column:
         mask = field_mask([markup.leading_tag(part, layout.field_tags)], layout.fields)
@@ -45,14 +47,13 @@ def page_spans(html: Column, layout: PageLayout = TITLE_AND_REST) -> Column:
 def abstract(spans: Column, field: str, length: int, layout: PageLayout = TITLE_AND_REST) -> Column:
     """The first `length` characters of a field's text, with white space collapsed."""
     bit = 1 << list(layout.fields).index(field)
-    text = F.array_join(F.filter(spans, lambda span: span.mask.bitwiseAND(bit) != 0)["text"], " ")
-    return F.trim(F.substring(F.trim(F.regexp_replace(text, r"\s+", " ")), 1, length))
+    return opening(F.array_join(F.filter(spans, lambda span: span.mask.bitwiseAND(bit) != 0)["text"], " "), length)
 
 
 def tokenize_nested(pages: DataFrame, layout: PageLayout, analyzer: Analyzer) -> DataFrame:
     """Tokenise `html` so that text belongs to the innermost listed tag that is open.
 
-    A field's tag inside a skipped one is indexed, and the other way round.
+    A field's tag inside a skipped one is indexed, and a skipped tag inside a field's is not.
     """
     listed = [*layout.field_tags, *layout.skip]
     parts = F.col("_parts")
@@ -62,7 +63,8 @@ def tokenize_nested(pages: DataFrame, layout: PageLayout, analyzer: Analyzer) ->
         mask = F.when(owner.isin(list(layout.skip)), 0).otherwise(field_mask([owner], layout.fields))
         whole = F.transform(markup.text_stretches(part), lambda stretch: F.lower(stretch))
         words = analyzer.tokens(markup.visible_text(part))
-        return token_run(F.when(mask == 0, F.array()).when(owner.isin(list(layout.exact)), whole).otherwise(words), mask)
+        tokens = F.when(mask == 0, F.array()).when(owner.isin(list(layout.exact)), whole).otherwise(words)
+        return token_run(tokens, mask)
 
     split = pages.withColumn("_parts", markup.split_at_tags(F.coalesce("html", F.lit("")), listed))
     return with_token_runs(split, F.zip_with(parts, owners, run)).drop("_parts")
@@ -72,5 +74,7 @@ def token_rows(tokenized: DataFrame, fields: Collection[str], *keep: str) -> Dat
     """One row per token of tokenised documents and field that it is in: `ord`, `token` and `field_name`."""
     pairs = unnest(tokenized, F.arrays_zip("tokens", "field_masks"), "pair", *keep)
     names = [F.when(F.col("pair.field_masks").bitwiseAND(1 << i) != 0, name) for i, name in enumerate(fields)]
-    rows = pairs.select(*keep, "ord", F.col("pair.tokens").alias("token"), F.explode(F.array(*names)).alias("field_name"))
+    rows = pairs.select(
+        *keep, "ord", F.col("pair.tokens").alias("token"), F.explode(F.array(*names)).alias("field_name")
+    )
     return rows.where(F.col("field_name").isNotNull())

@@ -44,7 +44,8 @@ def export_index(index: Index, folder: str, structures: Collection[str] = STRUCT
         "documents": index.documents.select(_line("doc_id", "dl")),
         "meta": index.documents.select(_line("doc_id", *(keys or index.spec.meta))),
     }
-    concurrently(index.postings.sparkSession, *(partial(lines[name].write.text, f"{folder}/{name}") for name in structures))
+    writes = [partial(lines[name].write.text, f"{folder}/{name}") for name in structures]
+    concurrently(index.postings.sparkSession, *writes)
 
 
 def read_export(spark: SparkSession, folder: str, structures: Collection[str] = STRUCTURES) -> DataFrame:

@@ -19,14 +19,14 @@ READERS = {"plain": ["txt", "text", "tex", "bib"], "markup": ["html", "htm", "xh
 _CONTENT = T.StructType().add("text", "string").add("problem", "string").add("detail", "string")
 
 
-def read_tree(spark: SparkSession, folder: str, default_reader: str | None = None) -> DataFrame:
+def read_tree(spark: SparkSession, folder: str, default_reader: str | None = None, recursive: bool = True) -> DataFrame:
     """One row per file: `file_path`, `docno` from 1 in path order, its `reader` and its visible `text`.
 
     Files of unknown type are never opened. They, and those that do not unpack, have a `problem`.
     """
     extension = content_extension(F.col("file_path"))
     readers = [F.when(extension.isin(extensions), name) for name, extensions in READERS.items()]
-    files = number_rows(materialize(list_files(spark, folder)), ["file_path"], "docno").withColumns(
+    files = number_rows(materialize(list_files(spark, folder, recursive)), ["file_path"], "docno").withColumns(
         {"docno": F.col("docno") + 1, "reader": F.coalesce(*readers, F.lit(default_reader))}
     )
     visible = markup.visible_text(markup.without_elements(F.col("text"), TITLE_AND_REST.skip))

@@ -89,7 +89,9 @@ def read_records(spark: SparkSession, folder: str, layout: XmlLayout = CITATIONS
     parsed = materialize(map_partitions(pieces, partial(_split_records, layout=layout), schema))
 
     # Tasks count records and bytes within a split; what precedes each split is added here.
-    splits = parsed.groupBy("file_path", "split").agg(F.count("record_no").alias("records"), F.max("end").alias("bytes"))
+    splits = parsed.groupBy("file_path", "split").agg(
+        F.count("record_no").alias("records"), F.max("end").alias("bytes")
+    )
     in_file = Window.partitionBy("file_path")
     splits = running_total(splits, ["file_path", "split"], "records", "first_id").select(
         "file_path",
@@ -174,7 +176,9 @@ def _select(document: Element, selector: str) -> list[tuple[Element, str | None]
 
 def _describe(document: Element, layout: XmlLayout) -> dict:
     def values(selector: str) -> list[str]:
-        return ["".join(element.itertext()) if value is None else value for element, value in _select(document, selector)]
+        return [
+            "".join(element.itertext()) if value is None else value for element, value in _select(document, selector)
+        ]
 
     ids = next(filter(None, map(values, layout.ids)), [""])
     meta = {key: "".join(values(selector))[:width] for key, (selector, width) in layout.meta.items()}

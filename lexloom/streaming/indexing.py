@@ -36,6 +36,7 @@ def index_stream(
 
     `segment` numbers each document's segment, for instance by the hour; without it every batch is
     one. A batch becomes searchable as a whole, and its cost does not grow with the index.
+    An index takes one writer at a time, so upkeep such as `segments.tidy` belongs in `after_batch`.
     """
     spark = documents.sparkSession
     if not StoredIndex.exists(spark, folder):
@@ -51,7 +52,9 @@ def index_stream(
         if after_batch:
             after_batch(index, batch_no)
 
-    return start(documents if segment is None else documents.withColumn("segment", segment), add_batch, folder, interval)
+    if segment is not None:
+        documents = documents.withColumn("segment", segment)
+    return start(documents, add_batch, folder, interval)
 
 
 def search_live(

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.functions.names import epoch_hour, parse_zulu
@@ -20,6 +21,7 @@ logger = logging.getLogger(__name__)
 UNKNOWN_HOUR = -1
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_COUNTS = "source string, fetch_hour long, n_records long, n_usable long"
 
 
 def ingested_documents(spark: SparkSession, folder: str) -> BatchTable:
@@ -64,6 +66,7 @@ def ingest_chunks(
         damaged_files(spark, folder).add(decoded.dropna(subset="problem").select("file_path", "detail"), batch_no)
         ingest_counts(spark, folder).add(counts, batch_no)
 
+    ingest_counts(spark, folder).declare(T.StructType.fromDDL(_COUNTS))
     return start(files, take_in, folder, interval)
 
 

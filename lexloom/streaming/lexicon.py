@@ -21,7 +21,8 @@ def track_lexicon(documents: DataFrame, terms: Column, folder: str, interval: st
     """
     counts = F.col("counts")
     whole = F.struct(F.lit(None).cast("string").alias("term"), counts["dl"].alias("tf"))
-    entries = documents.select(count_terms(terms).alias("counts")).select(F.inline(F.array_append(counts["vector"], whole)))
+    counted = documents.select(count_terms(terms).alias("counts"))
+    entries = counted.select(F.inline(F.array_append(counts["vector"], whole)))
     running = entries.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
 
     def upsert(changed: DataFrame, batch_no: int) -> None:

@@ -42,6 +42,11 @@ class BatchTable:
         self._max_layers = max_layers
         self._log = CommitLog(spark, f"{folder}/_commits")
 
+    def declare(self, schema: T.StructType) -> None:
+        """Make a new table readable, as empty, before its first batch."""
+        if not self._log.version():
+            self._log.commit({"batch_no": -1, "layers": [], "schema": schema.jsonValue()}, based_on=0)
+
     def add(self, rows: DataFrame, batch_no: int) -> bool:
         """Append or upsert the rows of a batch. False, and no change, if that batch was committed before."""
         return self._commit(rows, batch_no, keep_earlier=True)

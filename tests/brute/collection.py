@@ -126,11 +126,17 @@ class Collection:
         return self._tables[name]
 
     def stop_words(self, *lists):
-        return {row["word"].strip() for row in self["stop_words"] if row["word"] and (not lists or row["list_name"] in lists)}
+        return {
+            row["word"].strip()
+            for row in self["stop_words"]
+            if row["word"] and (not lists or row["list_name"] in lists)
+        }
 
     def stem_all(self, documents):
         stop = self.stop_words()
-        return Corpus({doc: [(text.stem(t), *rest) for t, *rest in ts if t not in stop] for doc, ts in documents.items()})
+        return Corpus(
+            {doc: [(text.stem(t), *rest) for t, *rest in ts if t not in stop] for doc, ts in documents.items()}
+        )
 
     def terms(self, *texts):
         stop = self.stop_words()
@@ -177,7 +183,9 @@ class Collection:
     @cached_property
     def pages(self):
         labels = {"TITLE": "title", "ELSE": "body"}
-        return self.stem_all({p["page_no"]: [(t, labels[f]) for t, f in text.page_tokens(p["html"])] for p in self["tagged_pages"]})
+        return self.stem_all(
+            {p["page_no"]: [(t, labels[f]) for t, f in text.page_tokens(p["html"])] for p in self["tagged_pages"]}
+        )
 
     @cached_property
     def items(self):

@@ -77,10 +77,14 @@ def read_chunk_files(c):
     for file in c["chunk_files"]:
         for number, (item, end) in enumerate(records(file)):
             body = item["body"]
-            tokens = [token for tagger in (body or {}).get("sentences", ()) for token in text.tagger_tokens(body, tagger)]
+            tokens = [
+                token for tagger in (body or {}).get("sentences", ()) for token in text.tagger_tokens(body, tagger)
+            ]
             names = [item[name] for name in ("stream_id", "doc_id", "schost", "source")]
             texts = text.item_time(item), text.item_text(body), text.item_text(text.item_title(item))
-            yield file["file_path"], number, end, *names, *texts, len(tokens), sum(bool(t["entity_type"]) for t in tokens)
+            yield file["file_path"], number, end, *names, *texts, len(tokens), sum(
+                bool(t["entity_type"]) for t in tokens
+            )
 
 
 def index_chunk_files(c):
@@ -109,7 +113,9 @@ def _files(c, corpus):
 
 def index_file_tree(c):
     unpackers = {"gz": gzip, "bgz": gzip, "bz2": bz2, "xz": lzma}
-    readers = dict.fromkeys(["txt", "text", "tex", "bib"], "plain") | dict.fromkeys(["html", "htm", "xhtml", "xml"], "markup")
+    readers = dict.fromkeys(["txt", "text", "tex", "bib"], "plain") | dict.fromkeys(
+        ["html", "htm", "xhtml", "xml"], "markup"
+    )
     for docno, (path, data) in enumerate(_files(c, "tree"), 1):
         endings = ["", *path.rsplit("/")[-1].lower().split(".")[1:]]
         with suppress(EOFError, OSError, ValueError, lzma.LZMAError, zlib.error):
@@ -117,7 +123,9 @@ def index_file_tree(c):
                 data = unpackers[endings.pop()].decompress(data)
             if reader := readers.get(endings[-1]):
                 content = data.decode(errors="replace")
-                terms = c.terms(content) if reader == "plain" else c.terms(*(s for s, _ in text.page_stretches(content)))
+                terms = c.terms(content) if reader == "plain" else c.terms(
+                    *(s for s, _ in text.page_stretches(content))
+                )
                 yield path, docno, reader, len(terms), len(set(terms))
 
 
@@ -152,7 +160,8 @@ def index_xml_files(c):
                 docno = docnos[-1] if docnos else document.getAttribute("id")
                 terms = c.terms(*_texts_within(document, "text"))
                 if docno not in c.blacklist:
-                    yield path, number, docno, "".join(_texts_within(document, "title"))[:120], len(terms), len(set(terms))
+                    title = "".join(_texts_within(document, "title"))[:120]
+                    yield path, number, docno, title, len(terms), len(set(terms))
 
 
 def index_citation_files(c):
@@ -161,6 +170,8 @@ def index_citation_files(c):
             with suppress(ExpatError):
                 root = _parse_xml(record).documentElement
                 ids = ["".join(_texts(child)).strip() for child in root.childNodes if child.nodeName == "PMID"]
-                title, abstract = (Counter(c.terms(*_texts_within(root, tag))) for tag in ("articletitle", "abstracttext"))
+                title, abstract = (
+                    Counter(c.terms(*_texts_within(root, tag))) for tag in ("articletitle", "abstracttext")
+                )
                 if (docno := ids[0] if ids else "") not in c.blacklist:
                     yield from ((path, number, term, docno, tf, title[term]) for term, tf in (title + abstract).items())

@@ -74,7 +74,9 @@ def delimited_postings(c):
 
 def document_stats(c):
     s, lengths = c.plain, c.plain.label_length
-    return [(d, i, s.dl(d), len(s.vector(d)), lengths["title"][d], lengths["body"][d]) for i, d in enumerate(c.articles)]
+    return [
+        (d, i, s.dl(d), len(s.vector(d)), lengths["title"][d], lengths["body"][d]) for i, d in enumerate(c.articles)
+    ]
 
 
 def collection_stats(c):
@@ -199,7 +201,11 @@ def tagged_page_tokens(c):
 
 
 def extract_selected_tags(c):
-    return [(p["page_no"], *key, tf) for p in c["tagged_pages"] for key, tf in Counter(text.selected_terms(p["html"])).items()]
+    return [
+        (p["page_no"], *key, tf)
+        for p in c["tagged_pages"]
+        for key, tf in Counter(text.selected_terms(p["html"])).items()
+    ]
 
 
 def page_abstracts(c):
@@ -243,7 +249,9 @@ def tokenize_social(c):
 
 def tokenize_identity(c):
     for column in ("feed", "source", "url"):
-        yield from ((column, value, len(ids), ids[0]) for value, ids in c.ids_by(lambda row: row[column]).items() if value)
+        yield from (
+            (column, value, len(ids), ids[0]) for value, ids in c.ids_by(lambda row: row[column]).items() if value
+        )
 
 
 def stem_vocabulary(c):

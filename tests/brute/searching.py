@@ -36,7 +36,9 @@ search_multinomial_fields = partial(_compare, formulas.MULTINOMIAL)
 
 
 def search_single_field(c):
-    return [(qid, *hit) for qid, query in c.queries.items() for hit in ranked(c.plain.scores(query, formulas.title_bm25))]
+    return [
+        (qid, *hit) for qid, query in c.queries.items() for hit in ranked(c.plain.scores(query, formulas.title_bm25))
+    ]
 
 
 def search_user_model(c):
@@ -47,7 +49,9 @@ def search_user_model(c):
 
 def batch_search_run(c):
     for qid, query in c.stemmed_queries.items():
-        yield from ((qid, d, rank, c.articles[d]["docno"] or "", score) for d, rank, score in c.stemmed.default_run(query))
+        yield from (
+            (qid, d, rank, c.articles[d]["docno"] or "", score) for d, rank, score in c.stemmed.default_run(query)
+        )
 
 
 def search_with_user_stages(c):
@@ -169,7 +173,9 @@ def term_pair_proximity(c):
     s = c.plain
     for qid, query in c.queries.items():
         for a, b in combinations(s.usable(query), 2):
-            yield from ((qid, a, b, d, *pair_measures(s.at(a, d), s.at(b, d), s.dl(d), 5)) for d in _holding_all(s, [a, b]))
+            yield from (
+                (qid, a, b, d, *pair_measures(s.at(a, d), s.at(b, d), s.dl(d), 5)) for d in _holding_all(s, [a, b])
+            )
 
 
 def _structured_queries(c):
@@ -188,7 +194,9 @@ def _units(corpus, clauses):
         if clause["occur"] == "must_not" and kind != "term":
             continue
         weight = weight if weight is not None and 0 <= weight < inf else 1.0
-        adds = kind == "synonym" or (kind == "term" and (clause["occur"] == "should" or clause["field_name"] is not None))
+        adds = kind == "synonym" or (
+            kind == "term" and (clause["occur"] == "should" or clause["field_name"] is not None)
+        )
         group = sorted(set(terms))
         for unit, parts in [("{" + " ".join(group) + "}", group)] if kind == "synonym" else [(t, [t]) for t in terms]:
             totals[unit] = totals[unit] * adds + weight

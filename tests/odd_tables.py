@@ -83,7 +83,11 @@ def _content(rng):
     def token():
         word = rng.choice([*WORDS, ".", "!", "I", "İz", "ΟΔΟΣ", "", None])
         lemma = rng.choice([word, word, "i", "I", "", None])
-        return {"token": word, "lemma": lemma, "entity_type": rng.choice([None, None, "PER", "ORG", "LOC", "MISC", "VEH"])}
+        return {
+            "token": word,
+            "lemma": lemma,
+            "entity_type": rng.choice([None, None, "PER", "ORG", "LOC", "MISC", "VEH"]),
+        }
 
     def sentences():
         return [{"tokens": rng.choice([None, *[[token() for _ in range(6)]] * 5])} for _ in range(rng.randint(0, 3))]
@@ -95,7 +99,13 @@ def _content(rng):
 
 def make_item(rng):
     times = ["2021-03-08T10:15:00Z", "2021-03-08T11:59:59.999999Z", "1969-12-31T22:30:00.5Z", "2021-02-30T00:00:00Z"]
-    times += ["2021-03-08T24:00:00Z", "2021-03-08 10:15:00", "2021-03-08T10:15:00.1234567Z", "2021-03-08T10:15:00Z\n", None]
+    times += [
+        "2021-03-08T24:00:00Z",
+        "2021-03-08 10:15:00",
+        "2021-03-08T10:15:00.1234567Z",
+        "2021-03-08T10:15:00Z\n",
+        None,
+    ]
     return {
         "stream_id": rng.choice([None, "1-a", "2-b"]),
         "doc_id": rng.choice([None, "", *"abcdefgh"]),
@@ -133,14 +143,26 @@ def encode_item(item):
     """A Thrift binary record, with some fields that readers do not know."""
 
     def token(it):
-        return {1: 7, 2: it["token"], 5: it["lemma"], 7: dict(PER=0, ORG=1, LOC=2, MISC=9, VEH=12).get(it["entity_type"])}
+        return {
+            1: 7,
+            2: it["token"],
+            5: it["lemma"],
+            7: dict(PER=0, ORG=1, LOC=2, MISC=9, VEH=12).get(it["entity_type"]),
+        }
 
     def content(it):
         tagged = (it["sentences"] or {}).items()
         sentences = {name: [{1: s["tokens"] and [*map(token, s["tokens"])]} for s in found] for name, found in tagged}
         return {5: it["clean_visible"], 9: sentences or None}
 
-    fields = {1: 0.5, 2: item["doc_id"], 4: item["schost"], 6: item["source"], 9: item["stream_id"], 40: [{2: "unknown"}]}
+    fields = {
+        1: 0.5,
+        2: item["doc_id"],
+        4: item["schost"],
+        6: item["source"],
+        9: item["stream_id"],
+        40: [{2: "unknown"}],
+    }
     fields[7] = item["body"] and content(item["body"])
     fields[10] = item["stream_time"] and {2: item["stream_time"]["zulu_timestamp"]}
     fields[11] = item["other_content"] and {name: content(it) for name, it in item["other_content"].items()}
@@ -166,7 +188,8 @@ def _chunk_files(rng):
 
 
 def citation(pmid, title, rest=""):
-    return f'<MedlineCitation S="x"><PMID> {pmid} </PMID><A><ArticleTitle>{title}</ArticleTitle>{rest}</A></MedlineCitation>'
+    article = f"<Article><ArticleTitle>{title}</ArticleTitle>{rest}</Article>"
+    return f'<MedlineCitation Status="x"><PMID> {pmid} </PMID>{article}</MedlineCitation>'
 
 
 def _corpus_files(rng):
@@ -211,11 +234,23 @@ def _corpus_files(rng):
 
 def _topics():
     texts = [None, "", "the of", "unknown", "fig", "Apple apple BANANA", "cherry unknown date", "kiwi the grape"]
-    texts += ["running runs nations", "title:fig (and) +grape: [date] or's", "amp s", "aaaa 12345 2024", " ".join(WORDS)]
+    texts += [
+        "running runs nations",
+        "title:fig (and) +grape: [date] or's",
+        "amp s",
+        "aaaa 12345 2024",
+        " ".join(WORDS),
+    ]
     controls = [{}, {"site": ".EXAMPLE.com"}, {"scopes": "NEWS,"}, {"site": "", "scopes": "", "last_rank": 0}]
-    controls += [{"first_rank": 2, "last_rank": 6}, {"site": "org", "scopes": "blog"}, {"first_rank": 5, "last_rank": 1}]
+    controls += [
+        {"first_rank": 2, "last_rank": 6},
+        {"site": "org", "scopes": "blog"},
+        {"first_rank": 5, "last_rank": 1},
+    ]
     rows = [{"qid": f"q{number}", "query_text": text} for number, text in enumerate(texts)]
-    return rows + [{"qid": f"c{number}", "query_text": "banana fig"} | control for number, control in enumerate(controls)]
+    return rows + [
+        {"qid": f"c{number}", "query_text": "banana fig"} | control for number, control in enumerate(controls)
+    ]
 
 
 def _query_clauses(rng):
@@ -231,7 +266,11 @@ def _query_clauses(rng):
         }
         for _ in range(160)
     ]
-    repeats = [["kiwi", "kiwi"], ["apple", "banana", "apple"], ["apple", "apples", "banana", "cherry", "date", "fig", "us"]]
+    repeats = [
+        ["kiwi", "kiwi"],
+        ["apple", "banana", "apple"],
+        ["apple", "apples", "banana", "cherry", "date", "fig", "us"],
+    ]
     for kind in ("term", "synonym", "phrase", "near"):
         rows += [{"qid": f"{kind}{len(it)}", "kind": kind, "terms": it, "occur": "should"} for it in repeats]
     return [row | {"clause_id": 500 - 2 * number} for number, row in enumerate(rows)]
@@ -245,7 +284,13 @@ def odd_tables():
     lines += [("chunks", text) for text in ("", " # note", "\t a/plain.sc \r", "a//plain.sc", "a", "missing.sc")]
     lines += [("blacklist", text) for text in ("news-1", "", "#blog", " blog", "news-1")]
     forms = [("en", "apple", "appl"), ("en", "apples", "appl"), ("en", "apples", "appl"), ("en", "apples", "pom")]
-    forms += [("en", "banana", "pom"), ("en", "fig", None), ("en", "fig", ""), ("en", "date", ""), ("de", "kiwi", "fig")]
+    forms += [
+        ("en", "banana", "pom"),
+        ("en", "fig", None),
+        ("en", "fig", ""),
+        ("en", "date", ""),
+        ("de", "kiwi", "fig"),
+    ]
     forms += [("", "grape", "vine")]
     return {
         "articles": articles,
@@ -254,7 +299,9 @@ def odd_tables():
         "corpus_files": _corpus_files(rng),
         "tagged_pages": [
             {"page_no": 100 - 3 * number, "docno": rng.choice(docnos), "url": None, "html": html}
-            for number, html in enumerate(ODD_PAGES + [f"<title>{_prose(rng, 3)}</title>{_prose(rng, 12)}" for _ in range(15)])
+            for number, html in enumerate(
+                ODD_PAGES + [f"<title>{_prose(rng, 3)}</title>{_prose(rng, 12)}" for _ in range(15)]
+            )
         ],
         "documents": [{"doc_id": row["doc_id"], "text": row["body"]} for row in articles],
         "benchmark": [{"item_id": number, "text": text} for number, text in enumerate(ODD_TEXTS)],
@@ -269,10 +316,16 @@ def odd_tables():
             for _ in range(150)
         ],
         "doc_priors": [
-            {"line_no": number, "docno": rng.choice(docnos), "prior_score": rng.choice([None, math.nan, math.inf, -1, 0.25, 2])}
+            {
+                "line_no": number,
+                "docno": rng.choice(docnos),
+                "prior_score": rng.choice([None, math.nan, math.inf, -1, 0.25, 2]),
+            }
             for number in range(90)
         ],
-        "list_lines": [{"line_no": 50 - i, "list_name": name, "line_text": text} for i, (name, text) in enumerate(lines)],
+        "list_lines": [
+            {"line_no": 50 - i, "list_name": name, "line_text": text} for i, (name, text) in enumerate(lines)
+        ],
         "stop_words": [
             {"list_name": name, "word": word}
             for name, words in {"english": ["the", " of\r", "AND", "", None, "who"], "other": ["the", "date"]}.items()

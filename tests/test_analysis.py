@@ -148,7 +148,9 @@ def test_unusable_settings_are_refused():
 
 
 def test_a_token_can_be_in_several_fields_or_in_the_catch_all(spark):
-    labels = spark.createDataFrame([("h1", None), ("h2", "PER"), ("p", None), (None, None)], "tag string, entity string")
+    labels = spark.createDataFrame(
+        [("h1", None), ("h2", "PER"), ("p", None), (None, None)], "tag string, entity string"
+    )
     fields = {"HEADING": ["h1", "h2"], "ELSE": [], "NAME": ["PER"], "TOP": ["h1"]}
     masks = labels.select(field_mask([F.col("tag"), F.col("entity")], fields))
     assert [mask for (mask,) in masks.collect()] == [0b1001, 0b0101, 0b0010, 0b0010]

@@ -48,7 +48,9 @@ def test_an_index_for_some_terms_is_part_of_the_complete_one(spark, odd_dir):
     terms = spark.createDataFrame([("appl",), ("kiwi",), ("kiwi",), ("absent",)], "term string")
     part, whole = index_for_terms(documents, spec, terms), transient_index(documents, spec)
     columns = whole.postings.columns
-    assert sorted_rows(part.postings, *columns) == sorted_rows(whole.postings.join(terms, "term", "left_semi"), *columns)
+    assert sorted_rows(part.postings, *columns) == sorted_rows(
+        whole.postings.join(terms, "term", "left_semi"), *columns
+    )
     assert sorted_rows(part.documents, "doc_id", "field_len") == sorted_rows(whole.documents, "doc_id", "field_len")
     assert (part.stats.n_docs, part.stats.field_tokens) == (whole.stats.n_docs, whole.stats.field_tokens)
 
@@ -77,11 +79,13 @@ def test_pair_measures_agree_with_brute_force(spark, width):
     rng, rows = random.Random(width), []
     for _ in range(200):
         tokens = rng.sample("ab" + "".join(rng.choices("abxx", k=(extra := rng.randrange(18)))), extra + 2)
-        rows.append(([i for i, t in enumerate(tokens) if t == "a"], [i for i, t in enumerate(tokens) if t == "b"], extra + 2))
+        rows.append(
+            ([i for i, t in enumerate(tokens) if t == "a"], [i for i, t in enumerate(tokens) if t == "b"], extra + 2)
+        )
     a, b, length = F.col("a"), F.col("b"), F.col("length")
     measures = spark.createDataFrame(rows, "a array<int>, b array<int>, length long").select(
         positions.ordered_count(a, b, width, length),
-        positions.window_count(a, b, width, length),
+        positions.window_count([a, b], width, length),
         positions.min_distance(a, b),
     )
     assert [tuple(row) for row in measures.collect()] == [pair_measures(*row, width) for row in rows]

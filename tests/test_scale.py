@@ -5,14 +5,20 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from lexloom.jobs.indexing import index_table
+from lexloom.index.model import IndexSpec
+from lexloom.index.transient import transient_index
+from lexloom.jobs.indexing import index_table, tokenize_table
+from lexloom.operators import matching
 from lexloom.operators.joins import BROADCAST_SETTING, Lookup
 from lexloom.operators.ordering import number_rows, number_within, running_total, top_k
 from lexloom.operators.search import search
+from lexloom.plans.matching import match_all_terms, match_phrases
 from lexloom.runtime.scratch import new_folder, shared_folder
-from tests.support import FRUIT_SPEC, fruit, physical_plan, queries_of, settings, sorted_rows
+from tests.brute.verify import rows_of, verify
+from tests.support import FRUIT_SCHEMA, FRUIT_SPEC, fruit, physical_plan, queries_of, settings, sorted_rows
 
 WIDE_SHUFFLES = {
     BROADCAST_SETTING: "0",
@@ -98,6 +104,31 @@ def test_a_search_prunes_the_scan_stays_in_the_jvm_and_cuts_before_the_shuffle(s
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize("plan", [match_all_terms, match_phrases])
+def test_narrowing_a_conjunction_by_its_rarest_term_loses_no_match(spark, monkeypatch, odd, odd_dir, plan):
+    monkeypatch.setattr(matching, "RARE_TERM_DOCUMENTS", 25)
+    verify(plan.__name__, rows_of(plan(spark, odd_dir).toArrow()), odd)
+
+
+def test_a_rare_term_keeps_the_postings_of_a_frequent_one_from_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(matching, "RARE_TERM_DOCUMENTS", 10)
+    documents = spark.range(100).selectExpr("id AS doc_id", "array('of', if(id < 3, 'rare', 'other')) AS tokens")
+    members = spark.createDataFrame([("q", "of"), ("q", "rare")], "qid string, term string")
+    assert matching.conjunction_postings(transient_index(documents, IndexSpec()), members, "qid").count() == 6
+
+
+def test_tasks_that_fail_midway_are_counted_once(spark, folder):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a lost executor, made up for the test")
+
+    documents = fruit(spark).mapInArrow(fail_on_first_attempt, FRUIT_SCHEMA)
+    stored = index_table(documents, folder, FRUIT_SPEC)
+    assert (stored.stats.n_docs, stored.stats.n_tokens, stored.table("postings").count()) == (6, 15, 14)
+    assert transient_index(tokenize_table(documents, FRUIT_SPEC), FRUIT_SPEC).stats == stored.stats
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
 

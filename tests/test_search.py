@@ -116,6 +116,12 @@ def test_structured_queries_work_with_a_field_model(spark, index, clauses, expec
     assert set(scores_of(structured_search(index, clauses_of(spark, index, *clauses), MODELS["pl2f"]))) == expected
 
 
+def test_constraints_apply_before_the_cut_unless_candidates_are_limited(spark, index):
+    clauses = clauses_of(spark, index, {"terms": ["apple"]}, {"terms": ["kiwi"], "occur": "must"})
+    assert scores_of(structured_search(index, clauses, MODELS["tf"], k=1)) == {3: 1}
+    assert scores_of(structured_search(index, clauses, MODELS["tf"], candidate_limit=2)) == {}
+
+
 def test_an_index_refuses_what_it_cannot_answer(spark, index):
     bare = replace(index, spec=replace(index.spec, fields=(), positions=None), direct=None)
     with pytest.raises(ValueError, match="positions"):
@@ -156,6 +162,7 @@ def test_a_caller_can_supply_feedback_and_its_weighting(spark, index, folder):
 
 def test_log2_factorial(spark):
     values = [-0.999, -0.5, 0.0, 0.3, 1.0, 7.25, 170.0, 1e4, 1e12]
-    computed = spark.createDataFrame([(x,) for x in [-9.0, -1.0, *values]], "x double").select(log2_factorial(F.col("x")))
+    arguments = spark.createDataFrame([(x,) for x in [-9.0, -1.0, *values]], "x double")
+    computed = arguments.select(log2_factorial(F.col("x")))
     expected = [approx(lgamma(x + 1) / log(2), rel=1e-13, abs=1e-10) for x in values]
     assert [value for (value,) in computed.collect()] == [None, None, *expected]

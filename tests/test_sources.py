@@ -69,7 +69,9 @@ def test_records_do_not_depend_on_block_bounds_or_on_what_is_cut_off(seed, block
     data = b"".join(encoded)[: round(share * ends[-1])]
     found, is_damaged = [], False
     try:
-        found.extend(thrift.read_records((data[i : i + block_size] for i in range(0, len(data), block_size)), ITEM_LAYOUT))
+        found.extend(
+            thrift.read_records((data[i : i + block_size] for i in range(0, len(data), block_size)), ITEM_LAYOUT)
+        )
     except thrift.ProtocolError:
         is_damaged = True
     expected = [(item["doc_id"], end) for item, end in zip(items, ends) if end <= len(data)]
@@ -78,7 +80,12 @@ def test_records_do_not_depend_on_block_bounds_or_on_what_is_cut_off(seed, block
 
 
 @pytest.mark.parametrize(
-    "data", [b"\x0c\0\7" * 100_000, b"\x0b\0\2\xff\xff\xff\xf0", b"\x0f\0\1\x02\x7f\xff\xff\xff"], ids=["deep", "negative", "huge"]
+    "data", [
+        b"\x0c\0\7" * 100_000,
+        b"\x0b\0\2\xff\xff\xff\xf0",
+        b"\x0f\0\1\x02\x7f\xff\xff\xff",
+    ],
+    ids=["deep", "negative", "huge"],
 )
 def test_absurd_records_are_damage(data):
     with pytest.raises(thrift.ProtocolError):
@@ -114,7 +121,9 @@ def test_xml_files_are_indexed(spark, tmp_path, folder, odd, odd_dir, spec):
 def test_the_parts_of_an_xml_document_are_settings(spark, tmp_path, folder):
     xml = b'<r><Book ISBN="7" by="Ann"><p>one <q>two</q></p><img alt="three"/></Book><mag><p>four</p></mag></r>'
     root = write_files(tmp_path / "in", [{"file_path": "a.xml.xz", "file_bytes": lzma.compress(xml)}])
-    layout = XmlLayout(["book", "mag"], ["book@isbn"], {"text": ["p", "img@alt"], "quote": ["q"]}, {"author": ("book@by", 2)})
+    layout = XmlLayout(
+        ["book", "mag"], ["book@isbn"], {"text": ["p", "img@alt"], "quote": ["q"]}, {"author": ("book@by", 2)}
+    )
     index = indexing.index_xml_files(spark, root, folder, IndexSpec(), layout=layout)
     assert sorted_rows(index.table("documents"), "docno", "author", "dl") == [("", "", 1), ("7", "An", 3)]
     expected = [("four", (1, 0)), ("one", (1, 0)), ("three", (1, 0)), ("two", (1, 1))]
@@ -145,7 +154,12 @@ def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path)
 
 def test_pages_agree_with_a_character_scanner_on_tag_soup(spark):
     rng = random.Random(5)
-    pieces = [f"<{end}{tag}{rest}" for end in ("", "/") for tag in ("title", "P", "Script", "code") for rest in ("", ">", " a>")]
+    pieces = [
+        f"<{end}{tag}{rest}"
+        for end in ("", "/")
+        for tag in ("title", "P", "Script", "code")
+        for rest in ("", ">", " a>")
+    ]
     pieces += ["<", ">", "&", ";", " ", "\n", "<![CDATA[", "<!--", "/", "fig", "kiwi", " Date "] * 3
     soup = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(1500)]
     soup.append("<title>" + "<b>x</b>" * 50_000 + "<script>" + "<" * 100_000)

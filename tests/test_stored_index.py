@@ -173,7 +173,11 @@ def test_merging_and_federating_equal_one_build(spark, tmp_path, folder, expecte
 
 @pytest.mark.parametrize(
     ("change", "complaint"),
-    [({"fields": ["one"]}, "number of fields"), ({"meta": ["url"]}, "metadata keys"), ({"analyzer": english([])}, "analysis")],
+    [
+        ({"fields": ["one"]}, "number of fields"),
+        ({"meta": ["url"]}, "metadata keys"),
+        ({"analyzer": english([])}, "analysis"),
+    ],
 )
 def test_indexes_that_differ_are_not_merged(whole, folder, change, complaint):
     with pytest.raises(ValueError, match=complaint):

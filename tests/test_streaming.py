@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lexloom.index.model import IndexSpec
+from lexloom.index.segments import tidy
 from lexloom.index.store import StoredIndex
 from lexloom.models.classic import bm25
 from lexloom.operators.analysis import tokenize_columns
@@ -22,12 +23,12 @@ def run_with_a_stop(start, deliver, rows, stop_at_commit, is_committed=True):
     """Deliver rows in three parts. The first run dies around a commit, so Spark repeats that batch."""
     commit, calls = CommitLog.commit, []
 
-    def commit_and_stop(log, *arguments):
+    def commit_and_stop(log, record, based_on):
         calls.append(log)
         if len(calls) < stop_at_commit:
-            return commit(log, *arguments)
+            return commit(log, record, based_on)
         if is_committed:
-            commit(log, *arguments)
+            commit(log, record, based_on)
         raise InterruptedError
 
     deliver(0, rows[0::3])
@@ -74,9 +75,26 @@ def test_hourly_index(spark, folder, odd, odd_dir, articles, is_committed):
         indexing.index_stream(articles.tokenized(), IndexSpec(), folder)
 
 
+def test_upkeep_between_batches_keeps_the_index_compact(spark, folder, odd, articles):
+    for number in range(2):
+        articles.deliver(number, sorted(odd["articles"], key=lambda row: row["doc_id"])[30 * number : 30 * number + 30])
+
+    def upkeep(index, _):
+        tidy(index, keep_segments=2, max_batches=1)
+
+    stream = indexing.index_stream(articles.tokenized(), IndexSpec(), folder, inputs.arrival_hour(), after_batch=upkeep)
+    stream.awaitTermination()
+    index, hours = StoredIndex.load(spark, folder), sorted(odd.by_hour)[-2:]
+    kept = odd.plain.subset(doc for hour in hours for doc in odd.by_hour[hour])
+    assert sorted(index.segments) == hours and len(index.folders_of("postings")) == 2
+    assert sorted_rows(index.lexicon()) == sorted((term, kept.df(term), kept.cf[term]) for term in kept.places)
+
+
 def test_live_results_catch_up_with_an_index_that_is_ahead(spark, folder, odd, odd_dir, articles):
     def start():
-        return indexing.search_live(articles.tokenized(), IndexSpec(), inputs.table(spark, odd_dir, "topics"), folder, bm25)
+        return indexing.search_live(
+            articles.tokenized(), IndexSpec(), inputs.table(spark, odd_dir, "topics"), folder, bm25
+        )
 
     run_with_a_stop(start, articles.deliver, odd["articles"], stop_at_commit=4)
     verify("search_bm25", sorted_rows(indexing.live_results(spark, folder)), odd)
@@ -104,7 +122,7 @@ def test_chunk_files_are_taken_once_even_if_a_batch_is_half_stored(spark, tmp_pa
     def start():
         return ingest.ingest_chunks(spark, str(inbox), folder, files_per_batch=3)
 
-    run_with_a_stop(start, lambda _, files: write_files(inbox, files), odd["chunk_files"], stop_at_commit=4)
+    run_with_a_stop(start, lambda _, files: write_files(inbox, files), odd["chunk_files"], stop_at_commit=5)
     counts = sorted_rows(ingest.ingest_counts(spark, folder).read())
     verify("stream_chunk_ingest", counts, odd)
     assert ingest.ingested_documents(spark, folder).read().count() == sum(row[-1] for row in counts)
