@@ -34,6 +34,11 @@ class Positions:
             raise ValueError("block_size must be at least 1")
         object.__setattr__(self, "delimiters", tuple(self.delimiters))
 
+    @property
+    def are_exact(self) -> bool:
+        """Whether every term before the limit has a position of its own."""
+        return self.block_size == 1 and not self.delimiters
+
 
 EXACT_POSITIONS = Positions(limit=None)
 

@@ -117,7 +117,7 @@ def write_table(
     rows: DataFrame,
     stats: SegmentStats,
     subfolders: Sequence[str] = (),
-    options: Mapping[str, str] | None = None,
+    compression: str | None = None,
 ) -> dict[int, str]:
     """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it."""
     by_term = table in ("postings", "lexicon")
@@ -135,13 +135,20 @@ def write_table(
         n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
         rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)
     writer = rows.sortWithinPartitions(*order).write.partitionBy(*subfolders)
-    writer.options(**_bloom_filter(_SORT_KEYS[table][0]), **(options or {})).parquet(f"{index.folder}/{name}")
+    writer.options(**_parquet_options(_SORT_KEYS[table][0])).parquet(f"{index.folder}/{name}", compression=compression)
     return {number: f"{name}/part={number}" if is_split else name for number in segments}
 
 
-def _bloom_filter(column: str) -> dict[str, str]:
-    """Minimum and maximum cannot exclude a row group for a long list of wanted keys, but a Bloom filter can."""
-    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+def _parquet_options(key: str) -> dict[str, str]:
+    """Settings for a table that is sorted by, and looked up by, `key`."""
+    return {
+        # Version 2 would store ids as gaps, but Spark 4.1 reads wrong values from those when it skips pages.
+        "parquet.writer.version": "v1",
+        "compression": "zstd",
+        # Minimum and maximum cannot exclude a row group for a long list of wanted keys, but a Bloom filter can.
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
 
 
 def _task_count(index: StoredIndex, n_rows: int, n_segments: int) -> int:
@@ -157,7 +164,7 @@ def with_merged_lexicon(index: StoredIndex, entries: DataFrame | None = None) ->
     if index.spec.term_ids:
         lexicon = number_rows(lexicon, ["term"], "term_id")
     folder = unique_name("lexicon")
-    lexicon.sortWithinPartitions("term").write.options(**_bloom_filter("term")).parquet(f"{index.folder}/{folder}")
+    lexicon.sortWithinPartitions("term").write.options(**_parquet_options("term")).parquet(f"{index.folder}/{folder}")
     return replace(index, merged_lexicon=folder)
 
 

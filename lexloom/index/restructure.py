@@ -53,9 +53,7 @@ def relayout_postings(index: StoredIndex, n_ranges: int, compression: str) -> St
         raise ValueError("n_ranges must be at least 1")
     range_no = range_number(F.col("term"), _balanced_bounds(index, n_ranges))
     postings = index.table("postings").withColumn("range_no", range_no)
-    written = write_table(
-        index, "postings", postings, index.stats_by_segment, ["range_no"], {"compression": compression}
-    )
+    written = write_table(index, "postings", postings, index.stats_by_segment, ["range_no"], compression)
     return index.with_table("postings", written).commit()
 
 

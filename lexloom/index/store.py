@@ -20,6 +20,7 @@ from lexloom.sources.parquet import read_folders
 logger = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
+FORMAT = 1
 
 
 @dataclass(frozen=True)
@@ -80,16 +81,21 @@ class StoredIndex:
         if not (version := version or commits.version()):
             raise FileNotFoundError(f"there is no complete index in {folder}")
         record = commits.read(version)
+        if record["format"] != FORMAT:
+            raise ValueError(f"the index in {folder} has format {record['format']}, but this version reads {FORMAT}")
         segments = {
             int(number): Segment(CollectionStats(**segment["stats"]), segment["folders"])
             for number, segment in record["segments"].items()
         }
         spec = IndexSpec.from_record(record["spec"], plugins)
-        return cls(spark, folder, version=version, **record | {"spec": spec, "segments": segments})
+        others = {key: record[key] for key in ("merged_lexicon", "attachments", "applied")}
+        return cls(spark, folder, spec, version, segments, **others)
 
     def commit(self, log: str = MANIFESTS) -> "StoredIndex":
         """Publish this state as the next version."""
         record = {
+            "format": FORMAT,
+            "statistics": asdict(self.stats),
             "spec": self.spec.to_record(),
             "segments": {number: asdict(segment) for number, segment in sorted(self.segments.items())},
             "merged_lexicon": self.merged_lexicon,

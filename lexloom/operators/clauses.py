@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions import positions
-from lexloom.functions.numeric import or_zero
 from lexloom.index.inversion import sum_by_field
 from lexloom.index.model import Index
 from lexloom.operators.analysis import Analyzer
@@ -53,7 +52,7 @@ def match_near(index: Index, clauses: DataFrame) -> DataFrame:
     """The documents with all of a clause's terms inside one window, in any order.
 
     `n_matches` counts the occurrences of `anchor_term`, the clause's rarest term in that document,
-    which take part in a match.
+    which take part in a match. In an index of blocks or sentences, the window and the count are in those.
     """
     by_rarity = F.transform("members", lambda member: F.struct(member.tf, member.term, member.positions))
     anchor = F.array_min(by_rarity).cast("struct<tf: bigint, term: string, positions: array<int>>")
@@ -88,7 +87,8 @@ def _hold_all_members(index: Index, clauses: DataFrame, *keep: str) -> DataFrame
     """Per clause and document that has all its terms, their postings as `members`: one per distinct term."""
     if index.spec.positions is None:
         raise ValueError("phrase and near clauses need an index with positions")
-    width = F.greatest(or_zero(F.col("window_size")), F.size("terms")).alias("width")
+    narrowest = F.size("terms") if index.spec.positions.are_exact else F.lit(1)
+    width = F.greatest("window_size", narrowest).alias("width")
     held = conjunction_postings(index, clause_members(clauses, width, *keep), "clause_id")
     members = F.collect_list(F.struct("offsets", "term", "tf", "positions")).alias("members")
     grouped = held.groupBy("doc_id", "clause_id", "qid", "width", "n_members", *keep).agg(members)
@@ -98,7 +98,7 @@ def _hold_all_members(index: Index, clauses: DataFrame, *keep: str) -> DataFrame
 def _near_starts(index: Index) -> Column:
     """With coarse positions terms may share a block; with exact ones each needs its own."""
     rule, members, width = index.spec.positions, F.col("members"), F.col("width")
-    if rule.limit is not None and rule.block_size == 1 and not rule.delimiters:
+    if rule.limit is not None and rule.are_exact:
         crowded = F.size(F.filter(members, lambda member: F.array_contains(member.positions, rule.limit))) > 1
         members = F.when(crowded, positions.settle_shared_position(members, width, rule.limit)).otherwise(members)
     return positions.near_starts(members, width)

@@ -12,7 +12,7 @@ from lexloom.runtime.scratch import materialize_with_totals
 from lexloom.runtime.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.lexloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # A longer list of keys costs more to plan than it saves in skipped Parquet row groups.
 MAX_LISTED_KEYS = 10_000

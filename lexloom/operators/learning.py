@@ -22,7 +22,7 @@ def judged_documents(judgments: DataFrame, topics: DataFrame, documents: DataFra
     """
     verdicts = judgments.groupBy("qid", "docno").agg(F.max("relevance").alias("relevance"))
     asked = Lookup(topics.select("qid")).join(verdicts, ["qid"], "left_semi", spread_by="docno")
-    return Lookup(asked).join(documents.select("doc_id", "docno"), ["docno"])
+    return Lookup(asked).join(documents, ["docno"])
 
 
 def relevant_documents(judgments: DataFrame, topics: DataFrame, documents: DataFrame) -> DataFrame:

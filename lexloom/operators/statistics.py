@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.numeric import or_zero, rounded
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import number_rows
+from lexloom.runtime.scratch import materialize
 
 _NAMED_MEANS = {"harmonic_mean": -1, "geometric_mean": 0, "quadratic_mean": 2, "cubic_mean": 3}
 
@@ -24,7 +25,9 @@ def describe_scores(scores: DataFrame, groups: Sequence[str] = ("qid",)) -> Data
     exact percentile holds a whole group in one task. Generalised means cover the positive scores.
     """
     score, place = F.col("score"), F.col("_place")
-    numbered = number_rows(scores.select(*groups, "score", "doc_id"), [*groups, "score", "doc_id"], "_place")
+    # A recomputed sum may differ in its last bit and fall into another range, so the scores are fixed first.
+    fixed = materialize(scores.select(*groups, "score", "doc_id"))
+    numbered = number_rows(fixed, fixed.columns, "_place")
     positive = F.when(rounded(score) > 0, score)
     leading = [
         F.count("*").alias("n_hits"),

@@ -18,12 +18,11 @@ from lexloom.operators.ordering import number_rows
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, long_literal
 from lexloom.runtime.scratch import materialize, materialize_with_totals, new_folder
-from lexloom.sources.items import ENTITY_LABELS, once_each, surface_forms
+from lexloom.sources.items import ENTITY_LABELS
 
 N_SHARDS = 26
 LEADING_TERMS = 100
 BLOCK_SIZE = 10
-SENTENCE_ENDS = (".", "!", "?")
 
 
 def article_postings(postings: DataFrame, *keep: str) -> DataFrame:
@@ -123,10 +122,8 @@ def block_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delimited_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of tagged item bodies whose positions are sentence numbers, counted by punctuation."""
-    spec = IndexSpec(positions=Positions(limit=None, delimiters=SENTENCE_ENDS))
-    tokens = surface_forms(F.col("body"), "serif").alias("tokens")
-    bodies = once_each(inputs.items(spark, data_dir).select("item_no", tokens))
-    postings = invert(term_vectors(bodies.withColumnRenamed("item_no", "doc_id"), spec))
+    spec = IndexSpec(positions=inputs.SENTENCE_POSITIONS)
+    postings = invert(term_vectors(inputs.tagged_bodies(spark, data_dir), spec))
     return postings.select(
         "term", F.col("doc_id").alias("item_no"), "tf", "dl", comma_joined("positions").alias("blocks")
     )

@@ -1,5 +1,6 @@
 """The input tables, one `<name>.parquet` each, and the indexes that several plans start from."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from lexloom.jobs.indexing import index_pages, index_table
 from lexloom.operators.analysis import Analyzer, english, tokenize_columns
 from lexloom.operators.queries import prepare_queries
 from lexloom.runtime.scratch import new_folder
-from lexloom.sources.items import DELIVERED_ITEM
+from lexloom.sources.items import DELIVERED_ITEM, once_each, surface_forms, tokenize_items, usable
 from lexloom.sources.lists import blacklisted_docnos, collect_stop_words
 from lexloom.sources.parquet import read_corpus
 
@@ -39,6 +40,7 @@ SCHEMAS = {
 }
 
 ARTICLE_FIELDS = ("title", "body")
+SENTENCE_POSITIONS = Positions(limit=None, delimiters=(".", "!", "?"))
 
 # ASCII words as they are, with no stop words removed and nothing stemmed.
 PLAIN = Analyzer()
@@ -65,6 +67,16 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus(spark, data_dir, "stream_items", "item_no")
 
 
+def tagged_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stream item's body as the first tagger tokenised it, punctuation included."""
+    bodies = items(spark, data_dir).select("item_no", surface_forms(F.col("body"), "serif").alias("tokens"))
+    return once_each(bodies).withColumnRenamed("item_no", "doc_id")
+
+
+def tokenized_items(spark: SparkSession, data_dir: str, fields: Mapping[str, Collection[str]]) -> DataFrame:
+    return once_each(tokenize_items(usable(items(spark, data_dir)), fields)).withColumnRenamed("item_no", "doc_id")
+
+
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled pages, with `page_no` also as their `doc_id`."""
     return corpus(spark, data_dir, "tagged_pages", "page_no").withColumn("doc_id", F.col("page_no"))
@@ -120,6 +132,15 @@ def hourly_articles(spark: SparkSession, data_dir: str, spec: IndexSpec) -> Stor
     return build_index(documents, spec, new_folder(spark, "hourly"))
 
 
+def all_but_the_latest_day(spark: SparkSession, data_dir: str) -> tuple[StoredIndex, DataFrame]:
+    """An index of the articles that arrived before the latest UTC date, and the tokenised articles of that date."""
+    last_hour = table(spark, data_dir, "articles").agg(F.max(arrival_hour())).first()[0] or 0
+    is_new = arrival_hour() >= last_hour - last_hour % 24
+    articles, spec = corpus(spark, data_dir), article_spec(spark, data_dir, positions=None)
+    index = index_table(articles.where(~is_new), new_folder(spark, "articles"), spec)
+    return index, tokenize_columns(articles.where(is_new), ARTICLE_FIELDS, spec.analyzer)
+
+
 def plain_index(spark: SparkSession, data_dir: str, for_terms: DataFrame | None = None, **settings) -> Index:
     """A transient index of the articles' plain words, or of just some of them."""
     documents, spec = tokenized_articles(spark, data_dir), IndexSpec(PLAIN, **settings)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.index.model import Index, IndexSpec
-from lexloom.index.transient import index_for_terms
+from lexloom.index.transient import index_for_terms, transient_index
 from lexloom.models.classic import bm25
 from lexloom.operators import clauses
 from lexloom.operators.matching import count_hits, match_all, match_empty
@@ -64,6 +64,16 @@ def match_near(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_matches", F.col("n_matches").cast("long"))
 
 
+def match_same_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream items in which all words of a topic share a sentence, and in how many sentences they do."""
+    index = transient_index(inputs.tagged_bodies(spark, data_dir), IndexSpec(positions=inputs.SENTENCE_POSITIONS))
+    terms = F.array_distinct(PLAIN.terms(F.col("query_text"))).alias("terms")
+    topics = inputs.table(spark, data_dir, "topics")
+    as_clauses = topics.select(F.col("qid").alias("clause_id"), "qid", terms, F.lit(1).alias("window_size"))
+    found = clauses.match_near(index, as_clauses)
+    return found.select("qid", F.col("doc_id").alias("item_no"), F.col("n_matches").alias("n_sentences"))
+
+
 def match_empty_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole collection for each topic without a usable word, so that it can be browsed by filters alone."""
     index, queries = inputs.index_and_queries(spark, data_dir)

@@ -27,7 +27,7 @@ from lexloom.operators.search import compare_models, score_documents, search, se
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
 from lexloom.runtime.scratch import new_folder
-from lexloom.sources import items
+from lexloom.sources.items import ENTITY_LABELS
 
 RECENT_SEGMENTS = 6
 
@@ -150,16 +150,22 @@ def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stream items in which a tagger marked a query word as a named entity, and list those labels."""
     queries = inputs.plain_queries(spark, data_dir)
-    fields = {label: [label] for label in items.ENTITY_LABELS}
-    tokenized = items.tokenize_items(items.usable(inputs.items(spark, data_dir)), fields)
-    documents = items.once_each(tokenized).withColumnRenamed("item_no", "doc_id")
-    index = index_for_terms(documents, IndexSpec(PLAIN, items.ENTITY_LABELS), queries)
-    run = search_labelled(index, queries, items.ENTITY_LABELS, bm25)
+    documents = inputs.tokenized_items(spark, data_dir, {label: [label] for label in ENTITY_LABELS})
+    index = index_for_terms(documents, IndexSpec(PLAIN, ENTITY_LABELS), queries)
+    run = search_labelled(index, queries, ENTITY_LABELS, bm25)
     return run.select(
         "qid", F.col("doc_id").alias("item_no"), "rank", "score", F.array_join("labels", ",").alias("entities")
     )
 
 
+def search_weighted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the stream items with BM25F, where a word counts three times in the title and twice as a named entity."""
+    fields, queries = {"title": ["title"], "entity": ENTITY_LABELS, "rest": []}, inputs.plain_queries(spark, data_dir)
+    index = index_for_terms(inputs.tokenized_items(spark, data_dir, fields), IndexSpec(PLAIN, list(fields)), queries)
+    run = search(index, queries, partial(MODELS["bm25f"], weights={"title": 3, "entity": 2}))
+    return run.withColumnRenamed("doc_id", "item_no")
+
+
 def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one index per source, and search them together with global statistics."""
     documents, queries = inputs.tokenized_articles(spark, data_dir), inputs.plain_queries(spark, data_dir)

@@ -84,9 +84,9 @@ def _text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _learn(spark: SparkSession, data_dir: str, text_features: DataFrame) -> DataFrame:
     """Fit the feature weights on all labelled pairs of a topic and an article, and store them."""
     topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
-    labelled = learning.judged_documents(judgments.dropna(subset="relevance"), topics, articles)
+    priors = document_priors(articles.select("doc_id", "docno"), inputs.table(spark, data_dir, "doc_priors"))
     examples = (
-        document_priors(labelled, inputs.table(spark, data_dir, "doc_priors"))
+        learning.judged_documents(judgments.dropna(subset="relevance"), topics, priors)
         .join(text_features, ["qid", "doc_id"], "left")
         .withColumn("bias", F.lit(1.0))
         .select((F.col("relevance") > 0).cast("double").alias("label"), *FEATURES)

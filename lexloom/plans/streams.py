@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexloom.index.model import IndexSpec
+from lexloom.index.segments import tidy
 from lexloom.index.store import StoredIndex
 from lexloom.models.classic import bm25
 from lexloom.operators.analysis import tokenize_columns
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
-from lexloom.plans.maintenance import segment_lexicons
+from lexloom.plans.maintenance import RETAINED_HOURS, segment_lexicons
 from lexloom.runtime.scratch import new_folder
 from lexloom.sources.parquet import spread
 from lexloom.streaming.batches import arriving_rows
@@ -37,6 +38,18 @@ def index_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_lexicons(StoredIndex.load(spark, folder))
 
 
+def stream_sliding_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index arriving articles, expire all but the newest 24 hours after each batch, and list the lexicon."""
+
+    def upkeep(index: StoredIndex, _: int) -> None:
+        tidy(index, keep_segments=RETAINED_HOURS)
+
+    folder = new_folder(spark, "sliding-index")
+    documents = tokenize_columns(_arriving_articles(spark, data_dir), ARTICLE_FIELDS, PLAIN)
+    index_stream(documents, IndexSpec(PLAIN), folder, inputs.arrival_hour(), after_batch=upkeep).awaitTermination()
+    return StoredIndex.load(spark, folder).lexicon()
+
+
 def stream_running_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts of every word of arriving articles, and the collection totals, up to date."""
     folder = new_folder(spark, "running-lexicon")

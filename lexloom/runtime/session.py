@@ -12,6 +12,8 @@ SETTINGS = {
     # The JVM does not compile longer methods, so Spark should split the code of long formulas instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Up to this many query terms reach Parquet one by one, which lets it skip single pages and not just row groups.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation makes formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

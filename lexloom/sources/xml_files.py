@@ -76,7 +76,8 @@ def read_records(spark: SparkSession, folder: str, layout: XmlLayout = CITATIONS
 
     A record runs from the document element's opening tag, which must have attributes, through the
     next closing tag. Spark splits the files at closing tags, so many tasks share a large one. A
-    record that is unfinished or ill-formed has a `problem` and spoils no other.
+    record that is unfinished or ill-formed has a `problem` and spoils no other. As always in
+    Spark's own sources, names that start with '.' or '_' are passed over.
     """
     (tag,) = layout.documents
     pieces = spark.read.text(folder, lineSep=f"</{tag}>", recursiveFileLookup=True).select(
@@ -175,20 +176,19 @@ def _select(document: Element, selector: str) -> list[tuple[Element, str | None]
 
 
 def _describe(document: Element, layout: XmlLayout) -> dict:
-    def values(selector: str) -> list[str]:
-        return [
-            "".join(element.itertext()) if value is None else value for element, value in _select(document, selector)
-        ]
+    described = {"docno": "", "spans": list(_spans(document, layout.fields.values()))}
+    if ids := next(filter(None, (_select(document, selector) for selector in layout.ids)), None):
+        element, value = ids[0 if layout.first_id else -1]
+        described["docno"] = "".join(element.itertext()).strip() if value is None else value
+    for key, (selector, width) in layout.meta.items():
+        described[key] = "".join(span["text"] for span in _spans(document, [[selector]]))[:width]
+    return described
 
-    ids = next(filter(None, map(values, layout.ids)), [""])
-    meta = {key: "".join(values(selector))[:width] for key, (selector, width) in layout.meta.items()}
-    return meta | {"docno": ids[0 if layout.first_id else -1].strip(), "spans": list(_spans(document, layout))}
 
-
-def _spans(document: Element, layout: XmlLayout) -> Iterator[dict]:
+def _spans(document: Element, fields: Iterable[Collection[str]]) -> Iterator[dict]:
     """Selected attributes, then each stretch of text with the fields of all the elements around it."""
     masks = {}
-    for i, selectors in enumerate(layout.fields.values()):
+    for i, selectors in enumerate(fields):
         for element, value in (found for selector in selectors for found in _select(document, selector)):
             if value is None:
                 masks[element] = masks.get(element, 0) | 1 << i

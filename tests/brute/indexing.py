@@ -158,6 +158,11 @@ def index_article_stream(c):
     return _segment_lexicons(c, c.by_hour)
 
 
+def stream_sliding_index(c):
+    s = c.plain.subset(doc for hour in sorted(c.by_hour)[-24:] for doc in c.by_hour[hour])
+    return [(t, s.df(t), s.cf[t]) for t in s.places]
+
+
 def stream_running_lexicon(c):
     s = c.plain
     return [(t, s.df(t), s.cf[t], s.N, s.T) for t in s.places]

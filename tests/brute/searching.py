@@ -7,7 +7,7 @@ from functools import partial
 from itertools import combinations, pairwise, product
 from math import inf, log2, sqrt
 
-from tests.brute import formulas, text
+from tests.brute import formulas, indexing, text
 from tests.brute.collection import Corpus, joined, ranked, weights
 
 
@@ -82,6 +82,23 @@ def search_entities(c):
         yield from ((qid, *hit, ",".join(sorted(labels[hit[0]]))) for hit in hits)
 
 
+def search_weighted_entities(c):
+    def counts(tokens):
+        fields = [(section == "title", entity is not None) for _, section, entity in tokens]
+        return [sum(title for title, _ in fields), sum(entity for _, entity in fields), fields.count((False, False))]
+
+    s = Corpus(c.item_tokens)
+    lengths = {doc: counts(tokens) for doc, tokens in s.documents.items()}
+    means = [statistics.fmean(field) for field in zip(*lengths.values())]
+    for qid, query in c.queries.items():
+        scores = defaultdict(float)
+        for term, doc in ((term, doc) for term in s.usable(query) for doc in s.holders(term)):
+            match, found = s.match(term, doc, query[term]), counts([s.documents[doc][at] for at in s.at(term, doc)])
+            match.fields = list(zip([3 * found[0], 2 * found[1], found[2]], lengths[doc], means))
+            scores[doc] += formulas.FIELDS["bm25f"](match)
+        yield from ((qid, *hit) for hit in ranked(scores))
+
+
 def search_federated(c):
     return [(qid, doc, c.articles[doc]["source"] or "", rank, score) for qid, doc, rank, score in search_bm25(c)]
 
@@ -148,6 +165,15 @@ def match_near(c):
                 yield row["clause_id"], doc, row["qid"], anchor, len(found)
 
 
+def match_same_sentence(c):
+    sentences = defaultdict(dict)
+    for term, item, _, _, numbers in indexing.delimited_postings(c):
+        sentences[item][term] = set(numbers.split(","))
+    for (qid, query), (item, by_term) in product(c.queries.items(), sentences.items()):
+        if query and (shared := set.intersection(*(by_term.get(term, set()) for term in query))):
+            yield qid, item, len(shared)
+
+
 def match_empty_queries(c):
     empty = [qid for qid, query in c.queries.items() if not c.plain.usable(query)]
     return [(qid, doc, rank) for qid in empty for rank, doc in enumerate(c.articles)]

@@ -3,6 +3,10 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from lexloom.functions.term_vectors import Positions
 from lexloom.index.model import IndexSpec
 from lexloom.operators.analysis import Analyzer
@@ -21,13 +25,20 @@ FRUIT_SCHEMA = "doc_id long, docno string, title string, body string"
 FRUIT_SPEC = IndexSpec(fields=["title", "body"], positions=Positions(), meta=["docno"])
 
 
+def local_table(spark, rows, schema):
+    """Rows as part of the plan. A table made from a list starts Python workers at every use."""
+    schema = T.StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
 def fruit(spark, rows=FRUIT):
-    return spark.createDataFrame(rows, FRUIT_SCHEMA)
+    return local_table(spark, rows, FRUIT_SCHEMA)
 
 
 def topics_of(spark, *texts):
     """Topics whose qid is their text."""
-    return spark.createDataFrame([(text, text) for text in texts], "qid string, query_text string")
+    return local_table(spark, [(text, text) for text in texts], "qid string, query_text string")
 
 
 def queries_of(spark, *texts):

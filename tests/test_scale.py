@@ -8,6 +8,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lexloom.functions.term_vectors import Positions
+from lexloom.index.build import build_index
 from lexloom.index.model import IndexSpec
 from lexloom.index.transient import transient_index
 from lexloom.jobs.indexing import index_table, tokenize_table
@@ -104,6 +106,20 @@ def test_a_search_prunes_the_scan_stays_in_the_jvm_and_cuts_before_the_shuffle(s
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
+@pytest.mark.parametrize("threshold", ["10", "500"])
+def test_a_stored_index_reads_little_more_than_the_wanted_postings(spark, folder, threshold):
+    tokens = F.expr("transform(sequence(1, 20), i -> concat('t', hash(id, i) % 1500))")
+    documents = spark.range(10_000).select(F.col("id").alias("doc_id"), tokens.alias("tokens"))
+    small_blocks = {"parquet.block.size": "20000", "parquet.page.size": "1000"}
+    with settings(spark, small_blocks | {"spark.sql.parquet.pushdown.inFilterThreshold": threshold}):
+        index = build_index(documents, IndexSpec(positions=Positions()), folder).open()
+        wanted = Lookup(spark.range(0, 1500, 125).select(F.concat(F.lit("t"), "id").alias("term")))
+        pruned = wanted.prune(index.postings, "term")
+        assert sorted_rows(pruned) == sorted_rows(wanted.join(index.postings, ["term"]))
+    scan = pruned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < index.stats.n_postings / 3
+
+
 @pytest.mark.parametrize("plan", [match_all_terms, match_phrases])
 def test_narrowing_a_conjunction_by_its_rarest_term_loses_no_match(spark, monkeypatch, odd, odd_dir, plan):
     monkeypatch.setattr(matching, "RARE_TERM_DOCUMENTS", 25)
