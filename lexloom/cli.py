@@ -273,7 +273,7 @@ def plan(spark, args):
     all_plans()[args.name](spark, args.data_dir).write.parquet(args.output)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Those that change an index print its totals as JSON."""
     parser = argparse.ArgumentParser("lexloom", description="Index and search text collections with Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -286,5 +286,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lexloom").setLevel(logging.INFO)
-    if index := args.run(SparkSession.getActiveSession() or build_session(), args):
+    if index := args.run(spark or build_session(), args):
         print(json.dumps(asdict(index.stats) | {"n_terms": index.lexicon().count(), "n_segments": len(index.segments)}))

@@ -34,4 +34,4 @@ def _apply_first(word: Column, rules: Sequence[Rule]) -> Column:
         # The lazy `.*?` leaves as much as it can to the ending, so the longest one wins.
         pattern = rf"\A({rule.region}.*?)(?<={rule.after})(?:{'|'.join(rule.endings.split())})(?<!\n)\z"
         word = F.regexp_replace(word, pattern, f"$1{rule.replacement}{mark}")
-    return F.rtrim(word, F.lit(mark)) if mark else word
+    return F.replace(word, F.lit(mark)) if mark else word

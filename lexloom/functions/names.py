@@ -14,7 +14,7 @@ def natural_sort_key(docno: Column) -> Column:
     """
 
     def segment_key(segment: Column) -> Column:
-        digits = F.ltrim(segment, F.lit("0"))
+        digits = F.regexp_replace(segment, "^0+", "")
         number = F.concat(F.lit("0"), F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
         return F.when(segment.rlike(r"\D"), F.concat(F.lit("1"), segment)).otherwise(number)
 

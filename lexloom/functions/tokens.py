@@ -42,7 +42,8 @@ def word_tokens(
     # within that pattern takes a lookahead at every character and twice as long.
     marked = F.regexp_replace(text, f"({character})" + r"\1" * MAX_REPEATS, "0" * (MAX_DIGITS + 1))
     few_digits = "(?!" + f"{letter}*+{digit}" * (MAX_DIGITS + 1) + ")"
-    word = f"(?<!{character}){few_digits}{character}{{1,{max_length}}}+(?!{character})"
+    run = f"{{1,{max_length}}}+"
+    word = f"(?<!{character})(?:{letter}{run}|{few_digits}{character}{run})(?!{character})"
     return pattern_tokens(marked, word, lowercase)
 
 

@@ -83,12 +83,17 @@ def _stats_by_segment(documents: DataFrame, fields: Sequence[str]) -> SegmentSta
 
 
 def write_segments(
-    index: StoredIndex, stats: SegmentStats, documents: DataFrame, postings: DataFrame, direct: DataFrame | None
+    index: StoredIndex,
+    stats: SegmentStats,
+    documents: DataFrame,
+    postings: DataFrame,
+    direct: DataFrame | None,
+    shuffle: bool = True,
 ) -> dict[int, Segment]:
     """Write all tables of the segments in `stats`; `direct` only if the index has a direct index."""
 
     def write_inverted() -> dict:
-        written = write_table(index, "postings", postings, stats)
+        written = write_table(index, "postings", postings, stats, shuffle=shuffle)
         return {"postings": written, "lexicon": write_lexicons(index, list(written.values()), stats)}
 
     def write_by_document(table: str, rows: DataFrame) -> dict:
@@ -118,8 +123,12 @@ def write_table(
     stats: SegmentStats,
     subfolders: Sequence[str] = (),
     compression: str | None = None,
+    shuffle: bool = True,
 ) -> dict[int, str]:
-    """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it."""
+    """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it.
+
+    `shuffle` can be turned off for postings that already lie in ranges of terms.
+    """
     by_term = table in ("postings", "lexicon")
     segments = [number for number, totals in stats.items() if totals.n_postings or not by_term]
     if not segments:
@@ -130,7 +139,7 @@ def write_table(
         # Partition columns are not stored in the files, so the folders are named by a copy of `segment`.
         rows, subfolders = rows.withColumn("part", F.col("segment")), ["part", *subfolders]
     order = [*subfolders, *_SORT_KEYS[table]]
-    if is_split or table == "postings":
+    if is_split or (table == "postings" and shuffle):
         whole = sum(stats.values(), CollectionStats())
         n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
         rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)

@@ -20,7 +20,8 @@ def merge_indexes(indexes: Sequence[StoredIndex], folder: str) -> StoredIndex:
     """Write a new index with the documents of all `indexes`, which stay unchanged.
 
     Each index's ids move up past those of the ones before it. Fields are matched by place and take
-    the first index's names. Nothing is de-duplicated.
+    the first index's names. Nothing is de-duplicated. Postings are not shuffled: they stay in their
+    term ranges, which `relayout_postings` can unite after many merges.
     """
     require_compatible([index.spec for index in indexes], same_meta=True)
     whole = federate(indexes, shift_ids=True)
@@ -30,7 +31,8 @@ def merge_indexes(indexes: Sequence[StoredIndex], folder: str) -> StoredIndex:
         return None if table is None else table.withColumn("segment", F.lit(0).cast("long"))
 
     tables = map(as_one_segment, (whole.documents, whole.postings, whole.direct))
-    merged = replace(target, segments=write_segments(target, {0: whole.stats} if whole.stats.n_docs else {}, *tables))
+    stats = {0: whole.stats} if whole.stats.n_docs else {}
+    merged = replace(target, segments=write_segments(target, stats, *tables, shuffle=False))
     return (with_merged_lexicon(merged) if merged.spec.term_ids else merged).commit()
 
 

@@ -35,11 +35,11 @@ class Lookup:
             )
             _measured[table] = totals["rows"], totals["bytes"] or 0
         self.table = table
-        self.max_rows, n_bytes = _measured[table]
+        self.n_rows, n_bytes = _measured[table]
         self.is_small = n_bytes < _broadcast_limit(table.sparkSession)
 
     def reduced(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
-        """The lookup for a filter or aggregate of this table, which need not be measured if this one is small."""
+        """The lookup for a filter or aggregate of this table. If this one is small, its size serves as the bound."""
         table = shrink(self.table)
         if self.is_small:
             _measured[table] = _measured[self.table]
@@ -63,7 +63,7 @@ class Lookup:
 
         A join alone gives the scan no filter, and so no way to skip row groups.
         """
-        if not self.is_small or self.max_rows > MAX_LISTED_KEYS:
+        if not self.is_small or self.n_rows > MAX_LISTED_KEYS:
             return stored
         values = {value for (value,) in self.table.select(key).collect() if value is not None}
         return stored.where(_is_one_of(key, sorted(values)))

@@ -14,9 +14,10 @@ from lexloom.index.model import Index
 from lexloom.models.classic import bm25
 from lexloom.models.evidence import Model
 from lexloom.operators.clauses import satisfied_by_position, satisfied_by_presence
+from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import DEFAULT_DEPTH, rank_scores
 from lexloom.operators.queries import scale_weights
-from lexloom.operators.search import matching_postings, resolve_terms, score_matches
+from lexloom.operators.search import resolve_terms, score_matches
 
 
 def scoring_units(clauses: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def _counted_members(index: Index, units: DataFrame) -> DataFrame:
     """
     members = resolve_terms(index, units.withColumn("term", F.explode("members")).drop("members"))
     unit = Window.partitionBy("qid", "unit")
-    totals = {name: F.sum(name).over(unit) for name in ("df", "cf")}
+    totals = {name: F.sum(name).over(unit) for name in ("df", "cf")} | {"n_members": F.count("*").over(unit)}
     if fields := index.spec.fields:
         totals["field_cf"] = F.struct(*(F.sum(F.col("field_cf")[name]).over(unit).alias(name) for name in fields))
     return members.withColumns(totals)
@@ -72,15 +73,17 @@ def describe_units(index: Index, clauses: DataFrame) -> DataFrame:
 
 def score_units(index: Index, units: DataFrame, model: Model, *extra: Column) -> DataFrame:
     """Score every document that holds a unit, with the frequencies of a unit's members added up."""
-    members = _counted_members(index, units)
-    fields = index.spec.fields
-    per_unit = [column for column in members.columns if column != "term"]
-    # One shuffle by query and document serves both the sum over members and the sum over units.
-    matches = matching_postings(index, members).repartition("qid", "doc_id")
-    united = matches.groupBy("doc_id", "dl", *(["field_len"] if fields else []), *per_unit).agg(
-        F.sum("tf").alias("tf"), *sum_by_field("field_tf", fields, "field_tf")
+    members, fields = Lookup(_counted_members(index, units)), index.spec.fields
+    per_unit = members.table.drop("term").columns
+    per_document = ["doc_id", "dl", "field_len"] if fields else ["doc_id", "dl"]
+    # Only the postings of real groups have to meet in a shuffle before they can be scored.
+    single = index.fetch("postings", members.reduced(lambda rows: rows.where(F.col("n_members") == 1)))
+    united = (
+        index.fetch("postings", members.reduced(lambda rows: rows.where(F.col("n_members") > 1)))
+        .groupBy(*per_document, *per_unit)
+        .agg(F.sum("tf").alias("tf"), *sum_by_field("field_tf", fields, "field_tf"))
     )
-    return score_matches(index, united, {"score": model}, *extra)
+    return score_matches(index, united.union(single.select(*united.columns)), {"score": model}, *extra)
 
 
 def structured_search(

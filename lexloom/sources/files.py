@@ -72,7 +72,8 @@ def _open_folder(entry: dict, recursive: bool) -> Iterator[dict]:
         return
     system, path = locate(entry["location"])
     for child in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
-        yield {"location": entry["location"] + child.path.removeprefix(path), "n_bytes": child.size}
+        if child.type in (fs.FileType.File, fs.FileType.Directory):
+            yield {"location": entry["location"] + child.path.removeprefix(path), "n_bytes": child.size}
 
 
 def parse_files(files: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict]], schema: T.StructType) -> DataFrame:
@@ -130,8 +131,7 @@ def unpacked_blocks(name: str, stream: BinaryIO) -> Iterator[bytes]:
         # The failed call took the sound start of its block with it, so that block is read again byte by byte.
         stream.seek(0)
         again = opener(stream)
-        while delivered:
-            delivered -= len(again.read1(min(delivered, _BLOCK_BYTES)))
+        again.seek(delivered)
         yield from iter(partial(again.read1, 1), b"")
     except OSError as error:
         # bz2 has no exception type of its own.

@@ -6,13 +6,16 @@ another type, is skipped.
 
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 _I32, _STRING, _STRUCT, _MAP, _SET, _LIST = 8, 11, 12, 13, 14, 15
 
 # Bytes taken by bool, byte, double, i16, i32 and i64, by wire type.
 _FIXED_WIDTHS = {2: 1, 3: 1, 4: 8, 6: 2, 8: 4, 10: 8}
 
+_read_i32 = partial(struct.unpack_from, ">i")
 _UNWANTED = (None, None)
+_UNKNOWN_FIELD = (None, _UNWANTED)
 
 Layout = tuple[int | None, object]
 TEXT: Layout = (_STRING, True)
@@ -62,39 +65,53 @@ def read_records(blocks: Iterable[bytes], layout: Layout) -> Iterator[tuple[dict
 
 
 def _size(data: bytearray, at: int) -> int:
-    (size,) = struct.unpack_from(">i", data, at)
+    (size,) = _read_i32(data, at)
     if size < 0:
         raise ProtocolError(f"negative size {size}")
-    if size > len(data) - at:
+    if size > len(data):
         raise IndexError
     return size
 
 
+def _read_struct(data: bytearray, at: int, fields: Mapping[int, tuple[str, Layout]]) -> tuple[dict, int]:
+    """Nearly all members are short strings or unwanted numbers, so those are handled without a further call."""
+    members = {}
+    while wire := data[at]:
+        name, layout = fields.get(data[at + 1] << 8 | data[at + 2], _UNKNOWN_FIELD)
+        if wire == _STRING and layout == TEXT and (size := _read_i32(data, at + 3)[0]) >= 0:
+            at += 7 + size
+            members[name] = data[at - size : at].decode("utf-8", "replace")
+        elif name:
+            members[name], at = _read(data, at + 3, wire, layout)
+        elif wire in _FIXED_WIDTHS:
+            at += 3 + _FIXED_WIDTHS[wire]
+        else:
+            _, at = _read(data, at + 3, wire, layout)
+    return members, at + 1
+
+
 def _read(data: bytearray, at: int, wire: int, layout: Layout) -> tuple[object, int]:
     """The value at `at`, or None if it is unwanted, and the offset after it."""
     inner = layout[1] if layout[0] == wire else None
-    if wire == _STRING:
-        end = at + 4 + _size(data, at)
-        return inner and data[at + 4 : end].decode(errors="replace"), end
-    if wire == _I32 and inner:
-        (number,) = struct.unpack_from(">i", data, at)
-        return inner.get(number, str(number)), at + 4
-    if wire in _FIXED_WIDTHS:
-        return None, at + _FIXED_WIDTHS[wire]
     if wire == _STRUCT:
-        value, fields = {}, inner or {}
-        while member_wire := data[at]:
-            name, member = fields.get(data[at + 1] << 8 | data[at + 2], (None, _UNWANTED))
-            value[name], at = _read(data, at + 3, member_wire, member)
-        value.pop(None, None)
-        at += 1
+        value, at = _read_struct(data, at, inner or {})
+    elif wire == _STRING:
+        start, at = at + 4, at + 4 + _size(data, at)
+        value = inner and data[start:at].decode("utf-8", "replace")
+    elif wire == _I32 and inner:
+        (number,) = _read_i32(data, at)
+        value, at = inner.get(number, str(number)), at + 4
+    elif wire in _FIXED_WIDTHS:
+        value, at = None, at + _FIXED_WIDTHS[wire]
     elif wire in (_LIST, _SET):
-        value, element_wire, size, at = [], data[at], _size(data, at + 1), at + 5
+        element_wire, size = data[at], _size(data, at + 1)
+        value, at = [], at + 5
         for _ in range(size):
             element, at = _read(data, at, element_wire, inner or _UNWANTED)
             value.append(element)
     elif wire == _MAP:
-        value, key_wire, entry_wire, size, at = {}, data[at], data[at + 1], _size(data, at + 2), at + 6
+        key_wire, entry_wire, size = data[at], data[at + 1], _size(data, at + 2)
+        value, at = {}, at + 6
         for _ in range(size):
             key, at = _read(data, at, key_wire, TEXT)
             value[key], at = _read(data, at, entry_wire, inner or _UNWANTED)
