@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import bind
+from lexloom.functions.tokens import lower_case
 
 # Space and everything below it: what is trimmed from sentences and from the lines of hand-kept lists.
 BLANKS = "".join(map(chr, range(0x21)))
@@ -73,7 +74,7 @@ def _sentence_score(sentence: Column, stems: Column) -> Column:
         found = F.filter(stems, lambda stem: seen.text.contains(stem))
         return F.aggregate(found, F.lit(0.0), lambda so_far, stem: so_far + gain(stem))
 
-    return bind(F.struct(F.lower(sentence).alias("text"), F.length(sentence).alias("size")), score)
+    return bind(F.struct(lower_case(sentence).alias("text"), F.length(sentence).alias("size")), score)
 
 
 def _best_first(sentences: Column, stems: Column) -> Column:

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexloom.functions.tokens import lower_case
+
 MARKUP = r"<!\[CDATA\[|<[^<>]*+>?|&[^; <>]*+[; >]?"
 _NAME_END = r"(?![^\s<>])"
 
@@ -59,7 +61,7 @@ def split_at_tags(html: Column, tags: Collection[str]) -> Column:
 
 def leading_tag(part: Column, tags: Collection[str]) -> Column:
     """The listed tag that a part starts with, as 'name' or '/name' in lower case; else empty."""
-    return F.lower(F.regexp_extract(part, rf"(?i)\A<(/?{_any_of(tags)})", 1))
+    return lower_case(F.regexp_extract(part, rf"(?i)\A<(/?{_any_of(tags)})", 1))
 
 
 def innermost_open(tags: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexloom.functions.tokens import lower_case
+
 _MICROS_PER_HOUR = 3_600_000_000
 _ZULU_TIME = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?Z\z"
 
@@ -25,13 +27,13 @@ def on_site(url: Column, site: Column) -> Column:
     """Whether the host ends with `site`. Without a site, or with an unreadable port, the URL passes."""
     authority = F.regexp_extract(F.coalesce(url, F.lit("")), r"\A(?:[A-Za-z]+://)?([^/?#]*)", 1)
     host = F.substring_index(authority, ":", 1)
-    return F.lower(host).endswith(F.lower(F.coalesce(site, F.lit("")))) | authority.rlike(r":\d*+\D")
+    return lower_case(host).endswith(lower_case(F.coalesce(site, F.lit("")))) | authority.rlike(r":\d*+\D")
 
 
 def in_scope(docno: Column, scopes: Column) -> Column:
     """Whether the docno, up to its first hyphen, is one of the comma-separated scopes, if any are set."""
-    scope = F.lower(F.substring_index(F.coalesce(docno, F.lit("")), "-", 1))
-    return F.when(scopes != "", F.array_contains(F.split(F.lower(scopes), ","), scope)).otherwise(True)
+    scope = lower_case(F.substring_index(F.coalesce(docno, F.lit("")), "-", 1))
+    return F.when(scopes != "", F.array_contains(F.split(lower_case(scopes), ","), scope)).otherwise(True)
 
 
 def parse_zulu(text: Column) -> Column:

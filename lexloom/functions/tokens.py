@@ -23,6 +23,11 @@ ALPHABETS = {
 }
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode's locale-independent lower case. Plain `lower` follows the JVM's locale outside ASCII."""
+    return F.lower(text.cast("string collate UNICODE")).cast("string")
+
+
 def pattern_tokens(text: Column, pattern: str, lowercase: bool = True) -> Column:
     """Every match of a Java regular expression.
 
@@ -30,7 +35,7 @@ def pattern_tokens(text: Column, pattern: str, lowercase: bool = True) -> Column
     some non-ASCII letters have an ASCII lower case.
     """
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
-    return F.transform(tokens, lambda token: F.lower(token)) if lowercase else tokens
+    return F.transform(tokens, lower_case) if lowercase else tokens
 
 
 def word_tokens(

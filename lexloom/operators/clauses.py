@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions import positions
+from lexloom.functions.tokens import lower_case
 from lexloom.index.inversion import sum_by_field
 from lexloom.index.model import Index
 from lexloom.operators.analysis import Analyzer
@@ -76,7 +77,7 @@ def satisfied_by_presence(index: Index, clauses: DataFrame, *keep: str) -> DataF
     is_synonym = F.col("kind") == "synonym"
     counts = is_synonym | F.col("field_name").isNull()
     for name in index.spec.fields:
-        counts |= (F.lower("field_name") == name.lower()) & (F.col("field_tf")[name] > 0)
+        counts |= (lower_case(F.col("field_name")) == name.lower()) & (F.col("field_tf")[name] > 0)
     held = matching_postings(index, clause_members(clauses, "kind", "field_name", *keep).drop("offsets")).where(counts)
     needed = F.when(is_synonym, 1).otherwise(F.col("n_members")).alias("needed")
     counted = held.groupBy("clause_id", "doc_id", "qid", *keep, needed).count()

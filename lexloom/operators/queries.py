@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import unnest
 from lexloom.functions.numeric import or_zero
+from lexloom.functions.tokens import lower_case
 from lexloom.operators.analysis import Analyzer
 from lexloom.operators.joins import Lookup
 
@@ -53,6 +54,6 @@ def strip_operators(text: Column) -> Column:
         value = F.coalesce(F.get(F.split(word, ":"), 1), word)
         return F.when(word.endswith(":"), F.replace(word, F.lit(":"))).otherwise(value)
 
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"""[()"'?,.]""", " ")
+    spaced = F.regexp_replace(lower_case(F.coalesce(text, F.lit(""))), r"""[()"'?,.]""", " ")
     words = F.transform(F.split(F.regexp_replace(spaced, r"[+\[\]]", ""), " "), without_field)
     return F.array_join(F.filter(words, lambda word: ~word.isin("and", "or")), " ")

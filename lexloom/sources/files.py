@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexloom.functions.tokens import lower_case
 from lexloom.runtime import folders
 from lexloom.runtime.scratch import materialize_with_totals
 from lexloom.sources.rows import flat_map
@@ -110,7 +111,7 @@ def record_id() -> Column:
 def content_extension(file_path: Column) -> Column:
     """The extension in lower case that remains without a compression ending; empty if there is none."""
     unpacked_name = F.regexp_replace(file_path, rf"(?i)\.(?:{'|'.join(_OPENERS)})\z", "")
-    return F.lower(F.regexp_extract(unpacked_name, r"\.([^./]*)\z", 1))
+    return lower_case(F.regexp_extract(unpacked_name, r"\.([^./]*)\z", 1))
 
 
 def unpacked_blocks(name: str, stream: BinaryIO) -> Iterator[bytes]:

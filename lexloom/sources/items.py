@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lexloom.functions.arrays import or_empty
 from lexloom.functions.names import parse_zulu
-from lexloom.functions.tokens import word_tokens
+from lexloom.functions.tokens import lower_case, word_tokens
 from lexloom.operators.analysis import field_mask
 
 _TOKEN = T.StructType().add("token", "string").add("lemma", "string").add("entity_type", "string")
@@ -102,7 +102,7 @@ def sentence_tokens(sentences: Column) -> Column:
 def surface_forms(content: Column, tagger: str) -> Column:
     """A tagger's non-empty tokens as written, in lower case."""
     tokens = sentence_tokens(F.try_element_at(content["sentences"], F.lit(tagger)))["token"]
-    return F.transform(F.filter(tokens, lambda token: token != ""), lambda token: F.lower(token))
+    return F.transform(F.filter(tokens, lambda token: token != ""), lower_case)
 
 
 def annotated_tokens() -> Column:
@@ -131,9 +131,9 @@ def _section_tokens(content: Column, section: str) -> Column:
 
 def _tagger_tokens(sentences: Column, section: Column, prefix: str) -> Column:
     def lemma_and_surface(it: Column) -> Column:
-        lemma = F.when((F.length(it.lemma) > 1) | (it.lemma == "i"), F.lower(it.lemma))
+        lemma = F.when((F.length(it.lemma) > 1) | (it.lemma == "i"), lower_case(it.lemma))
         entity = F.when(it.entity_type.isin(ENTITY_TYPES), F.concat(F.lit(prefix), it.entity_type))
-        return F.array(_labelled(lemma, "lemma"), _labelled(F.lower(it.token), section, entity))
+        return F.array(_labelled(lemma, "lemma"), _labelled(lower_case(it.token), section, entity))
 
     return F.filter(F.flatten(F.transform(sentence_tokens(sentences), lemma_and_surface)), lambda it: it.token != "")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexloom.functions import markup
 from lexloom.functions.arrays import unnest
 from lexloom.functions.display import opening
+from lexloom.functions.tokens import lower_case
 from lexloom.operators.analysis import Analyzer, field_mask, text_span, token_run, with_token_runs
 
 
@@ -61,7 +62,7 @@ def tokenize_nested(pages: DataFrame, layout: PageLayout, analyzer: Analyzer) ->
 
     def run(part: Column, owner: Column) -> Column:
         mask = F.when(owner.isin(list(layout.skip)), 0).otherwise(field_mask([owner], layout.fields))
-        whole = F.transform(markup.text_stretches(part), lambda stretch: F.lower(stretch))
+        whole = F.transform(markup.text_stretches(part), lower_case)
         words = analyzer.tokens(markup.visible_text(part))
         tokens = F.when(mask == 0, F.array()).when(owner.isin(list(layout.exact)), whole).otherwise(words)
         return token_run(tokens, mask)

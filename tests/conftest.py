@@ -7,6 +7,13 @@ from lexloom.runtime.session import build_session
 from tests.brute.collection import Collection
 from tests.odd_tables import odd_tables, write_tables
 
+# Results must depend on neither.
+AWKWARD_TIME_ZONE = "Asia/Kathmandu"
+AWKWARD_LOCALE = "-Duser.language=tr -Duser.country=TR"
+
+# Tiny jobs end before the optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,11 +21,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
-        # Results must not depend on the time zone, so the tests run in an awkward one.
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.session.timeZone": AWKWARD_TIME_ZONE,
         "spark.driver.memory": "8g",
-        # Tiny jobs end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"{AWKWARD_LOCALE} {QUICK_START}",
     }
     # Every task gets a second attempt, as on a cluster.
     session = build_session("local[*, 2]", settings)

@@ -276,8 +276,8 @@ def _query_clauses(rng):
     return [row | {"clause_id": 500 - 2 * number} for number, row in enumerate(rows)]
 
 
-def odd_tables():
-    rng = random.Random(7)
+def odd_tables(seed=7):
+    rng = random.Random(seed)
     articles, chunk_files, topics = _articles(rng), _chunk_files(rng), _topics()
     docnos = [row["docno"] for row in articles] + ["unknown"]
     lines = [("chunks", row["file_path"]) for row in chunk_files[:-1]]
