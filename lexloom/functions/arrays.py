@@ -27,6 +27,7 @@ def constant(values: list | dict, data_type: str) -> Column:
 
 
 def or_empty(values: Column) -> Column:
+    """The array, with null as empty."""
     return F.coalesce(values, F.array())
 
 
@@ -36,6 +37,7 @@ def inclusive_range(first: Column, last: Column) -> Column:
 
 
 def comma_joined(values: Column | str) -> Column:
+    """The elements as one string, such as '0,4,7'."""
     values = F.col(values) if isinstance(values, str) else values
     return F.array_join(values.cast("array<string>"), ",")
 

@@ -31,12 +31,14 @@ def opening(text: Column, length: int) -> Column:
 
 
 def escape_html(text: Column) -> Column:
+    """Text that is safe inside an HTML element or a double-quoted attribute."""
     for character, entity in _HTML_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 
 
 def escape_xml(text: Column) -> Column:
+    """`escape_html` with the apostrophe escaped too."""
     return F.replace(escape_html(text), F.lit("'"), F.lit("&apos;"))
 
 

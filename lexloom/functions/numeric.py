@@ -34,10 +34,12 @@ def is_finite(value: Column) -> Column:
 
 
 def or_zero(value: Column) -> Column:
+    """The value, with null as 0."""
     return F.coalesce(value, F.lit(0))
 
 
 def total(values: Iterable[Column]) -> Column:
+    """The sum of one or more columns within a row."""
     return reduce(operator.add, values)
 
 

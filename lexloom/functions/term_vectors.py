@@ -44,6 +44,7 @@ EXACT_POSITIONS = Positions(limit=None)
 
 
 def field_counts_type(fields: Sequence[str]) -> T.StructType:
+    """One count per field, under the field's name."""
     return T.StructType([T.StructField(name, T.LongType()) for name in fields])
 
 

@@ -1,7 +1,7 @@
 """Build a stored index from each kind of collection.
 
 Every job refuses a folder that already holds an index, and leaves nothing openable if it stops.
-Input that cannot be indexed never fails a job: it is listed in the index's 'rejects' attachment.
+Input that cannot be indexed never fails a job: if there is any, the attachment 'rejects' lists it.
 The returned index's `stats` report the documents, empty documents, tokens and postings.
 """
 

@@ -35,6 +35,7 @@ def bm25(e: Evidence, k1: float = 1.2, b: float = 0.75, k3: float = 8) -> Column
 
 
 def tf_idf(e: Evidence, k1: float = 1.2, b: float = 0.75) -> Column:
+    """Length-normalised, saturating frequency times inverse document frequency."""
     return e.q * k1 * e.tf / (e.tf + k1 * length_pivot(e, b)) * F.log2(e.n_docs / e.df + 1)
 
 
@@ -44,10 +45,12 @@ def tf_idf_squared(e: Evidence, k1: float = 1.2, b: float = 0.75) -> Column:
 
 
 def raw_frequency(e: Evidence) -> Column:
+    """A baseline that only counts occurrences."""
     return e.tf
 
 
 def document_length(e: Evidence) -> Column:
+    """A baseline that prefers long documents."""
     return e.dl
 
 

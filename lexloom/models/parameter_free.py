@@ -26,34 +26,41 @@ def _information_of_one_more(e: Evidence) -> Column:
 
 
 def dlh(e: Evidence) -> Column:
+    """The hypergeometric model: the surprise of the frequency if the document were a sample of the collection."""
     return e.q * (_hypergeometric(e) + (e.dl - e.tf) * F.log2(1 - e.tf / e.dl)) / (e.tf + 0.5)
 
 
 def dlh13(e: Evidence) -> Column:
+    """`dlh` without the share of the document's other terms."""
     return e.q * _hypergeometric(e) / (e.tf + 0.5)
 
 
 def dph(e: Evidence) -> Column:
+    """The hypergeometric model with Popper's normalisation, which discounts a term that fills its document."""
     return e.q * (1 - e.tf / e.dl) ** 2 / (e.tf + 1) * _hypergeometric(e)
 
 
 def dfree(e: Evidence) -> Column:
+    """The information gained from one more occurrence, scaled by how much that would change the share."""
     share, next_share, _ = _shares(e)
     return e.q * e.tf * F.log2(next_share / share) * _information_of_one_more(e)
 
 
 def dfree_klim(e: Evidence) -> Column:
+    """The inner product of two Kullback-Leibler information measures, meant for short texts."""
     share, next_share, expected = _shares(e)
     return e.q * e.tf * F.log2(next_share / share) * F.log2(share / expected)
 
 
 def js_kls(e: Evidence) -> Column:
+    """The product of Jeffreys' divergence and a smoothed Kullback-Leibler divergence."""
     share, next_share, expected = _shares(e)
     step = F.log2(1 + 1 / e.tf)
     return e.q * e.tf * e.dl / (e.dl + 1) * (1 - share) * step * (F.log2(next_share / expected) + e.tf * step)
 
 
 def xsqra_m(e: Evidence) -> Column:
+    """Pearson's chi-square times the information gained from one more occurrence."""
     return e.q * e.tf * (1 - e.tf / e.dl) ** 2 / (e.tf + 1) * _information_of_one_more(e)
 
 

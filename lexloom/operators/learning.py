@@ -50,6 +50,7 @@ def mean_average_precision(runs: DataFrame, relevant: DataFrame, models: Sequenc
 
 
 def linear_score(weights: Mapping[str, float]) -> Column:
+    """The weighted sum of the feature columns; a missing value counts as 0."""
     return total(or_zero(F.col(feature)) * float(weight) for feature, weight in weights.items())
 
 

@@ -12,6 +12,7 @@ from lexloom.operators.ordering import number_rows
 
 
 def text_or_empty(column: str) -> Column:
+    """The column under its own name, with null as the empty string."""
     return F.coalesce(F.col(column), F.lit("")).alias(column)
 
 

@@ -94,11 +94,13 @@ def compare_models(index: Index, queries: DataFrame, models: Mapping[str, Model]
 
 
 def one_row_per_model(rows: DataFrame, scores: Mapping[str, Column]) -> DataFrame:
+    """Stack several named scores of each query and document into the columns `model` and `score`."""
     pairs = [column for name, score in scores.items() for column in (F.lit(name), score)]
     return rows.select("qid", "doc_id", F.stack(F.lit(len(scores)), *pairs).alias("model", "score"))
 
 
 def has_positive_score() -> Column:
+    """Whether `score` is above 0 at the precision that scores are compared with."""
     return rounded(F.col("score")) > 0
 
 

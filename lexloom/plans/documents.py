@@ -25,7 +25,11 @@ SELECTED_TAGS = PageLayout(
 
 
 def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the list of chunk files to be indexed, and flag the entries whose file does not exist."""
+    """Resolve the list of chunk files to be indexed, and flag the entries whose file does not exist.
+
+    It shows before a long build what that build will read. There is one row per line that is neither blank
+    nor a comment, with the file's number in list order and its size.
+    """
     size = F.octet_length("file_bytes").cast("long").alias("n_bytes")
     files = inputs.table(spark, data_dir, "chunk_files").select("file_path", size)
     listed = resolve_file_list(inputs.list_lines(spark, data_dir, "chunks"), files)
@@ -33,30 +37,49 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_item_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable stream items as flat documents with a parsed fetch time; the others are accounted for."""
+    """The usable stream items as flat documents with a parsed fetch time; the others are accounted for.
+
+    An item is usable if it has a doc_id and some body text. Repeated deliveries count once, and a time that
+    is not a valid UTC timestamp becomes null.
+    """
     return validate_items(inputs.table(spark, data_dir, "stream_items"), new_folder(spark, "item-checks")).drop("text")
 
 
 def annotated_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable item's lemmas and surface forms in order, labelled with section and entity type."""
+    """Each usable item's lemmas and surface forms in order, labelled with section and entity type.
+
+    These are the tokens that item indexes are built from. There is one row per token, with its place `ord`
+    in the item; a section that no known tagger read is split into plain words.
+    """
     labelled = items.usable(inputs.items(spark, data_dir)).select("item_no", items.annotated_tokens().alias("tokens"))
     return unnest(items.once_each(labelled), F.col("tokens"), "it", "item_no").select("item_no", "ord", "it.*")
 
 
 def build_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the items' metadata at fixed widths, with the number of values that had to be cut."""
+    """Store the items' metadata at fixed widths, with the number of values that had to be cut.
+
+    Fixed widths keep a single absurd URL from bloating every result page. There is one row per usable item,
+    numbered by `meta_id` in delivery order.
+    """
     meta = write_item_meta(inputs.table(spark, data_dir, "stream_items"), new_folder(spark, "meta"))
     return meta.select("item_no", "meta_id", *items.META_WIDTHS, "n_cropped")
 
 
 def tagged_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible words of each crawled page in order, labelled as part of the title or of the rest."""
+    """The visible words of each crawled page in order, labelled as part of the title or of the rest.
+
+    Crawl headers, scripts, styles, markup and entities are dropped, however broken the page is.
+    """
     pages = tokenize_spans(inputs.pages(spark, data_dir).withColumn("spans", page_spans(F.col("html"))), PLAIN)
     return token_rows(pages, TITLE_AND_REST.fields, "page_no")
 
 
 def extract_selected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term counts of only the headings, paragraphs and code of each page; a piece of code is one term."""
+    """Term counts of only the headings, paragraphs and code of each page; a piece of code is one term.
+
+    This keeps menus and asides out of an index. There is one row per page, field and term, and text belongs
+    to the innermost listed tag around it.
+    """
     spec = IndexSpec(PLAIN, list(SELECTED_TAGS.fields))
     postings = invert(term_vectors(tokenize_nested(inputs.pages(spark, data_dir), SELECTED_TAGS, PLAIN), spec))
     counts = postings.select(F.col("doc_id").alias("page_no"), "term", "field_tf.*")
@@ -65,10 +88,17 @@ def extract_selected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start of each page's title and of its other text, for display with results."""
+    """The start of each page's title and of its other text, for display with results.
+
+    Every page gets a row, with at most 120 and 500 characters, empty where it has no such text.
+    """
     return with_abstracts(inputs.pages(spark, data_dir)).select("page_no", "docno", *PAGE_ABSTRACTS)
 
 
 def sort_by_docno(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's place in the natural order of docnos, where digit groups compare as numbers."""
+    """Every article's place in the natural order of docnos, where digit groups compare as numbers.
+
+    So news-2 precedes news-10, as a reader of a listing expects. Null docnos come last, and ties go by
+    doc_id.
+    """
     return in_docno_order(inputs.table(spark, data_dir, "articles").select("doc_id", "docno"), "sort_pos")

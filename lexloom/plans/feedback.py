@@ -43,7 +43,11 @@ def _stemmed(spark: SparkSession, data_dir: str) -> tuple[Index, DataFrame]:
 
 
 def feedback_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of each topic's three best articles, weighed as an expansion term by all seven models."""
+    """Every word of each topic's three best articles, weighed as an expansion term by all seven models.
+
+    `x` is the word's count in those articles and `fb_df` the number that hold it. A new word that only one
+    of several holds is likely chance, and weighs 0.
+    """
     index, _, terms = _bm25_feedback(spark, data_dir, min_docs=1)
     sample, supported = Sample.of(index.stats), feedback.is_supported(Expansion().min_docs)
     weights = [or_zero(F.when(supported, model.weight(sample))).alias(name) for name, model in EXPANSION_MODELS.items()]
@@ -51,7 +55,10 @@ def feedback_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic expanded, or only re-weighted, in four ways from the same feedback; also written as text."""
+    """Each topic expanded, or only re-weighted, in four ways from the same feedback; also written as text.
+
+    There is one row per topic, `variant` and term, with its weight and whether it was `added`.
+    """
     index, queries, terms = _bm25_feedback(spark, data_dir, Expansion().min_docs)
     terms = materialize(terms)
     variants = (
@@ -64,21 +71,32 @@ def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search a stored index, expand each topic from its top three articles, and search again."""
+    """Search a stored index, expand each topic from its top three articles, and search again.
+
+    The added terms find articles that discuss the topic in other words. The rows are those of the second
+    run.
+    """
     index = inputs.stored_articles(spark, data_dir, positions=None, direct=True).open()
     topics = inputs.table(spark, data_dir, "topics")
     return retrieval.feedback_search(index, topics, new_folder(spark, "feedback")).drop("docno")
 
 
 def enrich_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the topics and add weighted terms to them from the stored index of the crawled pages."""
+    """Clean the topics and add weighted terms to them from the stored index of the crawled pages.
+
+    Another collection can supply vocabulary that the searched one is too small to reveal. A topic that
+    finds no page keeps its own terms.
+    """
     pages = inputs.stored_pages(spark, data_dir, positions=None, direct=True).open()
     enriched = retrieval.enrich_queries(pages, inputs.table(spark, data_dir, "topics"), new_folder(spark, "enriched"))
     return enriched.withColumnRenamed("q", "weight")
 
 
 def search_with_judged_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each topic from all articles judged relevant to it, and mark those in the new ranking."""
+    """Expand each topic from all articles judged relevant to it, and mark those in the new ranking.
+
+    Hits that are not `is_feedback` are the candidates for the assessors to look at next.
+    """
     topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     index, queries = _stemmed(spark, data_dir)
     relevant = relevant_documents(judgments, topics, articles)
@@ -88,6 +106,10 @@ def search_with_judged_feedback(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def search_iterated_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the expansion of each topic until its top three articles stay the same, at most five times."""
+    """Repeat the expansion of each topic until its top three articles stay the same, at most five times.
+
+    Each expansion starts from the original query, so terms do not pile up. The rows are each topic's last
+    run, with the number of expansions and whether it converged.
+    """
     run = feedback.search_until_stable(*_stemmed(spark, data_dir))
     return run.select("qid", "doc_id", "rank", "score", F.col("passes").alias("n_rounds"), "converged")

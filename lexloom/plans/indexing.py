@@ -32,13 +32,21 @@ def article_postings(postings: DataFrame, *keep: str) -> DataFrame:
 
 
 def index_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the default index of the articles, reopen it from its folder and list its postings."""
+    """Store the default index of the articles, reopen it from its folder and list its postings.
+
+    Terms are stemmed words without stop words. There is one row per term and article holding it, with the
+    frequency, the title's share of it, the article's length and the positions.
+    """
     postings = open_index(spark, inputs.stored_articles(spark, data_dir).folder).postings
     return article_postings(postings, "term", "doc_id")
 
 
 def index_stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored postings of tagged items, with counts per section and per entity label."""
+    """The stored postings of tagged items, with counts per section and per entity label.
+
+    Title, body, lemmas and each tagger's four entity types are eleven searchable fields. A token in a
+    section and an entity field counts in both, but once in `tf` and `dl`.
+    """
     index = index_items(inputs.items(spark, data_dir), new_folder(spark, "items"), inputs.stemming(spark, data_dir))
     count = F.col("field_tf")
     entities = [F.when(count[label] > 0, F.concat(F.lit(f"{label}:"), count[label])) for label in sorted(ENTITY_LABELS)]
@@ -54,7 +62,10 @@ def index_stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored postings of crawled pages, with the title's share of frequency and length."""
+    """The stored postings of crawled pages, with the title's share of frequency and length.
+
+    Every page is a document, even an empty one. The index also keeps each page's docno, URL and abstracts.
+    """
     postings = inputs.stored_pages(spark, data_dir).table("postings")
     return postings.select(
         "term",
@@ -67,7 +78,11 @@ def index_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents of an index that takes only the first article of each docno."""
+    """The stored documents of an index that takes only the first article of each docno.
+
+    Refetched articles would otherwise inflate the statistics and crowd the results. Each kept article has
+    its old and its new dense id, and the number of later ones that were dropped.
+    """
     spec = inputs.article_spec(spark, data_dir, positions=None)
     index = index_first_copies(inputs.corpus(spark, data_dir), new_folder(spark, "first-copies"), spec)
     return index.table("documents").select(
@@ -81,7 +96,11 @@ def index_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the articles into 26 self-contained indexes, and list each one's lexicon and totals."""
+    """Split the articles into 26 self-contained indexes, and list each one's lexicon and totals.
+
+    Each shard can be copied to a machine of its own and searched alone. There is one row per shard and
+    term; summed over the shards, the counts are those of a single index.
+    """
     spec = inputs.article_spec(spark, data_dir, positions=None)
     shards = shard_by_range(inputs.tokenized_articles(spark, data_dir), spec, new_folder(spark, "shards"), N_SHARDS)
     segments = {number: segment for shard in shards.values() for number, segment in shard.segments.items()}
@@ -96,7 +115,11 @@ def index_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finish_partitioned_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an index in pieces by first letter, finish it from the stored pieces alone and list its lexicon."""
+    """Write an index in pieces by first letter, finish it from the stored pieces alone and list its lexicon.
+
+    A run that stops after the costly half thus never has to read the corpus again. Terms are numbered
+    across all pieces.
+    """
     folder, spec = new_folder(spark, "pieces"), inputs.article_spec(spark, data_dir, positions=None, term_ids=True)
     write_pieces(inputs.tokenized_articles(spark, data_dir), spec, folder)
     lexicon = finish_pieces(spark, folder).lexicon()
@@ -104,7 +127,11 @@ def finish_partitioned_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_leading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of a small first-tier index: each article's first 100 terms, no blacklisted or empty ones."""
+    """The postings of a small first-tier index: each article's first 100 terms, no blacklisted or empty ones.
+
+    Stop words do not count towards the 100. `dl` is the shortened length and `n_docs` the number of
+    articles kept.
+    """
     analyzer = Analyzer(stages=[DropWords(inputs.stop_words(spark, data_dir))])
     allowed = without_docnos(inputs.corpus(spark, data_dir), inputs.blacklist(spark, data_dir))
     spec = IndexSpec(analyzer, leading_terms=LEADING_TERMS, skip_empty=True)
@@ -114,14 +141,21 @@ def index_leading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings with one position per block of ten terms, for a smaller proximity index."""
+    """Postings with one position per block of ten terms, for a smaller proximity index.
+
+    There is one row per term and article holding it, with the distinct blocks that it occurs in.
+    """
     spec = IndexSpec(positions=Positions(BLOCK_SIZE))
     postings = invert(term_vectors(inputs.tokenized_articles(spark, data_dir), spec))
     return postings.select("term", "doc_id", "tf", comma_joined("positions").alias("blocks"))
 
 
 def delimited_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings of tagged item bodies whose positions are sentence numbers, counted by punctuation."""
+    """Postings of tagged item bodies whose positions are sentence numbers, counted by punctuation.
+
+    They answer whether words share a sentence. The full stops, exclamation marks and question marks
+    themselves are neither indexed nor counted in the length.
+    """
     spec = IndexSpec(positions=inputs.SENTENCE_POSITIONS)
     postings = invert(term_vectors(inputs.tagged_bodies(spark, data_dir), spec))
     return postings.select(
@@ -130,7 +164,10 @@ def delimited_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document index: every article's dense id, length, distinct terms and field lengths."""
+    """The document index: every article's dense id, length, distinct terms and field lengths.
+
+    Length normalisation rests on these numbers. Articles without terms have zeros.
+    """
     vectors = term_vectors(inputs.tokenized_articles(spark, data_dir), IndexSpec(fields=ARTICLE_FIELDS))
     lengths = [F.col("field_len")[name].alias(f"{name}_len") for name in ARTICLE_FIELDS]
     numbered = number_rows(materialize(vectors.drop("vector")), ["doc_id"], "dense_id")
@@ -138,7 +175,10 @@ def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the totals and average lengths that ranking depends on."""
+    """One row with the totals and average lengths that ranking depends on.
+
+    It is also the first thing to check after a build. Empty articles count in every average.
+    """
     index = inputs.plain_index(spark, data_dir, fields=ARTICLE_FIELDS)
     stats, field_tokens = index.stats, dict(zip(ARTICLE_FIELDS, index.stats.field_tokens))
     return index.lexicon.agg(

@@ -64,6 +64,7 @@ def corpus(spark: SparkSession, data_dir: str, name: str = "articles", key: str
 
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream items, repeated deliveries included."""
     return corpus(spark, data_dir, "stream_items", "item_no")
 
 
@@ -74,6 +75,7 @@ def tagged_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_items(spark: SparkSession, data_dir: str, fields: Mapping[str, Collection[str]]) -> DataFrame:
+    """The usable stream items, once each, with `item_no` as their `doc_id`."""
     return once_each(tokenize_items(usable(items(spark, data_dir)), fields)).withColumnRenamed("item_no", "doc_id")
 
 
@@ -83,10 +85,12 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The lines of one hand-kept list."""
     return table(spark, data_dir, "list_lines").where(F.col("list_name") == name)
 
 
 def blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The docnos that must not be indexed."""
     return blacklisted_docnos(list_lines(spark, data_dir, "blacklist"))
 
 
@@ -107,6 +111,7 @@ def article_spec(spark: SparkSession, data_dir: str, **changes) -> IndexSpec:
 
 
 def article_tokens(analyzer: Analyzer = PLAIN) -> Column:
+    """An article's title tokens followed by its body tokens."""
     return analyzer.tokens(*map(F.col, ARTICLE_FIELDS))
 
 
@@ -115,14 +120,17 @@ def tokenized_articles(spark: SparkSession, data_dir: str, analyzer: Analyzer =
 
 
 def arrival_hour() -> Column:
+    """The number of an article's hourly segment."""
     return epoch_hour(F.col("arrived_at"))
 
 
 def stored_articles(spark: SparkSession, data_dir: str, **changes) -> StoredIndex:
+    """Build the default index of the articles, with `changes` to its spec."""
     return index_table(corpus(spark, data_dir), new_folder(spark, "articles"), article_spec(spark, data_dir, **changes))
 
 
 def stored_pages(spark: SparkSession, data_dir: str, **changes) -> StoredIndex:
+    """Build the like for the crawled pages."""
     return index_pages(pages(spark, data_dir), new_folder(spark, "pages"), article_spec(spark, data_dir, **changes))
 
 
@@ -148,6 +156,7 @@ def plain_index(spark: SparkSession, data_dir: str, for_terms: DataFrame | None
 
 
 def plain_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics as weighted plain words."""
     return prepare_queries(table(spark, data_dir, "topics"), PLAIN)
 
 
@@ -158,4 +167,5 @@ def index_and_queries(spark: SparkSession, data_dir: str, **settings) -> tuple[I
 
 
 def long_literal(value: int) -> Column:
+    """A count as a bigint column, however small it is."""
     return F.lit(value).cast("long")

@@ -28,20 +28,30 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every query word in a stored, numbered lexicon; unknown words have no id and zero counts."""
+    """Look up every query word in a stored, numbered lexicon; unknown words have no id and zero counts.
+
+    It explains why a topic finds much, little or nothing. There is one row per topic and distinct word.
+    """
     lexicon = store(number_rows(_lexicon(spark, data_dir), ["term"], "term_id"), new_folder(spark, "lexicon"))
     return look_up_terms(lexicon, inputs.plain_queries(spark, data_dir)).select("qid", "term", "term_id", "df", "cf")
 
 
 def term_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All terms that share their first three characters with a query word, as candidates for completion."""
+    """All terms that share their first three characters with a query word, as candidates for completion.
+
+    There is one row per beginning `lo` and term, with the term's statistics and its alphabetical `ordinal`
+    in the range.
+    """
     words = inputs.plain_queries(spark, data_dir).where(F.length("term") >= BEGINNING_LENGTH)
     beginnings = words.select(F.substring("term", 1, BEGINNING_LENGTH).alias("lo"))
     return terms_starting_with(_lexicon(spark, data_dir), beginnings, BEGINNING_LENGTH)
 
 
 def lookup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings of each topic's words in the articles judged for it. Other articles are not even tokenised."""
+    """The postings of each topic's words in the articles judged for it. Other articles are not even tokenised.
+
+    These are the raw features for studying relevance: frequencies, lengths and positions.
+    """
     topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     queries = inputs.plain_queries(spark, data_dir)
     judged = Lookup(judged_documents(judgments, topics, articles).select("qid", "doc_id"))
@@ -53,7 +63,11 @@ def lookup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every judged docno to the first article that has it, with that article's metadata."""
+    """Resolve every judged docno to the first article that has it, with that article's metadata.
+
+    `n_docs` counts the articles with the docno. It is 0, and the other columns null, for a docno that none
+    has.
+    """
     articles, judgments = inputs.tables(spark, data_dir, "articles", "judgments")
     articles = articles.withColumns({key: text_or_empty(key) for key in ("url", "source")})
     return resolve_names(judgments, articles, "docno", ["url", "source", "published_at"])

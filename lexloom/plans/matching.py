@@ -32,13 +32,19 @@ def _index_and_clauses(
 
 
 def match_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article that holds all words of a topic, unranked and without a limit."""
+    """Every article that holds all words of a topic, unranked and without a limit.
+
+    Frequent words count like any other, and a topic without words matches nothing.
+    """
     hits = match_all(*inputs.index_and_queries(spark, data_dir))
     return attach_meta(hits, inputs.table(spark, data_dir, "articles"), ["docno"])
 
 
 def match_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group of synonyms as one posting list, with summed frequencies and merged positions."""
+    """Each group of synonyms as one posting list, with summed frequencies and merged positions.
+
+    There is one row per synonym clause and article that holds any of its terms; `n_members` says how many.
+    """
     spec = IndexSpec(PLAIN, ARTICLE_FIELDS, EXACT_POSITIONS)
     return clauses.match_any(*_index_and_clauses(spark, data_dir, "synonym", spec)).select(
         "clause_id",
@@ -52,20 +58,31 @@ def match_any_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All occurrences of each phrase clause, overlapping ones included."""
+    """All occurrences of each phrase clause, overlapping ones included.
+
+    There is one row per clause and article, with the positions at which the phrase starts. Positions run on
+    from the title into the body.
+    """
     found = clauses.match_phrases(*_index_and_clauses(spark, data_dir, "phrase", IndexSpec(positions=EXACT_POSITIONS)))
     n_matches = F.size("starts").cast("long").alias("n_matches")
     return found.select("clause_id", "doc_id", "qid", n_matches, comma_joined("starts").alias("starts"))
 
 
 def match_near(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles in which all words of a near clause fit into its window, in any order."""
+    """The articles in which all words of a near clause fit into its window, in any order.
+
+    `n_matches` counts the occurrences of the article's rarest clause word, the `anchor_term`, that take
+    part in a match.
+    """
     found = clauses.match_near(*_index_and_clauses(spark, data_dir, "near", IndexSpec(positions=EXACT_POSITIONS)))
     return found.withColumn("n_matches", F.col("n_matches").cast("long"))
 
 
 def match_same_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream items in which all words of a topic share a sentence, and in how many sentences they do."""
+    """The stream items in which all words of a topic share a sentence, and in how many sentences they do.
+
+    A shared sentence is better evidence of a relation than a fixed window, which may span two.
+    """
     index = transient_index(inputs.tagged_bodies(spark, data_dir), IndexSpec(positions=inputs.SENTENCE_POSITIONS))
     terms = F.array_distinct(PLAIN.terms(F.col("query_text"))).alias("terms")
     topics = inputs.table(spark, data_dir, "topics")
@@ -75,29 +92,48 @@ def match_same_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_empty_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole collection for each topic without a usable word, so that it can be browsed by filters alone."""
+    """The whole collection for each topic without a usable word, so that it can be browsed by filters alone.
+
+    A word is usable if the articles have it and it is not too frequent to score. Articles are ranked by
+    doc_id.
+    """
     index, queries = inputs.index_and_queries(spark, data_dir)
     return match_empty(index, inputs.table(spark, data_dir, "topics"), queries)
 
 
 def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly how many articles match each topic partly and fully, before any cut to the top results."""
+    """Exactly how many articles match each topic partly and fully, before any cut to the top results.
+
+    This is the 'about n results' of a result page. Only usable words count: those that are known and not
+    too frequent to score.
+    """
     index, queries = inputs.index_and_queries(spark, data_dir)
     return count_hits(index, inputs.table(spark, data_dir, "topics"), queries)
 
 
 def term_pair_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each two words of a topic share a window of five terms in an article, and how close they get."""
+    """How often each two words of a topic share a window of five terms in an article, and how close they get.
+
+    These are the inputs of proximity models. `n_ordered` needs the words in query order; `n_windows` and
+    `min_distance` do not.
+    """
     return measure_pairs(*inputs.index_and_queries(spark, data_dir, positions=EXACT_POSITIONS), PAIR_WINDOW)
 
 
 def prepare_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each structured query scores with: its weighted units, their statistics and the dropped ones."""
+    """What each structured query scores with: its weighted units, their statistics and the dropped ones.
+
+    It explains a ranking before it is run. A unit is a term or a group of synonyms; it is dropped if its
+    terms are unknown or too frequent.
+    """
     return describe_units(*_index_and_clauses(spark, data_dir, None, IndexSpec(inputs.stemming(spark, data_dir))))
 
 
 def search_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A BM25 ranking for each group of synonyms, which scores as if it were one term."""
+    """A BM25 ranking for each group of synonyms, which scores as if it were one term.
+
+    An article thus gains no more from using two names for a thing than from using one twice.
+    """
     index, groups = _index_and_clauses(spark, data_dir, "synonym", IndexSpec(PLAIN))
     alone = groups.withColumns({"qid": F.col("clause_id"), "occur": F.lit("should"), "weight": F.lit(1.0)})
     run = rank_scores(score_units(index, scoring_units(alone), bm25, F.sum("tf").alias("tf")))
@@ -105,12 +141,18 @@ def search_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_boolean_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 over articles with all of a topic's words: strictly, and falling back to any word if there are none."""
+    """BM25 over articles with all of a topic's words: strictly, and falling back to any word if there are none.
+
+    The strict `match_mode` 'and' favours precision, and 'fallback' avoids its empty result pages.
+    """
     return boolean_search(*inputs.index_and_queries(spark, data_dir), ["and", "fallback"], bm25)
 
 
 def search_structured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer queries with weights, required and excluded words, fields, phrases and synonyms from a stored index."""
+    """Answer queries with weights, required and excluded words, fields, phrases and synonyms from a stored index.
+
+    Constraints decide which articles qualify, and BM25 over the queries' scoring units ranks those.
+    """
     index = inputs.stored_articles(spark, data_dir).open()
     typed = inputs.table(spark, data_dir, "query_clauses")
     return structured_search(index, clauses.analyze_clauses(typed, index.spec.analyzer))

@@ -41,45 +41,74 @@ def _built_in(*names: str) -> dict[str, Model]:
 
 
 def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the articles with BM25 in one pass over their text, without storing an index."""
+    """Rank the articles with BM25 in one pass over their text, without storing an index.
+
+    There is one row per topic and hit, with its `rank` from 0 and its `score`. Words are neither stemmed
+    nor stopped, but those with more occurrences than there are articles do not score.
+    """
     return search(*inputs.index_and_queries(spark, data_dir), bm25)
 
 
 def batch_search_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search a stored index with the default model, write the run file and return its rows."""
+    """Search a stored index with the default model, write the run file and return its rows.
+
+    The default model is PL2, and only positively scored hits are written. The file is the usual input of
+    evaluation tools.
+    """
     index = open_index(spark, inputs.stored_articles(spark, data_dir, positions=None).folder)
     run = batch_search(index, inputs.table(spark, data_dir, "topics"), new_folder(spark, "run"))
     return run.select("qid", "doc_id", "rank", "docno", "score")
 
 
 def search_tf_idf_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two TF-IDF variants beside the raw frequency and length baselines."""
+    """Two TF-IDF variants beside the raw frequency and length baselines.
+
+    The baselines show how much the weighting gains. As in all comparisons here, the column `model` names
+    each run.
+    """
     return _compare(spark, data_dir, _built_in("tf_idf", "tf_idf_squared", "tf", "dl"))
 
 
 def search_language_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query likelihood with Dirichlet and with linear smoothing."""
+    """Query likelihood with Dirichlet and with linear smoothing.
+
+    Both smooth an article's word frequencies with the collection's, and both ignore how often a query
+    repeats a word.
+    """
     return _compare(spark, data_dir, _built_in("dirichlet_lm", "linear_lm"))
 
 
 def search_dfr_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine classic divergence-from-randomness models."""
+    """The nine classic divergence-from-randomness models.
+
+    Each scores a word by how unlikely its frequency in the article would be by chance, under another notion
+    of chance.
+    """
     models = _built_in("pl2", "bb2", "ifb2", "inb2", "inl2", "in_expb2", "in_expc2", "dfr_bm25", "lgd")
     return _compare(spark, data_dir, models)
 
 
 def search_parameter_free_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven hypergeometric and information-based models, which need no tuning."""
+    """The seven hypergeometric and information-based models, which need no tuning.
+
+    They suit a new collection that has no judgments to tune on.
+    """
     return _compare(spark, data_dir, _built_in("dlh", "dlh13", "dph", "dfree", "dfree_klim", "js_kls", "xsqra_m"))
 
 
 def search_independence_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank by how far a word's frequency in an article exceeds what independence predicts."""
+    """Rank by how far a word's frequency in an article exceeds what independence predicts.
+
+    Words that occur no more often than expected add nothing, so no stop list is needed.
+    """
     return _compare(spark, data_dir, _built_in("dfic", "dfiz"))
 
 
 def search_composed_dfr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divergence-from-randomness models assembled from parts, named 'basic model+after-effect'."""
+    """Divergence-from-randomness models assembled from parts, named 'basic model+after-effect'.
+
+    Between them, the nine combinations use every basic model and every after-effect.
+    """
     names = ["B+L", "BM+none", "Br+L5", "DFR_BM+none", "IF+L", "In+LL", "In_exp+L", "P+B", "PL+none"]
     parts = {name: name.split("+") for name in names}
     models = {name: partial(dfr, basic=basic, after=after) for name, (basic, after) in parts.items()}
@@ -87,12 +116,19 @@ def search_composed_dfr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_length_normalisations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One divergence-from-randomness model under each of the eleven frequency normalisations."""
+    """One divergence-from-randomness model under each of the eleven frequency normalisations.
+
+    It shows how much of a ranking is due to the treatment of document length.
+    """
     return _compare(spark, data_dir, {norm: partial(MODELS["inl2"], norm=norm) for norm in NORMALISATIONS})
 
 
 def search_custom_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frequency transform, paired with one of the inverse document frequencies."""
+    """Each frequency transform, paired with one of the inverse document frequencies.
+
+    The runs are named by their transform. Any other pairing is a matter of two arguments to
+    `custom_tf_idf`.
+    """
     idf_of = {
         "pivoted": "plain",
         "saturated": "smoothed",
@@ -104,22 +140,34 @@ def search_custom_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_field_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25F and PL2F, which normalise title and body separately before combining them."""
+    """BM25F and PL2F, which normalise title and body separately before combining them.
+
+    A word in a short title thus counts for more than in a long body. Both fields have weight 1 here.
+    """
     return _compare(spark, data_dir, _built_in("bm25f", "pl2f"), fields=ARTICLE_FIELDS)
 
 
 def search_multinomial_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two models that weigh how a word's occurrences spread over title and body."""
+    """The two models that weigh how a word's occurrences spread over title and body.
+
+    ML2 uses the multinomial distribution itself and MDL2 its cheaper approximation.
+    """
     return _compare(spark, data_dir, _built_in("ml2", "mdl2"), fields=ARTICLE_FIELDS)
 
 
 def search_single_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 on titles alone; articles that match only in the body follow with score 0."""
+    """BM25 on titles alone; articles that match only in the body follow with score 0.
+
+    Lengths are those of the titles, while document frequencies stay those of whole articles.
+    """
     return search(*inputs.index_and_queries(spark, data_dir, fields=ARTICLE_FIELDS), in_fields(bm25, ["title"]))
 
 
 def search_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 plus a caller's own reward for words in the title, which is also shown as `user_score`."""
+    """BM25 plus a caller's own reward for words in the title, which is also shown as `user_score`.
+
+    It shows that a model is just a function from `Evidence` to a Column.
+    """
 
     def title_reward(e: Evidence) -> Column:
         return e.q * F.sqrt(e.within("title").tf) * F.log2(1 + e.n_docs / e.df) / F.sqrt(e.dl)
@@ -130,7 +178,10 @@ def search_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_with_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 between a caller's own stages: other forms of the query words before, one hit per docno after."""
+    """BM25 between a caller's own stages: other forms of the query words before, one hit per docno after.
+
+    The added forms come from the stem dictionary and get half the weight. Hits without a docno all stay.
+    """
     forms = inputs.table(spark, data_dir, "stem_forms").where(F.col("lang") == "en")
     queries = Lookup(add_word_forms(inputs.plain_queries(spark, data_dir), forms)).table
     with_docno = partial(attach_meta, documents=inputs.table(spark, data_dir, "articles"), keys=["docno"])
@@ -139,7 +190,11 @@ def search_with_user_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use whole passages as queries to find the documents most like them, in any language."""
+    """Use whole passages as queries to find the documents most like them, in any language.
+
+    Passages and documents are split into Unicode words and ranked with BM25. There is one run per
+    `item_id`.
+    """
     analyzer = Analyzer(Words("unicode"))
     queries = prepare_queries(inputs.table(spark, data_dir, "benchmark").toDF("qid", "query_text"), analyzer)
     documents = tokenize_columns(inputs.corpus(spark, data_dir, "documents"), ["text"], analyzer)
@@ -148,7 +203,11 @@ def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stream items in which a tagger marked a query word as a named entity, and list those labels."""
+    """Rank the stream items in which a tagger marked a query word as a named entity, and list those labels.
+
+    This tells the person or place from the common noun that is spelt alike. The BM25 score still counts the
+    whole item.
+    """
     queries = inputs.plain_queries(spark, data_dir)
     documents = inputs.tokenized_items(spark, data_dir, {label: [label] for label in ENTITY_LABELS})
     index = index_for_terms(documents, IndexSpec(PLAIN, ENTITY_LABELS), queries)
@@ -159,7 +218,10 @@ def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_weighted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stream items with BM25F, where a word counts three times in the title and twice as a named entity."""
+    """Rank the stream items with BM25F, where a word counts three times in the title and twice as a named entity.
+
+    Unlike `search_entities`, it prefers tagged mentions without losing items that a tagger missed.
+    """
     fields, queries = {"title": ["title"], "entity": ENTITY_LABELS, "rest": []}, inputs.plain_queries(spark, data_dir)
     index = index_for_terms(inputs.tokenized_items(spark, data_dir, fields), IndexSpec(PLAIN, list(fields)), queries)
     run = search(index, queries, partial(MODELS["bm25f"], weights={"title": 3, "entity": 2}))
@@ -167,7 +229,11 @@ def search_weighted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one index per source, and search them together with global statistics."""
+    """Store one index per source, and search them together with global statistics.
+
+    Each source can thus be rebuilt on its own. The ranking is that of `search_bm25`, with each hit's
+    `index_name`.
+    """
     documents, queries = inputs.tokenized_articles(spark, data_dir), inputs.plain_queries(spark, data_dir)
     indexes = shard_by_value(documents, IndexSpec(PLAIN), new_folder(spark, "sources"), "source")
     origin = F.max("index_no").alias("index_no")
@@ -177,7 +243,11 @@ def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_recent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BM25 over only the six newest hourly segments of a stored index, with statistics from those alone."""
+    """BM25 over only the six newest hourly segments of a stored index, with statistics from those alone.
+
+    This suits breaking news, where a word's old frequency misleads. The files of older segments are not
+    opened.
+    """
     recent = inputs.hourly_articles(spark, data_dir, IndexSpec(PLAIN)).newest(RECENT_SEGMENTS).open()
     origin = F.max("segment").alias("segment")
     scores = score_documents(recent, inputs.plain_queries(spark, data_dir), {"score": bm25}, origin)

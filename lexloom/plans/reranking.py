@@ -34,17 +34,28 @@ def _by_dependence(spark: SparkSession, data_dir: str, sequential: bool) -> Data
 
 
 def rerank_sequential_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reward neighbouring query words that follow each other in the article, under both proximity models."""
+    """Reward neighbouring query words that follow each other in the article, under both proximity models.
+
+    It favours articles that use the query as a phrase without demanding one. No article enters or leaves
+    the BM25 top 1000.
+    """
     return _by_dependence(spark, data_dir, sequential=True)
 
 
 def rerank_full_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reward any two query words that stand side by side in either order, under both proximity models."""
+    """Reward any two query words that stand side by side in either order, under both proximity models.
+
+    This suits queries whose word order means little. No article enters or leaves the BM25 top 1000.
+    """
     return _by_dependence(spark, data_dir, sequential=False)
 
 
 def normalize_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's static score, raw and scaled over the whole collection."""
+    """Every article's static score, raw and scaled over the whole collection.
+
+    Scaling makes priors from different sources comparable. An article without a prior has 0, and lines for
+    unknown docnos are reported.
+    """
     articles, lines = inputs.tables(spark, data_dir, "articles", "doc_priors")
     return load_priors(articles, lines, new_folder(spark, "unknown-priors")).withColumnRenamed("prior", "raw_prior")
 
@@ -55,7 +66,10 @@ def _with_prior(spark: SparkSession, data_dir: str, run: DataFrame) -> DataFrame
 
 
 def rerank_static_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-rank with the static score 'added' to the match score, and with the 'prior_only' deciding."""
+    """Re-rank with the static score 'added' to the match score, and with the 'prior_only' deciding.
+
+    Only the BM25 top 1000 are re-ranked, so a high prior cannot bring in an article that does not match.
+    """
     run = materialize(_with_prior(spark, data_dir, search_bm25(spark, data_dir)))
     added = add_prior(run).withColumn("model", F.lit("added"))
     alone = add_prior(reset_scores(run)).withColumn("model", F.lit("prior_only"))
@@ -63,7 +77,10 @@ def rerank_static_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_length_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean average precision of BM25 for ten values of b, all scored in one pass, and the `chosen` one."""
+    """Mean average precision of BM25 for ten values of b, all scored in one pass, and the `chosen` one.
+
+    Only topics with a relevant article count. Of equally good values, the smallest is chosen.
+    """
     topics, judgments, articles = inputs.tables(spark, data_dir, "topics", "judgments", "articles")
     models = {str(tenths): partial(bm25, b=tenths / 10) for tenths in range(1, 11)}
     runs = compare_models(*inputs.index_and_queries(spark, data_dir), models)
@@ -96,12 +113,19 @@ def _learn(spark: SparkSession, data_dir: str, text_features: DataFrame) -> Data
 
 
 def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn by logistic regression how much the match score, the title score and the prior should count."""
+    """Learn by logistic regression how much the match score, the title score and the prior should count.
+
+    Every judged pair of a topic and an article is an example. There is one row per feature, and the table
+    is stored for re-ranking.
+    """
     return _learn(spark, data_dir, _text_features(spark, data_dir))
 
 
 def rerank_learned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-rank each topic's BM25 top 1000 by the log odds of relevance under the stored learned weights."""
+    """Re-rank each topic's BM25 top 1000 by the log odds of relevance under the stored learned weights.
+
+    The weights are learned on the same topics, so this is no measure of how well they generalise.
+    """
     features = materialize(_text_features(spark, data_dir))
     weights = {row.feature: row.weight for row in _learn(spark, data_dir, features).take(len(FEATURES))}
     run = _with_prior(spark, data_dir, rank_scores(features.withColumn("score", F.col("bm25"))))

@@ -26,20 +26,29 @@ def _first_page(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> Data
 
 
 def filter_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restrict each topic's BM25 run to its site and scopes, and cut out the page it asks for."""
+    """Restrict each topic's BM25 run to its site and scopes, and cut out the page it asks for.
+
+    The remaining hits are numbered anew, and `old_rank` is their place before filtering.
+    """
     topics, articles = inputs.tables(spark, data_dir, "topics", "articles")
     run = attach_meta(search_bm25(spark, data_dir), articles, ["docno", "url"])
     return page(restrict(run, topics), topics).select("qid", "doc_id", "rank", "old_rank", "score")
 
 
 def result_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short query-biased summary of each hit on the first page."""
+    """A short query-biased summary of each hit on the first page.
+
+    It is the sentence of the body that shows the query words best, with a second one if there is room.
+    """
     snippet = summary(F.col("body"), F.col("words")).alias("snippet")
     return _first_page(spark, data_dir, ["body"]).select("qid", "doc_id", "rank", snippet)
 
 
 def decorate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metadata of each hit on the first page: cleaned, escaped for HTML, XML and URLs, and highlighted."""
+    """The metadata of each hit on the first page: cleaned, escaped for HTML, XML and URLs, and highlighted.
+
+    Crawled text is untrusted, so it is escaped before any markup is added to it.
+    """
     title = clean(F.col("title"))
     return _first_page(spark, data_dir, ["docno", "title", "url"]).select(
         "qid",
@@ -55,11 +64,19 @@ def decorate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished pages from a stored index: ranked, filtered, paged, summarised, escaped and highlighted."""
+    """Finished pages from a stored index: ranked, filtered, paged, summarised, escaped and highlighted.
+
+    The index keeps titles and bodies as metadata, so nothing else is read. Highlights use the query words
+    as typed.
+    """
     index = inputs.stored_articles(spark, data_dir, positions=None, meta=["docno", "url", *ARTICLE_FIELDS])
     return search_pages(index.open(), inputs.table(spark, data_dir, "topics"))
 
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each topic's BM25 scores over all matching articles."""
+    """The distribution of each topic's BM25 scores over all matching articles.
+
+    It shows whether a topic's scores separate few good hits from many poor ones, and is the basis for
+    normalising them. Nothing is cut or approximated.
+    """
     return statistics.describe_scores(score_documents(*inputs.index_and_queries(spark, data_dir), {"score": bm25}))

@@ -31,7 +31,11 @@ def _arriving_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index arriving articles into a segment per hour of arrival, and list each segment's lexicon."""
+    """Index arriving articles into a segment per hour of arrival, and list each segment's lexicon.
+
+    Each batch is searchable as soon as it is committed, and a late article still joins its own hour.
+    `segment_docs` counts the segment's articles.
+    """
     folder, spec = new_folder(spark, "article-stream"), inputs.article_spec(spark, data_dir, positions=None)
     documents = tokenize_columns(_arriving_articles(spark, data_dir), ARTICLE_FIELDS, spec.analyzer)
     index_stream(documents, spec, folder, inputs.arrival_hour()).awaitTermination()
@@ -39,7 +43,10 @@ def index_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index arriving articles, expire all but the newest 24 hours after each batch, and list the lexicon."""
+    """Index arriving articles, expire all but the newest 24 hours after each batch, and list the lexicon.
+
+    The index thus stays bounded however long the stream runs.
+    """
 
     def upkeep(index: StoredIndex, _: int) -> None:
         tidy(index, keep_segments=RETAINED_HOURS)
@@ -51,21 +58,30 @@ def stream_sliding_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the counts of every word of arriving articles, and the collection totals, up to date."""
+    """Keep the counts of every word of arriving articles, and the collection totals, up to date.
+
+    This gives current term statistics without the cost of postings. At the end they equal a batch count.
+    """
     folder = new_folder(spark, "running-lexicon")
     track_lexicon(_arriving_articles(spark, data_dir), inputs.article_tokens(), folder).awaitTermination()
     return running_lexicon(spark, folder)
 
 
 def stream_unique_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the earliest usable item of each docno from a stream with repeated deliveries and fetches."""
+    """Keep the earliest usable item of each docno from a stream with repeated deliveries and fetches.
+
+    Earliest means the lowest item_no, even if that item is delivered last. There is one row per docno.
+    """
     folder = new_folder(spark, "unique-items")
     keep_unique_items(_arrivals(spark, data_dir, "stream_items"), folder).awaitTermination()
     return unique_documents(spark, folder).read().select("docno", "item_no", "stream_id", "n_chars")
 
 
 def stream_live_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every topic's BM25 ranking current while articles arrive, and return the latest."""
+    """Keep every topic's BM25 ranking current while articles arrive, and return the latest.
+
+    When the stream has ended, the rows are those of `search_bm25`.
+    """
     folder, topics = new_folder(spark, "live-search"), inputs.table(spark, data_dir, "topics")
     documents = tokenize_columns(_arriving_articles(spark, data_dir), ARTICLE_FIELDS, PLAIN)
     search_live(documents, IndexSpec(PLAIN), topics, folder, bm25).awaitTermination()

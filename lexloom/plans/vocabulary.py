@@ -28,17 +28,29 @@ def _unicode_counts(spark: SparkSession, data_dir: str, *keep: Column) -> DataFr
 
 
 def tokenize_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary of each language, with words of any script."""
+    """The vocabulary of each language, with words of any script.
+
+    The ASCII tokeniser would cut accented words apart and lose other scripts. There is one row per language
+    and term, with its articles `df` and its occurrences `cf`.
+    """
     return build_lexicon(_unicode_counts(spark, data_dir), by=["lang"])
 
 
 def tokenize_social(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's tokens in order, with handles and link paths kept whole."""
+    """Each article's tokens in order, with handles and link paths kept whole.
+
+    In short posts, '@name' and 'a/b' mean more than their parts. There is one row per token, with its place
+    `ord`.
+    """
     return unnest(inputs.corpus(spark, data_dir), article_tokens(SOCIAL), "term", "doc_id")
 
 
 def tokenize_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon of the keyword columns, where each value is one unchanged term."""
+    """The lexicon of the keyword columns, where each value is one unchanged term.
+
+    This serves exact filters on feed, source and URL. There is one row per column and non-empty value, with
+    its number of articles and the first of them.
+    """
     values = inputs.table(spark, data_dir, "articles").unpivot("doc_id", KEYWORD_COLUMNS, "field_name", "value")
     terms = values.withColumn("term", F.explode(WholeValue()(F.col("value"))))
     return terms.groupBy("field_name", "term").agg(F.count("*").alias("df"), F.min("doc_id").alias("first_doc_id"))
@@ -54,7 +66,11 @@ def _stem(variant: str) -> Column:
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's full and weak English stem, and how many forms and occurrences share the full one."""
+    """Each word's full and weak English stem, and how many forms and occurrences share the full one.
+
+    It shows what stemming would merge before an index is built with it. The weak stem undoes only plurals
+    and participles.
+    """
     stemmed = _word_counts(spark, data_dir).withColumns({"stem": _stem("porter"), "weak_stem": _stem("weak")})
     # The suffix rules bound the number of forms of one stem.
     forms = Window.partitionBy("stem")
@@ -62,26 +78,40 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_vocabulary_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word's stems under the older rule set, for compatibility with indexes built with it."""
+    """Each word's stems under the older rule set, for compatibility with indexes built with it.
+
+    There is one row per distinct word, with its occurrences `cf` and both the full and the weak variant.
+    """
     stems = {"legacy_stem": _stem("legacy"), "legacy_weak_stem": _stem("legacy_weak")}
     return _word_counts(spark, data_dir).withColumns(stems)
 
 
 def stem_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stems of each language under a supplied dictionary; articles without a language stay unstemmed."""
+    """The stems of each language under a supplied dictionary; articles without a language stay unstemmed.
+
+    There is one row per language and stem, with its articles `df`, its occurrences `cf` and the number of
+    word forms behind it. A word that the dictionary lacks is its own stem.
+    """
     dictionary = inputs.table(spark, data_dir, "stem_forms").withColumn("has_lang", F.lit(True))
     counts = _unicode_counts(spark, data_dir, F.col("lang").isNotNull().alias("has_lang"))
     return conflate(counts, partial(dictionary_stems, dictionary=dictionary), by=["lang"])
 
 
 def stem_by_language_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stems of each language under its suffix rules; fifteen languages have some, and the others stay unstemmed."""
+    """The stems of each language under its suffix rules; fifteen languages have some, and the others stay unstemmed.
+
+    Unlike a dictionary, rules also reach rare and new words. The rows are like those of `stem_by_language`.
+    """
     by_rule = language_stems.stem_by_language(F.col("term"), F.col("lang"))
     return conflate(_unicode_counts(spark, data_dir), lambda forms: forms.withColumn("stem", by_rule), by=["lang"])
 
 
 def analyze_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary under a caller's own tokeniser, which keeps hyphens, and own stages, with protected words."""
+    """The vocabulary under a caller's own tokeniser, which keeps hyphens, and own stages, with protected words.
+
+    Stop words and tokens without a letter are dropped, and the rest is cropped to twelve characters.
+    `n_forms` counts the distinct tokens that became each term.
+    """
     analyzer = Analyzer(
         Plugin("hyphenated words", partial(pattern_tokens, pattern="[A-Za-z0-9-]+")),
         [
@@ -97,13 +127,21 @@ def analyze_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct terms an index would have, per source and overall, from one pass with sketches."""
+    """How many distinct terms an index would have, per source and overall, from one pass with sketches.
+
+    This sizes a lexicon without the shuffle that building it takes. The counts of articles and tokens are
+    exact.
+    """
     articles = inputs.corpus(spark, data_dir).withColumn("source", text_or_empty("source"))
     return estimate_size(articles, article_tokens(), "source").fillna("", "source")
 
 
 def assign_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lexicon with dense ids in alphabetical, first-seen and frequency order."""
+    """The lexicon with dense ids in alphabetical, first-seen and frequency order.
+
+    Exports to numeric tools need small integers in place of terms. Each numbering runs from 0 without gaps
+    and does not depend on the order of the input rows.
+    """
     spec = IndexSpec(fields=ARTICLE_FIELDS, positions=EXACT_POSITIONS)
     lexicon = numbered_lexicon(invert(term_vectors(inputs.tokenized_articles(spark, data_dir), spec)), ["title"])
     ids = ["id_by_term", "id_by_first_seen", "id_by_frequency"]

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Up to this many query terms reach Parquet one by one, which lets it skip single pages and not just row groups.
     "spark.sql.parquet.pushdown.inFilterThreshold": "500",
+    # By default Spark lists up to 10,000 paths with a task each, which is slow for a batch of many small files.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation makes formulas slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

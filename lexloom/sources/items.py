@@ -69,10 +69,12 @@ def once_each(items: DataFrame) -> DataFrame:
 
 
 def item_meta() -> dict[str, Column]:
+    """An item's metadata values by key, unchanged."""
     return {key: F.col(member) for key, (member, _) in _META.items()}
 
 
 def title_content() -> Column:
+    """An item's title with its tagger output; null if it has none."""
     return F.try_element_at("other_content", F.lit("title"))
 
 

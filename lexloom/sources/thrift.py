@@ -22,14 +22,17 @@ TEXT: Layout = (_STRING, True)
 
 
 def record(fields: Mapping[int, tuple[str, Layout]]) -> Layout:
+    """A struct, read as a dictionary; `fields` gives the name and layout for each field number."""
     return _STRUCT, fields
 
 
 def list_of(element: Layout) -> Layout:
+    """A list of elements of one layout."""
     return _LIST, element
 
 
 def by_name(value: Layout) -> Layout:
+    """A map with string keys."""
     return _MAP, value
 
 

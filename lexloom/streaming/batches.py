@@ -15,6 +15,7 @@ def arriving_rows(
 
 
 def batch_limit(files_per_batch: int | None) -> dict:
+    """The file source option that bounds a batch; none without a limit."""
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 

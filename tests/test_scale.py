@@ -89,9 +89,10 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
         assert largest_partition(hot) < N_ROWS / 5
 
 
-@pytest.mark.parametrize("k", [3, 1500])
-def test_top_k_is_exact_with_and_without_the_early_cut(spark, skewed, k):
-    best = top_k(skewed.where("doc_id % 2 = 0"), ["key"], [F.desc("doc_id")], k, "doc_id")
+@pytest.mark.parametrize(("k", "partitions"), [(3, "3"), (1500, "3"), (1000, "5000")])
+def test_top_k_is_exact_however_it_is_cut(spark, skewed, k, partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        best = top_k(skewed.where("doc_id % 2 = 0"), ["key"], [F.desc("doc_id")], k, "doc_id")
     assert sorted_rows(best, "rank", "doc_id") == [(rank, N_ROWS - 2 - 2 * rank) for rank in range(k)]
 
 

@@ -13,7 +13,7 @@ from lexloom.index import combine, partitioned, restructure, segments
 from lexloom.index.build import build_index
 from lexloom.index.inversion import invert
 from lexloom.index.model import CollectionStats, IndexSpec
-from lexloom.index.store import StoredIndex, open_index
+from lexloom.index.store import Segment, StoredIndex, open_index
 from lexloom.jobs.indexing import index_table, tokenize_table
 from lexloom.operators.analysis import Analyzer, Plugin, english
 from lexloom.operators.queries import prepare_queries
@@ -148,6 +148,12 @@ def test_transposing_twice_gives_the_postings(in_three_segments):
         restructure.add_direct_index(index)
 
 
+def test_an_index_without_its_postings_cannot_be_transposed(whole):
+    lengths_only = Segment(whole.stats, {"documents": whole.folders_of("documents")})
+    with pytest.raises(FileNotFoundError, match="no postings"):
+        restructure.add_direct_index(replace(whole, segments={0: lengths_only}))
+
+
 def test_a_relayout_changes_files_but_no_content(spark, folder, expected):
     index = index_table(fruit(spark), folder, FRUIT_SPEC)
     stop_before_commit(partial(restructure.relayout_postings, index, 3, "gzip"))
