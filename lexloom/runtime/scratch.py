@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from lexloom.runtime import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,3 +73,18 @@ def staged(rows: DataFrame, *totals: Column) -> Iterator[tuple[DataFrame, dict]]
         yield spark.read.schema(rows.schema).parquet(folder), observation.get
     finally:
         folders.remove(spark, folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later garbage collection.
+
+    This is for a large shuffle whose small result is materialized. An action of another thread may be
+    affected too, and then repeats its shuffle if it is run again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
