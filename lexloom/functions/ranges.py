@@ -5,12 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexloom.functions.arrays import constant
+
+# Up to this many bounds become generated code. More are searched in an array, which keeps the plan small.
+_MAX_INLINE_BOUNDS = 64
+
 
 def range_number(value: Column, bounds: Sequence, first: int = 0) -> Column:
     """`first` plus the number of ascending `bounds` that are at most `value`, by binary search."""
     if not bounds:
         return F.lit(first)
+    if len(bounds) > _MAX_INLINE_BOUNDS:
+        return first + _search_array(value, bounds)
     middle = len(bounds) // 2
     below = range_number(value, bounds[:middle], first)
     above = range_number(value, bounds[middle + 1 :], first + middle + 1)
     return F.when(value < bounds[middle], below).otherwise(above)
+
+
+def _search_array(value: Column, bounds: Sequence) -> Column:
+    listed = constant(list(bounds), "array<string>" if isinstance(bounds[0], str) else "array<long>")
+    steps = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -74,12 +74,15 @@ class IndexSpec:
 
 @dataclass(frozen=True)
 class CollectionStats:
-    """Totals over documents, empty ones included. They add up across segments and indexes."""
+    """Totals over documents, empty ones included. They add up across segments and indexes.
+
+    `n_postings` is None for an index that holds only some terms and has not counted the others.
+    """
 
     n_docs: int = 0
     n_empty: int = 0
     n_tokens: int = 0
-    n_postings: int = 0
+    n_postings: int | None = 0
     field_tokens: Sequence[int] = ()
 
     def __post_init__(self):
@@ -140,7 +143,13 @@ class Index:
         """Join a table with the wanted terms or doc_ids. A stored table is read only where it can have them."""
         rows, key = getattr(self, table), "term" if table in ("postings", "lexicon") else "doc_id"
         rows = wanted.prune(rows, key) if self.is_stored else rows
-        return wanted.join(rows, [key], spread_by=None if table == "lexicon" else "doc_id")
+        if table != "postings" or wanted.is_small:
+            return wanted.join(rows, [key], spread_by=None)
+        return wanted.join(rows, [key], sizes=self.posting_counts().join(wanted.table, key, "left_semi"))
+
+    def posting_counts(self) -> DataFrame:
+        """The `count` of postings of each `term`, by which a join can split the frequent ones."""
+        return self.lexicon.select("term", F.col("df").alias("count"))
 
 
 def require_compatible(specs: Sequence[IndexSpec], same_meta: bool) -> None:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexloom.functions.numeric import total
-from lexloom.runtime.scratch import materialize_with_totals
+from lexloom.operators.pruning import key_filter
+from lexloom.runtime.scratch import materialize_with_totals, unique_name
 from lexloom.runtime.session import shuffle_partitions
 
 BROADCAST_SETTING = "spark.lexloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# A longer list of keys costs more to plan than it saves in skipped Parquet row groups.
-MAX_LISTED_KEYS = 10_000
-
 # Rows and bytes of the tables measured so far, so that passing one on does not compute it again.
 _measured: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
@@ -37,6 +35,7 @@ class Lookup:
         self.table = table
         self.n_rows, n_bytes = _measured[table]
         self.is_small = n_bytes < _broadcast_limit(table.sparkSession)
+        self._filters: dict[str, Column] = {}
 
     def reduced(self, shrink: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """The lookup for a filter or aggregate of this table. If this one is small, its size serves as the bound."""
@@ -46,27 +45,33 @@ class Lookup:
         return Lookup(table)
 
     def join(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = "doc_id"
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        spread_by: str | None = "doc_id",
+        sizes: DataFrame | None = None,
     ) -> DataFrame:
         """`rows.join(lookup, on, how)` for inner and left joins, semi and anti included.
 
         The rows of a hot key are spread by the column `spread_by`; None says that `rows` has no hot key.
+        To find hot keys, `rows` is counted first, unless `sizes` already has the `count` of each key.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         if spread_by is None or spread_by in on:
             return rows.join(self.table, list(on), how)
-        return _salted_join(rows, self.table, on, how, spread_by)
+        sizes = rows.groupBy(*on).count() if sizes is None else sizes
+        return _salted_join(rows, self.table, on, how, spread_by, sizes)
 
     def prune(self, stored: DataFrame, key: str) -> DataFrame:
-        """Hand this table's values of `key`, if they are few, to the scan of a Parquet table sorted by it.
+        """Hand this table's values of `key` to the scan of a Parquet table that is sorted by it.
 
         A join alone gives the scan no filter, and so no way to skip row groups.
         """
-        if not self.is_small or self.n_rows > MAX_LISTED_KEYS:
-            return stored
-        values = {value for (value,) in self.table.select(key).collect() if value is not None}
-        return stored.where(_is_one_of(key, sorted(values)))
+        if key not in self._filters:
+            self._filters[key] = key_filter(self.table, key, self.n_rows)
+        return stored.where(self._filters[key])
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -80,29 +85,21 @@ def _row_bytes(schema: T.StructType) -> Column:
     return total([F.lit(8 + 8 * len(schema)).cast("long"), *lengths])
 
 
-def _is_one_of(column: str, keys: Sequence[str | int]) -> Column:
-    """An IN filter built from one SQL string, as `isin` makes several JVM calls for every value."""
-
-    def literal(key: str | int) -> str:
-        if isinstance(key, int):
-            return f"{key}L"
-        return f"'{key}'" if key.isalnum() else f"CAST(X'{key.encode().hex()}' AS STRING)"
-
-    return F.expr(f"`{column}` IN ({', '.join(map(literal, keys))})") if keys else F.lit(False)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, sizes: DataFrame
+) -> DataFrame:
     """Split each key with more than one partition's share of `rows`, and copy only its lookup rows."""
-    key = F.xxhash64(*on)
-    sizes, totals = materialize_with_totals(rows.groupBy(key.alias("_key")).count(), F.sum("count").alias("rows"))
+    key, ways, salt = map(unique_name, ("key", "ways", "salt"))
+    hashed = sizes.select(F.xxhash64(*on).alias(key), "count")
+    sizes, totals = materialize_with_totals(hashed, F.sum("count").alias("rows"))
     share = max(1.0, (totals["rows"] or 0) / shuffle_partitions(rows.sparkSession))
     # Fewer keys than there are partitions can exceed a share, which bounds this broadcast.
-    hot = F.broadcast(sizes.where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_ways")))
+    hot = F.broadcast(sizes.where(F.col("count") > share).select(key, F.ceil(F.col("count") / share).alias(ways)))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key", key).join(hot, "_key", "left").withColumn("_salt", salt).drop("_key", "_ways")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.withColumn(key, F.xxhash64(*on)).join(hot, key, "left").withColumn(salt, value).drop(key, ways)
 
-    ways = F.coalesce("_ways", F.lit(1))
-    split = salted(rows, F.pmod(F.xxhash64(spread_by), ways))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return split.join(copied, [*on, "_salt"], how).drop("_salt")
+    n_ways = F.coalesce(ways, F.lit(1))
+    split = salted(rows, F.pmod(F.xxhash64(spread_by), n_ways))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_ways - 1)))
+    return split.join(copied, [*on, salt], how).drop(salt)
