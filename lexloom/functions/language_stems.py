@@ -14,7 +14,9 @@ _SETTLED = "\n"
 
 def stem_in(word: Column, language: str) -> Column:
     """The stem of a lower-case word in one of `LANGUAGES`."""
-    steps, (accented, plain) = LANGUAGES[language]
+    steps, (accented, plain), spelled_out = LANGUAGES[language]
+    for letter, spelling in spelled_out:
+        word = F.replace(word, F.lit(letter), F.lit(spelling))
     for step in steps:
         word = _apply_first(word, step)
     return F.translate(word, accented, plain) if accented else word

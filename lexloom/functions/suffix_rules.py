@@ -22,10 +22,11 @@ class Rule(NamedTuple):
 
 
 class Language(NamedTuple):
-    """Steps in order, each of which applies the first of its rules that fits, and then letters to fold."""
+    """Letters to spell out, steps that each apply the first of their rules that fits, and then letters to fold."""
 
     steps: Sequence[Sequence[Rule]]
     folded: tuple[str, str] = ("", "")
+    spelled_out: Sequence[tuple[str, str]] = ()
 
 
 def _r1(vowels: str) -> str:
@@ -93,12 +94,12 @@ def _german() -> Language:
     r1, r2 = _r1_after_three("aeiouyäöü"), _r1("aeiouyäöü") * 2
     return Language(
         [
-            [Rule("", "ß(.*)", "ss$2")],
             [Rule(r1, "(?<=nis)se[ns]? em ern er e en es"), Rule(r1, "s", after="[bdfghklmnrt]")],
             [Rule(r1, "en er est"), Rule(r1, "st", after="...[bdfghklmnt]")],
             [Rule(r2, "(?:(?<!e)ig)?(?:end|ung) (?<!e)(?:ig|ik|isch) (?:er|en)?(?:lich|heit) (?:lich|ig)?keit")],
         ],
         ("äöü", "aou"),
+        [("ß", "ss")],
     )
 
 

@@ -1,4 +1,4 @@
-"""Divergence from randomness (Amati and van Rijsbergen, 2002), assembled from its three parts.
+"""Divergence from randomness, assembled from its three parts.
 
 A normalisation turns the raw frequency into x. A basic model says how surprising x would be by
 chance. An after-effect says how much of that surprise is worth, once the term has been seen.

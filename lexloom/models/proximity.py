@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from lexloom.functions.numeric import log2_factorial
 from lexloom.models.evidence import Evidence
 
-ProximityModel = Callable[[Evidence, Column, int], Column]
+# A function of the evidence, the count, the window's width and the weight of ordered pairs.
+ProximityModel = Callable[[Evidence, Column, int, float], Column]
 
 # Pairs are not counted over the collection; each is taken to occur this often per document.
 _ASSUMED_PAIR_RATE = 1 / 50
 
 
-def mrf_proximity(e: Evidence, together: Column, width: int, mu: float = 4000) -> Column:
-    """The Markov random field of Metzler and Croft: the pair as a Dirichlet-smoothed term."""
-    return F.log2(1 + together * e.n_tokens / (mu * _ASSUMED_PAIR_RATE * e.n_docs)) + F.log2(mu / (e.dl + mu))
+def mrf_proximity(e: Evidence, together: Column, width: int, ordered_weight: float = 1.0, mu: float = 4000) -> Column:
+    """The Markov random field of Metzler and Croft: the pair as a Dirichlet-smoothed term, times `ordered_weight`."""
+    evidence = F.log2(1 + together * e.n_tokens / (mu * _ASSUMED_PAIR_RATE * e.n_docs))
+    return ordered_weight * (evidence + F.log2(mu / (e.dl + mu)))
 
 
-def dfr_proximity(e: Evidence, together: Column, width: int, c: float = 1.0, normalise: bool = True) -> Column:
-    """The binomial surprise of the count, by default scaled to a document of average length."""
+def dfr_proximity(
+    e: Evidence, together: Column, width: int, ordered_weight: float = 1.0, c: float = 1.0, normalise: bool = True
+) -> Column:
+    """The binomial surprise of the count, by default scaled to a document of average length; ignores the weight."""
     windows = F.greatest(e.dl - (width - 1), F.lit(1.0))
     trials = (e.n_tokens - e.n_docs * (width - 1)) / e.n_docs if normalise else windows
     x = together * F.log2(1 + c * trials / windows) if normalise else together

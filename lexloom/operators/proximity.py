@@ -73,6 +73,8 @@ def rerank_by_dependence(
 
     Sequential dependence rewards neighbouring query terms in query order; full dependence rewards
     any two in either order. Only positive scores gain, unless all of a query's scores are 0.
+    `pair_weight` scales every bonus. For ordered pairs it is also passed to the model, and the Markov
+    random field applies it once more.
     """
     hits = Lookup(run.select("qid", "doc_id", "score"))
     first, second, length = F.col("a.positions"), F.col("b.positions"), F.col("dl")
@@ -87,8 +89,8 @@ def rerank_by_dependence(
         together.cast("double").alias("together"),
         (pair_weight * PAIR_WEIGHTS[combine](F.col("a.q"), F.col("b.q"))).alias("weight"),
     )
-    evidence = Evidence.of(index)
-    values = [F.col("weight") * model(evidence, F.col("together"), width) for model in models.values()]
+    evidence, ordered_weight = Evidence.of(index), pair_weight if sequential else 1.0
+    values = [F.col("weight") * model(evidence, F.col("together"), width, ordered_weight) for model in models.values()]
     bonuses = pairs.groupBy("doc_id", "qid", "dl").agg(F.array(*map(sum_of_values, values)).alias("bonuses"))
 
     all_zero = F.every(rounded(F.col("score")) == 0).over(Window.partitionBy("qid"))

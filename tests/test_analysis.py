@@ -46,6 +46,25 @@ WORD_FORMS = {
     "tr": ["kitap kitaplar kitabı kitaplarımız kitaplardan", "ev evde evler evlerimizden"],
 }
 
+# Regular inflections of each language; '-' is the bare root.
+REGULAR_ENDINGS = {
+    "da": "- e en ende ens er erne es et",
+    "de": "- e em en end er es ung ungen",
+    "en": "- ed ing s",
+    "es": "a aba ado an ando ar as o os",
+    "fi": "a aksi alla alle alta an assa asta at",
+    "fr": "- aient ait e er es ez s é ée",
+    "hu": "- ba ból hoz nak nál ok ot ra",
+    "it": "a ando ano are ato ava e i o",
+    "nl": "- e en end ing ingen s",
+    "no": "- e en ene ens er het heten",
+    "pt": "a ado am ar as ava o os ou",
+    "ro": "- a e ele elor i ilor ul ului ă",
+    "ru": "- а ами ая ов ого ое ом у ый ыми",
+    "sv": "- a ade ande ar arna at en ens",
+    "tr": "- da dan lar larda lardan ları",
+}
+
 
 def analysed(spark, analyzer, *texts):
     rows = spark.createDataFrame(enumerate(texts), "id int, text string").select("id", analyzer.terms(F.col("text")))
@@ -119,6 +138,22 @@ def test_language_rules_conflate_the_forms_of_a_word_and_nothing_else(spark):
     assert all(row.stems == [row.forms] for row in found if row.lang not in WORD_FORMS)
 
 
+def test_every_sharp_s_is_spelled_out(spark):
+    analyzer = Analyzer(Words("unicode"), [StemLanguage("de")])
+    assert analysed(spark, analyzer, "Großstraße Grossstrasse") == [["grossstrass"] * 2]
+
+
+def test_language_rules_conflate_regular_inflections_of_many_roots(spark):
+    rng, rows = random.Random(6), []
+    for lang, endings in REGULAR_ENDINGS.items():
+        consonants, vowels, finals = ("бдкмрт", "аоу", "бкп") if lang == "ru" else ("bdkmrt", "aou", "fx")
+        roots = {"".join(map(rng.choice, [consonants, vowels] * 3 + [finals])) for _ in range(60)}
+        rows += [(lang, root, root + ending.strip("-")) for root in roots for ending in endings.split()]
+    words = spark.createDataFrame(rows, "lang string, root string, form string")
+    stems = words.withColumn("stem", stem_by_language(F.col("form"), F.col("lang")))
+    assert set(REGULAR_ENDINGS) == {"en", *LANGUAGES} and stems.where("stem != root").take(5) == []
+
+
 def test_stages_run_in_order_and_spare_protected_tokens(spark):
     stages = [DropWords(["the", "who", "run"]), Stem(), term_stage("shout", F.upper), Crop(4)]
     analyzer = Analyzer(stages=stages, protected=["who", "nations"])
