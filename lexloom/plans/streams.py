@@ -45,7 +45,8 @@ def index_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index arriving articles, expire all but the newest 24 hours after each batch, and list the lexicon.
 
-    The index thus stays bounded however long the stream runs.
+    What a search reads thus stays bounded however long the stream runs. Expired files stay on disk for
+    running searches, until someone deletes what `superseded_folders` lists.
     """
 
     def upkeep(index: StoredIndex, _: int) -> None:
@@ -74,7 +75,7 @@ def stream_unique_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "unique-items")
     keep_unique_items(_arrivals(spark, data_dir, "stream_items"), folder).awaitTermination()
-    return unique_documents(spark, folder).read().select("docno", "item_no", "stream_id", "n_chars")
+    return unique_documents(spark, folder).select("docno", "item_no", "stream_id", "n_chars")
 
 
 def stream_live_search(spark: SparkSession, data_dir: str) -> DataFrame:

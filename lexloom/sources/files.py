@@ -11,7 +11,7 @@ import lzma
 import math
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
@@ -29,6 +29,7 @@ from lexloom.sources.rows import flat_map
 UNPACK_ERRORS = (EOFError, gzip.BadGzipFile, lzma.LZMAError, zlib.error)
 
 _OPENERS = {"gz": gzip.open, "bgz": gzip.open, "bz2": bz2.open, "xz": lzma.open}
+_PACKED_ENDING = rf"(?i)\.(?:{'|'.join(_OPENERS)})\z"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SCHEME_AND_AUTHORITY = r"^(\w+):(?://([^/]*))?"
 _FAN_OUT_LEVELS = 2
@@ -77,30 +78,26 @@ def _open_folder(entry: dict, recursive: bool) -> Iterator[dict]:
             yield {"location": entry["location"] + child.path.removeprefix(path), "n_bytes": child.size}
 
 
-def parse_files(files: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict]], schema: T.StructType) -> DataFrame:
-    """The rows that `parse` yields for each file's name and open stream, after the file's own columns."""
-    files, totals = materialize_with_totals(files, F.sum(F.col("n_bytes") + _OPEN_COST_BYTES).alias("bytes"))
+def parse_files(
+    files: DataFrame, parse: Callable[..., Iterable[dict]], schema: T.StructType, arguments: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that `parse` yields for a file's name, open stream and `arguments` columns, after its own columns."""
+    effort = F.least(F.col("n_bytes") + _OPEN_COST_BYTES, F.lit(_BYTES_PER_TASK))
+    files, totals = materialize_with_totals(files, F.sum(effort).alias("bytes"))
     cores = files.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil((totals["bytes"] or 0) / _BYTES_PER_TASK))
 
     def parse_file(file: dict) -> Iterator[dict]:
         system, path = locate(file["location"])
         with system.open_input_file(path) as stream:
-            yield from (file | row for row in parse(path, stream))
+            yield from (file | row for row in parse(path, stream, *(file[name] for name in arguments)))
 
     kept = files.drop("location", "n_bytes").schema
     return flat_map(files.repartition(n_tasks), parse_file, T.StructType([*kept, *schema]))
 
 
-def scanned_location() -> Column:
-    """The location of the file that a row of one of Spark's file sources comes from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def path_below(spark: SparkSession, folder: str, location: Column) -> Column:
-    """A location inside `folder` as a relative path."""
-    root = re.sub(_SCHEME_AND_AUTHORITY, "", folders.qualified(spark, folder)).rstrip("/")
-    return F.substr(F.regexp_replace(location, _SCHEME_AND_AUTHORITY, ""), F.lit(len(root) + 2))
+def is_compressed(file_path: Column) -> Column:
+    return file_path.rlike(_PACKED_ENDING)
 
 
 def record_id() -> Column:
@@ -110,7 +107,7 @@ def record_id() -> Column:
 
 def content_extension(file_path: Column) -> Column:
     """The extension in lower case that remains without a compression ending; empty if there is none."""
-    unpacked_name = F.regexp_replace(file_path, rf"(?i)\.(?:{'|'.join(_OPENERS)})\z", "")
+    unpacked_name = F.regexp_replace(file_path, _PACKED_ENDING, "")
     return lower_case(F.regexp_extract(unpacked_name, r"\.([^./]*)\z", 1))
 
 

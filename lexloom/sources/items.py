@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from lexloom.functions.arrays import or_empty
 from lexloom.functions.names import parse_zulu
-from lexloom.functions.tokens import lower_case, word_tokens
+from lexloom.functions.tokens import Tokenizer, lower_case, word_tokens
 from lexloom.operators.analysis import field_mask
+from lexloom.operators.bloom import BloomFilter
 
 _TOKEN = T.StructType().add("token", "string").add("lemma", "string").add("entity_type", "string")
 _SENTENCES = T.ArrayType(T.StructType().add("tokens", T.ArrayType(_TOKEN)))
@@ -47,6 +48,7 @@ _META = {
 META_WIDTHS = {key: width for key, (_, width) in _META.items()}
 
 NO_DOC_ID = "no doc_id"
+SENTENCE_END = "."
 
 
 def item_problem() -> Column:
@@ -64,8 +66,13 @@ def usable(items: DataFrame) -> DataFrame:
 
 
 def once_each(items: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, which are exact copies. Analyse first, as the tagger output is bulky to shuffle."""
-    return items.dropDuplicates(["item_no"])
+    """Drop repeated deliveries, which are exact copies.
+
+    The repeated numbers are found from that column alone, and only the items that may have one are shuffled.
+    """
+    repeated = BloomFilter(items.groupBy("item_no").count().where(F.col("count") > 1), ["item_no"])
+    single, doubtful = repeated.split(items)
+    return single.unionByName(doubtful.dropDuplicates(["item_no"]))
 
 
 def item_meta() -> dict[str, Column]:
@@ -107,6 +114,25 @@ def surface_forms(content: Column, tagger: str) -> Column:
     return F.transform(F.filter(tokens, lambda token: token != ""), lower_case)
 
 
+def sentence_words(tokenizer: Tokenizer) -> Column:
+    """The words of an item's title and body, with `SENTENCE_END` after each sentence.
+
+    A section's sentences are those of the first tagger that found a token in it. Without one, its
+    visible text is cut at full stops, exclamation marks and question marks before white space.
+    """
+
+    def sentences(content: Column) -> Column:
+        readings = []
+        for tagger in TAGGERS:
+            tagged = F.try_element_at(content["sentences"], F.lit(tagger))
+            texts = F.transform(tagged, lambda sentence: F.array_join(sentence["tokens"]["token"], " "))
+            readings.append(F.when(F.exists(sentence_tokens(tagged), lambda it: it.token != ""), texts))
+        return or_empty(F.coalesce(*readings, F.split(content["clean_visible"], r"[.!?]\s")))
+
+    both = F.concat(sentences(title_content()), sentences(F.col("body")))
+    return F.flatten(F.transform(both, lambda sentence: F.array_append(tokenizer(sentence), SENTENCE_END)))
+
+
 def annotated_tokens() -> Column:
     """An item's title and then its body as an array of `token`, `section` and `entity`.
 

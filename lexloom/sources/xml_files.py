@@ -5,10 +5,9 @@ ignore the case of names. So a small parser runs in the tasks and returns labell
 """
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
@@ -20,16 +19,10 @@ from pyspark.sql import types as T
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import number_rows, running_total
 from lexloom.runtime.scratch import materialize
-from lexloom.sources.files import (
-    UNPACK_ERRORS,
-    list_files,
-    parse_files,
-    path_below,
-    record_id,
-    scanned_location,
-    unpacked_blocks,
-)
-from lexloom.sources.rows import map_partitions
+from lexloom.sources.files import UNPACK_ERRORS, is_compressed, list_files, parse_files, record_id, unpacked_blocks
+
+# The bytes of a large, uncompressed file of records that one task reads.
+SPLIT_BYTES = 32 << 20
 
 _PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
 
@@ -38,10 +31,10 @@ _PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
 class XmlLayout:
     """Where a document's parts are. Names ignore case.
 
-    A selector is 'name' for elements at any depth, './name' for children of the document element,
-    or 'name@attribute'. The docno comes from the first selector in `ids` that finds anything; of
-    several finds the last counts, or the first with `first_id`. The finds for a `meta` key are
-    joined and cut to its width.
+    A selector is 'name' for elements at any depth, './name' for children of the document element or
+    '.' for that element itself, each optionally followed by '@attribute'. The docno comes from the
+    first selector in `ids` that finds anything; of several finds the last counts, or the first with
+    `first_id`. The finds for a `meta` key are joined and cut to its width.
     """
 
     documents: Collection[str]
@@ -58,120 +51,153 @@ class XmlLayout:
         return columns
 
 
-DOCUMENTS = XmlLayout(["document"], ["docno", "document@id"], {"text": ["text"]}, {"title": ("title", 120)})
+DOCUMENTS = XmlLayout(["document"], ["docno", ".@id"], {"text": ["text"]}, {"title": ("title", 120)})
 CITATIONS = XmlLayout(
     ["MedlineCitation"], ["./PMID"], {"title": ["ArticleTitle"], "abstract": ["AbstractText"]}, first_id=True
 )
 
 
 def read_documents(spark: SparkSession, folder: str, layout: XmlLayout = DOCUMENTS) -> DataFrame:
-    """One row per outermost document element of the well-formed files; any other file is one `problem` row."""
+    """One row per outermost document element of the well-formed files; any other file is one `problem` row.
+
+    A task holds one document at a time, however large the file.
+    """
     files = number_rows(materialize(list_files(spark, folder)), ["file_path"], "file_no")
     documents = parse_files(files, partial(_file_documents, layout=layout), layout.schema())
     return documents.withColumn("doc_id", record_id()).drop("file_no")
 
 
-def read_records(spark: SparkSession, folder: str, layout: XmlLayout = CITATIONS) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, layout: XmlLayout = CITATIONS, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row per record of files that are too large, or too unreliable, to parse whole.
 
     A record runs from the document element's opening tag, which must have attributes, through the
-    next closing tag. Spark splits the files at closing tags, so many tasks share a large one. A
-    record that is unfinished or ill-formed has a `problem` and spoils no other. As always in
-    Spark's own sources, names that start with '.' or '_' are passed over.
+    next closing tag. Many tasks share a large file unless it is compressed. A record that is
+    unfinished or ill-formed has a `problem` and spoils no other.
     """
-    (tag,) = layout.documents
-    pieces = spark.read.text(folder, lineSep=f"</{tag}>", recursiveFileLookup=True).select(
-        path_below(spark, folder, scanned_location()).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        "_metadata.file_size",
-        F.col("value").cast("binary"),
-    )
-    schema = T.StructType([*pieces.drop("value").schema, *layout.schema()]).add("end", "long")
-    parsed = materialize(map_partitions(pieces, partial(_split_records, layout=layout), schema))
-
-    # Tasks count records and bytes within a split; what precedes each split is added here.
-    splits = parsed.groupBy("file_path", "split").agg(
-        F.count("record_no").alias("records"), F.max("end").alias("bytes")
-    )
-    in_file = Window.partitionBy("file_path")
-    splits = running_total(splits, ["file_path", "split"], "records", "first_id").select(
-        "file_path",
-        "split",
-        "first_id",
-        (F.col("first_id") - F.min("first_id").over(in_file)).alias("first_record"),
-        F.when(F.col("split") == F.max("split").over(in_file), F.col("bytes")).alias("last_end"),
-        F.sum("bytes").over(in_file).alias("file_bytes"),
-    )
-    # Every piece was counted with a closing tag. If the file is shorter than that, its last one had none.
-    unfinished = (F.col("end") == F.col("last_end")) & (F.col("file_bytes") > F.col("file_size"))
-    records = Lookup(splits).join(parsed.dropna(subset="record_no"), ["file_path", "split"], spread_by=None)
-    numbered = records.withColumns(
-        {
-            "doc_id": F.col("first_id") + F.col("record_no"),
-            "record_no": (F.col("first_record") + F.col("record_no")).cast("int"),
-            "problem": F.when(unfinished, "unfinished record").otherwise(F.col("problem")),
-        }
-    )
-    return numbered.select("doc_id", "file_path", *layout.schema().names)
+    step = F.when(is_compressed(F.col("file_path")), 1 << 62).otherwise(split_bytes)
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), step))
+    files = list_files(spark, folder).withColumn("start", starts).withColumn("stop", F.col("start") + step)
+    parsed = materialize(parse_files(files, partial(_split_records, layout=layout), layout.schema(), ["start", "stop"]))
+
+    # Tasks number the records within a split; the records before each split are added here.
+    place = ["file_path", "start"]
+    splits = running_total(parsed.groupBy(*place).count(), place, "count", "first_id")
+    first_record = F.col("first_id") - F.min("first_id").over(Window.partitionBy("file_path"))
+    records = Lookup(splits.withColumn("first_record", first_record)).join(parsed, place, spread_by=None)
+    numbers = {
+        "doc_id": F.col("first_id") + F.col("record_no"),
+        "record_no": (F.col("first_record") + F.col("record_no")).cast("int"),
+    }
+    return records.withColumns(numbers).select("doc_id", "file_path", *layout.schema().names)
 
 
 def _file_documents(name: str, stream: BinaryIO, layout: XmlLayout) -> Iterator[dict]:
+    """A first pass, which keeps nothing, makes sure that the file is well-formed to its end."""
     try:
-        pending = [_parse(unpacked_blocks(name, stream))]
+        checker = expat.ParserCreate()
+        for block in unpacked_blocks(name, stream):
+            checker.Parse(block)
+        checker.Parse(b"", True)
     except (*_PARSE_ERRORS, *UNPACK_ERRORS) as error:
         yield {"problem": "ill-formed file", "detail": str(error)}
         return
-    record_no, names = 0, {name.lower() for name in layout.documents}
-    while pending:
-        element = pending.pop()
-        if element.tag in names:
-            yield _describe(element, layout) | {"record_no": record_no}
-            record_no += 1
-        else:
-            pending.extend(reversed(element))
+    stream.seek(0)
+    for record_no, document in enumerate(_outermost(unpacked_blocks(name, stream), layout.documents)):
+        yield _describe(document, layout) | {"record_no": record_no}
 
 
-def _split_records(pieces: Iterator[dict], layout: XmlLayout) -> Iterator[dict]:
+def _split_records(name: str, stream: BinaryIO, start: int, stop: int, layout: XmlLayout) -> Iterator[dict]:
     (tag,) = layout.documents
     opening, closing = f"<{tag} ".encode(), f"</{tag}>".encode()
-    for _, split in groupby(pieces, itemgetter("file_path", "split")):
-        record_no = end = 0
-        for piece in split:
-            end += len(piece["value"]) + len(closing)
-            _, found, rest = piece["value"].partition(opening)
-            if found:
-                try:
-                    piece |= _describe(_parse([opening, rest, closing]), layout)
-                except _PARSE_ERRORS:
-                    piece |= {"problem": "ill-formed record", "detail": (opening + rest).decode(errors="replace")}
-                piece["record_no"], record_no = record_no, record_no + 1
-            yield piece | {"end": end}
-
-
-def _parse(blocks: Iterable[bytes]) -> Element:
-    """The tree with lower-case names. Other markup becomes an empty element, so that it separates words too."""
-    builder, parser = TreeBuilder(), expat.ParserCreate()
+    pieces = (piece for piece in _pieces(name, stream, closing, start, stop) if opening in piece)
+    record_no = -1
+    try:
+        for record_no, piece in enumerate(pieces):
+            record = piece[piece.index(opening) :]
+            yield _parse_record(record, record.endswith(closing), layout) | {"record_no": record_no}
+    except UNPACK_ERRORS as error:
+        yield {"record_no": record_no + 1, "problem": "damaged file", "detail": str(error)}
+
+
+def _parse_record(record: bytes, is_finished: bool, layout: XmlLayout) -> dict:
+    if is_finished:
+        with suppress(*_PARSE_ERRORS):
+            (document,) = _outermost([record], layout.documents)
+            return _describe(document, layout)
+    problem = "ill-formed record" if is_finished else "unfinished record"
+    return {"problem": problem, "detail": record.decode(errors="replace")}
+
+
+def _pieces(name: str, stream: BinaryIO, closing: bytes, start: int, stop: int) -> Iterator[bytes]:
+    """Cut a file after every `closing` tag, and yield the pieces that begin at an offset from `start` to `stop`."""
+    offset, pending = max(0, start - len(closing)), bytearray()
+    stream.seek(offset)
+    for block in unpacked_blocks(name, stream):
+        searched = max(0, len(pending) - len(closing))
+        pending += block
+        while (found := pending.find(closing, searched)) >= 0:
+            length = found + len(closing)
+            if offset >= start:
+                yield bytes(pending[:length])
+            del pending[:length]
+            offset, searched = offset + length, 0
+            if offset >= stop:
+                return
+    if offset >= start:
+        yield bytes(pending)
+
+
+def _outermost(blocks: Iterable[bytes], tags: Collection[str]) -> Iterator[Element]:
+    """The tree of each outermost element with one of the tags, in lower case, as soon as it is closed.
+
+    Comments and other markup become empty elements, so that they separate words too.
+    """
+    wanted, finished, parser = {tag.lower() for tag in tags}, [], expat.ParserCreate()
+    builder, depth = None, 0
+
+    def open_element(tag: str, attributes: dict) -> None:
+        nonlocal builder, depth
+        if depth or tag.lower() in wanted:
+            builder, depth = builder if depth else TreeBuilder(), depth + 1
+            builder.start(tag.lower(), {name.lower(): value for name, value in attributes.items()})
+
+    def close_element(tag: str) -> None:
+        nonlocal depth
+        if depth:
+            element, depth = builder.end(tag.lower()), depth - 1
+            if not depth:
+                finished.append(element)
+
+    def add_text(text: str) -> None:
+        if depth:
+            builder.data(text)
 
     def separate(*_) -> None:
-        builder.start("", {})
-        builder.end("")
+        open_element("", {})
+        close_element("")
 
     parser.buffer_text = True
-    parser.StartElementHandler = lambda tag, given: builder.start(tag.lower(), {k.lower(): given[k] for k in given})
-    parser.EndElementHandler = lambda tag: builder.end(tag.lower())
-    parser.CharacterDataHandler = builder.data
+    parser.StartElementHandler, parser.EndElementHandler = open_element, close_element
+    parser.CharacterDataHandler = add_text
     parser.CommentHandler = parser.ProcessingInstructionHandler = separate
     parser.StartCdataSectionHandler = parser.EndCdataSectionHandler = separate
     for block in blocks:
         parser.Parse(block)
+        yield from finished
+        finished.clear()
     parser.Parse(b"", True)
-    return builder.close()
+    yield from finished
 
 
 def _select(document: Element, selector: str) -> list[tuple[Element, str | None]]:
     """The elements that a selector finds, each with the attribute's value if it names one."""
     name, _, attribute = selector.lower().partition("@")
-    elements = [child for child in document if child.tag == name[2:]] if name.startswith("./") else document.iter(name)
+    if name.startswith("./"):
+        elements = [child for child in document if child.tag == name[2:]]
+    else:
+        elements = [document] if name == "." else document.iter(name)
     return [(element, element.get(attribute)) for element in elements if not attribute or attribute in element.attrib]
 
 

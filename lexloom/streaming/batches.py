@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lexloom.runtime.scratch import unique_name
+
 
 def arriving_rows(
     spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear at `path`, each file once."""
-    return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def batch_limit(files_per_batch: int | None) -> dict:
-    """The file source option that bounds a batch; none without a limit."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def poll(spark: SparkSession, look: Callable[[], None], folder: str, interval: str | None) -> StreamingQuery:
+    """Call `look` every `interval` or, without one, once. It has to keep track of its own progress."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, lambda *_: look(), f"{folder}/{unique_name('_ticks')}", interval)
 
 
 def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each batch and its number to `handle`, every `interval` or, without one, until no input is left.
 
     Progress is kept inside the output `folder`, so starting again with that folder resumes. The
     batch that was under way is then delivered again, which `handle` has to tolerate.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/_progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.foreachBatch(handle).trigger(**trigger).start()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexloom.index.build import add_vectors
 from lexloom.index.inversion import term_vectors
 from lexloom.index.model import IndexSpec
+from lexloom.index.segments import fold_similar_segments
 from lexloom.index.store import StoredIndex
 from lexloom.models.evidence import Model
 from lexloom.operators.ordering import DEFAULT_DEPTH
@@ -69,12 +70,13 @@ def search_live(
     """Index the stream and replace the topics' results after every batch; `live_results` reads them.
 
     Each batch changes the collection statistics and so every score. The query terms' postings are
-    therefore ranked anew, but no text is read twice.
+    therefore ranked anew, but no text is read twice. Small segments are folded as they pile up.
     """
     queries = prepare_queries(topics, spec.analyzer)
 
     def refresh(index: StoredIndex, batch_no: int) -> None:
-        BatchTable(index.spark, f"{folder}/results").replace(search(index.open(), queries, model, k), batch_no)
+        run = search(fold_similar_segments(index).open(), queries, model, k)
+        BatchTable(index.spark, f"{folder}/results").replace(run, batch_no)
 
     return index_stream(documents, spec, f"{folder}/index", interval=interval, after_batch=refresh)
 

@@ -1,6 +1,7 @@
 """Continuous intake of chunk files and stream items into document tables."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +9,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.functions.names import epoch_hour, parse_zulu
+from lexloom.operators.joins import Lookup
 from lexloom.operators.metadata import text_or_empty
-from lexloom.runtime.scratch import materialize_with_totals
+from lexloom.operators.ordering import number_rows
+from lexloom.runtime.scratch import materialize, materialize_with_totals
 from lexloom.sources.chunks import decode_chunks
-from lexloom.sources.files import path_below
+from lexloom.sources.files import list_files
 from lexloom.sources.items import flat_documents, item_problem, without_tagger_output
-from lexloom.streaming.batches import batch_limit, start
-from lexloom.streaming.tables import BatchTable, lowest_wins, summed
+from lexloom.streaming.batches import poll, start
+from lexloom.streaming.tables import BatchTable, summed
 
 logger = logging.getLogger(__name__)
 
 UNKNOWN_HOUR = -1
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_CLAIMS = "file_path string, location string, n_bytes long, batch_no long"
 _COUNTS = "source string, fetch_hour long, n_records long, n_usable long"
 
 
@@ -42,47 +45,70 @@ def damaged_files(spark: SparkSession, folder: str) -> BatchTable:
 def ingest_chunks(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Watch `inbox` and its subfolders, and decode every chunk file once. Move files in only when complete."""
-    source = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = source.options(recursiveFileLookup=True, **batch_limit(files_per_batch)).load(inbox)
-    files = files.select(
-        path_below(spark, inbox, F.col("path")).alias("file_path"),
-        F.col("path").alias("location"),
-        F.col("length").alias("n_bytes"),
+    """Watch `inbox` and its subfolders, and decode every chunk file once. Move files in only when complete.
+
+    Spark's file source would pass over names that start with '_' or '.', and keep all names in one
+    process. Here the executors list the inbox, and a stored table says which batch has claimed each file.
+    """
+    claims, counts = BatchTable(spark, f"{folder}/claims"), ingest_counts(spark, folder)
+    claims.declare(T.StructType.fromDDL(_CLAIMS))
+    counts.declare(T.StructType.fromDDL(_COUNTS))
+
+    def look() -> None:
+        claimed = claims.last_batch()
+        new = materialize(list_files(spark, inbox).join(claims.read(), "file_path", "left_anti"))
+        if n_new := new.count():
+            size = files_per_batch or n_new
+            numbered = number_rows(new, ["file_path"], "batch_no")
+            batched = numbered.withColumn("batch_no", claimed + 1 + F.floor(F.col("batch_no") / size))
+            claims.add(batched, claimed + math.ceil(n_new / size))
+        for batch_no in range(counts.last_batch() + 1, claims.last_batch() + 1):
+            _take_in(claims.read().where(F.col("batch_no") == batch_no), batch_no, folder)
+
+    return poll(spark, look, folder, interval)
+
+
+def _take_in(files: DataFrame, batch_no: int, folder: str) -> None:
+    """The counts are committed last, so a batch that lacks them is taken in again."""
+    spark, decoded = files.sparkSession, without_tagger_output(decode_chunks(files))
+    decoded, totals = materialize_with_totals(decoded, F.count("problem").alias("damaged"))
+    if totals["damaged"]:
+        logger.warning("batch %d of %s had %d damaged files", batch_no, folder, totals["damaged"])
+    items = decoded.where(F.col("problem").isNull())
+    hour = F.coalesce(epoch_hour(parse_zulu(F.col("stream_time.zulu_timestamp"))), F.lit(UNKNOWN_HOUR))
+    counts = items.groupBy(text_or_empty("source"), hour.alias("fetch_hour")).agg(
+        F.count("*").alias("n_records"), F.count_if(item_problem().isNull()).alias("n_usable")
     )
+    ingested_documents(spark, folder).add(flat_documents(items, "file_path", "record_no"), batch_no)
+    damaged_files(spark, folder).add(decoded.dropna(subset="problem").select("file_path", "detail"), batch_no)
+    ingest_counts(spark, folder).add(counts, batch_no)
 
-    def take_in(batch: DataFrame, batch_no: int) -> None:
-        decoded, totals = materialize_with_totals(
-            without_tagger_output(decode_chunks(batch)), F.count("problem").alias("damaged")
-        )
-        if totals["damaged"]:
-            logger.warning("batch %d of %s had %d damaged files", batch_no, inbox, totals["damaged"])
-        items = decoded.where(F.col("problem").isNull())
-        hour = F.coalesce(epoch_hour(parse_zulu(F.col("stream_time.zulu_timestamp"))), F.lit(UNKNOWN_HOUR))
-        counts = items.groupBy(text_or_empty("source"), hour.alias("fetch_hour")).agg(
-            F.count("*").alias("n_records"), F.count_if(item_problem().isNull()).alias("n_usable")
-        )
-        ingested_documents(spark, folder).add(flat_documents(items, "file_path", "record_no"), batch_no)
-        damaged_files(spark, folder).add(decoded.dropna(subset="problem").select("file_path", "detail"), batch_no)
-        ingest_counts(spark, folder).add(counts, batch_no)
-
-    ingest_counts(spark, folder).declare(T.StructType.fromDDL(_COUNTS))
-    return start(files, take_in, folder, interval)
-
-
-def unique_documents(spark: SparkSession, folder: str) -> BatchTable:
+
+def unique_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of `keep_unique_items`: one document per docno."""
-    return BatchTable(spark, folder, lowest_wins("docno", by="item_no"))
+    stored = BatchTable(spark, folder).read()
+    replaced = Lookup(stored.select(F.col("replaces").alias("item_no")).dropna())
+    return replaced.join(stored.drop("replaces"), ["item_no"], "left_anti", spread_by=None)
 
 
 def keep_unique_items(items: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the usable item with the lowest item_no for each docno, even if it is delivered last.
 
     Streaming de-duplication would keep the first to arrive and hold every docno in its state. The
-    stored table decides instead, so the stream has no state at all.
+    stored keys decide instead. A batch appends only its winners, each naming the item that it
+    `replaces`, if any, so stored text is neither read nor shuffled to update it.
     """
 
-    def upsert(documents: DataFrame, batch_no: int) -> None:
-        unique_documents(documents.sparkSession, folder).add(documents, batch_no)
-
-    return start(flat_documents(items, "item_no"), upsert, folder, interval)
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        table, documents = BatchTable(batch.sparkSession, folder), materialize(batch)
+        best = Lookup(documents.groupBy("docno").agg(F.min("item_no").alias("item_no")))
+        stored = best.join(best.prune(table.read(), "docno"), ["docno"], "left_semi", spread_by=None)
+        holders = stored.groupBy("docno").agg(F.min("item_no").alias("replaces"))
+        wins = F.col("replaces").isNull() | (F.col("item_no") < F.col("replaces"))
+        winners = Lookup(best.table.join(holders, "docno", "left").where(wins).drop("docno"))
+        in_order = winners.join(documents, ["item_no"], spread_by=None).repartitionByRange("docno")
+        table.add(in_order.dropDuplicates(["docno"]).sortWithinPartitions("docno"), batch_no)
+
+    flat = flat_documents(items, "item_no")
+    BatchTable(items.sparkSession, folder).declare(T.StructType([*flat.schema]).add("replaces", "long"))
+    return start(flat, upsert, folder, interval)

@@ -6,31 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexloom.functions.term_vectors import count_terms
 from lexloom.streaming.batches import start
-from lexloom.streaming.tables import BatchTable, highest_values
+from lexloom.streaming.tables import BatchTable, summed
 
 
 def _table(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, folder, highest_values("term"))
+    return BatchTable(spark, folder, summed(["term"]))
 
 
 def track_lexicon(documents: DataFrame, terms: Column, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Count the `terms` of a stream in Spark's state store, and upsert the changed counts after each batch.
+    """Count the `terms` of each batch, and add the counts to a stored table. The stream itself has no state.
 
     The totals are kept as the entry of a null term that every document holds once per term it has.
     They are thus committed together with the terms, and a reader never sees one ahead of the other.
     """
-    counts = F.col("counts")
-    whole = F.struct(F.lit(None).cast("string").alias("term"), counts["dl"].alias("tf"))
-    counted = documents.select(count_terms(terms).alias("counts"))
-    entries = counted.select(F.inline(F.array_append(counts["vector"], whole)))
-    running = entries.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
-
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        # The state advances only if the batch is computed, so that has to happen for a repeated one too.
-        if not _table(changed.sparkSession, folder).add(changed, batch_no):
-            changed.write.format("noop").mode("append").save()
-
-    return start(running, upsert, folder, interval, output_mode="update")
+
+    def add_counts(batch: DataFrame, batch_no: int) -> None:
+        counts = F.col("counts")
+        whole = F.struct(F.lit(None).cast("string").alias("term"), counts["dl"].alias("tf"))
+        entries = batch.select(F.inline(F.array_append(counts["vector"], whole)))
+        _table(batch.sparkSession, folder).add(entries.selectExpr("term", "1L AS df", "tf AS cf"), batch_no)
+
+    return start(documents.select(count_terms(terms).alias("counts")), add_counts, folder, interval)
 
 
 def running_lexicon(spark: SparkSession, folder: str) -> DataFrame:

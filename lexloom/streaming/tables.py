@@ -13,33 +13,24 @@ from lexloom.sources.parquet import read_folders
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def lowest_wins(key: str, by: str) -> Merge:
-    """Of rows with the same key, keep the one with the lowest `by`."""
-    return lambda rows: rows.groupBy(key).agg(F.min_by(F.struct(*rows.columns), by).alias("row")).select("row.*")
-
-
-def highest_values(key: str) -> Merge:
-    """Of rows with the same key, keep each column's maximum: the latest state of counts that only grow."""
-    return lambda rows: rows.groupBy(key).agg(*(F.max(name).alias(name) for name in rows.columns if name != key))
-
-
 def summed(keys: Sequence[str]) -> Merge:
     """Add up the rows with the same keys."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 class BatchTable:
-    """A table made of the folders that batches have committed.
+    """A table made of layers, the folders that batches have committed.
 
     With `merge`, adding rows is an upsert: a batch writes only its own rows, and readers merge rows
-    with the same key. Once there are `max_layers` folders, the next batch folds them into one.
+    with the same key. Whenever `fan_in` layers hold equally many batches they are folded into one. So
+    the layers to read, and the times that a row is rewritten, grow only with the logarithm of the history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Merge | None = None, max_layers: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, merge: Merge | None = None, fan_in: int = 8):
         self._spark = spark
         self._folder = folder
         self._merge = merge
-        self._max_layers = max_layers
+        self._fan_in = fan_in
         self._log = CommitLog(spark, f"{folder}/_commits")
 
     def declare(self, schema: T.StructType) -> None:
@@ -55,25 +46,34 @@ class BatchTable:
         """Like `add`, but the rows become the whole table."""
         return self._commit(rows, batch_no, keep_earlier=False)
 
+    def last_batch(self) -> int:
+        """The number of the latest committed batch, -1 if there is none."""
+        return self._state()[1]["batch_no"]
+
     def read(self) -> DataFrame:
-        if not (version := self._log.version()):
+        version, state = self._state()
+        if not version:
             raise FileNotFoundError(f"no batch has been committed to {self._folder}")
-        state = self._log.read(version)
         rows = self._scan(state["layers"], T.StructType.fromJson(state["schema"]))
         return self._merge(rows) if self._merge and len(state["layers"]) > 1 else rows
 
-    def _commit(self, rows: DataFrame, batch_no: int, keep_earlier: bool) -> bool:
+    def _state(self) -> tuple[int, dict]:
         version = self._log.version()
-        state = self._log.read(version) if version else {"batch_no": -1, "layers": []}
+        return version, self._log.read(version) if version else {"batch_no": -1, "layers": []}
+
+    def _commit(self, rows: DataFrame, batch_no: int, keep_earlier: bool) -> bool:
+        version, state = self._state()
         if batch_no <= state["batch_no"]:
             return False
-        layers = state["layers"] if keep_earlier else []
-        if self._merge and len(layers) >= self._max_layers:
-            rows, layers = rows.unionByName(self._scan(layers, rows.schema)), []
-        rows, layer = self._merge(rows) if self._merge else rows, unique_name(f"batch-{batch_no}")
-        rows.write.parquet(f"{self._folder}/{layer}")
-        self._log.commit({"batch_no": batch_no, "layers": [*layers, layer], "schema": rows.schema.jsonValue()}, version)
+        layers, new = state["layers"] if keep_earlier else [], {"name": unique_name(f"batch-{batch_no}"), "batches": 1}
+        n_peers = self._fan_in - 1
+        while [layer["batches"] for layer in layers[-n_peers:]] == [new["batches"]] * n_peers:
+            rows, layers = rows.unionByName(self._scan(layers[-n_peers:], rows.schema)), layers[:-n_peers]
+            new["batches"] *= self._fan_in
+        rows = self._merge(rows) if self._merge else rows
+        rows.write.parquet(f"{self._folder}/{new['name']}")
+        self._log.commit({"batch_no": batch_no, "layers": [*layers, new], "schema": rows.schema.jsonValue()}, version)
         return True
 
-    def _scan(self, layers: Sequence[str], schema: T.StructType) -> DataFrame:
-        return read_folders(self._spark, [f"{self._folder}/{layer}" for layer in layers], schema)
+    def _scan(self, layers: Sequence[dict], schema: T.StructType) -> DataFrame:
+        return read_folders(self._spark, [f"{self._folder}/{layer['name']}" for layer in layers], schema)

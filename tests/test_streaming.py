@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the batches, stops and repeated deliveries."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lexloom.index.model import IndexSpec
-from lexloom.index.segments import tidy
-from lexloom.index.store import StoredIndex
+from lexloom.index.model import CollectionStats, IndexSpec
+from lexloom.index.segments import fold_similar_segments, tidy
+from lexloom.index.store import Segment, StoredIndex
 from lexloom.models.classic import bm25
 from lexloom.operators.analysis import tokenize_columns
 from lexloom.plans import inputs
@@ -107,15 +110,27 @@ def test_running_lexicon(spark, folder, odd, articles, is_committed):
 
     run_with_a_stop(start, articles.deliver, odd["articles"], 2, is_committed)
     verify("stream_running_lexicon", sorted_rows(lexicon.running_lexicon(spark, folder)), odd)
+    assert Path(folder, "_progress", "offsets").exists() and not Path(folder, "_progress", "state").exists()
 
 
 def test_unique_items(spark, tmp_path, folder, odd):
     inbox = Inbox(spark, tmp_path, "stream_items")
     run_with_a_stop(lambda: ingest.keep_unique_items(inbox.stream(), folder), inbox.deliver, odd["stream_items"], 2)
-    stored = ingest.unique_documents(spark, folder).read().select("docno", "item_no", "stream_id", "n_chars")
+    stored = ingest.unique_documents(spark, folder).select("docno", "item_no", "stream_id", "n_chars")
     verify("stream_unique_items", rows_of(stored.toArrow()), odd)
 
 
+def test_an_earlier_item_replaces_a_later_one_without_rewriting_any_file(spark, tmp_path, folder):
+    inbox, written = Inbox(spark, tmp_path, "stream_items"), []
+    for number, batch in enumerate([{"a": 9, "b": 5}, {"a": 7, "b": 6}, {"a": 2}, {"a": 7, "b": 5}]):
+        items = [{"item_no": n, "doc_id": docno, "body": {"clean_visible": "x"}} for docno, n in batch.items()]
+        inbox.deliver(number, items * 2)
+        ingest.keep_unique_items(inbox.stream(), folder).awaitTermination()
+        written.append(set(BatchTable(spark, folder).read().inputFiles()))
+    assert sorted_rows(ingest.unique_documents(spark, folder), "docno", "item_no") == [("a", 2), ("b", 5)]
+    assert written[0] < written[-1] and BatchTable(spark, folder).read().count() == 4
+
+
 def test_chunk_files_are_taken_once_even_if_a_batch_is_half_stored(spark, tmp_path, folder, odd):
     inbox = tmp_path / "in box"
 
@@ -130,10 +145,32 @@ def test_chunk_files_are_taken_once_even_if_a_batch_is_half_stored(spark, tmp_pa
 
 
 def test_a_table_folds_its_layers_and_ignores_repeated_batches(spark, folder):
-    table = BatchTable(spark, folder, summed(["key"]), max_layers=2)
+    table = BatchTable(spark, folder, summed(["key"]), fan_in=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     rows = spark.range(2).selectExpr("id AS key", "1L AS amount")
     assert [table.add(rows, batch_no) for batch_no in (0, 1, 1, 2)] == [True, True, False, True]
     assert sorted_rows(table.read()) == [(0, 3), (1, 3)]
     assert all("/batch-2-" in path for path in table.read().inputFiles())
+
+
+def test_fifty_appended_batches_leave_few_folders_to_read(spark, folder):
+    table = BatchTable(spark, folder)
+    for batch_no in range(50):
+        table.add(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+    assert sorted_rows(table.read()) == [(number,) for number in range(50)]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 8
+
+
+def test_folding_keeps_segments_and_rewrites_logarithmic(spark, folder, monkeypatch):
+    def fold_totals(index, numbers):
+        rewritten.append(index.only(numbers).stats)
+        others = index.only(index.segments.keys() - numbers).segments
+        return replace(index, segments=others | {min(numbers): Segment(rewritten[-1])})
+
+    monkeypatch.setattr("lexloom.index.segments.consolidate", fold_totals)
+    index, rewritten = StoredIndex(spark, folder, IndexSpec()), []
+    for number in range(2000):
+        index = fold_similar_segments(replace(index, segments=index.segments | {number: Segment(CollectionStats(10))}))
+        assert len(index.segments) < 4 * 8
+    assert index.stats.n_docs == 20_000 and sum(stats.n_docs for stats in rewritten) <= 3 * 20_000
