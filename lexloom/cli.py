@@ -17,7 +17,7 @@ from lexloom.functions.tokens import ALPHABETS
 from lexloom.index import combine, partitioned, restructure, segments
 from lexloom.index.model import Index, IndexSpec
 from lexloom.index.store import StoredIndex
-from lexloom.jobs import indexing, retrieval
+from lexloom.jobs import indexing, inspection, retrieval
 from lexloom.models import MODELS
 from lexloom.models.expansion import EXPANSION_MODELS
 from lexloom.operators.analysis import Analyzer, DropWords, Stem, StemLanguage, Words
@@ -41,6 +41,7 @@ _ANALYSIS = _STOP_LISTS | {
 }
 _BUILD = _INPUT | _INDEX | _ANALYSIS
 _BUILD["--positions"] = {"type": int, "nargs": "?", "const": 1, "metavar": "BLOCK_SIZE", "help": "allow phrases"}
+_BUILD["--max-position"] = {"type": int, "help": "later terms share this position; by default there is no limit"}
 _BUILD["--direct"] = {"action": "store_true", "help": "allow query expansion"}
 _ROLES = {
     "--id": {"default": "doc_id", "help": "a unique integer column"},
@@ -48,6 +49,13 @@ _ROLES = {
 }
 _FIELDS = {"--fields": {"nargs": "+", "required": True, "help": "the text columns"}}
 _BLACKLIST = {"--blacklist": {"metavar": "FILE", "help": "one docno per line"}}
+_FILE_LIST = {"file_list": {"help": "a text file of paths relative to the input folder"}}
+_CROP = {"--meta-widths": {"type": json.loads, "help": 'cut metadata, as JSON such as {"url": 500}'}}
+_BATCH = {
+    "batch": {"help": "a name; a batch is added only once"},
+    "--id": _ROLES["--id"],
+    "--renumber": {"action": "store_true", "help": "let the index assign new ids, in the order of the old ones"},
+}
 _QUERYING = {
     "queries": {"help": "a Parquet table"},
     **_OUTPUT,
@@ -78,19 +86,21 @@ def _command(arguments: dict) -> Callable[[Command], Command]:
     return register
 
 
-def _stop_words(spark: SparkSession, args: argparse.Namespace) -> list[str]:
-    return lists.collect_stop_words(spark.read.text(args.stop_lists), "value") if args.stop_lists else []
+def _stopped(spark: SparkSession, args: argparse.Namespace, analyzer: Analyzer) -> Analyzer:
+    if not args.stop_lists:
+        return analyzer
+    return lists.with_stop_lists(analyzer, spark.read.text(args.stop_lists), "value", args.index)
 
 
 def _analyzer(spark: SparkSession, args: argparse.Namespace) -> Analyzer:
-    stages = [DropWords(words)] if (words := _stop_words(spark, args)) else []
+    stages = []
     if args.stemmer != "none":
         stages.append(Stem(args.stemmer) if args.stemmer in VARIANTS else StemLanguage(args.stemmer))
-    return Analyzer(Words(args.alphabet), stages)
+    return _stopped(spark, args, Analyzer(Words(args.alphabet), stages))
 
 
 def _spec(spark: SparkSession, args: argparse.Namespace, **roles) -> IndexSpec:
-    positions = Positions(args.positions) if args.positions else None
+    positions = Positions(args.positions, args.max_position) if args.positions else None
     return IndexSpec(_analyzer(spark, args), positions=positions, direct=args.direct, **roles)
 
 
@@ -141,18 +151,18 @@ def finish(spark, args):
     return partitioned.finish_pieces(spark, args.index)
 
 
-@_command({"file_list": {"help": "a text file of paths relative to the input folder"}} | _INPUT | _INDEX | _STOP_LISTS)
+@_command(_FILE_LIST | _INPUT | _INDEX | _STOP_LISTS | _CROP)
 def index_chunks(spark, args):
     """Index listed chunk files of tagged stream items."""
-    file_list = lists.read_lines(spark, args.file_list)
-    return indexing.index_chunk_files(file_list, args.input, args.index, _stop_words(spark, args))
+    file_list, analyzer = lists.read_lines(spark, args.file_list), _stopped(spark, args, indexing.ITEM_ANALYSIS)
+    return indexing.index_chunk_files(file_list, args.input, args.index, analyzer, meta_widths=args.meta_widths)
 
 
-@_command(_INPUT | _INDEX | _ANALYSIS)
+@_command(_INPUT | _INDEX | _ANALYSIS | _CROP)
 def index_items(spark, args):
     """Index a table of decoded stream items, with entity types as fields."""
     items = read_corpus(spark, args.input, "item_no", DELIVERED_ITEM)
-    return indexing.index_items(items, args.index, _analyzer(spark, args))
+    return indexing.index_items(items, args.index, _analyzer(spark, args), meta_widths=args.meta_widths)
 
 
 @_command(_BUILD | _ROLES)
@@ -210,12 +220,14 @@ def merge(spark, args):
     return combine.merge_indexes([StoredIndex.load(spark, folder) for folder in args.inputs], args.output)
 
 
-@_command(_INPUT | _INDEX | {"batch": {"help": "a name; a batch is added only once"}, "--id": _ROLES["--id"]})
+@_command(_INPUT | _INDEX | _BATCH)
 def append(spark, args):
     """Add a table of new documents to an index as a new segment."""
+    documents = read_corpus(spark, args.input, args.id)
+    if args.renumber:
+        return indexing.append_table(documents, args.index, [args.id], args.batch)
     index = StoredIndex.load(spark, args.index)
-    documents = indexing.tokenize_table(read_corpus(spark, args.input, args.id), index.spec, args.id)
-    return segments.append_documents(index, documents, args.batch)
+    return segments.append_documents(index, indexing.tokenize_table(documents, index.spec, args.id), args.batch)
 
 
 @_command(_INDEX | {"--segments": {"type": int, "default": 24}})
@@ -254,6 +266,13 @@ def export(spark, args):
     text_output.export_index(StoredIndex.load(spark, args.index).open(), args.output, args.structures)
 
 
+@_command(_INDEX | {"names": {"help": "qid and docno"}, "ranges": {"help": "qid, low and high"}} | _OUTPUT)
+def inspect(spark, args):
+    """Write what named documents hold of term ranges, both given as Parquet tables."""
+    names, ranges = map(spark.read.parquet, (args.names, args.ranges))
+    inspection.inspect_documents(spark, args.index, names, ranges).write.parquet(args.output)
+
+
 @_command(_INDEX)
 def stats(spark, args):
     """Print the totals of an index."""

@@ -21,11 +21,11 @@ class Positions:
     """How an occurrence's position is numbered.
 
     The position counts the terms before it or, if `delimiters` are given, only those terms. It is
-    divided by `block_size`, and everything beyond `limit` shares that last position.
+    divided by `block_size`, and if a `limit` is set, everything beyond it shares that last position.
     """
 
     block_size: int = 1
-    limit: int | None = 100_000
+    limit: int | None = None
     delimiters: tuple[str, ...] = ()
     index_delimiters: bool = False
 
@@ -40,7 +40,7 @@ class Positions:
         return self.block_size == 1 and not self.delimiters
 
 
-EXACT_POSITIONS = Positions(limit=None)
+EXACT_POSITIONS = Positions()
 
 
 def field_counts_type(fields: Sequence[str]) -> T.StructType:

@@ -2,7 +2,7 @@
 
 The corpus is read and analysed once, into staged term vectors. The only large shuffle then sorts
 postings into ranges of (term, doc_id): a frequent term spans as many files as it needs, and Parquet
-statistics let a search skip the rest. Any number of segments are written by the same few jobs.
+statistics let a search skip the rest. Thousands of segments are written by the same few jobs.
 """
 
 import logging
@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ logger = logging.getLogger(__name__)
 
 REJECTS = "rejects"
 
-# Each segment costs folders and a manifest entry; more than this in one write means a wrong segment column.
-MAX_SEGMENTS = 10_000
+# Each segment has folders of its own. More segments than this are written in several turns, under one commit.
+SEGMENTS_PER_WRITE = 2000
 
 # A task writes at least the first number of rows, and at most the second until there are too many to sample bounds for.
 _ROWS_PER_TASK = (20_000, 20_000_000)
@@ -48,8 +49,11 @@ def build_index(documents: DataFrame, spec: IndexSpec, folder: str) -> StoredInd
 
 def add_vectors(index: StoredIndex, vectors: DataFrame) -> StoredIndex:
     """Write term vectors as further tables of their segments, by default of a new one. Commits nothing."""
+    added = {}
     with staged_vectors(index, vectors) as (index, documents, stats):
-        added = write_segments(index, stats, documents, invert(documents), documents)
+        for numbers in batched(sorted(stats), SEGMENTS_PER_WRITE):
+            some = documents.where(F.col("segment").between(numbers[0], numbers[-1]))
+            added |= write_segments(index, {number: stats[number] for number in numbers}, some, invert(some), some)
     segments = {number: index.segments.get(number, Segment()) + segment for number, segment in added.items()}
     return replace(index, segments={**index.segments, **segments}, merged_lexicon=None)
 
@@ -76,9 +80,10 @@ def staged_vectors(index: StoredIndex, vectors: DataFrame) -> Iterator[tuple[Sto
 
 
 def _stats_by_segment(documents: DataFrame, fields: Sequence[str]) -> SegmentStats:
-    rows = documents.groupBy("segment").agg(*CollectionStats.aggregates(fields)).take(MAX_SEGMENTS + 1)
-    if len(rows) > MAX_SEGMENTS or any(row.segment is None for row in rows):
-        raise ValueError(f"every document needs a segment, and one write takes at most {MAX_SEGMENTS} of them")
+    """One row is collected per segment, which becomes its entry in the manifest."""
+    rows = documents.groupBy("segment").agg(*CollectionStats.aggregates(fields)).collect()
+    if any(row.segment is None for row in rows):
+        raise ValueError("every document needs a segment")
     return {row.segment: CollectionStats.from_totals(row.asDict(), fields) for row in rows}
 
 
@@ -127,6 +132,7 @@ def write_table(
 ) -> dict[int, str]:
     """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it.
 
+    Each file holds one range of keys, so that a lookup can skip the others.
     `shuffle` can be turned off for postings that already lie in ranges of terms.
     """
     by_term = table in ("postings", "lexicon")
@@ -139,7 +145,7 @@ def write_table(
         # Partition columns are not stored in the files, so the folders are named by a copy of `segment`.
         rows, subfolders = rows.withColumn("part", F.col("segment")), ["part", *subfolders]
     order = [*subfolders, *_SORT_KEYS[table]]
-    if is_split or (table == "postings" and shuffle):
+    if is_split or shuffle:
         whole = sum(stats.values(), CollectionStats())
         n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
         rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)
@@ -170,8 +176,7 @@ def _task_count(index: StoredIndex, n_rows: int, n_segments: int) -> int:
 def with_merged_lexicon(index: StoredIndex, entries: DataFrame | None = None) -> StoredIndex:
     """Store one lexicon for the whole index, from `entries` that add up to it or from all segments."""
     lexicon = add_up_lexicons(index.table("lexicon") if entries is None else entries, index.spec.fields)
-    if index.spec.term_ids:
-        lexicon = number_rows(lexicon, ["term"], "term_id")
+    lexicon = number_rows(lexicon, ["term"], "term_id") if index.spec.term_ids else lexicon.repartitionByRange("term")
     folder = unique_name("lexicon")
     lexicon.sortWithinPartitions("term").write.options(**_parquet_options("term")).parquet(f"{index.folder}/{folder}")
     return replace(index, merged_lexicon=folder)

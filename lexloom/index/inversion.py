@@ -30,7 +30,8 @@ def sum_by_field(column: str, fields: Sequence[str], name: str) -> list[Column]:
 
 
 def term_vectors(documents: DataFrame, spec: IndexSpec) -> DataFrame:
-    """Analyse and count every tokenised document, without a shuffle."""
+    """Analyse and count every tokenised document; only a stop table takes a shuffle."""
+    documents = spec.analyzer.screen(documents, "doc_id")
     counts = spec.analyzer.count(
         or_empty(F.col("tokens")),
         field_masks=F.col("field_masks"),
@@ -54,7 +55,8 @@ def vectors_from_counts(documents: DataFrame, counts: DataFrame, spec: IndexSpec
     """Term vectors for `documents` from rows of doc_id, term, tf and optionally field_tf and positions.
 
     This transposes postings, and also takes documents that were counted elsewhere. Counts without
-    fields go to the index's last field, and counts without positions match no phrase.
+    fields go to the index's last field, and counts without positions match no phrase. Counts for a
+    doc_id that `documents` lacks fail the job.
     """
     if spec.fields and "field_tf" not in counts.columns:
         shares = [(F.col("tf") if name == spec.fields[-1] else F.lit(0)).alias(name) for name in spec.fields]
@@ -65,6 +67,7 @@ def vectors_from_counts(documents: DataFrame, counts: DataFrame, spec: IndexSpec
     entries = counts.select("doc_id", F.struct(*entry_type.names).cast(entry_type).alias("entry"))
     # One aggregate over the union keeps empty documents without a second shuffle for an outer join.
     described = documents.select(F.col("doc_id").cast("long"), *_present(documents, "segment"), *_stored_meta(spec))
+    orphan = F.raise_error(F.format_string("there are counts for doc_id %s, but no such document", "doc_id"))
     vectors = (
         entries.unionByName(described.select("doc_id", F.struct("*").alias("document")), allowMissingColumns=True)
         .groupBy("doc_id")
@@ -75,7 +78,7 @@ def vectors_from_counts(documents: DataFrame, counts: DataFrame, spec: IndexSpec
             *sum_by_field("entry.field_tf", spec.fields, "field_len"),
             F.sort_array(F.collect_list("entry")).alias("vector"),
         )
-        .where(F.col("document").isNotNull())
+        .withColumn("document", F.coalesce("document", orphan))
         .drop("doc_id")
         .select("document.*", "*")
         .drop("document")

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.ranges import range_number
-from lexloom.index.build import (
-    MAX_SEGMENTS,
-    add_vectors,
-    staged_vectors,
-    with_merged_lexicon,
-    write_lexicons,
-    write_table,
-)
+from lexloom.index.build import add_vectors, staged_vectors, with_merged_lexicon, write_lexicons, write_table
 from lexloom.index.inversion import invert, term_vectors
 from lexloom.index.model import IndexSpec
 from lexloom.index.store import Segment, StoredIndex
@@ -41,8 +34,8 @@ def shard_by_range(documents: DataFrame, spec: IndexSpec, folder: str, n_shards:
 
     Only the ids are sorted to find the bounds; the text stays where it is.
     """
-    if not 1 <= n_shards <= MAX_SEGMENTS:
-        raise ValueError(f"n_shards must be between 1 and {MAX_SEGMENTS}")
+    if n_shards < 1:
+        raise ValueError("n_shards must be at least 1")
     _refuse_existing(documents.sparkSession, folder)
     ids = number_rows(documents.select("doc_id"), ["doc_id"], "number")
     shard_size = max(1, math.ceil(ids.count() / n_shards))
@@ -55,9 +48,7 @@ def shard_by_value(documents: DataFrame, spec: IndexSpec, folder: str, column: s
     """Build one index for each value of a string column, named by it; null counts as empty."""
     _refuse_existing(documents.sparkSession, folder)
     name = F.coalesce(F.col(column), F.lit(""))
-    names = sorted(value for (value,) in documents.select(name).distinct().take(MAX_SEGMENTS + 1))
-    if len(names) > MAX_SEGMENTS:
-        raise ValueError(f"{column} has more than {MAX_SEGMENTS} values, too many for an index each")
+    names = sorted(value for (value,) in documents.select(name).distinct().collect())
     return _write_shards(documents, range_number(name, names[1:]), names or [""], spec, folder)
 
 

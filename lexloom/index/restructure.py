@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.ranges import range_number
 from lexloom.index.build import with_attachment, write_table
 from lexloom.index.inversion import vectors_from_counts
 from lexloom.index.store import StoredIndex
+from lexloom.operators.joins import Lookup
 from lexloom.operators.metadata import reverse_lookup
 from lexloom.operators.ordering import running_total
 
@@ -35,7 +36,7 @@ def add_direct_index(index: StoredIndex) -> StoredIndex:
 
 def add_reverse_meta(index: StoredIndex, keys: Sequence[str]) -> StoredIndex:
     """Store the lookup from metadata values to document ids, and log how many values are not unique."""
-    lookup = reverse_lookup(index.table("documents"), keys).sortWithinPartitions("meta_key", "meta_value")
+    lookup = reverse_lookup(index.table("documents"), keys).orderBy("meta_key", "meta_value")
     index = with_attachment(index, REVERSE_META, lookup).commit()
     shared = index.attachment(REVERSE_META).where(F.col("n_docs") > 1)
     for key, count in shared.groupBy("meta_key").count().collect():
@@ -43,6 +44,16 @@ def add_reverse_meta(index: StoredIndex, keys: Sequence[str]) -> StoredIndex:
     return index
 
 
+def resolve_meta(index: StoredIndex, key: str, names: DataFrame) -> DataFrame:
+    """The rows of `names` whose value of `key` the stored reverse lookup knows, with the lowest `doc_id` that has it.
+
+    The lookup describes the documents that the index held when `add_reverse_meta` last ran.
+    """
+    entries = index.attachment(REVERSE_META).where(F.col("meta_key") == key)
+    wanted, known = Lookup(names), entries.select(F.col("meta_value").alias(key), "doc_id")
+    return wanted.join(wanted.prune(known, key), [key], spread_by=None)
+
+
 def relayout_postings(index: StoredIndex, n_ranges: int, compression: str) -> StoredIndex:
     """Rewrite the postings into at most `n_ranges` folders of consecutive terms, about equal in size.
 

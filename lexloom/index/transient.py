@@ -1,5 +1,7 @@
 """Indexes for one session. They take one pass over tokenised documents, and no sort of the postings."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from lexloom.runtime.scratch import materialize, materialize_with_totals
 
 def transient_index(documents: DataFrame, spec: IndexSpec) -> Index:
     """A complete index, direct index included."""
-    vectors, totals = materialize_with_totals(term_vectors(documents, spec), *CollectionStats.aggregates(spec.fields))
+    vectors, stats = _counted_vectors(documents, spec)
     postings = invert(vectors)
     return Index(
         spec,
-        CollectionStats.from_totals(totals, spec.fields),
+        stats,
         postings,
         materialize(build_lexicon(postings, spec.fields)),
         documents=vectors.drop("vector"),
@@ -28,19 +30,38 @@ def transient_index(documents: DataFrame, spec: IndexSpec) -> Index:
 def index_for_terms(documents: DataFrame, spec: IndexSpec, terms: DataFrame) -> Index:
     """An index that answers one batch of queries: it has postings for the `term` values of `terms` only.
 
-    Lengths, positions and token totals describe whole documents, but distinct terms are not counted.
-    All other tokens are dropped as they are read, so little is shuffled. Where that is not possible,
-    as for a batch too large to broadcast, the result is a complete `transient_index`.
+    Lengths, positions and token totals describe whole documents. Distinct terms are not counted, so
+    there is no `n_terms`, no `stats.n_postings` and no direct index. Wherever the terms fit a
+    broadcast, all other tokens are dropped as they are read, so little is shuffled.
     """
+    if spec.direct:
+        raise ValueError("an index of only some terms cannot have a direct index")
     wanted = Lookup(terms)
-    needs_vectors = spec.meta or spec.direct or spec.skip_empty or spec.leading_terms is not None
-    if not wanted.is_small or needs_vectors or (spec.positions and spec.positions.delimiters):
-        return transient_index(documents, spec)
+    by_delimiters = spec.positions and spec.positions.delimiters
+    if wanted.is_small and not (spec.meta or spec.skip_empty or spec.leading_terms is not None or by_delimiters):
+        stats, postings, described = _count_wanted(spec.analyzer.screen(documents, "doc_id"), spec, wanted)
+    else:
+        vectors, stats = _counted_vectors(documents, spec)
+        postings, described = materialize(wanted.join(invert(vectors), ["term"], "left_semi")), vectors
+
+    def columns(table: str) -> list[str]:
+        return [name for name in spec.schema(table).names if name not in ("n_terms", "segment")]
+
+    postings, described = postings.select(*columns("postings")), described.select(*columns("documents"))
+    return Index(spec, replace(stats, n_postings=None), postings, build_lexicon(postings, spec.fields), described)
+
+
+def _counted_vectors(documents: DataFrame, spec: IndexSpec) -> tuple[DataFrame, CollectionStats]:
+    vectors, totals = materialize_with_totals(term_vectors(documents, spec), *CollectionStats.aggregates(spec.fields))
+    return vectors, CollectionStats.from_totals(totals, spec.fields)
+
 
+def _count_wanted(documents: DataFrame, spec: IndexSpec, terms: Lookup) -> tuple[CollectionStats, DataFrame, DataFrame]:
+    """The totals, the postings of `terms` and the documents, counted in the JVM."""
     lengths = ["dl", "field_len"] if spec.fields else ["dl"]
     # Each document's first token is kept as well, without its term, so that every document is counted.
     opens_document = or_zero(F.col("ord")) == 0
-    term = F.when(F.col("term").isin(F.broadcast(wanted.table.select("term"))), F.col("term"))
+    term = F.when(F.col("term").isin(F.broadcast(terms.table.select("term"))), F.col("term"))
     counted = (
         _occurrences(documents, spec)
         .withColumn("term", term)
@@ -52,14 +73,8 @@ def index_for_terms(documents: DataFrame, spec: IndexSpec, terms: DataFrame) ->
     counted, totals = materialize_with_totals(
         counted.withColumn("n_terms", F.lit(None).cast("long")), *CollectionStats.aggregates(spec.fields, is_document)
     )
-    postings = counted.where(F.col("term").isNotNull()).drop("opens_document", "n_terms")
-    return Index(
-        spec,
-        CollectionStats.from_totals(totals, spec.fields),
-        postings,
-        build_lexicon(postings, spec.fields),
-        counted.where(is_document).select("doc_id", "n_terms", *lengths),
-    )
+    stats = CollectionStats.from_totals(totals, spec.fields)
+    return stats, counted.where(F.col("term").isNotNull()), counted.where(is_document)
 
 
 def _occurrences(documents: DataFrame, spec: IndexSpec) -> DataFrame:

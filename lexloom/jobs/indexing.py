@@ -5,6 +5,7 @@ Input that cannot be indexed never fails a job: if there is any, the attachment
 The returned index's `stats` report the documents, empty documents, tokens and postings.
 """
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.display import opening
-from lexloom.functions.term_vectors import Positions
+from lexloom.functions.term_vectors import EXACT_POSITIONS, Positions
 from lexloom.index.build import build_index
 from lexloom.index.model import IndexSpec
+from lexloom.index.segments import append_documents, next_free_id
 from lexloom.index.store import StoredIndex
-from lexloom.operators.analysis import Analyzer, english, tokenize_columns, tokenize_spans
+from lexloom.operators.analysis import Analyzer, Stem, Words, tokenize_columns, tokenize_spans
+from lexloom.operators.joins import Lookup
 from lexloom.operators.metadata import first_of_each_docno, fit_widths, renumber, without_docnos
+from lexloom.operators.ordering import number_rows
 from lexloom.sources import items as stream_items
 from lexloom.sources import pages as html_pages
 from lexloom.sources import xml_files
@@ -26,6 +30,11 @@ from lexloom.sources.files import list_files, record_id
 from lexloom.sources.lists import resolve_file_list
 from lexloom.sources.tree import read_tree
 
+logger = logging.getLogger(__name__)
+
+# Taggers deliver the tokens of stream items in any script, so queries to their index are cut into Unicode words.
+ITEM_ANALYSIS = Analyzer(Words("unicode"), [Stem()])
+
 # The abstracts kept for display, each with its field and its length in characters.
 PAGE_ABSTRACTS = {"title_abstract": ("TITLE", 120), "body_abstract": ("ELSE", 500)}
 
@@ -48,6 +57,21 @@ def tokenize_table(
     return tokenized.select(F.col(id_column).alias("doc_id"), "tokens", "field_masks", *spec.meta)
 
 
+def append_table(
+    documents: DataFrame, folder: str, order: Sequence[str], batch_name: str, text_columns: Sequence[str] = ()
+) -> StoredIndex:
+    """Add documents that have no ids for this index yet; a batch name is applied only once.
+
+    They are numbered on from the index's highest id along an `order` without ties, and analysed with its settings.
+    """
+    index = StoredIndex.load(documents.sparkSession, folder)
+    if batch_name in index.applied:
+        return index
+    ids = number_rows(documents.select(*order), order, "_id").withColumn("_id", F.col("_id") + next_free_id(index))
+    numbered = Lookup(ids).join(documents, order, "left", spread_by=None)
+    return append_documents(index, tokenize_table(numbered, index.spec, "_id", text_columns), batch_name)
+
+
 def index_first_copies(documents: DataFrame, folder: str, spec: IndexSpec) -> StoredIndex:
     """Index only the first document of each docno, under new dense ids.
 
@@ -62,27 +86,42 @@ def index_items(
     folder: str,
     analyzer: Analyzer,
     fields: Mapping[str, Collection[str]] = stream_items.FIELD_PER_LABEL,
+    positions: Positions = EXACT_POSITIONS,
+    meta_widths: Mapping[str, int] | None = None,
 ) -> StoredIndex:
-    """Index delivered stream items under their item_no, with sections, lemmas and entity types as fields."""
-    spec = IndexSpec(analyzer, list(fields), Positions(), list(stream_items.META_WIDTHS))
+    """Index delivered stream items under their item_no, with sections, lemmas and entity types as fields.
+
+    Metadata is stored whole. With `meta_widths` it is cut, and gains `n_cropped`, a document's number of cut values.
+    """
+    spec = IndexSpec(analyzer, list(fields), positions, list(stream_items.META_WIDTHS))
     tokenized = stream_items.once_each(stream_items.tokenize_items(stream_items.usable(items), fields))
-    documents = fit_widths(tokenized, stream_items.META_WIDTHS).withColumnRenamed("item_no", "doc_id")
-    return build_index(documents, spec, folder)
+    return _index_cropped(tokenized.withColumnRenamed("item_no", "doc_id"), spec, folder, meta_widths)
+
+
+def _index_cropped(documents: DataFrame, spec: IndexSpec, folder: str, widths: Mapping[str, int] | None) -> StoredIndex:
+    if not widths:
+        return build_index(documents, spec, folder)
+    index = build_index(fit_widths(documents, widths), replace(spec, meta=[*spec.meta, "n_cropped"]), folder)
+    if n_cropped := index.table("documents").agg(F.sum(F.col("n_cropped").cast("int"))).first()[0]:
+        logger.warning("%s: %d metadata values were cut to their widths", folder, n_cropped)
+    return index
 
 
 def index_chunk_files(
     file_list: DataFrame,
     chunk_folder: str,
     folder: str,
-    stop_words: Collection[str],
+    analyzer: Analyzer = ITEM_ANALYSIS,
     fields: Mapping[str, Collection[str]] = stream_items.TITLE_AND_REST,
+    meta_widths: Mapping[str, int] | None = None,
 ) -> StoredIndex:
     """Index the chunk files that the lines of `file_list` name relative to `chunk_folder`.
 
     Each task unpacks, decodes, analyses and counts its files in one go; decoded items are never stored.
+    `lists.with_stop_lists` adds stop lists to the analysis. Metadata is kept as in `index_items`.
     """
     meta = [*stream_items.META_WIDTHS, "file_path", "record_no", "end_offset"]
-    spec = IndexSpec(english(stop_words), list(fields), Positions(), meta, term_ids=True)
+    spec = IndexSpec(analyzer, list(fields), EXACT_POSITIONS, meta, term_ids=True)
     listed = resolve_file_list(file_list, list_files(file_list.sparkSession, chunk_folder)).drop("line_no")
     missing = listed.where(~F.col("found")).select("file_path", F.lit("missing file").alias("problem"))
     decoded = decode_chunks(listed.where("found")).unionByName(missing, allowMissingColumns=True)
@@ -90,8 +129,8 @@ def index_chunk_files(
     problem = F.coalesce("problem", stream_items.item_problem())
     whole_item = F.when(problem == stream_items.NO_DOC_ID, F.to_json(F.struct(*stream_items.ITEM.names)))
     checked = decoded.withColumns({"problem": problem, "detail": F.coalesce("detail", whole_item)})
-    tokenized = fit_widths(stream_items.tokenize_items(checked, fields), stream_items.META_WIDTHS)
-    return build_index(tokenized.withColumn("doc_id", record_id()), spec, folder)
+    tokenized = stream_items.tokenize_items(checked, fields).withColumn("doc_id", record_id())
+    return _index_cropped(tokenized, spec, folder, meta_widths)
 
 
 def index_pages(

@@ -10,10 +10,10 @@ from lexloom.models.evidence import Model
 from lexloom.operators.clauses import analyze_clauses
 from lexloom.operators.feedback import Expansion, expand, expand_from_top, search_expanded
 from lexloom.operators.metadata import attach_meta
-from lexloom.operators.ordering import DEFAULT_DEPTH
+from lexloom.operators.ordering import DEFAULT_DEPTH, number_rows
 from lexloom.operators.queries import prepare_queries, strip_operators
 from lexloom.operators.results import result_pages
-from lexloom.operators.search import DEFAULT_MODEL, positive_only, search
+from lexloom.operators.search import DEFAULT_MODEL, positive_only, search, with_term_positions
 from lexloom.operators.structured import structured_search
 from lexloom.runtime.scratch import materialize
 from lexloom.sources.text_output import write_queries, write_run
@@ -32,6 +32,16 @@ def batch_search(
     return _publish(index, run, output, keys)
 
 
+def locating_search(index: Index, topics: DataFrame, output: str, keys: Sequence[str] = ("docno",)) -> DataFrame:
+    """Like `batch_search`, but each row also says where the hit is.
+
+    `dense_id` is the document's place in the collection, from 0, and `positions` are those of the query terms in it.
+    """
+    run = batch_search(index, topics, output, keys=keys)
+    located = with_term_positions(index, prepare_queries(topics, index.spec.analyzer), run)
+    return attach_meta(located, number_rows(index.documents.select("doc_id"), ["doc_id"], "dense_id"), ["dense_id"])
+
+
 def clause_search(
     index: Index,
     clauses: DataFrame,

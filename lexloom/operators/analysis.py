@@ -19,6 +19,7 @@ from lexloom.functions.porter import VARIANTS, stem_array, stem_each
 from lexloom.functions.suffix_rules import LANGUAGES
 from lexloom.functions.term_vectors import count_terms
 from lexloom.functions.tokens import MAX_TOKEN_LENGTH, Tokenizer, whole_value, word_tokens
+from lexloom.operators.joins import Lookup
 
 # A stage maps an array of terms to an array of the same length, with null for each dropped term.
 Stage = Callable[[Column], Column]
@@ -118,16 +119,37 @@ _BUILT_IN = {step.__name__: step for step in (Words, WholeValue, DropWords, Stem
 
 @dataclass(frozen=True)
 class Analyzer:
-    """A tokeniser and ordered stages. `protected` tokens become terms without passing any stage."""
+    """A tokeniser and ordered stages. `protected` tokens become terms without passing any stage.
+
+    `stop_table` is the folder of a Parquet table of `word`, for stop lists too long to be a stage. As a
+    join cannot be part of a column, `screen` has to be applied to the tokens before the stages.
+    """
 
     tokenizer: Tokenizer = Words()
     stages: Sequence[Stage] = ()
     protected: Collection[str] = ()
+    stop_table: str | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "stages", tuple(self.stages))
         object.__setattr__(self, "protected", tuple(sorted(set(self.protected))))
 
+    def screen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Make the `tokens` that the stop table lists null, in rows that have a unique `key`."""
+        if self.stop_table is None:
+            return rows
+        listed = rows.sparkSession.read.parquet(self.stop_table).where(~F.col("word").isin(list(self.protected)))
+        words = rows.select(key, F.explode(F.array_distinct("tokens")).alias("word"))
+        found = Lookup(listed).join(words, ["word"], "left_semi", spread_by=key)
+        stopped = found.groupBy(key).agg(F.collect_list("word").alias("_stopped"))
+        kept = F.transform("tokens", lambda token: F.when(~F.array_contains(or_empty(F.col("_stopped")), token), token))
+        return rows.join(stopped, key, "left").withColumn("tokens", kept).drop("_stopped")
+
+    def with_terms(self, rows: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """Add the `terms` of an array of tokens, in order, to rows that have a unique `key`."""
+        screened = self.screen(rows.withColumn("tokens", or_empty(tokens)), key)
+        return screened.withColumn("terms", F.array_compact(self.normalize(F.col("tokens")))).drop("tokens")
+
     def normalize(self, tokens: Column) -> Column:
         """Each token's term, null where a stage drops it, so that parallel arrays stay aligned."""
         terms = tokens
@@ -147,13 +169,10 @@ class Analyzer:
 
     def terms(self, *texts: Column) -> Column:
         """The terms of one or more texts, in order."""
+        if self.stop_table:
+            raise ValueError("an analysis with a stop table works on tables; use with_terms")
         return F.array_compact(self.normalize(self.tokens(*texts)))
 
-    def terms_of_each(self, texts: Column) -> Column:
-        """The terms of an array of texts, in order."""
-        tokens = F.flatten(F.transform(texts, lambda text: or_empty(self.tokenizer(text))))
-        return F.array_compact(self.normalize(or_empty(tokens)))
-
     def tokens(self, *texts: Column) -> Column:
         return reduce(F.concat, (or_empty(self.tokenizer(text)) for text in texts))
 
@@ -165,7 +184,8 @@ class Analyzer:
                 raise ValueError(f"wrap {step!r} in a named Plugin so that the index can record it")
             return {"step": type(step).__name__, "settings": asdict(step)}
 
-        return {"steps": [describe(step) for step in (self.tokenizer, *self.stages)], "protected": self.protected}
+        steps = [describe(step) for step in (self.tokenizer, *self.stages)]
+        return {"steps": steps, "protected": self.protected, "stop_table": self.stop_table}
 
     @classmethod
     def from_record(cls, record: dict, plugins: Iterable[Plugin] = ()) -> "Analyzer":
@@ -177,7 +197,7 @@ class Analyzer:
             return _BUILT_IN[step["step"]](**step["settings"])
 
         tokenizer, *stages = map(restore, record["steps"])
-        return cls(tokenizer, stages, record["protected"])
+        return cls(tokenizer, stages, record["protected"], record.get("stop_table"))
 
 
 def english(stop_words: Collection[str]) -> Analyzer:

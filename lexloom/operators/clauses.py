@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions import positions
-from lexloom.functions.tokens import lower_case
 from lexloom.index.inversion import sum_by_field
 from lexloom.index.model import Index
 from lexloom.operators.analysis import Analyzer
@@ -20,8 +19,8 @@ from lexloom.runtime.scratch import materialize
 
 def analyze_clauses(clauses: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Replace each clause's words by their terms, in order, and drop the clauses left without any."""
-    analysed = clauses.withColumn("terms", analyzer.terms_of_each(F.col("terms")))
-    return materialize(analysed).where(F.size("terms") > 0)
+    tokens = F.flatten(F.transform("terms", lambda word: analyzer.tokens(word)))
+    return materialize(analyzer.with_terms(clauses, "clause_id", tokens)).where(F.size("terms") > 0)
 
 
 def clause_members(clauses: DataFrame, *keep: Column | str) -> DataFrame:
@@ -65,34 +64,29 @@ def match_near(index: Index, clauses: DataFrame) -> DataFrame:
     return counted.where(F.col("n_matches") > 0)
 
 
-def satisfied_by_position(index: Index, clauses: DataFrame, *keep: str) -> DataFrame:
-    """`clause_id`, `doc_id`, `qid` and the `keep` columns wherever a phrase or near clause holds."""
-    held, is_phrase = _hold_all_members(index, clauses, "kind", *keep), F.col("kind") == "phrase"
-    starts = F.when(is_phrase, positions.phrase_starts(F.col("members"))).otherwise(_near_starts(index))
-    return held.where(F.size(starts) > 0).select("clause_id", "doc_id", "qid", *keep)
+def window_width(index: Index) -> Column:
+    """The `width` of a phrase or near clause's window, which is never too narrow for its terms."""
+    if index.spec.positions is None:
+        raise ValueError("phrase and near clauses need an index with positions")
+    return F.greatest("window_size", F.size("terms") if index.spec.positions.are_exact else F.lit(1)).alias("width")
+
 
+def member_posting() -> Column:
+    """One element of a clause's `members` in a document."""
+    return F.struct("offsets", "term", "tf", "positions")
 
-def satisfied_by_presence(index: Index, clauses: DataFrame, *keep: str) -> DataFrame:
-    """Likewise for synonym clauses, which need any term, and term clauses, which need all in their field."""
-    is_synonym = F.col("kind") == "synonym"
-    counts = is_synonym | F.col("field_name").isNull()
-    for name in index.spec.fields:
-        counts |= (lower_case(F.col("field_name")) == name.lower()) & (F.col("field_tf")[name] > 0)
-    held = matching_postings(index, clause_members(clauses, "kind", "field_name", *keep).drop("offsets")).where(counts)
-    needed = F.when(is_synonym, 1).otherwise(F.col("n_members")).alias("needed")
-    counted = held.groupBy("clause_id", "doc_id", "qid", *keep, needed).count()
-    return counted.where(F.col("count") >= F.col("needed")).drop("count", "needed")
 
+def positions_fit(index: Index) -> Column:
+    """Whether the complete `members` of a phrase or near clause stand as its `kind` and `width` demand."""
+    starts = F.when(F.col("kind") == "phrase", positions.phrase_starts(F.col("members"))).otherwise(_near_starts(index))
+    return F.size(starts) > 0
 
-def _hold_all_members(index: Index, clauses: DataFrame, *keep: str) -> DataFrame:
+
+def _hold_all_members(index: Index, clauses: DataFrame) -> DataFrame:
     """Per clause and document that has all its terms, their postings as `members`: one per distinct term."""
-    if index.spec.positions is None:
-        raise ValueError("phrase and near clauses need an index with positions")
-    narrowest = F.size("terms") if index.spec.positions.are_exact else F.lit(1)
-    width = F.greatest("window_size", narrowest).alias("width")
-    held = conjunction_postings(index, clause_members(clauses, width, *keep), "clause_id")
-    members = F.collect_list(F.struct("offsets", "term", "tf", "positions")).alias("members")
-    grouped = held.groupBy("doc_id", "clause_id", "qid", "width", "n_members", *keep).agg(members)
+    held = conjunction_postings(index, clause_members(clauses, window_width(index)), "clause_id")
+    members = F.collect_list(member_posting()).alias("members")
+    grouped = held.groupBy("doc_id", "clause_id", "qid", "width", "n_members").agg(members)
     return grouped.where(F.size("members") == F.col("n_members"))
 
 

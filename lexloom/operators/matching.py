@@ -1,37 +1,48 @@
 """Unranked matching of plain queries: conjunctions, exact hit counts and browsing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexloom.index.model import Index
+from lexloom.operators.bloom import CAPACITY, BloomFilter
 from lexloom.operators.joins import Lookup
-from lexloom.operators.ordering import number_rows
+from lexloom.operators.ordering import number_rows, running_total
 from lexloom.operators.search import resolve_terms
 from lexloom.runtime.session import shuffle_partitions
 
-# A term in at most this many documents can narrow down a conjunction. Smaller collections need no narrowing.
-RARE_TERM_DOCUMENTS = 200_000
+# In a smaller collection, narrowing a conjunction takes longer than shuffling all its postings.
+MIN_DOCUMENTS_TO_NARROW = 200_000
 
+# A group is narrowed if all its postings are more than this many times those of its rarest required term.
+_MIN_GAIN = 4
 
-def conjunction_postings(index: Index, members: DataFrame, group: str) -> DataFrame:
-    """`matching_postings` for groups of terms that must all occur, less many that cannot be part of a match.
 
-    Where a group has a term much rarer than the rest, only that term's documents are let through.
-    The postings of a word like 'of' in a phrase are then dropped at the scan instead of shuffled.
+def conjunction_postings(index: Index, members: DataFrame, group: str, required: Column | None = None) -> DataFrame:
+    """`matching_postings` for groups of terms, less most of those in documents that lack a `required` one.
+
+    By default all terms are required. Where a group requires a term much rarer than the rest, only
+    that term's documents are let through. The postings of a word like 'of' in a phrase are then
+    dropped at the scan instead of shuffled. A document keeps either all its postings in a group or none.
     """
     wanted = Lookup(members)
-    matches = index.fetch("postings", wanted)
-    if index.stats.n_docs <= RARE_TERM_DOCUMENTS:
-        return matches
-    is_selective = (F.min("df") <= RARE_TERM_DOCUMENTS) & (F.min("df") * 4 < F.sum("df"))
-    groups = index.fetch("lexicon", wanted).groupBy(group)
-    rarest = Lookup(groups.agg(F.min_by("term", "df").alias("term"), is_selective.alias("_narrow")).where("_narrow"))
-    holders = Lookup(index.fetch("postings", rarest).select(group, "doc_id", F.lit(True).alias("_holds")))
-    if not (rarest.is_small and holders.is_small):
-        return matches
-    flagged = rarest.reduced(lambda rows: rows.drop("term")).join(matches, [group], "left")
-    flagged = holders.join(flagged, [group, "doc_id"], "left")
-    return flagged.where(F.col("_narrow").isNull() | F.col("_holds")).drop("_narrow", "_holds")
+    if index.stats.n_docs < MIN_DOCUMENTS_TO_NARROW:
+        return index.fetch("postings", wanted)
+    rarest = _narrowing_terms(index, wanted, group, F.lit(True) if required is None else required)
+    holders = BloomFilter(index.fetch("postings", rarest), [group, "doc_id"])
+    marked = wanted.table.join(rarest.table.select(group, F.lit(True).alias("_narrowed")), group, "left")
+    return holders.sift(index.fetch("postings", Lookup(marked)), F.col("_narrowed").isNotNull()).drop("_narrowed")
+
+
+def _narrowing_terms(index: Index, wanted: Lookup, group: str, required: Column) -> Lookup:
+    """The rarest required `term` of each group that gains from it; the rarest first, while a Bloom filter has room."""
+    roles = wanted.reduced(lambda rows: rows.select(group, "term", required.alias("required")))
+    known = index.fetch("lexicon", roles.reduced(lambda rows: rows.select("term").distinct()))
+    counted = roles.table.join(known, "term", "left").fillna(0, ["df"])
+    cost = F.when(F.col("required"), F.col("df"))
+    gains = (_MIN_GAIN * F.min(cost) < F.sum("df")).alias("gains")
+    groups = counted.groupBy(group).agg(F.min_by("term", cost).alias("term"), F.min(cost).alias("cost"), gains)
+    queued = running_total(groups.where("gains"), ["cost", group], "cost", "taken")
+    return Lookup(queued.where(F.col("taken") + F.col("cost") <= CAPACITY).select(group, "term"))
 
 
 def match_all(index: Index, queries: DataFrame) -> DataFrame:

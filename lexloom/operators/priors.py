@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexloom.functions.numeric import is_finite, or_zero, rounded
 from lexloom.operators.joins import Lookup
-from lexloom.operators.ordering import rerank
+from lexloom.operators.ordering import number_rows, rerank
 from lexloom.runtime.scratch import materialize_with_totals
 
 # Small enough not to matter beside a prior, yet not 0, which would mark a document as no match.
@@ -19,6 +19,23 @@ def document_priors(documents: DataFrame, lines: DataFrame) -> DataFrame:
     return latest.join(documents, ["docno"], "left").withColumn("prior", or_zero(F.col("prior")))
 
 
+def priors_in_id_order(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """`doc_id` and `prior` from a bare list of line_no and prior_score: the n-th line is for the n-th document.
+
+    Surplus lines are ignored, and surplus documents get no row.
+    """
+    places = number_rows(documents.select("doc_id"), ["doc_id"], "place")
+    scores = number_rows(lines.select("line_no", "prior_score"), ["line_no"], "place")
+    return places.join(scores, "place").select("doc_id", F.col("prior_score").alias("prior"))
+
+
+def with_priors_by_id(run: DataFrame, priors: DataFrame) -> DataFrame:
+    """Add each hit's `prior` from a table with one row per `doc_id`; 0 if it is missing or not finite."""
+    hits = Lookup(run)
+    wanted = hits.join(priors.where(is_finite(F.col("prior"))), ["doc_id"], "left_semi")
+    return hits.table.join(wanted, "doc_id", "left").fillna(0.0, ["prior"])
+
+
 def unknown_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines whose docno no document has."""
     return Lookup(documents.select("docno").distinct()).join(lines, ["docno"], "left_anti", spread_by="line_no")

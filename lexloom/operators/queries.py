@@ -15,7 +15,8 @@ def prepare_queries(topics: DataFrame, analyzer: Analyzer) -> DataFrame:
 
     `ord` is the place where the term first appears.
     """
-    terms = unnest(topics, analyzer.terms(F.col("query_text")), "term", "qid").repartition("qid")
+    analysed = analyzer.with_terms(topics, "qid", analyzer.tokens(F.col("query_text")))
+    terms = unnest(analysed, F.col("terms"), "term", "qid").repartition("qid")
     counted = terms.groupBy("qid", "term").agg(F.count("*").alias("q"), F.min("ord").alias("ord"))
     return Lookup(scale_weights(counted)).table
 

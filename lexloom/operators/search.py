@@ -1,7 +1,7 @@
 """Ranked retrieval for a whole batch of queries: join, score, sum and top-k.
 
-Query terms are matched against the postings where these lie, and scores are summed per document
-before anything is shuffled, so a frequent term makes no task larger than the others.
+Query terms are matched against the postings where these lie. The scored matches are then shuffled by
+query and document, so a frequent term makes no task larger than the others.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -149,3 +149,14 @@ def search_labelled(
     seen = [F.when(F.max(F.col("field_tf")[label]) > 0, label) for label in sorted(labels)]
     scores = score_documents(index, queries, {"score": model}, F.array_compact(F.array(*seen)).alias("labels"))
     return rank_scores(scores.where(F.size("labels") > 0), k).select("qid", "doc_id", "rank", "score", "labels")
+
+
+def with_term_positions(index: Index, queries: DataFrame, run: DataFrame) -> DataFrame:
+    """Add the ascending `positions` of all scored query terms in each hit, as for highlighting."""
+    if index.spec.positions is None:
+        raise ValueError("the index has no positions")
+    hits = Lookup(run)
+    matches = matching_postings(index, resolve_terms(index, queries).select("qid", "term"))
+    merged = F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions")
+    places = hits.join(matches, ["qid", "doc_id"], "left_semi").groupBy("qid", "doc_id").agg(merged)
+    return hits.table.join(places, ["qid", "doc_id"], "left")

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexloom.functions.numeric import is_finite, or_zero
+from lexloom.functions.tokens import lower_case
 from lexloom.index.inversion import sum_by_field
 from lexloom.index.model import Index
 from lexloom.models.classic import bm25
-from lexloom.models.evidence import Model
-from lexloom.operators.clauses import satisfied_by_position, satisfied_by_presence
+from lexloom.models.evidence import Evidence, Model
+from lexloom.operators.clauses import clause_members, member_posting, positions_fit, window_width
 from lexloom.operators.joins import Lookup
+from lexloom.operators.matching import conjunction_postings
 from lexloom.operators.ordering import DEFAULT_DEPTH, rank_scores
 from lexloom.operators.queries import scale_weights
-from lexloom.operators.search import resolve_terms, score_matches
+from lexloom.operators.search import resolve_terms, score_matches, sum_of_values
 
 
 def scoring_units(clauses: DataFrame) -> DataFrame:
@@ -87,37 +89,62 @@ def score_units(index: Index, units: DataFrame, model: Model, *extra: Column) ->
 
 
 def structured_search(
-    index: Index,
-    clauses: DataFrame,
-    model: Model = bm25,
-    k: int | None = DEFAULT_DEPTH,
-    candidate_limit: int | None = None,
+    index: Index, clauses: DataFrame, model: Model = bm25, k: int | None = DEFAULT_DEPTH
 ) -> DataFrame:
     """The run for analysed clauses.
 
     A hit holds a scoring unit, satisfies no must_not clause, and satisfies every other clause that
     is a must, a phrase, a near or restricted to a field. Frequent terms count in constraints.
-    With `candidate_limit`, only that many of each query's best-scored documents can be hits.
+
+    The postings of units and constraints are fetched together, narrowed by each query's rarest
+    required term, and shuffled once. Verdict and score then come from the same aggregates.
     """
     by_position = F.col("kind").isin("phrase", "near")
     in_field = (F.col("kind") == "term") & F.col("field_name").isNotNull()
-    uses = clauses.agg(F.some(by_position).alias("positions"), F.some(in_field).alias("fields")).first()
-    if uses.fields and not index.spec.fields:
-        raise ValueError("clauses with a field name need an index with fields")
+    if not (index.spec.fields and index.spec.positions):
+        uses = clauses.agg(F.some(by_position).alias("positions"), F.some(in_field).alias("fields")).first()
+        for feature in ("positions", "fields"):
+            if uses[feature] and not getattr(index.spec, feature):
+                raise ValueError(f"the clauses need an index with {feature}")
 
     excludes = F.col("occur") == "must_not"
     requires = ~excludes & ((F.col("occur") == "must") | by_position | in_field)
-    constraints = clauses.where(excludes | requires).withColumn("excludes", excludes)
-    satisfied = satisfied_by_presence(index, constraints.where(~by_position), "excludes")
-    if uses.positions:
-        satisfied = satisfied.unionByName(satisfied_by_position(index, constraints.where(by_position), "excludes"))
-    verdicts = satisfied.groupBy("qid", "doc_id").agg(F.count("*").alias("n_met"), F.some("excludes").alias("excluded"))
-
-    required = clauses.groupBy("qid").agg(F.count_if(requires).alias("n_required"))
-    units = scoring_units(clauses).join(required, "qid")
-    scores = score_units(index, units, model, F.max("n_required").alias("n_required"))
-    if candidate_limit is not None:
-        scores = rank_scores(scores, candidate_limit)
-    qualifies = (or_zero(F.col("n_met")) == F.col("n_required")) & ~F.col("excluded").eqNullSafe(True)
-    hits = scores.join(verdicts, ["qid", "doc_id"], "left").where(qualifies).select("qid", "doc_id", "score")
-    return rank_scores(hits, k).select("qid", "doc_id", "rank", "score")
+    width = [window_width(index)] if index.spec.positions else []
+    roles = "kind", "field_name", excludes.alias("excludes"), *width
+    constraints = clause_members(clauses.where(excludes | requires), *roles)
+    units = _counted_members(index, scoring_units(clauses)).drop("n_members")
+    n_required = F.size(F.collect_set(F.when(~F.col("excludes"), F.col("clause_id"))).over(Window.partitionBy("qid")))
+    members = units.unionByName(constraints, allowMissingColumns=True).withColumn("n_required", n_required)
+    matches = conjunction_postings(index, members, "qid", ~F.col("excludes") & (F.col("kind") != "synonym"))
+
+    is_unit, is_met = F.col("unit").isNotNull(), F.col("met")
+    documents = (
+        _parts(index, matches, by_position)
+        .groupBy("qid", "doc_id", "n_required")
+        .agg(
+            sum_of_values(F.when(is_unit, model(Evidence.of(index)))).alias("score"),
+            F.some(is_unit).alias("scored"),
+            F.count_if(is_met).alias("n_met"),
+            F.count_if(is_met & F.col("excludes")).alias("n_broken"),
+        )
+    )
+    hits = documents.where(F.col("scored") & (F.col("n_met") == F.col("n_required")) & (F.col("n_broken") == 0))
+    return rank_scores(hits.select("qid", "doc_id", "score"), k).select("qid", "doc_id", "rank", "score")
+
+
+def _parts(index: Index, matches: DataFrame, by_position: Column) -> DataFrame:
+    """Per document, a row with the frequencies of each unit, and a row for each constraint that says if it is `met`."""
+    fields = index.spec.fields
+    counts = ~F.col("kind").eqNullSafe("term") | F.col("field_name").isNull()
+    for name in fields:
+        counts |= (lower_case(F.col("field_name")) == name.lower()) & (F.col("field_tf")[name] > 0)
+    matches = matches.where(counts).drop("field_name")
+
+    totals = [F.count("*").alias("n_held"), F.sum("tf").alias("tf"), *sum_by_field("field_tf", fields, "field_tf")]
+    met = (F.col("kind") == "synonym") | (F.col("n_held") == F.col("n_members"))
+    if index.spec.positions:
+        matches = matches.withColumn("positions", F.when(by_position, F.col("positions")))
+        totals.append(F.collect_list(F.when(by_position, member_posting())).alias("members"))
+        met = F.when(met & by_position, positions_fit(index)).otherwise(met)
+    part = matches.drop("term", "offsets", "tf", "field_tf", "positions", "segment", "index_no").columns
+    return matches.repartition("qid", "doc_id").groupBy(*part).agg(*totals).withColumn("met", met)

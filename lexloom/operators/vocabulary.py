@@ -1,5 +1,6 @@
 """Work on a collection's vocabulary: counting, conflating, numbering and looking up terms."""
 
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,15 @@ from lexloom.functions.term_vectors import count_terms
 from lexloom.index.inversion import sum_by_field
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import number_rows, number_within
+from lexloom.operators.pruning import range_filter
 from lexloom.runtime.scratch import materialize
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+# The longest beginning by which a term range is joined to the lexicon.
+_MAX_SHARED_START = 4
+
 
 def token_counts(documents: DataFrame, tokens: Column, *keep: Column | str) -> DataFrame:
     """One row per document and distinct `term` among its `tokens`, with `tf` and the `keep` columns."""
@@ -96,9 +101,24 @@ def look_up_terms(lexicon: DataFrame, wanted: DataFrame, by: str = "term") -> Da
     return wanted.join(found, by, "left").fillna(0, ["df", "cf"])
 
 
-def terms_between(lexicon: DataFrame, low: str, high: str) -> DataFrame:
-    """The entries from `low`, included, to `high`, excluded; the bounds reach the Parquet scan."""
-    return lexicon.where((F.col("term") >= low) & (F.col("term") < high))
+def terms_in_ranges(lexicon: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each row of `ranges` with the entries from its `low`, included, to its `high`, excluded.
+
+    The bounds reach the Parquet scan. A range meets only the terms that begin like both its bounds,
+    so this is an equi-join and does not compare every term with every range.
+    """
+    lengths = range(_MAX_SHARED_START, -1, -1)
+    low, high = ([F.substring(bound, 1, n) for n in lengths] for bound in ("low", "high"))
+    wanted = Lookup(ranges.withColumn("_start", F.coalesce(*(F.when(a == b, a) for a, b in zip(low, high)))))
+    starts = F.explode(F.array_distinct(F.array(*(F.substring("term", 1, n) for n in lengths))))
+    entries = lexicon.where(range_filter(wanted.table, "low", "high", "term")).withColumn("_start", starts)
+    met = wanted.join(entries, ["_start"], spread_by="term").drop("_start")
+    return met.where((F.col("term") >= F.col("low")) & (F.col("term") < F.col("high")))
+
+
+def prefix_range(beginning: Column) -> list[Column]:
+    """The `low` and `high` of the terms that start with `beginning`."""
+    return [beginning.alias("low"), F.concat(beginning, F.lit(chr(sys.maxunicode))).alias("high")]
 
 
 def terms_starting_with(lexicon: DataFrame, beginnings: DataFrame, length: int) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.numeric import or_zero
+from lexloom.index.build import build_index
 from lexloom.index.model import Index, IndexSpec
-from lexloom.index.transient import transient_index
 from lexloom.jobs import retrieval
 from lexloom.models.classic import bm25
 from lexloom.models.expansion import EXPANSION_MODELS, Sample
 from lexloom.operators import feedback
+from lexloom.operators.analysis import Analyzer
 from lexloom.operators.feedback import FEEDBACK_DOCUMENTS, Expansion
 from lexloom.operators.learning import relevant_documents
 from lexloom.operators.queries import prepare_queries
@@ -29,17 +30,22 @@ VARIANTS = {
 }
 
 
+def _index_and_queries(spark: SparkSession, data_dir: str, analyzer: Analyzer) -> tuple[Index, DataFrame]:
+    """Feedback searches repeatedly and reads few documents, so it pays to store a sorted index with term vectors."""
+    spec, folder = IndexSpec(analyzer, direct=True), new_folder(spark, "articles")
+    index = build_index(inputs.tokenized_articles(spark, data_dir), spec, folder).open()
+    return index, prepare_queries(inputs.table(spark, data_dir, "topics"), analyzer)
+
+
 def _bm25_feedback(spark: SparkSession, data_dir: str, min_docs: int) -> tuple[Index, DataFrame, DataFrame]:
     """A plain index, the plain queries, and the terms of each query's three best articles under BM25."""
-    index, queries = inputs.plain_index(spark, data_dir), inputs.plain_queries(spark, data_dir)
+    index, queries = _index_and_queries(spark, data_dir, inputs.PLAIN)
     top = search(index, queries, bm25, FEEDBACK_DOCUMENTS)
     return index, queries, feedback.feedback_terms(index, queries, top, min_docs)
 
 
 def _stemmed(spark: SparkSession, data_dir: str) -> tuple[Index, DataFrame]:
-    analyzer = inputs.stemming(spark, data_dir)
-    index = transient_index(inputs.tokenized_articles(spark, data_dir), IndexSpec(analyzer))
-    return index, prepare_queries(inputs.table(spark, data_dir, "topics"), analyzer)
+    return _index_and_queries(spark, data_dir, inputs.stemming(spark, data_dir))
 
 
 def feedback_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from lexloom.index.partitioned import finish_pieces, piece_of, shard_by_range, w
 from lexloom.index.segments import with_segment_totals
 from lexloom.index.store import open_index
 from lexloom.jobs.indexing import index_first_copies, index_items
-from lexloom.operators.analysis import Analyzer, DropWords, tokenize_columns
+from lexloom.operators.analysis import tokenize_columns
 from lexloom.operators.metadata import without_docnos
 from lexloom.operators.ordering import number_rows
 from lexloom.plans import inputs
@@ -47,7 +47,8 @@ def index_stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
     Title, body, lemmas and each tagger's four entity types are eleven searchable fields. A token in a
     section and an entity field counts in both, but once in `tf` and `dl`.
     """
-    index = index_items(inputs.items(spark, data_dir), new_folder(spark, "items"), inputs.stemming(spark, data_dir))
+    items, analyzer = inputs.items(spark, data_dir), inputs.stemming(spark, data_dir)
+    index = index_items(items, new_folder(spark, "items"), analyzer, positions=inputs.LIMITED_POSITIONS)
     count = F.col("field_tf")
     entities = [F.when(count[label] > 0, F.concat(F.lit(f"{label}:"), count[label])) for label in sorted(ENTITY_LABELS)]
     return index.table("postings").select(
@@ -132,7 +133,7 @@ def index_leading_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     Stop words do not count towards the 100. `dl` is the shortened length and `n_docs` the number of
     articles kept.
     """
-    analyzer = Analyzer(stages=[DropWords(inputs.stop_words(spark, data_dir))])
+    analyzer = inputs.stopping(spark, data_dir, inputs.PLAIN)
     allowed = without_docnos(inputs.corpus(spark, data_dir), inputs.blacklist(spark, data_dir))
     spec = IndexSpec(analyzer, leading_terms=LEADING_TERMS, skip_empty=True)
     vectors = term_vectors(tokenize_columns(allowed, ARTICLE_FIELDS, analyzer), spec)
@@ -145,7 +146,7 @@ def block_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row per term and article holding it, with the distinct blocks that it occurs in.
     """
-    spec = IndexSpec(positions=Positions(BLOCK_SIZE))
+    spec = IndexSpec(positions=Positions(BLOCK_SIZE, inputs.LAST_POSITION))
     postings = invert(term_vectors(inputs.tokenized_articles(spark, data_dir), spec))
     return postings.select("term", "doc_id", "tf", comma_joined("positions").alias("blocks"))
 

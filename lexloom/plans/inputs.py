@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.names import epoch_hour
-from lexloom.functions.term_vectors import Positions
+from lexloom.functions.term_vectors import EXACT_POSITIONS, Positions
 from lexloom.index.build import build_index
 from lexloom.index.model import Index, IndexSpec
 from lexloom.index.store import StoredIndex
 from lexloom.index.transient import index_for_terms, transient_index
 from lexloom.jobs.indexing import index_pages, index_table
-from lexloom.operators.analysis import Analyzer, english, tokenize_columns
+from lexloom.operators.analysis import Analyzer, Stem, tokenize_columns
 from lexloom.operators.queries import prepare_queries
-from lexloom.runtime.scratch import new_folder
+from lexloom.runtime.scratch import new_folder, shared_folder
 from lexloom.sources.items import DELIVERED_ITEM, once_each, surface_forms, tokenize_items, usable
-from lexloom.sources.lists import blacklisted_docnos, collect_stop_words
+from lexloom.sources.lists import blacklisted_docnos, with_stop_lists
 from lexloom.sources.parquet import read_corpus
 
 SCHEMAS = {
@@ -40,7 +40,11 @@ SCHEMAS = {
 }
 
 ARTICLE_FIELDS = ("title", "body")
-SENTENCE_POSITIONS = Positions(limit=None, delimiters=(".", "!", "?"))
+SENTENCE_POSITIONS = Positions(delimiters=(".", "!", "?"))
+
+# In the sample indexes of articles and items, all terms beyond this position share it. The library sets no limit.
+LAST_POSITION = 100_000
+LIMITED_POSITIONS = Positions(limit=LAST_POSITION)
 
 # ASCII words as they are, with no stop words removed and nothing stemmed.
 PLAIN = Analyzer()
@@ -94,20 +98,21 @@ def blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return blacklisted_docnos(list_lines(spark, data_dir, "blacklist"))
 
 
-def stop_words(spark: SparkSession, data_dir: str, *lists: str) -> list[str]:
-    """The words of the named stop lists, or of all."""
+def stopping(spark: SparkSession, data_dir: str, analyzer: Analyzer, *lists: str) -> Analyzer:
+    """The analysis that first drops the words of the named stop lists, or of all."""
     lines = table(spark, data_dir, "stop_words")
-    return collect_stop_words(lines.where(F.col("list_name").isin(*lists)) if lists else lines, "word")
+    chosen = lines.where(F.col("list_name").isin(*lists)) if lists else lines
+    return with_stop_lists(analyzer, chosen, "word", shared_folder(spark))
 
 
 def stemming(spark: SparkSession, data_dir: str) -> Analyzer:
-    """The default analysis, with all stop lists."""
-    return english(stop_words(spark, data_dir))
+    """The default analysis: ASCII words, all stop lists and Porter stems."""
+    return stopping(spark, data_dir, Analyzer(stages=[Stem()]))
 
 
 def article_spec(spark: SparkSession, data_dir: str, **changes) -> IndexSpec:
     """The default index of articles: stemmed, positional, with two fields, docno and url."""
-    return replace(IndexSpec(stemming(spark, data_dir), ARTICLE_FIELDS, Positions(), ["docno", "url"]), **changes)
+    return replace(IndexSpec(stemming(spark, data_dir), ARTICLE_FIELDS, LIMITED_POSITIONS, ["docno", "url"]), **changes)
 
 
 def article_tokens(analyzer: Analyzer = PLAIN) -> Column:
@@ -130,8 +135,9 @@ def stored_articles(spark: SparkSession, data_dir: str, **changes) -> StoredInde
 
 
 def stored_pages(spark: SparkSession, data_dir: str, **changes) -> StoredIndex:
-    """Build the like for the crawled pages."""
-    return index_pages(pages(spark, data_dir), new_folder(spark, "pages"), article_spec(spark, data_dir, **changes))
+    """Build the like for the crawled pages, with all their positions."""
+    spec = article_spec(spark, data_dir, **{"positions": EXACT_POSITIONS} | changes)
+    return index_pages(pages(spark, data_dir), new_folder(spark, "pages"), spec)
 
 
 def hourly_articles(spark: SparkSession, data_dir: str, spec: IndexSpec) -> StoredIndex:

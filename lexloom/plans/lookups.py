@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexloom.functions.arrays import comma_joined
 from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.index.inversion import build_lexicon, invert, term_vectors
 from lexloom.index.model import IndexSpec
+from lexloom.index.restructure import add_reverse_meta
 from lexloom.index.transient import index_for_terms
+from lexloom.jobs.inspection import inspect_documents
 from lexloom.operators.analysis import tokenize_columns
 from lexloom.operators.joins import Lookup
 from lexloom.operators.learning import judged_documents
 from lexloom.operators.metadata import resolve_names, text_or_empty
 from lexloom.operators.ordering import number_rows
+from lexloom.operators.queries import prepare_queries
 from lexloom.operators.search import matching_postings
-from lexloom.operators.vocabulary import look_up_terms, terms_starting_with
+from lexloom.operators.vocabulary import look_up_terms, prefix_range, terms_starting_with
 from lexloom.plans import inputs
 from lexloom.plans.indexing import article_postings
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
@@ -71,3 +75,21 @@ def lookup_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, judgments = inputs.tables(spark, data_dir, "articles", "judgments")
     articles = articles.withColumns({key: text_or_empty(key) for key in ("url", "source")})
     return resolve_names(judgments, articles, "docno", ["url", "source", "published_at"])
+
+
+def lookup_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a stored index alone, show which words like a topic's each article judged for it holds.
+
+    It explains why a relevant article was missed, for instance because it uses another form of a word.
+    Words are alike if they share their first three characters. A docno without any has one row with an
+    empty term, and an unknown docno has no doc_id.
+    """
+    index = add_reverse_meta(inputs.stored_articles(spark, data_dir), ["docno", "url"])
+    topics, judgments = inputs.tables(spark, data_dir, "topics", "judgments")
+    beginning = F.substring("term", 1, BEGINNING_LENGTH)
+    ranges = prepare_queries(topics, index.spec.analyzer).select("qid", *prefix_range(beginning))
+    names = Lookup(topics.select("qid")).join(judgments, ["qid"], "left_semi", spread_by="docno")
+    found = inspect_documents(spark, index.folder, names, ranges, ["url"])
+    flat = found.withColumn("positions", comma_joined("positions")).fillna("", ["term", "positions"])
+    counts = ["df", "cf", "tf"]
+    return flat.fillna(0, counts).select("qid", "docno", "term", "doc_id", "url", "dl", *counts, "positions")

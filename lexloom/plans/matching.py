@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import comma_joined
-from lexloom.functions.term_vectors import EXACT_POSITIONS
+from lexloom.functions.term_vectors import EXACT_POSITIONS, Positions
 from lexloom.index.model import Index, IndexSpec
-from lexloom.index.transient import index_for_terms, transient_index
+from lexloom.index.transient import index_for_terms
 from lexloom.models.classic import bm25
 from lexloom.operators import clauses
+from lexloom.operators.analysis import Analyzer, Words
 from lexloom.operators.matching import count_hits, match_all, match_empty
 from lexloom.operators.metadata import attach_meta
 from lexloom.operators.ordering import rank_scores
@@ -17,6 +18,7 @@ from lexloom.operators.search import boolean_search
 from lexloom.operators.structured import describe_units, score_units, scoring_units, structured_search
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS, PLAIN
+from lexloom.sources import items
 
 PAIR_WINDOW = 5
 
@@ -81,12 +83,17 @@ def match_near(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_same_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream items in which all words of a topic share a sentence, and in how many sentences they do.
 
-    A shared sentence is better evidence of a relation than a fixed window, which may span two.
+    A shared sentence is better evidence of a relation than a fixed window, which may span two. Titles and
+    bodies of all usable items count, tagged or not, and both they and the topics are cut into Unicode words.
     """
-    index = transient_index(inputs.tagged_bodies(spark, data_dir), IndexSpec(positions=inputs.SENTENCE_POSITIONS))
-    terms = F.array_distinct(PLAIN.terms(F.col("query_text"))).alias("terms")
+    spec = IndexSpec(Analyzer(Words("unicode")), positions=Positions(delimiters=[items.SENTENCE_END]))
+    tokens = items.sentence_words(spec.analyzer.tokens).alias("tokens")
+    documents = items.once_each(items.usable(inputs.items(spark, data_dir)).select("item_no", tokens))
+    terms = F.array_distinct(spec.analyzer.terms(F.col("query_text"))).alias("terms")
     topics = inputs.table(spark, data_dir, "topics")
     as_clauses = topics.select(F.col("qid").alias("clause_id"), "qid", terms, F.lit(1).alias("window_size"))
+    wanted = as_clauses.select(F.explode("terms").alias("term"))
+    index = index_for_terms(documents.withColumnRenamed("item_no", "doc_id"), spec, wanted)
     found = clauses.match_near(index, as_clauses)
     return found.select("qid", F.col("doc_id").alias("item_no"), F.col("n_matches").alias("n_sentences"))
 

@@ -19,6 +19,7 @@ from lexloom.models.evidence import Evidence, Model
 from lexloom.models.fields import in_fields
 from lexloom.operators.analysis import Analyzer, Words, tokenize_columns
 from lexloom.operators.joins import Lookup
+from lexloom.operators.long_queries import search_long_queries
 from lexloom.operators.metadata import attach_meta
 from lexloom.operators.ordering import rank_scores
 from lexloom.operators.queries import add_word_forms, prepare_queries
@@ -193,13 +194,13 @@ def search_by_passage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use whole passages as queries to find the documents most like them, in any language.
 
     Passages and documents are split into Unicode words and ranked with BM25. There is one run per
-    `item_id`.
+    `item_id`. Documents that cannot reach its best 1000 are dropped where they are scored.
     """
     analyzer = Analyzer(Words("unicode"))
     queries = prepare_queries(inputs.table(spark, data_dir, "benchmark").toDF("qid", "query_text"), analyzer)
     documents = tokenize_columns(inputs.corpus(spark, data_dir, "documents"), ["text"], analyzer)
     index = index_for_terms(documents, IndexSpec(analyzer), queries)
-    return search(index, queries, bm25).withColumnRenamed("qid", "item_id")
+    return search_long_queries(index, queries, bm25).withColumnRenamed("qid", "item_id")
 
 
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from lexloom.models.proximity import dfr_proximity, mrf_proximity
 from lexloom.operators import learning
 from lexloom.operators.metadata import attach_meta
 from lexloom.operators.ordering import rank_scores
-from lexloom.operators.priors import add_prior, document_priors, reset_scores
+from lexloom.operators.priors import add_prior, document_priors, priors_in_id_order, reset_scores, with_priors_by_id
 from lexloom.operators.proximity import rerank_by_dependence
-from lexloom.operators.search import compare_models, score_documents, search
+from lexloom.operators.queries import prepare_queries
+from lexloom.operators.search import compare_models, positive_only, score_documents, search
 from lexloom.plans import inputs
 from lexloom.plans.inputs import ARTICLE_FIELDS
 from lexloom.plans.ranking import search_bm25
@@ -76,6 +77,19 @@ def rerank_static_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.union(alone).select("qid", "model", "doc_id", "rank", "score")
 
 
+def rerank_priors_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add static scores from a bare list, whose n-th line is for the n-th article, to the run of a stored index.
+
+    Such a list needs no docnos, so articles that share one have priors of their own. No article enters or
+    leaves a topic's results, and `old_rank` is its place before.
+    """
+    index = inputs.stored_articles(spark, data_dir, positions=None).open()
+    topics, lines = inputs.tables(spark, data_dir, "topics", "doc_priors")
+    run = search(index, prepare_queries(topics, index.spec.analyzer), after=[positive_only])
+    run = with_priors_by_id(run.withColumn("old_rank", F.col("rank")), priors_in_id_order(index.documents, lines))
+    return add_prior(run).select("qid", "doc_id", "rank", "old_rank", "prior", "score")
+
+
 def tune_length_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean average precision of BM25 for ten values of b, all scored in one pass, and the `chosen` one.
 

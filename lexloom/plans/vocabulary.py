@@ -12,7 +12,7 @@ from lexloom.functions.term_vectors import EXACT_POSITIONS
 from lexloom.functions.tokens import pattern_tokens
 from lexloom.index.inversion import build_lexicon, invert, term_vectors
 from lexloom.index.model import IndexSpec
-from lexloom.operators.analysis import Analyzer, Crop, DropWords, Plugin, WholeValue, Words, term_stage
+from lexloom.operators.analysis import Analyzer, Crop, Plugin, WholeValue, Words, term_stage
 from lexloom.operators.metadata import text_or_empty
 from lexloom.operators.vocabulary import conflate, dictionary_stems, estimate_size, numbered_lexicon, token_counts
 from lexloom.plans import inputs
@@ -112,16 +112,14 @@ def analyze_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     Stop words and tokens without a letter are dropped, and the rest is cropped to twelve characters.
     `n_forms` counts the distinct tokens that became each term.
     """
-    analyzer = Analyzer(
+    own = Analyzer(
         Plugin("hyphenated words", partial(pattern_tokens, pattern="[A-Za-z0-9-]+")),
-        [
-            DropWords(inputs.stop_words(spark, data_dir, "english", "web")),
-            term_stage("needs a letter", lambda term: F.when(term.rlike("[a-z]"), term)),
-            Crop(12),
-        ],
+        [term_stage("needs a letter", lambda term: F.when(term.rlike("[a-z]"), term)), Crop(12)],
         protected=["who", "us", "2021"],
     )
-    counts = token_counts(inputs.corpus(spark, data_dir), article_tokens(analyzer))
+    analyzer = inputs.stopping(spark, data_dir, own, "english", "web")
+    articles = analyzer.screen(inputs.corpus(spark, data_dir).withColumn("tokens", article_tokens(own)), "doc_id")
+    counts = token_counts(articles, F.col("tokens"))
     conflated = conflate(counts, lambda forms: forms.withColumn("stem", analyzer.normalize(F.array("term"))[0]))
     return conflated.withColumnRenamed("stem", "term")
 

@@ -1,15 +1,19 @@
 """Hand-kept lists as tables of `line_no` and `line_text`: input files, blacklisted documents, stop words."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.functions.display import BLANKS
+from lexloom.operators.analysis import Analyzer, DropWords
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import number_rows
-from lexloom.runtime.scratch import materialize
+from lexloom.runtime import folders
+from lexloom.runtime.scratch import materialize, unique_name
 
-# Stop words are a setting: they are compiled into the plan and recorded with the index.
-MAX_STOP_WORDS = 50_000
+# Up to this many stop words are compiled into the plan and recorded with the index. More are applied by a join.
+MAX_COMPILED_STOP_WORDS = 50_000
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -44,11 +48,15 @@ def blacklisted_docnos(lines: DataFrame) -> DataFrame:
     return _entries(lines.select(F.col("line_text").alias("docno")), "docno")
 
 
-def collect_stop_words(lines: DataFrame, column: str = "line_text") -> list[str]:
-    """The distinct words of stop lists, trimmed and with their case kept."""
-    rows = lines.select(column).dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        rows = lines.select(column).dropna().distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"the stop lists hold more than {MAX_STOP_WORDS} different lines")
-    return sorted({word.strip() for (word,) in rows} - {""})
+def with_stop_lists(analyzer: Analyzer, lines: DataFrame, column: str, folder: str) -> Analyzer:
+    """The analysis that first drops the words of stop lists, which are trimmed and keep their case.
+
+    Long lists are written to a new table under `folder`, which has to stay as long as the analysis is used.
+    """
+    words = lines.select(F.regexp_replace(column, r"(?U)\A\s+|\s+\z", "").alias("word")).where(F.col("word") != "")
+    rows = words.take(MAX_COMPILED_STOP_WORDS + 1)
+    if len(rows) <= MAX_COMPILED_STOP_WORDS:
+        return replace(analyzer, stages=[DropWords([word for (word,) in rows]), *analyzer.stages])
+    table = folders.qualified(lines.sparkSession, f"{folder}/{unique_name('stop-words')}")
+    words.distinct().write.parquet(table)
+    return replace(analyzer, stop_table=table)

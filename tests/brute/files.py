@@ -12,7 +12,7 @@ from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
 from tests.brute import text
-from tests.brute.collection import numbered
+from tests.brute.collection import joined, numbered, weights
 from tests.brute.indexing import read_manifest
 
 
@@ -87,10 +87,25 @@ def read_chunk_files(c):
             )
 
 
-def index_chunk_files(c):
+def _listed_items(c):
     files = {file["file_path"]: file for file in c["chunk_files"]}
-    items = [item for _, _, path, found, _ in read_manifest(c) if found for item, _ in records(files[path])]
-    s = c.stem_all({number: text.item_tokens(item) for number, item in enumerate(items) if text.is_usable(item)})
+    items = [item for _, _, path, found, _ in sorted(read_manifest(c)) if found for item, _ in records(files[path])]
+    usable = list(filter(text.is_usable, items))
+    return usable, c.stem_all(dict(enumerate(map(text.item_tokens, usable))))
+
+
+def search_chunk_index(c):
+    (items, s), stop = _listed_items(c), c.stop_words()
+    for qid, topic in c.topics.items():
+        query = weights(text.stem(word) for word in text.unicode_words(topic["query_text"]) if word not in stop)
+        for doc, rank, score in s.default_run(query):
+            meta = [*map(items[doc].get, ("stream_id", "doc_id", "schost", "source")), text.item_time(items[doc])]
+            places = joined(at for term in s.usable(query) for at in s.at(term, doc))
+            yield qid, doc, rank, score, *(value or "" for value in meta), places
+
+
+def index_chunk_files(c):
+    _, s = _listed_items(c)
     for term, number in numbered(s.places).items():
         in_title = s.label_cf(term, "title")
         yield term, number, s.df(term), s.cf[term], in_title, s.cf[term] - in_title

@@ -105,6 +105,14 @@ def merge_indexes(c):
     return [(t, d, docnos[d], s.tf(t, d), s.tf(t, d, "title"), s.df(t)) for t, d in s.postings()]
 
 
+def append_with_new_ids(c):
+    added = sorted(c["documents"], key=lambda row: row["doc_id"])
+    docnos = [row["docno"] or "" for row in c.articles.values()] + [str(row["doc_id"]) for row in added]
+    bodies = [[(term, "body") for term in c.terms(row["text"])] for row in added]
+    s = Corpus(dict(enumerate([*c.stemmed.documents.values(), *bodies])))
+    return [(t, d, docnos[d], d >= len(c.articles), s.tf(t, d), s.df(t), s.N) for t, d in s.postings()]
+
+
 def merge_lexicons(c):
     for t, number in numbered({*c.stemmed.places, *c.pages.places}).items():
         entries = [(s.df(t), s.cf[t], s.label_cf(t, "title"), int(t in s.places)) for s in (c.stemmed, c.pages)]

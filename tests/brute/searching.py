@@ -165,13 +165,39 @@ def match_near(c):
                 yield row["clause_id"], doc, row["qid"], anchor, len(found)
 
 
+def _sentences(content):
+    for tagger in ("serif", "lingpipecounter"):
+        if any(token.get("token") for token in text.tagger_tokens(content, tagger)):
+            tagged = [(sentence or {}).get("tokens") or [] for sentence in content["sentences"][tagger]]
+            return [text.unicode_words(*(token["token"] for token in tokens if token)) for tokens in tagged]
+    return [text.unicode_words(part) for part in re.split(r"(?a)[.!?]\s", text.item_text(content) or "")]
+
+
 def match_same_sentence(c):
-    sentences = defaultdict(dict)
-    for term, item, _, _, numbers in indexing.delimited_postings(c):
-        sentences[item][term] = set(numbers.split(","))
-    for (qid, query), (item, by_term) in product(c.queries.items(), sentences.items()):
-        if query and (shared := set.intersection(*(by_term.get(term, set()) for term in query))):
-            yield qid, item, len(shared)
+    sentences = {n: [*map(set, _sentences(text.item_title(it)) + _sentences(it["body"]))] for n, it in c.items.items()}
+    for qid, topic in c.topics.items():
+        if words := set(text.unicode_words(topic["query_text"])):
+            counts = {item: sum(words <= sentence for sentence in own) for item, own in sentences.items()}
+            yield from ((qid, item, count) for item, count in counts.items() if count)
+
+
+def lookup_stored_index(c):
+    s, first_with = c.stemmed, {docno: ids[0] for docno, ids in c.ids_by(lambda row: row["docno"] or "").items()}
+    for qid, docno in {(row["qid"], row["docno"]) for row in c["judgments"] if row["qid"] in c.topics}:
+        doc, beginnings = first_with.get(docno), tuple(term[:3] for term in c.stemmed_queries[qid])
+        described = (None,) * 3 if doc is None else (doc, c.articles[doc]["url"] or "", s.dl(doc))
+        held = [] if doc is None else [term for term in s.vector(doc) if term.startswith(beginnings)]
+        for t in held or [""]:
+            yield qid, docno, t, *described, s.df(t), s.cf[t], s.tf(t, doc), joined(s.capped(t, doc))
+
+
+def rerank_priors_by_id(c):
+    scores = [row["prior_score"] for row in sorted(c["doc_priors"], key=lambda row: row["line_no"])]
+    priors = defaultdict(float, {d: x for d, x in zip(c.articles, scores) if x is not None and abs(x) < inf})
+    for qid, query in c.stemmed_queries.items():
+        before = {doc: (rank, score) for doc, rank, score in c.stemmed.default_run(query)}
+        for doc, rank, score in ranked({doc: score + priors[doc] for doc, (_, score) in before.items()}):
+            yield qid, doc, rank, before[doc][0], priors[doc], score
 
 
 def match_empty_queries(c):

@@ -108,7 +108,7 @@ def make_item(rng):
     ]
     return {
         "stream_id": rng.choice([None, "1-a", "2-b"]),
-        "doc_id": rng.choice([None, "", *"abcdefgh"]),
+        "doc_id": rng.choice([None, "", *"abcdefg", "h" * 300]),
         "schost": rng.choice([None, "http://a.example", "𝐀" * 501]),
         "source": rng.choice([None, "news", "News"]),
         "stream_time": {"zulu_timestamp": rng.choice(times)} if rng.random() < 0.9 else None,
@@ -182,6 +182,7 @@ def _chunk_files(rng):
         "b/bad-type.sc": records(2) + b"\x63" + records(2),
         "b/empty.sc": b"",
         "b/error-page.sc.xz": b"<html>503</html>",
+        "_late/.hidden.sc.xz": lzma.compress(records(3)),
         "unlisted.sc": records(3),
     }
     return [{"file_path": path, "file_bytes": data} for path, data in files.items()]
@@ -210,8 +211,9 @@ def _corpus_files(rng):
     xml = {
         "one.xml": """<set><DOCUMENT id="no"><DocNo> first </DocNo><docno>last</docno><title>A &amp; </title>
             <TITLE>B<i>c</i></TITLE><Text>app<b>le</b>s run<!-- c -->ning<![CDATA[ <fig> ]]>ki&#119;i</Text>
-            <note>unread</note></DOCUMENT><w><document id="attr"><document><text>inner</text></document></document></w>
-            <document><docno>news-1</docno><text>blacklisted</text></document><document/></set>""",
+            <note>unread</note></DOCUMENT><w><document id="attr"><document id="in"><text>inner</text></document>
+            </document></w><document><docno>news-1</docno><text>blacklisted</text></document>
+            <document><document id="child"/></document></set>""",
         "root.xml": f"<document><title>{'long ' * 40}</title><text>{text.decode()}</text><x:y/></document>",
         "broken.xml": "<set><document><text>lost</text></document>",
         "none.xml": "<set/>",
@@ -221,8 +223,8 @@ def _corpus_files(rng):
     citations = {
         "set one+.xml": f"<MedlineCitationSet>{citation(1, 'apple runs', abstract)}{citation('news-1', 'blacklisted')}"
         f"{citation(3, 'a & b')}</MedlineCitation>{citation(1, 'again')}</MedlineCitationSet>\n",
-        "swallowed.xml": citation(4, "cut")[:-30] + citation(5, "lost too") + citation(6, "kept to the very end"),
-        "unfinished.xml": '<MedlineCitation a="b"><AbstractText>no id</AbstractText></MedlineCitation>'
+        "_swallowed.xml": citation(4, "cut")[:-30] + citation(5, "lost too") + citation(6, "kept to the very end"),
+        ".d/unfinished.xml": '<MedlineCitation a="b"><AbstractText>no id</AbstractText></MedlineCitation>'
         + citation(8, "unfinished").removesuffix("</MedlineCitation>"),
     }
     return [
@@ -335,6 +337,37 @@ def odd_tables(seed=7):
     }
 
 
+def crowded_tables(n_documents=4000):
+    """Short documents of so few words that every topic matches well over a thousand, many of them equally well."""
+    rng, words = random.Random(8), "apple banana cherry fig grape kiwi lime melon olive peach pear plum".split()
+    texts = [rng.choices(words, k=rng.randint(2, 6)) for _ in range(n_documents)]
+    docnos = [f"{rng.choice(['news', 'blog'])}-{number}" for number in range(n_documents)]
+    controls = {"apple banana": {"scopes": "news"}, "fig grape kiwi": {"site": "a.test"}, "lime pear": {}}
+    roles = [("should", "apple"), ("should", "fig"), ("must_not", "kiwi"), ("should", "pear"), ("must", "lime")]
+
+    def tagged(text):
+        tokens = [{"token": word, "entity_type": rng.choice(["PER", "PER", None])} for word in text]
+        return {"clean_visible": "x", "sentences": {"serif": [{"tokens": tokens}]}}
+
+    return {
+        "articles": [
+            {"doc_id": number, "docno": docno, "url": f"http://{rng.choice('ab')}.test/", "body": " ".join(text)}
+            for number, (docno, text) in enumerate(zip(docnos, texts))
+        ],
+        "stream_items": [{"item_no": number, "doc_id": "d", "body": tagged(text)} for number, text in enumerate(texts)],
+        "documents": [{"doc_id": number, "text": " ".join(text)} for number, text in enumerate(texts)],
+        "benchmark": [{"item_id": number, "text": " ".join(words[number:] + words[:2])} for number in range(3)],
+        "topics": [{"qid": text, "query_text": text} | control for text, control in controls.items()],
+        "query_clauses": [
+            {"clause_id": 10 * size + place, "qid": f"s{size}", "kind": "term", "terms": [word], "occur": occur}
+            for size in (3, 5)
+            for place, (occur, word) in enumerate(roles[:size])
+        ],
+        "judgments": [{"qid": qid, "docno": d, "relevance": rng.randrange(2)} for qid in controls for d in docnos[:99]],
+        "doc_priors": [{"line_no": n, "docno": d, "prior_score": rng.randrange(9) / 4} for n, d in enumerate(docnos)],
+    }
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows with the declared schema of the input table `name`; needs an active session."""
     schema = SCHEMAS[name]

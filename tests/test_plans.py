@@ -4,10 +4,11 @@ import pytest
 
 from lexloom.operators.joins import BROADCAST_SETTING
 from lexloom.plans.catalog import all_plans
+from lexloom.plans.matching import match_same_sentence
 from tests.brute.collection import Collection
 from tests.brute.verify import verify
-from tests.odd_tables import odd_tables, write_tables
-from tests.support import run_together, selected_names, settings
+from tests.odd_tables import crowded_tables, odd_tables, write_tables
+from tests.support import run_together, selected_names, settings, sorted_rows
 
 PLANS = all_plans()
 
@@ -16,7 +17,15 @@ REPRESENTATIVE = """assign_term_ids describe_scores expand_queries hit_counts in
     index_leading_terms index_without_duplicates learn_score_weights lookup_meta lookup_postings match_empty_queries
     merge_indexes normalize_priors read_manifest relayout_index rerank_full_dependence search_boolean_modes
     search_federated search_iterated_feedback search_result_pages search_structured search_with_judged_feedback
-    stem_by_language term_range tune_length_normalisation""".split()
+    stem_by_language term_range tune_length_normalisation append_with_new_ids lookup_stored_index rerank_priors_by_id
+    search_by_passage stream_unique_items""".split()
+
+# For these plans it matters what happens before the cut to the best 1000, and what after it.
+CUTTING = """batch_search_run describe_scores filter_results hit_counts rerank_full_dependence rerank_learned_weights
+    rerank_priors_by_id rerank_sequential_dependence rerank_static_prior search_bm25 search_boolean_modes
+    search_by_passage search_entities search_result_pages search_structured search_with_user_stages""".split()
+
+STOPPING = "analyze_custom_chain batch_search_run index_leading_terms prepare_clauses search_structured".split()
 
 AS_IF_LARGE = {
     BROADCAST_SETTING: "0",
@@ -63,3 +72,61 @@ def test_nothing_fits_a_broadcast(name, as_if_large, odd):
 @pytest.mark.parametrize("name", PLANS)
 def test_no_documents(name, without_documents, queries_only_dir):
     verify(name, without_documents[name].result(), Collection(queries_only_dir))
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("crowded"), crowded_tables())
+
+
+@pytest.fixture(scope="module")
+def crowded(crowded_dir):
+    return Collection(crowded_dir)
+
+
+@pytest.fixture(scope="module")
+def with_many_matches(request, spark, crowded_dir):
+    return run_together(spark, crowded_dir, PLANS, selected_names(request, "test_more_matches_than_the_cut"))
+
+
+def test_the_crowded_topics_have_ties_at_the_cut(crowded):
+    for scores in crowded.bm25.values():
+        falling = sorted(scores.values(), reverse=True)
+        assert falling[0] > falling[999] == falling[1000] > falling[-1]
+
+
+@pytest.mark.parametrize("name", CUTTING)
+def test_more_matches_than_the_cut(name, with_many_matches, crowded):
+    verify(name, with_many_matches[name].result(), crowded)
+
+
+@pytest.fixture(scope="module")
+def with_a_stop_table(request, spark, odd_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lexloom.sources.lists.MAX_COMPILED_STOP_WORDS", 1)
+        return run_together(spark, odd_dir, PLANS, selected_names(request, "test_stop_lists_too_long_to_compile"))
+
+
+@pytest.mark.parametrize("name", STOPPING)
+def test_stop_lists_too_long_to_compile(name, with_a_stop_table, odd):
+    verify(name, with_a_stop_table[name].result(), odd)
+
+
+def test_sentences_are_found_in_every_usable_item(spark, tmp_path):
+    def content(text, tagger=None):
+        sentences = [{"tokens": [{"token": word} for word in part.split()]} for part in text.split("/")]
+        return {"clean_visible": "unread" if tagger else text, "sentences": tagger and {tagger: sentences}}
+
+    items = [
+        {"body": content("nothing"), "other_content": {"title": content("Fig Café", "serif")}},
+        {"body": content("café and fig / fig or café", "lingpipecounter")},
+        {"body": content("No café. A fig in the café!")},
+        {"body": content("fig / café", "serif")},
+        {"body": content("A fig in the caf. Café."), "other_content": {"title": content("café")}},
+    ]
+    tables = {
+        "stream_items": [item | {"item_no": number, "doc_id": "d"} for number, item in enumerate(items)],
+        "topics": [{"qid": "q", "query_text": "CAFÉ fig"}],
+    }
+    found = match_same_sentence(spark, write_tables(tmp_path, tables))
+    assert sorted_rows(found) == [("q", 0, 1), ("q", 1, 2), ("q", 2, 1)]

@@ -1,6 +1,7 @@
 """Term vectors and the position logic, on random and on extreme documents."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from lexloom.index.model import IndexSpec
 from lexloom.index.transient import index_for_terms, transient_index
 from lexloom.jobs.indexing import tokenize_table
 from lexloom.operators.analysis import english
-from lexloom.operators.clauses import match_near, match_phrases, satisfied_by_position
+from lexloom.operators.clauses import match_near, match_phrases
+from lexloom.operators.joins import BROADCAST_SETTING
+from lexloom.operators.structured import structured_search
 from lexloom.plans import inputs
 from tests.brute.searching import near_anchors, pair_measures, phrase_starts
-from tests.support import sorted_rows
+from tests.support import contents, settings, sorted_rows
 
 CLAUSE = "clause_id long, qid string, kind string, terms array<string>, window_size int"
 
@@ -53,6 +56,10 @@ def test_an_index_for_some_terms_is_part_of_the_complete_one(spark, odd_dir):
     )
     assert sorted_rows(part.documents, "doc_id", "field_len") == sorted_rows(whole.documents, "doc_id", "field_len")
     assert (part.stats.n_docs, part.stats.field_tokens) == (whole.stats.n_docs, whole.stats.field_tokens)
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        unbroadcast = index_for_terms(documents, spec, terms)
+    assert contents(unbroadcast) == contents(part)
+    assert unbroadcast.direct is part.direct is part.stats.n_postings is None
 
 
 @pytest.mark.parametrize("limit", [None, 6])
@@ -69,10 +76,16 @@ def test_clauses_agree_with_brute_force_also_where_terms_share_the_last_position
         return phrase_starts(places) if kind == "phrase" else near_anchors(places, max(window, len(terms)))
 
     index = index_of(spark, documents, Positions(limit=limit))
-    found = satisfied_by_position(index, spark.createDataFrame(clauses, CLAUSE))
+    table = spark.createDataFrame(clauses, CLAUSE)
+    phrases = match_phrases(index, table.where("kind = 'phrase'"))
+    found = phrases.unionByName(match_near(index, table.where("kind = 'near'")), allowMissingColumns=True)
     expected = [(it[0], doc) for it in clauses for doc, tokens in enumerate(documents) if holds(tokens, *it[2:])]
     assert sorted_rows(found, "clause_id", "doc_id") == expected
 
+    queries = table.drop("qid").selectExpr("*", "clause_id qid", "'must' occur", "string(null) field_name", "1D weight")
+    scoring_all_terms = replace(index, stats=replace(index.stats, n_docs=index.stats.n_tokens))
+    assert sorted_rows(structured_search(scoring_all_terms, queries), "qid", "doc_id") == expected
+
 
 @pytest.mark.parametrize("width", [1, 2, 3, 30])
 def test_pair_measures_agree_with_brute_force(spark, width):

@@ -1,6 +1,7 @@
 """Hot keys, large groups and the shape of physical plans."""
 
 import random
+from bisect import bisect_right
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -8,19 +9,25 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lexloom.functions.ranges import range_number
 from lexloom.functions.term_vectors import Positions
 from lexloom.index.build import build_index
 from lexloom.index.model import IndexSpec
 from lexloom.index.transient import transient_index
 from lexloom.jobs.indexing import index_table, tokenize_table
-from lexloom.operators import matching
+from lexloom.models.classic import bm25
+from lexloom.operators import matching, pruning
+from lexloom.operators.bloom import CAPACITY, BloomFilter
 from lexloom.operators.joins import BROADCAST_SETTING, Lookup
+from lexloom.operators.long_queries import score_contenders, search_long_queries
 from lexloom.operators.ordering import number_rows, number_within, running_total, top_k
-from lexloom.operators.search import search
-from lexloom.plans.matching import match_all_terms, match_phrases
+from lexloom.operators.queries import prepare_queries
+from lexloom.operators.search import score_documents, search
+from lexloom.plans.matching import match_all_terms, match_phrases, search_structured
 from lexloom.runtime.scratch import new_folder, shared_folder
-from tests.brute.verify import rows_of, verify
-from tests.support import FRUIT_SCHEMA, FRUIT_SPEC, fruit, physical_plan, queries_of, settings, sorted_rows
+from lexloom.sources.items import once_each
+from tests.brute.verify import assert_same_rows, rows_of, verify
+from tests.support import FRUIT_SCHEMA, FRUIT_SPEC, fruit, local_table, physical_plan, queries_of, settings, sorted_rows
 
 WIDE_SHUFFLES = {
     BROADCAST_SETTING: "0",
@@ -107,31 +114,93 @@ def test_a_search_prunes_the_scan_stays_in_the_jvm_and_cuts_before_the_shuffle(s
     assert not any(operator in plan for operator in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
-@pytest.mark.parametrize("threshold", ["10", "500"])
-def test_a_stored_index_reads_little_more_than_the_wanted_postings(spark, folder, threshold):
-    tokens = F.expr("transform(sequence(1, 20), i -> concat('t', hash(id, i) % 1500))")
-    documents = spark.range(10_000).select(F.col("id").alias("doc_id"), tokens.alias("tokens"))
-    small_blocks = {"parquet.block.size": "20000", "parquet.page.size": "1000"}
-    with settings(spark, small_blocks | {"spark.sql.parquet.pushdown.inFilterThreshold": threshold}):
-        index = build_index(documents, IndexSpec(positions=Positions()), folder).open()
-        wanted = Lookup(spark.range(0, 1500, 125).select(F.concat(F.lit("t"), "id").alias("term")))
-        pruned = wanted.prune(index.postings, "term")
-        assert sorted_rows(pruned) == sorted_rows(wanted.join(index.postings, ["term"]))
+@pytest.fixture(scope="module")
+def finely_stored(spark, tmp_path_factory):
+    """An index in small row groups and pages, of documents that arrive in no order."""
+    tokens = "transform(sequence(1, 5), i -> concat('t', hash(id, i) % 1500)) AS tokens"
+    documents = spark.range(40_000).repartition(4).selectExpr("id AS doc_id", "hex(id) AS docno", tokens)
+    spec = IndexSpec(positions=Positions(), meta=["docno"])
+    with settings(spark, {"parquet.block.size": "20000", "parquet.page.size": "1000"}):
+        return build_index(documents, spec, str(tmp_path_factory.mktemp("fine"))).open()
+
+
+def rows_scanned(pruned):
+    pruned.collect()
     scan = pruned._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < index.stats.n_postings / 3
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(("threshold", "n_rows"), [("10", 12), ("500", 12), ("500", 20_000)])
+def test_a_stored_index_reads_little_more_than_the_wanted_postings(spark, finely_stored, threshold, n_rows):
+    with settings(spark, {"spark.sql.parquet.pushdown.inFilterThreshold": threshold}):
+        wanted = Lookup(spark.range(n_rows).select(F.concat(F.lit("t"), F.col("id") % 12 * 125).alias("term")))
+        pruned = wanted.prune(finely_stored.postings, "term")
+        assert rows_scanned(pruned) < finely_stored.stats.n_postings / 3
+        assert sorted_rows(pruned) == sorted_rows(wanted.join(finely_stored.postings, ["term"], "left_semi"))
+
+
+def test_a_run_too_large_to_list_or_broadcast_still_skips_most_documents(spark, finely_stored):
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        hits = Lookup(spark.range(40_000).where("id % 10000 < 2600").toDF("doc_id"))
+    pruned = hits.prune(finely_stored.documents, "doc_id")
+    assert hits.n_rows <= rows_scanned(pruned) < finely_stored.stats.n_docs / 3
+    assert pruned.join(hits.table, "doc_id").count() == hits.n_rows
+
+
+@pytest.mark.parametrize(
+    ("data_type", "keys"),
+    [("long", [-(2**63), 2**63 - 1, *range(-300, 300, 2)]), ("string", ["", "'", "𝐀", *map(chr, range(40, 400))])],
+)
+def test_ranges_cover_every_key(spark, monkeypatch, data_type, keys):
+    monkeypatch.setattr(pruning, "MAX_LISTED_KEYS", 5)
+    table = local_table(spark, [(key,) for key in [*keys, None]], f"key {data_type}")
+    assert Lookup(table).prune(table, "key").count() == len(keys)
+
+
+def test_many_range_bounds_are_searched_like_few(spark):
+    bounds = sorted(f"{number}é" for number in range(500))
+    values = local_table(spark, [(value,) for value in ["", "z", "33", *bounds]], "value string")
+    found = values.withColumn("number", range_number(F.col("value"), bounds)).collect()
+    assert all(number == bisect_right(bounds, value) for value, number in found)
 
 
-@pytest.mark.parametrize("plan", [match_all_terms, match_phrases])
-def test_narrowing_a_conjunction_by_its_rarest_term_loses_no_match(spark, monkeypatch, odd, odd_dir, plan):
-    monkeypatch.setattr(matching, "RARE_TERM_DOCUMENTS", 25)
+@pytest.mark.parametrize("capacity", [30, CAPACITY])
+@pytest.mark.parametrize("plan", [match_all_terms, match_phrases, search_structured])
+def test_narrowing_by_the_rarest_required_term_loses_no_match(spark, monkeypatch, odd, odd_dir, plan, capacity):
+    monkeypatch.setattr(matching, "MIN_DOCUMENTS_TO_NARROW", 0)
+    monkeypatch.setattr(matching, "CAPACITY", capacity)
     verify(plan.__name__, rows_of(plan(spark, odd_dir).toArrow()), odd)
 
 
-def test_a_rare_term_keeps_the_postings_of_a_frequent_one_from_the_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(matching, "RARE_TERM_DOCUMENTS", 10)
-    documents = spark.range(100).selectExpr("id AS doc_id", "array('of', if(id < 3, 'rare', 'other')) AS tokens")
-    members = spark.createDataFrame([("q", "of"), ("q", "rare")], "qid string, term string")
-    assert matching.conjunction_postings(transient_index(documents, IndexSpec()), members, "qid").count() == 6
+@pytest.mark.parametrize("changes", [{}, WIDE_SHUFFLES])
+def test_a_rare_term_keeps_the_postings_of_a_frequent_one_from_the_shuffle(spark, monkeypatch, changes):
+    monkeypatch.setattr(matching, "MIN_DOCUMENTS_TO_NARROW", 0)
+    monkeypatch.setattr(matching, "CAPACITY", 10)
+    words = "array('of', if(id < 3, 'rare', if(id < 15, 'fairly', 'other'))) AS tokens"
+    index = transient_index(spark.range(100).selectExpr("id AS doc_id", words), IndexSpec())
+    members = [(word, term) for word in ("rare", "fairly", "other", "unknown") for term in ("of", word)]
+    with settings(spark, changes):
+        held = matching.conjunction_postings(index, local_table(spark, members, "qid string, term string"), "qid")
+        assert dict(held.groupBy("qid").count().collect()) == {"rare": 6, "fairly": 112, "other": 185}
+
+
+def test_long_queries_shuffle_no_matches_and_rank_few_documents_to_the_same_result(spark):
+    zipf = "transform(sequence(1, 60), i -> string(int(pow(5000, pmod(hash(id, i), 10000) / 10000)))) AS tokens"
+    documents = spark.range(5000).selectExpr("id AS doc_id", zipf)
+    index = transient_index(documents, IndexSpec())
+    passages = documents.where("doc_id < 5").selectExpr("doc_id AS qid", "array_join(tokens, ' ') AS query_text")
+    queries = prepare_queries(passages, index.spec.analyzer)
+    assert_same_rows(*(run(index, queries, bm25, 10).collect() for run in (search_long_queries, search)))
+    contenders = score_contenders(index, queries, bm25, 10)
+    assert contenders.count() < score_documents(index, queries, {"score": bm25}).count() / 4
+    assert "Exchange hashpartitioning(qid" not in physical_plan(contenders)
+
+
+def test_only_repeated_items_are_shuffled(spark):
+    items = spark.range(5000).union(spark.range(0, 5000, 100)).toDF("item_no")
+    single, doubtful = BloomFilter(items.groupBy("item_no").count().where("count > 1"), ["item_no"]).split(items)
+    assert (single.count(), doubtful.count(), once_each(items).count()) == (4950, 100, 5000)
+    assert physical_plan(once_each(items)).count("Exchange hashpartitioning") == 1
 
 
 def test_tasks_that_fail_midway_are_counted_once(spark, folder):

@@ -18,12 +18,12 @@ from lexloom.models.expansion import ExpansionModel
 from lexloom.models.proximity import mrf_proximity
 from lexloom.operators.clauses import analyze_clauses
 from lexloom.operators.feedback import Expansion, expand
-from lexloom.operators.priors import add_prior
+from lexloom.operators.priors import add_prior, with_priors_by_id
 from lexloom.operators.proximity import rerank_by_dependence
 from lexloom.operators.search import boolean_search, compare_models, search
 from lexloom.operators.structured import structured_search
 from lexloom.plans.inputs import SCHEMAS
-from tests.support import FRUIT_SPEC, fruit, queries_of, sorted_rows, topics_of
+from tests.support import FRUIT_SPEC, fruit, physical_plan, queries_of, sorted_rows, topics_of
 
 
 @pytest.fixture(scope="module")
@@ -116,10 +116,22 @@ def test_structured_queries_work_with_a_field_model(spark, index, clauses, expec
     assert set(scores_of(structured_search(index, clauses_of(spark, index, *clauses), MODELS["pl2f"]))) == expected
 
 
-def test_constraints_apply_before_the_cut_unless_candidates_are_limited(spark, index):
+def test_constraints_apply_before_the_cut(spark, index):
     clauses = clauses_of(spark, index, {"terms": ["apple"]}, {"terms": ["kiwi"], "occur": "must"})
     assert scores_of(structured_search(index, clauses, MODELS["tf"], k=1)) == {3: 1}
-    assert scores_of(structured_search(index, clauses, MODELS["tf"], candidate_limit=2)) == {}
+
+
+def test_a_structured_search_scans_and_shuffles_the_postings_once(spark, index):
+    kinds = [{"terms": ["banana", "cherry"], "kind": kind} for kind in ("term", "synonym", "phrase")]
+    clauses = clauses_of(spark, index, *kinds, {"terms": ["fig"], "occur": "must"})
+    plan = physical_plan(structured_search(index, clauses))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 2)
+
+
+def test_priors_can_be_keyed_by_id_and_weighted(spark, index):
+    priors = spark.createDataFrame([(0, float("nan")), (2, 3.0), (5, 9.0)], "doc_id long, prior double")
+    run = add_prior(with_priors_by_id(search(index, queries_of(spark, "apple date"), MODELS["tf"]), priors), weight=0.5)
+    assert sorted_rows(run, "rank", "doc_id", "score") == [(0, 2, 3.5), (1, 0, 2.0), (2, 1, 1.0)]
 
 
 def test_an_index_refuses_what_it_cannot_answer(spark, index):
@@ -142,7 +154,7 @@ def test_dependence_weights(spark, index):
     options = {"width": 3, "term_weight": 0.5, "pair_weight": 4, "combine": "min"}
     reranked = rerank_by_dependence(index, queries, run, {"mrf": partial(mrf_proximity, mu=50)}, **options)
     together_and_length = {0: (1, 4), 1: (1, 3), 3: (0, 5)}
-    expected = {d: 1 + 2 * (log2(1 + m * 15 / 6) + log2(50 / (dl + 50))) for d, (m, dl) in together_and_length.items()}
+    expected = {d: 1 + 8 * (log2(1 + m * 15 / 6) + log2(50 / (dl + 50))) for d, (m, dl) in together_and_length.items()}
     assert scores_of(reranked) == approx(expected)
 
 

@@ -4,6 +4,7 @@ import io
 import json
 import lzma
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -12,21 +13,25 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lexloom.functions.arrays import comma_joined
 from lexloom.functions.display import clean
 from lexloom.index.build import REJECTS
 from lexloom.index.model import IndexSpec
 from lexloom.jobs import indexing, ingest
+from lexloom.jobs.retrieval import locating_search
 from lexloom.operators.analysis import Analyzer, english, tokenize_spans
+from lexloom.operators.clauses import match_phrases
 from lexloom.plans import inputs
 from lexloom.plans.documents import SELECTED_TAGS
-from lexloom.sources import pages, thrift
+from lexloom.sources import pages, thrift, xml_files
 from lexloom.sources.chunks import ITEM_LAYOUT, summarise_records
 from lexloom.sources.files import UNPACK_ERRORS, unpacked_blocks
+from lexloom.sources.items import META_WIDTHS
 from lexloom.sources.xml_files import XmlLayout, read_records
 from tests.brute import text
 from tests.brute.verify import rows_of, verify
 from tests.odd_tables import citation, encode_item, make_item, write_files
-from tests.support import settings, sorted_rows
+from tests.support import local_table, sorted_rows
 
 
 @pytest.fixture
@@ -52,13 +57,37 @@ def test_chunk_files_are_decoded_up_to_their_damage(spark, tmp_path, folder, odd
 
 def test_listed_chunk_files_are_indexed_and_the_rest_is_reported(spark, tmp_path, folder, odd, odd_dir):
     root = write_files(tmp_path / "in", odd["chunk_files"])
-    index = indexing.index_chunk_files(inputs.list_lines(spark, odd_dir, "chunks"), root, folder, odd.stop_words())
+    analyzer = inputs.stopping(spark, odd_dir, indexing.ITEM_ANALYSIS)
+    index = indexing.index_chunk_files(inputs.list_lines(spark, odd_dir, "chunks"), root, folder, analyzer)
     verify("index_chunk_files", sorted_rows(index.lexicon(), "term", "term_id", "df", "cf", "field_cf.*"), odd)
     assert {("missing.sc", "missing file"), ("b/bad-type.sc", "damaged file")} < problems_of(index)
     quarantined = index.attachment(REJECTS).where("problem = 'no doc_id'").collect()
     assert quarantined and any("body" in json.loads(row.detail) for row in quarantined)
     assert index.table("documents").select("doc_id").distinct().count() == index.stats.n_docs
 
+    hits = locating_search(index.open(), inputs.table(spark, odd_dir, "topics"), f"{folder}/run", list(META_WIDTHS))
+    columns = "qid", "dense_id", "rank", "score", *META_WIDTHS, comma_joined("positions")
+    verify("search_chunk_index", sorted_rows(hits, *columns), odd)
+    assert tuple(hits.agg(F.max(F.length("docno")), F.max(F.length("url"))).first()) == (300, 501)
+
+
+def test_a_phrase_is_found_at_the_end_of_a_very_long_item(spark, tmp_path, folder):
+    body = {"clean_visible": "a b " * 50_005 + "ripe fig", "sentences": None}
+    item = make_item(random.Random(1)) | {"doc_id": "long", "body": body, "other_content": None}
+    root = write_files(tmp_path / "in", [{"file_path": "long.sc", "file_bytes": encode_item(item)}])
+    file_list = local_table(spark, [(0, "long.sc")], "line_no long, line_text string")
+    index = indexing.index_chunk_files(file_list, root, folder)
+    clause = local_table(spark, [(0, "q", "phrase", ["ripe", "fig"])], inputs.SCHEMAS["query_clauses"])
+    assert match_phrases(index.open(), clause).first().starts == [100_010]
+
+
+def test_metadata_is_cut_only_on_request_and_then_counted(spark, folder, odd, odd_dir, caplog):
+    items = inputs.table(spark, odd_dir, "stream_items")
+    index = indexing.index_items(items, folder, Analyzer(), meta_widths={"url": 20})
+    n_long = sum(len(item["schost"] or "") > 20 for item in odd.items.values())
+    assert index.table("documents").where("length(url) = 20 and n_cropped = '1'").count() == n_long > 0
+    assert f"{n_long} metadata values were cut" in caplog.text
+
 
 @given(st.integers(0, 99), st.integers(1, 400), st.floats(0, 1))
 def test_records_do_not_depend_on_block_bounds_or_on_what_is_cut_off(seed, block_size, share):
@@ -138,18 +167,29 @@ def test_citations_are_indexed(spark, tmp_path, folder, odd, odd_dir, spec):
     verify("index_citation_files", sorted_rows(postings, *columns), odd)
     assert problems_of(index) == {
         ("citations/set one+.xml", "ill-formed record"),
-        ("citations/swallowed.xml", "ill-formed record"),
-        ("citations/unfinished.xml", "unfinished record"),
+        ("citations/_swallowed.xml", "ill-formed record"),
+        ("citations/.d/unfinished.xml", "unfinished record"),
     }
 
 
-def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
-    content = "\n".join(citation(number, "word " * (number % 50)) for number in range(300)).encode()
-    files = [{"file_path": "a.xml", "file_bytes": content}, {"file_path": "b.xml", "file_bytes": content[:-18]}]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        records = read_records(spark, write_files(tmp_path, files)).where("problem is null")
-    expected = [(number, number % 300, str(number % 300)) for number in range(599)]
-    assert sorted_rows(records, "doc_id", "record_no", "docno") == expected
+@pytest.mark.parametrize(("n_records", "split_bytes"), [(300, 9000), (4, 1)])
+def test_records_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, n_records, split_bytes):
+    content = "\n".join(citation(number, "word " * (number % 50)) for number in range(n_records)).encode()
+    files = {"a.xml": content, "b.xml.xz": lzma.compress(content), "c.xml": content[:-18], "d.xml.gz": b"not packed"}
+    root = write_files(tmp_path, [{"file_path": path, "file_bytes": data} for path, data in files.items()])
+    records = read_records(spark, root, split_bytes=split_bytes)
+    expected = [(number, number % n_records, str(number % n_records)) for number in range(3 * n_records - 1)]
+    assert sorted_rows(records.where("problem is null"), "doc_id", "record_no", "docno") == expected
+    assert sorted_rows(records.select("problem").dropna()) == [("damaged file",), ("unfinished record",)]
+
+
+def test_an_xml_file_is_never_held_in_memory_whole():
+    stream = io.BytesIO(b"<set>" + b"<document><text>%s</text></document>" % (b"word " * 200) * 8000 + b"</set>")
+    tracemalloc.start()
+    n_documents = sum(1 for _ in xml_files._file_documents("large.xml", stream, xml_files.DOCUMENTS))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_documents == 8000 and peak_bytes < stream.tell() / 4
 
 
 def test_pages_agree_with_a_character_scanner_on_tag_soup(spark):

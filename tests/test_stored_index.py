@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lexloom.functions.tokens import pattern_tokens
@@ -14,11 +15,11 @@ from lexloom.index.build import build_index
 from lexloom.index.inversion import invert
 from lexloom.index.model import CollectionStats, IndexSpec
 from lexloom.index.store import Segment, StoredIndex, open_index
-from lexloom.jobs.indexing import index_table, tokenize_table
+from lexloom.jobs.indexing import append_table, index_table, tokenize_table
 from lexloom.operators.analysis import Analyzer, Plugin, english
 from lexloom.operators.queries import prepare_queries
 from lexloom.operators.search import search
-from lexloom.operators.vocabulary import look_up_terms, terms_between
+from lexloom.operators.vocabulary import look_up_terms, terms_in_ranges
 from lexloom.runtime.commits import CommitLog
 from tests.support import FRUIT, FRUIT_SPEC, contents, fruit, sorted_rows, topics_of
 
@@ -118,6 +119,35 @@ def test_counted_documents_can_be_appended(spark, folder, whole, expected):
     assert contents(segments.append_counts(index, fruit(spark, FRUIT[3:]), counts, "rest").open()) == expected
 
 
+@pytest.mark.parametrize("ids", [[2, 7], [7, 7], [None]])
+def test_an_append_that_reuses_an_id_is_refused(spark, whole, ids):
+    batch = tokenize_table(fruit(spark, [(doc_id, "new", "zebra", "") for doc_id in ids]), FRUIT_SPEC)
+    with pytest.raises(ValueError, match=f"doc_id {ids[0]} is not a new id"):
+        segments.append_documents(whole, batch, "clashing")
+
+
+def test_an_index_can_number_appended_documents_itself(spark, folder, expected):
+    index_table(fruit(spark, FRUIT[:3]), folder, FRUIT_SPEC)
+    batch = fruit(spark, [(10 * place, *rest) for place, (_, *rest) in enumerate(FRUIT[3:])][::-1])
+    assert [append_table(batch, folder, ["doc_id"], "rest").version for _ in range(2)] == [2, 2]
+    assert contents(open_index(spark, folder)) == expected
+
+
+def test_counts_without_a_document_are_refused(spark, whole):
+    counts = spark.createDataFrame([(7, "fig", 1), (8, "lost", 1)], "doc_id long, term string, tf long")
+    with pytest.raises(PySparkException, match="counts for doc_id 8, but no such document"):
+        segments.append_counts(whole, fruit(spark, [(7, "new", None, None)]), counts, "orphaned")
+
+
+def test_more_segments_than_one_write_takes_share_one_commit(spark, folder, expected, monkeypatch):
+    monkeypatch.setattr("lexloom.index.build.SEGMENTS_PER_WRITE", 4)
+    documents = tokenize_table(fruit(spark), FRUIT_SPEC).withColumn("segment", -7 * F.col("doc_id"))
+    index = build_index(documents, FRUIT_SPEC, folder)
+    assert (index.version, len(index.segments), contents(index.open())) == (1, 6, expected)
+    folded = segments.fold_similar_segments(index, fan_in=3)
+    assert (len(folded.segments), contents(folded.open())) == (1, expected)
+
+
 def test_retention_equals_indexing_the_kept_documents(spark, tmp_path, in_three_segments):
     kept = segments.retain_newest(in_three_segments, 2)
     alone = index_table(fruit(spark, FRUIT[2:]), str(tmp_path / "alone"), FRUIT_SPEC)
@@ -215,7 +245,9 @@ def test_finished_pieces_equal_one_build_and_can_be_looked_up(spark, folder, exp
     ids = spark.createDataFrame([(1,), (99,)], "term_id long")
     found = look_up_terms(index.lexicon(), ids, by="term_id")
     assert sorted_rows(found, "term_id", "term", "df") == [(1, "banana", 3), (99, None, 0)]
-    assert sorted_rows(terms_between(index.lexicon(), "banana", "date"), "term") == [("banana",), ("cherry",)]
+    bounds = [("banana", "date"), ("grapd", "grapf"), ("kiwi", "kiwi"), ("z", "a"), (None, "b")]
+    found = terms_in_ranges(index.lexicon(), spark.createDataFrame(bounds, "low string, high string"))
+    assert sorted_rows(found, "low", "term") == [("banana", "banana"), ("banana", "cherry"), ("grapd", "grape")]
 
 
 @pytest.mark.parametrize("settings", [{"fields": ["a", "A"]}, {"meta": ["score"]}, {"fields": map(str, range(32))}])
