@@ -85,18 +85,19 @@ def _look_up(received: pa.Table) -> pa.Table:
 
 
 def _earliest(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The earliest posting of each key, the postings of later documents, and for each of those the earliest."""
+    """The distinct postings of each key's earliest document, those of later ones, and for each of these a source."""
     postings = postings.take(np.argsort(postings[_KEY]), axis=1)
     first = np.r_[True, postings[_KEY, 1:] != postings[_KEY, :-1]]
     shared = np.flatnonzero(~(first & np.r_[first[1:], True]))
     postings[:, shared] = postings[:, shared[np.lexsort(postings[::-1, shared])]]
     earliest = np.flatnonzero(first)[np.cumsum(first)[shared] - 1]
     later = postings[_DOC, shared] != postings[_DOC, earliest]
+    first[shared] |= ~later & (postings[_BLOCK, shared] != postings[_BLOCK, shared - 1])
     return postings.compress(first, axis=1), postings[:, shared[later]], postings[:, earliest[later]]
 
 
 def _combine(postings: np.ndarray) -> np.ndarray:
-    """Leave one posting per window, so that a passage in very many documents does not swell its shard.
+    """Leave one document per window, so that a passage in very many documents does not swell its shard.
 
     The later blocks need no look-up, as their source is at hand. They and the source are posted once
     more, under a key made from the source's place, and so find each other in some other shard.
