@@ -57,6 +57,11 @@ def document_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Arra
             yield doc_ids[rows], chunk
 
 
+def arrow_function(apply: Callable[[Iterator], Iterator[pa.Array]], result: pa.DataType) -> Callable[..., Column]:
+    """Declared non-deterministic, so that a filter on the result is not pushed down as a second evaluation."""
+    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
+
+
 def map_chunks(values: Column, result: pa.DataType, prepare: Callable[[], ChunkFunction]) -> Column:
     """Apply a function to chunks of a binary column without nulls. `prepare` makes it, once per task."""
 
@@ -66,7 +71,7 @@ def map_chunks(values: Column, result: pa.DataType, prepare: Callable[[], ChunkF
             compute = compute or prepare()
             yield from (compute(chunk) for _, chunk in chunks(batch))
 
-    return F.arrow_udf(apply, from_arrow_type(result))(values)
+    return arrow_function(apply, result)(values)
 
 
 def map_texts(result: pa.DataType, compute: Callable[[bytes], object]) -> Column:

@@ -13,10 +13,9 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from lexloom.functions.arrays import bind
-from lexloom.llm.batches import as_list, chunks, text_bytes
+from lexloom.llm.batches import arrow_function, as_list, chunks, text_bytes
 from lexloom.llm.block_index import candidate_blocks
 from lexloom.llm.columns import spare_name, text_or_empty, with_fields
 from lexloom.llm.skew import spread_join
@@ -65,18 +64,13 @@ def find_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, block_words
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The same columns, with repeated passages cut from `text`. A document that loses all its words is dropped."""
-    name = spare_name(docs, "row")
-    parsed = find_repeated_spans(docs.select("doc_id", "text", _other_columns(docs).alias(name)), min_words)
+    # The whole row travels in a struct, without its text so that this is not shuffled twice.
+    row = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    parsed = find_repeated_spans(docs.select("doc_id", "text", row), min_words)
     untouched = F.col("n_removed") == 0
     text = F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))
-    # A filter would be pushed below the projection and parse every document twice.
-    survivor = F.when(untouched | (F.col("n_removed") < F.col("n_words")), F.array(F.col(name).withField("text", text)))
-    return parsed.select(F.inline(survivor))
-
-
-def _other_columns(docs: DataFrame) -> Column:
-    """The whole row as a struct, with its text left out so that it is not shuffled twice."""
-    return F.struct("*").withField("text", F.lit(None).cast("string"))
+    survivors = parsed.where(untouched | (F.col("n_removed") < F.col("n_words")))
+    return survivors.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
 def _read_blocks(docs: DataFrame, wanted: DataFrame, min_words: int, block_words: int) -> DataFrame:
@@ -100,7 +94,7 @@ def _parse_column(references: Column, min_words: int, section_words: int) -> Col
                 pairs = zip(as_list(chunk), blocks[rows].to_pylist())
                 yield pa.array([_parse(text, found or [], min_words, section_words) for text, found in pairs], _PARSED)
 
-    return F.arrow_udf(parse, from_arrow_type(_PARSED))(text_bytes(), references)
+    return arrow_function(parse, _PARSED)(text_bytes(), references)
 
 
 def _parse(text: bytes, references: list[dict], min_words: int, section_words: int) -> tuple:
