@@ -42,9 +42,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_size: int =
     spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
     index = spread.select("fingerprint", F.explode(_signatures(F.col("fingerprint"), segments)).alias("signature"))
     crowded = Lookup(index.groupBy("signature").count().where(F.col("count") > SMALL_BUCKET))
-    by_row = _join_rows(crowded.join(index, ["signature"], "left_anti", "fingerprint"), segments, max_distance)
-    by_block = _join_blocks(crowded.join(index, ["signature"], "inner", "fingerprint"), max_distance, block_size)
-    return by_row.unionByName(by_block)
+    sparse, dense = (crowded.join(index, ["signature"], how, "fingerprint", crowded.table) for how in ("anti", "inner"))
+    return _join_rows(sparse, segments, max_distance).unionByName(_join_blocks(dense, max_distance, block_size))
 
 
 def _segment(bits: Column, start: int, stop: int) -> Column:

@@ -28,7 +28,7 @@ BLOCK_WORDS = 128
 # A document is parsed in sections of this many blocks, which bounds the reference held in memory.
 _SECTION_BLOCKS = 16
 
-_WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+_WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _PARSED = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "spans": _SPANS, "kept_text": pa.string()})
 
@@ -57,7 +57,9 @@ def find_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, block_words
     owner, name = spare_name(docs, "owner"), spare_name(docs, "references")
     by_document = fetched.groupBy(F.col("doc_id").alias(owner))
     references = by_document.agg(F.collect_set(F.struct("section", "words")).alias(name))
-    joined = docs.join(references, F.col("doc_id") == F.col(owner), "left")
+    # Rows without an id match nothing, but would all be sent to the same task.
+    spread_id = F.coalesce("doc_id", F.xxhash64("text"))
+    joined = docs.join(references, (spread_id == F.col(owner)) & F.col("doc_id").isNotNull(), "left")
     parsed = with_fields(joined, _parse_column(F.col(name), min_words, block_words * _SECTION_BLOCKS))
     return parsed.withColumn("kept_text", F.coalesce("kept_text", text_or_empty())).drop(owner, name)
 
@@ -82,9 +84,9 @@ def _read_blocks(docs: DataFrame, wanted: DataFrame, min_words: int, block_words
         run = F.slice(words, (number * block_words + 1).cast("int"), block_words + min_words - 1)
         return F.struct(number.alias("source_block"), F.array_join(run, " ").alias("words"))
 
-    all_words = F.regexp_extract_all(text_bytes().cast("string"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    all_words = F.regexp_extract_all(text_bytes().cast("string"), F.lit(r"\S+"), 0)
     blocks = bind(all_words, lambda words: F.transform("numbers", lambda number: block(words, number)))
-    return sources.select("source_id", F.inline(blocks))
+    return sources.select("source_id", F.inline(blocks)).distinct()
 
 
 def _parse_column(references: Column, min_words: int, section_words: int) -> Column:

@@ -1,14 +1,18 @@
 """The ready-made reports and the pipeline on the sample tables."""
 
+import re
 import zlib
 from hashlib import sha256
+from pathlib import Path
 from statistics import fmean
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from lexloom.llm import plans
+from lexloom.llm.definitions import REPEATED_PASSAGES
 from lexloom.llm.license_templates import FAMILY_NAMES
 from lexloom.sources.parquet import store
 from tests.llm import brute
@@ -98,6 +102,20 @@ def test_repeated_passages(spark, data_dir, texts):
     ]
 
 
+def test_repeated_passages_meet_their_definition(spark, data_dir):
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    expected = database.execute(REPEATED_PASSAGES).fetchall()
+    assert sorted_rows(plans.repeated_passages(spark, data_dir)) == sorted(expected)
+
+
+def test_the_example_in_the_readme(spark, tmp_path, data_dir, byte_library):
+    (example,) = re.findall(r"```python\n(.*?)```", Path(plans.__file__).with_name("README.md").read_text(), re.DOTALL)
+    names = {"spark": spark}
+    exec(example.replace('"corpus/', f'"{data_dir}/').replace('"work/', f'"{tmp_path}/'), names)
+    assert fmean(row.n_tokens for row in names["sequences"].collect()) > 2000
+
+
 def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, tmp_path, data_dir, texts, byte_library):
     docs, kept = spark.read.parquet(f"{data_dir}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
