@@ -1,19 +1,22 @@
 """Hand texts to Python as Arrow arrays of UTF-8 bytes, in chunks of bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lexloom.llm.columns import text_or_empty
 
 # Working arrays are some tens of times as large as the text, so this bounds the memory of a task.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 ChunkFunction = Callable[[pa.LargeBinaryArray], pa.Array]
+DocumentChunks = Iterator[tuple[pa.Array, pa.LargeBinaryArray]]
 
 
 def text_bytes() -> Column:
@@ -49,16 +52,43 @@ def chunks(values: pa.Array) -> Iterator[tuple[slice, pa.LargeBinaryArray]]:
         start = stop
 
 
-def document_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.LargeBinaryArray]]:
-    """The ids and texts of batches that have these two columns."""
-    for batch in batches:
-        doc_ids, texts = batch.columns
-        for rows, chunk in chunks(texts):
-            yield doc_ids[rows], chunk
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send about a chunk at a time.
+
+    By default a batch has up to 64 MB, of which each task keeps several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would hold on to the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_documents(
+    docs: DataFrame, convert: Callable[[DocumentChunks], Iterator[pa.RecordBatch]], result: pa.Schema
+) -> DataFrame:
+    """The rows that `convert` makes of the ids and texts of each partition."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert((batch["doc_id"][rows], chunk) for batch in batches for rows, chunk in chunks(batch["text"]))
+        _release_memory()
 
-def arrow_function(apply: Callable[[Iterator], Iterator[pa.Array]], result: pa.DataType) -> Callable[..., Column]:
+    _limit_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    return texts.mapInArrow(apply, from_arrow_schema(result))
+
+
+def arrow_function(convert: Callable[[Iterator], Iterator[pa.Array]], result: pa.DataType) -> Callable[..., Column]:
     """Declared non-deterministic, so that a filter on the result is not pushed down as a second evaluation."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from convert(batches)
+        _release_memory()
+
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()
 
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexloom.llm.batches import as_list, document_chunks, text_bytes
+from lexloom.llm.batches import DocumentChunks, as_list, map_documents
 from lexloom.llm.hashing import ngram_hashes, row_hashes, word_hashes
 from lexloom.runtime.session import shuffle_partitions
 
@@ -25,7 +25,7 @@ SHARD_BYTES = 4 << 20
 # The most packets into which a task deals one lot of postings.
 MAX_FAN_OUT = 1024
 
-_PACKETS = "shard long, lane long, keys binary, places binary"
+_PACKETS = pa.schema({"shard": pa.int64(), "lane": pa.int64(), "keys": pa.binary(), "places": pa.binary()})
 _CANDIDATES = ("doc_id", "block", "source_id", "source_block")
 _KEY, _DOC, _BLOCK = range(3)
 
@@ -37,8 +37,8 @@ def candidate_blocks(docs: DataFrame, window: int, block_words: int, max_fan_out
     doc_id also has, the result names one such place, so it grows no faster than the corpus however
     often a passage recurs. Windows are compared by 64-bit hashes; callers verify the words.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / SHARD_BYTES), 2 * shuffle_partitions(docs.sparkSession))
     hops = math.ceil(math.log(n_shards, max_fan_out))
     fan_out = math.ceil(n_shards ** (1 / hops))
@@ -46,17 +46,15 @@ def candidate_blocks(docs: DataFrame, window: int, block_words: int, max_fan_out
     # The order makes a repeated task form the same chunks, and so send the same packets as before.
     ordered = texts.sortWithinPartitions("doc_id", "text")
     post = partial(_post, window=window, block_words=block_words, fan_out=fan_out, lanes=fan_out ** (hops - 1))
-    packets = ordered.mapInArrow(post, _PACKETS)
+    packets = map_documents(ordered, post, _PACKETS)
     for hop in range(2, hops + 1):
         packets = _forward(packets, fan_out**hop, fan_out)
     return packets.groupBy("shard").applyInArrow(_look_up, ", ".join(f"{name} long" for name in _CANDIDATES))
 
 
-def _post(
-    batches: Iterator[pa.RecordBatch], window: int, block_words: int, fan_out: int, lanes: int
-) -> Iterator[pa.RecordBatch]:
+def _post(chunks: DocumentChunks, window: int, block_words: int, fan_out: int, lanes: int) -> Iterator[pa.RecordBatch]:
     """The first hop. Until the last one a shard is too large for a task, so it is divided into lanes."""
-    for doc_ids, texts in document_chunks(batches):
+    for doc_ids, texts in chunks:
         hashes = [word_hashes(text.split()) for text in as_list(texts)]
         lengths = np.array([len(words) for words in hashes])
         rows = np.repeat(np.arange(len(lengths)), lengths)
@@ -76,7 +74,7 @@ def _forward(packets: DataFrame, n_shards: int, fan_out: int) -> DataFrame:
         lane = received["lane"][0].as_py() // fan_out
         return pa.table(_deal(_combine(_unpack(received)), n_shards, lane))
 
-    return packets.groupBy("shard", "lane").applyInArrow(deal_again, _PACKETS)
+    return packets.groupBy("shard", "lane").applyInArrow(deal_again, packets.schema)
 
 
 def _look_up(received: pa.Table) -> pa.Table:

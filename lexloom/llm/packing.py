@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lexloom.llm.batches import as_list, document_chunks, text_bytes
+from lexloom.llm.batches import DocumentChunks, as_list, map_documents
 from lexloom.llm.byte_bpe import DEFAULT_TOKENIZER, safe_cuts, text_encoder
 from lexloom.llm.fragments import TOKEN_ID, pack_ids, read_tokenizer_file
 from lexloom.runtime.scratch import materialize
@@ -69,18 +69,17 @@ def pack_documents(
     definition = read_tokenizer_file(tokenizer_path).decode()
     cuts = safe_cuts(definition)
 
-    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def pieces_of(chunks: DocumentChunks) -> Iterator[Piece]:
         encode = None
-        for doc_ids, texts in document_chunks(batches):
+        for doc_ids, texts in chunks:
             encode = encode or text_encoder(definition, cuts)
             for doc_id, ids in zip(doc_ids.to_pylist(), as_list(encode(texts))):
                 yield from _cut(doc_id, ids + pack_ids([end_id]), capacity, max_waste)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _placed(_harmonic(pieces_of(batches), capacity))
+    def fill(chunks: DocumentChunks) -> Iterator[pa.RecordBatch]:
+        return _placed(_harmonic(pieces_of(chunks), capacity))
 
-    schema, task = from_arrow_schema(_PLACED), F.spark_partition_id().cast("long")
-    filled = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(fill, schema)
+    filled, task = map_documents(docs, fill, _PLACED), F.spark_partition_id().cast("long")
     # The checkpoint fixes the sequences, so that a lost executor cannot change them between their two readers.
     filled = materialize(filled.withColumn("sequence_id", 2 * task * _NUMBERS_PER_TASK + F.col("sequence_id")))
     unfinished = F.col("size_class").isNull()
