@@ -2,19 +2,21 @@
 
 import json
 import os
-from itertools import batched
+from collections.abc import Iterator
+from itertools import chain
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from lexloom.llm.batches import ChunkFunction
-from lexloom.llm.fragments import FragmentCache, concatenated, pack_ids
+from lexloom.llm.batches import ChunkFunction, as_list, cut_bytes, flat_bytes
+from lexloom.llm.fragments import TOKEN_ID, FragmentCache, concatenated, pack_ids
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_FRAGMENTS_PER_CALL = 1024
+_FRAGMENTS_PER_RUN = 64
 
 
 def safe_cuts(definition: str) -> np.ndarray:
@@ -24,19 +26,27 @@ def safe_cuts(definition: str) -> np.ndarray:
     letter. Of any other tokenizer nothing is assumed, so that it is given whole texts.
     """
     settings, cuts = json.loads(definition), np.zeros((256, 256), bool)
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    plain = not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if byte_level and plain and not settings["normalizer"]:
+    if _is_plain_byte_level(settings):
         ends_of_spaces = [character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]
         cuts[:, list(b" \n")] = True
         cuts[ends_of_spaces] = False
         cuts[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
-        for content in (token["content"].encode() for token in added):
+        for content in (token["content"].encode() for token in settings["added_tokens"]):
             cuts[list(content[:-1]), list(content[1:])] = False
     return cuts
 
 
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer splits by the byte-level pattern, and its tokens spell out the text byte for byte."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or model.get("type") != "BPE":
+        return False
+    changes = [settings["normalizer"], splitter["add_prefix_space"]]
+    changes += map(model.get, ("continuing_subword_prefix", "end_of_word_suffix"))
+    changes += (token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
+    return not any(changes) and model["vocab"].keys() >= set(ByteLevel.alphabet())
+
+
 def text_encoder(definition: str, cuts: np.ndarray) -> ChunkFunction:
     """A function from texts to their packed ids, without added special tokens, truncation or padding."""
     # A task has one core, and the library would start a thread for each core of the machine.
@@ -45,12 +55,30 @@ def text_encoder(definition: str, cuts: np.ndarray) -> ChunkFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def encode(texts: pa.LargeBinaryArray) -> Iterator[list[int]]:
+        for text in as_list(texts):
+            yield tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    if not cuts.any():
+        return lambda texts: pa.array(map(pack_ids, encode(texts)), pa.large_binary())
+    token_bytes = _token_bytes(tokenizer)
+
     def encode_fragments(fragments: list[str]) -> list[bytes]:
-        return [
-            pack_ids(encoding.ids)
-            for some in batched(fragments, _FRAGMENTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+        """The library is twice as fast on runs of fragments. The lengths of the tokens then tell them apart."""
+        data, offsets = flat_bytes(pa.array(fragments, pa.large_binary()))
+        ends_run = np.ones(len(offsets), bool)
+        ends_run[1:-1] = ~cuts[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
+        ends_run[::_FRAGMENTS_PER_RUN] = True
+        ids = np.fromiter(chain.from_iterable(encode(cut_bytes(data, offsets[ends_run]))), TOKEN_ID)
+        firsts = np.searchsorted(np.cumsum(token_bytes[ids]), offsets, "right")
+        return as_list(cut_bytes(ids, firsts * TOKEN_ID.itemsize))
 
     cache = FragmentCache(cuts, encode_fragments, pa.large_binary())
     return lambda texts: concatenated(*cache(texts))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the bytes of text that a token stands for. A byte-level vocabulary writes each as one character."""
+    lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+    lengths |= {key: len(added.content.encode()) for key, added in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
