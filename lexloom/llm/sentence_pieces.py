@@ -1,6 +1,7 @@
 """Encode texts to SentencePiece ids and back, with every Arrow batch checked against the sentencepiece library."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ _ROUND_TRIP = pa.struct({"ids": pa.binary(), "decoded": pa.string()})
 def encode_pieces(docs: DataFrame, model_path: str = DEFAULT_MODEL, check: bool = True) -> DataFrame:
     """Add `ids`: the begin id, the pieces of the text and the end id. A null or empty text has just the two.
 
-    With `check`, the job fails if the library gives other ids for any text. Nothing is shuffled.
+    With `check`, the job fails if the library gives other ids for any text. Of pairs with equal
+    scores the leftmost merges first. Nothing is shuffled.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
     model = PieceModel.load(model_path)
     return docs.withColumn("ids", map_chunks(text_bytes(), pa.binary(), lambda: PieceCodec(model, check).encode))
@@ -46,6 +49,7 @@ class PieceCodec:
         self._model = model
         self._library = SentencePieceProcessor(model_proto=model.serialized) if check else None
         self._packed = {piece: pack_ids([piece_id]) for piece, piece_id in model.ids.items()}
+        self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._cache = FragmentCache(model.cuts, lambda fragments: map(self._merge, fragments), pa.large_binary())
 
     def round_trip(self, texts: pa.LargeBinaryArray) -> pa.StructArray:
@@ -56,16 +60,15 @@ class PieceCodec:
         begin, end = pack_ids([self._model.begin_id]), pack_ids([self._model.end_id])
         encoded = [begin + ids + end for ids in as_list(concatenated(*self._cache(normalized(texts))))]
         if self._library:
-            expected = self._library.encode(as_list(texts), add_bos=True, add_eos=True, num_threads=1)
-            _require_equal(encoded, list(map(pack_ids, expected)), "ids")
+            expected = map(partial(self._library.encode_as_numpy, add_bos=True, add_eos=True), as_list(texts))
+            _require_equal(encoded, [ids.astype(TOKEN_ID).tobytes() for ids in expected], "ids")
         return pa.array(encoded, pa.binary())
 
     def decode(self, encoded: pa.LargeBinaryArray) -> pa.StringArray:
         data, offsets = flat_bytes(encoded)
         ids, offsets = data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
-        joined = concatenated(pa.array(self._model.surfaces, pa.large_binary()).take(ids), offsets)
-        by_text = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-        decoded = list(map(self._text, as_list(joined), by_text))
+        by_text = np.split(ids.astype(np.int32), offsets[1:-1])
+        decoded = list(map(self._text, as_list(concatenated(self._surfaces.take(ids), offsets)), by_text))
         if self._library:
             _require_equal(decoded, [self._library.decode(part) for part in by_text], "decoded texts")
         return pa.array(decoded, pa.string())
@@ -79,7 +82,7 @@ class PieceCodec:
             ids.append(packed.get(symbol) or pack_ids([self._model.byte_ids[value] for value in symbol.encode()]))
         return b"".join(ids)
 
-    def _text(self, joined: bytes, ids: list[int]) -> str:
+    def _text(self, joined: bytes, ids: np.ndarray) -> str:
         """Drop the space that encoding added, and mend invalid UTF-8."""
         if joined.startswith(b" ") and self._is_ordinary(next(filter(self._model.surfaces.__getitem__, ids))):
             joined = joined[1:]
