@@ -22,8 +22,8 @@ from lexloom.llm.license_templates import TEMPLATES, Template
 
 ANCHORS_PER_TEMPLATE = 3
 
-# A run of lower-case letters, digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of lower-case letters, digits and non-ASCII characters. As a negated class it takes Java six times as long.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _ENTRY = "struct<label:string,n_anchors:int,words:array<struct<word:string,offset:int,mandatory:boolean,worth:double>>>"
 
@@ -42,6 +42,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     at which the template begins; it is negative if the text starts within it. `score` is the share of
     the template's inverse document frequency that is in place, times its weight. A null or empty text
     has no match. The corpus is read twice, for frequencies and matches, and is not shuffled.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
     index = build_index(templates, inverse_frequencies(docs, templates))
 
