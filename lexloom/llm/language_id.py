@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lexloom.llm.batches import flat_bytes, map_chunks, text_bytes
 from lexloom.llm.columns import with_fields
 from lexloom.llm.suffix_automaton import suffix_automaton
-from lexloom.operators.ordering import top_k
 
 UNDETERMINED = "und"
 
@@ -34,6 +33,7 @@ MAX_LANGUAGES = 256
 STRETCH_BYTES = 256
 
 _SPACE, _PADDING = ord(" "), 0
+_AUTOMATON = "lang string, n_bytes long, moves binary"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -87,26 +87,24 @@ def train_languages(
 ) -> list[Language]:
     """Build an automaton for each value of `lang`, from excerpts of at most `sample_docs` of its texts.
 
-    Texts are chosen by their hash, and copies count once. Excerpts come from their middle, away from
-    headers and footers. Rows with a null `lang` or without a letter in the excerpt are ignored.
+    Excerpts come from the middle of a text, away from headers and footers. Their hashes deal them into
+    `sample_docs` lots and draw one from each, so copies count once. Rows with a null `lang` or without
+    a letter in the excerpt are ignored.
     """
-    text = F.make_valid_utf8("text")
+    text, ticket = F.make_valid_utf8("text"), F.xxhash64("excerpt")
     middle = F.substring(text, F.greatest(F.lit(0), F.shiftright(F.length(text) - excerpt_chars, 1)) + 1, excerpt_chars)
     excerpts = docs.where(F.col("lang").isNotNull()).select("lang", middle.alias("excerpt"))
-    excerpts = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("excerpt"))
-    lots = top_k(excerpts.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_docs, "lot")
-    last_lots = lots.groupBy("lang").agg(F.max("lot").alias("last_lot")).limit(max_languages + 1).toArrow()
-    if len(last_lots) > max_languages:
-        raise ValueError(f"the column lang has more than max_languages = {max_languages} values")
+    lots = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("lot", F.pmod(ticket, F.lit(sample_docs)))
+    drawn = lots.groupBy("lang", "lot").agg(F.min_by("excerpt", ticket).alias("excerpt"))
 
     def build(sample: pa.Table) -> pa.Table:
         reference = _letters(sample.sort_by("lot")["excerpt"].combine_chunks())[0].tobytes()
         moves = [(state, *move) for state, own in enumerate(suffix_automaton(reference)) for move in own.items()]
         return pa.table({"lang": sample["lang"][:1], "n_bytes": [len(reference)], "moves": [np.int32(moves).tobytes()]})
 
-    drawn = excerpts.join(F.broadcast(docs.sparkSession.createDataFrame(last_lots)), "lang")
-    samples = drawn.where(F.col("lot") <= F.col("last_lot")).distinct().groupBy("lang")
-    automata = samples.applyInArrow(build, "lang string, n_bytes long, moves binary").collect()
+    automata = drawn.groupBy("lang").applyInArrow(build, _AUTOMATON).take(max_languages + 1)
+    if len(automata) > max_languages:
+        raise ValueError(f"the column lang has more than max_languages = {max_languages} values")
     return [Language(name, n, *np.frombuffer(moves, np.int32).reshape(-1, 3).T) for name, n, moves in sorted(automata)]
 
 
@@ -115,6 +113,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
 
     A text without a letter, or any text if no language was learned, is `und` with score 0. Of
     languages that tie, the first by name wins.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
     predict = partial(_predict, languages=sorted(languages, key=lambda language: language.name))
     return with_fields(docs, map_chunks(text_bytes(), _PREDICTION, lambda: predict))
