@@ -64,6 +64,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     Words are parted by ASCII white space, and `word_chars` counts their code points. `n_lines` counts
     the lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words` the words
     in any run of three that occurs more than once. `base_failed` says that the text misses a floor.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
     measured = with_fields(docs, map_texts(pa.struct(dict.fromkeys(_COUNTS, pa.int64())), _count))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -126,14 +127,15 @@ def judge_texts(measured: DataFrame, thresholds: DataFrame, groups: Sequence[str
     that misses a floor is never kept.
     """
     known, scope = Lookup(thresholds), spare_name(measured, "scope")
-    names = [spare_name(measured, f"limits_{depth}") for depth in range(len(groups) + 1)]
-    for depth, name in enumerate(names):
+    overall = known.table.where(F.col("depth") == 0).select("limits").scalar()
+    names = [spare_name(measured, f"limits_{place}") for place in range(len(groups))]
+    for depth, name in enumerate(names, 1):
         columns = F.col("scope").alias(scope), F.col("limits").alias(name)
         level = known.reduced(lambda table: table.where(F.col("depth") == depth).select(*columns))
         measured = level.join(measured.withColumn(scope, _scope(groups[:depth])), [scope], "left").drop(scope)
 
     def failure(signal: Signal) -> Column:
-        limits = F.coalesce(*reversed(names))[signal.name]
+        limits = F.coalesce(*reversed(names), overall)[signal.name]
         return F.when(~signal.value.between(limits["low"], limits["high"]), signal.name)
 
     judged = measured.withColumn("failed_rules", F.array_compact(F.array(*map(failure, SIGNALS)))).drop(*names)
@@ -146,7 +148,7 @@ def keep_by_rules(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     The texts are measured twice, to fit and to judge, which costs less than storing or shuffling them.
     """
     name = spare_name(docs, "row")
-    measured = measure_texts(docs.select("doc_id", "text", *groups, F.struct("*").alias(name)))
+    measured = measure_texts(docs.select("text", *groups, F.struct("*").alias(name)))
     thresholds = fit_thresholds(sketch_signals(measured, groups), groups)
     return judge_texts(measured, thresholds, groups).where("kept").select(f"{name}.*")
 

@@ -8,7 +8,7 @@ does not depend on how the data was partitioned, and a stored sketch can be exte
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -32,8 +32,17 @@ def merge_sketches(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def sketch_quantiles(sketches: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, its `count` and under each name the least value that the given share of its values does not exceed."""
-    group = Window.partitionBy(*groups)
-    ranked = sketches.withColumn("_share", F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group))
-    middle = 2 * F.pow(F.lit(_GROWTH), F.col("bucket")) / (_GROWTH + 1)
-    values = [F.min(F.when(F.col("_share") >= share, middle)).alias(name) for name, share in quantiles.items()]
-    return ranked.groupBy(*groups).agg(F.sum("count").alias("count"), *values)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    gathered = sketches.groupBy(*groups).agg(F.sum("count").alias("count"), buckets)
+    return gathered.select(*groups, "count", *(_quantile(share).alias(name) for name, share in quantiles.items()))
+
+
+def _quantile(share: float) -> Column:
+    """The middle of the bucket in which the running count reaches the share."""
+
+    def add(so_far: Column, entry: Column) -> Column:
+        grown = entry.withField("count", so_far["count"] + entry["count"])
+        return F.when(so_far["count"] / F.col("count") < share, grown).otherwise(so_far)
+
+    reached = F.aggregate("buckets", F.col("buckets")[0].withField("count", F.lit(0).cast("long")), add)
+    return 2 * F.pow(F.lit(_GROWTH), reached["bucket"]) / (_GROWTH + 1)
