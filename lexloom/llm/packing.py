@@ -30,7 +30,7 @@ _POOLED_TASKS = 64
 # Each task and each pool numbers its sequences within a range of its own.
 _NUMBERS_PER_TASK = 1 << 32
 
-_SEQUENCES_PER_BATCH = 256
+_BATCH_SIZE = 256
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _PLACED = pa.schema(dict.fromkeys(_NUMBERS, pa.int64()) | {"ids": pa.binary()})
 
@@ -60,7 +60,8 @@ def pack_documents(
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset, size_class and its `ids`.
 
     A document is its token ids and `end_id`, so a null or empty text is one token. Every row is
-    packed, also one that repeats another or has no doc_id. Other columns are dropped.
+    packed, also one that repeats another or has no doc_id. Other columns are dropped, and an
+    empty table gives no piece.
 
     A document is cut if it would leave more than the share `max_waste` of its place in a sequence
     empty; at 1, only documents beyond the capacity are. `size_class` is null in the few sequences
@@ -91,10 +92,9 @@ def _finish_pools(unfinished: DataFrame, capacity: int) -> DataFrame:
 
     def finish(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         ordered = pool.select(Piece._fields).sort_by([(name, "ascending") for name in Piece._fields])
-        bins = list(_harmonic((Piece(**row) for row in ordered.to_pylist()), capacity))
-        mixed = _first_fit(chain.from_iterable(pieces for size_class, pieces in bins if not size_class), capacity)
+        pieces = (Piece(**row) for batch in ordered.to_batches(_BATCH_SIZE) for row in batch.to_pylist())
         first_id = (2 * key[0].as_py() + 1) * _NUMBERS_PER_TASK
-        return pa.Table.from_batches(_placed([*(full for full in bins if full.size_class), *mixed], first_id), _PLACED)
+        return pa.Table.from_batches(_placed(_with_open_bins_merged(_harmonic(pieces, capacity), capacity), first_id))
 
     pools = unfinished.withColumn("pool", F.expr(f"sequence_id div {2 * _NUMBERS_PER_TASK * _POOLED_TASKS}"))
     return pools.groupBy("pool").applyInArrow(finish, from_arrow_schema(_PLACED))
@@ -136,6 +136,16 @@ def _harmonic(pieces: Iterable[Piece], capacity: int) -> Iterator[Bin]:
     yield from (Bin(None, waiting) for waiting in open_bins.values())
 
 
+def _with_open_bins_merged(bins: Iterable[Bin], capacity: int) -> Iterator[Bin]:
+    waiting = []
+    for filled in bins:
+        if filled.size_class:
+            yield filled
+        else:
+            waiting += filled.pieces
+    yield from _first_fit(waiting, capacity)
+
+
 def _first_fit(pieces: Iterable[Piece], capacity: int) -> list[Bin]:
     """Put each piece, the longest first, into the first bin with room for it."""
     bins, room = [], []
@@ -150,7 +160,7 @@ def _first_fit(pieces: Iterable[Piece], capacity: int) -> list[Bin]:
 
 
 def _placed(bins: Iterable[Bin], first_id: int = 0) -> Iterator[pa.RecordBatch]:
-    for some in batched(enumerate(bins, first_id), _SEQUENCES_PER_BATCH):
+    for some in batched(enumerate(bins, first_id), _BATCH_SIZE):
         rows = []
         for sequence_id, (size_class, pieces) in some:
             offset = 0

@@ -134,7 +134,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add `score` from 0 to 1, and `predicted`: 1 from the threshold up. An empty text scores by the intercept."""
+    """Add `score` from 0 to 1, and `predicted`, which is 1 from the threshold up.
+
+    A null or empty text scores by the intercept alone. Nothing is shuffled.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
+    """
     scored = docs.withColumn("score", map_texts(pa.float64(), model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -45,6 +45,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, so all texts
     without words are one group. A row with a null doc_id links like any other but names no group.
+    Repeated rows stay repeated, and rows with the same doc_id are grouped by their own texts.
     """
     fingerprints = materialize(docs.select("doc_id", simhash(shingle_words).alias("fingerprint")))
     named = with_group_minimum(_with_group(fingerprints, max_distance), "group", "doc_id", "component_id")

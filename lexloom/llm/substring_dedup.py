@@ -41,7 +41,8 @@ def find_repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, block_words
     A word is removed if it lies in a run of `min_words` words that a document with a smaller doc_id
     also has. Words are parted by ASCII white space and compared unchanged; kept words keep the space
     after them. Rows with the same doc_id are not earlier than each other. A row with a null doc_id
-    neither loses words nor takes them from others.
+    neither loses words nor takes them from others, and a null text has none.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
 
     Every removal is verified on the words. A run can be missed only if its 64-bit hash equals that
     of another, earlier run.

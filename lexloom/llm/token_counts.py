@@ -16,7 +16,8 @@ from lexloom.llm.piece_model import DEFAULT_MODEL, PieceModel, merge_pairs, norm
 def count_tokens(docs: DataFrame, model_path: str = DEFAULT_MODEL) -> DataFrame:
     """Add `n_bytes` of UTF-8 and `n_tokens`, without begin and end ids; both are 0 for a null or empty text.
 
-    The names of special tokens count as ordinary text. Nothing is shuffled.
+    The names of special tokens count as ordinary text, and of equal ranks the leftmost pair merges first.
+    Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
     n_tokens = map_chunks(text_bytes(), pa.int64(), partial(token_counter, PieceModel.load(model_path)))
     return docs.withColumns({"n_bytes": F.octet_length(text_or_empty()).cast("long"), "n_tokens": n_tokens})
