@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents,
+whatever further ones these have. Texts are processed whole, a null text counts as an empty one, and a
+stage without rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +20,42 @@ from lexloom.sources.parquet import store
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's quality labels accepts."""
+    """Keep the documents that a model trained on the folder's quality labels accepts.
+
+    Equal texts share their verdict. If no document has a usable label, none is accepted.
+    """
     return keep_high_quality(docs, train_quality_model(docs, quality_labels(spark, sf_dir)))
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are no outliers for their language and source."""
+    """Keep the documents that are no outliers for their language and source.
+
+    A null language or source is a group like any other. Null, empty and very short texts go.
+    """
     return keep_by_rules(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Of repeated rows one stays, and so does one of all texts without words. A null doc_id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only in the first document that has it, and drop documents of which nothing is left."""
+    """Leave each long passage only in the first document that has it, and drop documents of which nothing is left.
+
+    Rows with equal or null ids take nothing from each other. Untouched texts, null ones included, stay as they are.
+    """
     return remove_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Every row is packed, even a repeated one. A null or empty text is just the end-of-document id.
+    """
     return piece_layout(pack_documents(docs))
 
 
