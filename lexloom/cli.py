@@ -20,7 +20,7 @@ from lexloom.index.store import StoredIndex
 from lexloom.jobs import indexing, inspection, retrieval
 from lexloom.models import MODELS
 from lexloom.models.expansion import EXPANSION_MODELS
-from lexloom.operators.analysis import Analyzer, DropWords, Stem, StemLanguage, Words
+from lexloom.operators.analysis import Analyzer, Stem, StemLanguage, Words
 from lexloom.operators.feedback import Expansion
 from lexloom.operators.ordering import DEFAULT_DEPTH
 from lexloom.plans.catalog import all_plans
@@ -225,7 +225,7 @@ def append(spark, args):
     """Add a table of new documents to an index as a new segment."""
     documents = read_corpus(spark, args.input, args.id)
     if args.renumber:
-        return indexing.append_table(documents, args.index, [args.id], args.batch)
+        return indexing.append_table(documents, args.index, args.batch, args.id)
     index = StoredIndex.load(spark, args.index)
     return segments.append_documents(index, indexing.tokenize_table(documents, index.spec, args.id), args.batch)
 

@@ -21,7 +21,7 @@ from lexloom.index.store import StoredIndex
 from lexloom.operators.analysis import Analyzer, Stem, Words, tokenize_columns, tokenize_spans
 from lexloom.operators.joins import Lookup
 from lexloom.operators.metadata import first_of_each_docno, fit_widths, renumber, without_docnos
-from lexloom.operators.ordering import number_rows
+from lexloom.runtime.scratch import materialize
 from lexloom.sources import items as stream_items
 from lexloom.sources import pages as html_pages
 from lexloom.sources import xml_files
@@ -58,18 +58,19 @@ def tokenize_table(
 
 
 def append_table(
-    documents: DataFrame, folder: str, order: Sequence[str], batch_name: str, text_columns: Sequence[str] = ()
+    documents: DataFrame, folder: str, batch_name: str, order: str = "doc_id", text_columns: Sequence[str] = ()
 ) -> StoredIndex:
     """Add documents that have no ids for this index yet; a batch name is applied only once.
 
-    They are numbered on from the index's highest id along an `order` without ties, and analysed with its settings.
+    They are analysed with the index's settings and numbered on from its highest id, along the integer
+    column `order`, which must be unique and not null.
     """
     index = StoredIndex.load(documents.sparkSession, folder)
     if batch_name in index.applied:
         return index
-    ids = number_rows(documents.select(*order), order, "_id").withColumn("_id", F.col("_id") + next_free_id(index))
-    numbered = Lookup(ids).join(documents, order, "left", spread_by=None)
-    return append_documents(index, tokenize_table(numbered, index.spec, "_id", text_columns), batch_name)
+    place = F.coalesce(order, F.raise_error(f"a document has no {order}"))
+    numbered = renumber(documents.withColumn("doc_id", place), first=next_free_id(index))
+    return append_documents(index, tokenize_table(numbered, index.spec, text_columns=text_columns), batch_name)
 
 
 def index_first_copies(documents: DataFrame, folder: str, spec: IndexSpec) -> StoredIndex:
@@ -77,7 +78,9 @@ def index_first_copies(documents: DataFrame, folder: str, spec: IndexSpec) -> St
 
     The metadata gains each document's `source_id` and `n_dropped`, the number of its later copies.
     """
-    kept = renumber(documents, first_of_each_docno(documents))
+    firsts = materialize(first_of_each_docno(documents))
+    counted = Lookup(firsts.where(F.col("n_dropped") > 0)).join(documents, ["doc_id"], "left").fillna(0, ["n_dropped"])
+    kept = renumber(counted, firsts)
     return index_table(kept, folder, replace(spec, meta=[*spec.meta, "source_id", "n_dropped"]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.names import natural_sort_key
 from lexloom.functions.numeric import or_zero, total
 from lexloom.operators.joins import Lookup
-from lexloom.operators.ordering import number_rows
+from lexloom.operators.ordering import number_rows, running_total
 
 
 def text_or_empty(column: str) -> Column:
@@ -68,13 +68,20 @@ def first_of_each_docno(documents: DataFrame) -> DataFrame:
     return copies.agg(F.min("doc_id").alias("doc_id"), (F.count("*") - 1).alias("n_dropped")).drop("docno")
 
 
-def renumber(documents: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-    """Replace doc_id by a number from 0 in the same order, and keep the old one as `source_id`.
+def renumber(documents: DataFrame, chosen: DataFrame | None = None, first: int = 0) -> DataFrame:
+    """Replace each unique doc_id by a number from `first` in the same order, and keep the old one as `source_id`.
 
-    `chosen`, a table with one row per doc_id, selects the documents and adds its columns to them.
+    `chosen`, a table of doc_id, selects the documents. The numbers are attached by ranges of 64 ids, each
+    one row with a bitmap, so that they can be broadcast, and the text stay in place, for far more documents.
     """
-    ids = number_rows(documents.select("doc_id") if chosen is None else chosen, ["doc_id"], "_number")
-    return Lookup(ids).join(documents, ["doc_id"]).withColumnsRenamed({"doc_id": "source_id", "_number": "doc_id"})
+    id_range = F.shiftright(F.col("doc_id").cast("long"), 6).alias("_id_range")
+    own, lower = F.expr("shiftleft(1L, int(doc_id & 63))"), F.expr("~shiftleft(-1L, int(doc_id & 63))")
+    ranges = (documents if chosen is None else chosen).groupBy(id_range).agg(F.bit_or(own).alias("_ids"))
+    ranges = running_total(ranges.withColumn("_size", F.bit_count("_ids")), ["_id_range"], "_size", "_before")
+    placed = Lookup(ranges.drop("_size")).join(documents.select("*", id_range), ["_id_range"], spread_by=None)
+    number = first + F.col("_before") + F.bit_count(lower.bitwiseAND(F.col("_ids")))
+    numbered = placed.where(own.bitwiseAND(F.col("_ids")) != 0).withColumn("source_id", F.col("doc_id"))
+    return numbered.withColumn("doc_id", number).drop("_id_range", "_ids", "_before")
 
 
 def in_docno_order(documents: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexloom.functions.arrays import constant
 from lexloom.index.combine import federate
 from lexloom.index.model import IndexSpec
 from lexloom.index.partitioned import shard_by_value
@@ -239,7 +240,7 @@ def search_federated(spark: SparkSession, data_dir: str) -> DataFrame:
     indexes = shard_by_value(documents, IndexSpec(PLAIN), new_folder(spark, "sources"), "source")
     origin = F.max("index_no").alias("index_no")
     scores = score_documents(federate(list(indexes.values())), queries, {"score": bm25}, origin)
-    index_name = F.lit(list(indexes))[F.col("index_no")].alias("index_name")
+    index_name = constant(list(indexes), "array<string>")[F.col("index_no")].alias("index_name")
     return rank_scores(scores).select("qid", "doc_id", index_name, "rank", "score")
 
 

@@ -25,6 +25,9 @@ CUTTING = """batch_search_run describe_scores filter_results hit_counts rerank_f
     rerank_priors_by_id rerank_sequential_dependence rerank_static_prior search_bm25 search_boolean_modes
     search_by_passage search_entities search_result_pages search_structured search_with_user_stages""".split()
 
+ON_SAMPLE_TABLES = """append_with_new_ids index_without_duplicates lookup_stored_index match_same_sentence
+    rerank_priors_by_id search_iterated_feedback search_structured stream_unique_items""".split()
+
 STOPPING = "analyze_custom_chain batch_search_run index_leading_terms prepare_clauses search_structured".split()
 
 AS_IF_LARGE = {
@@ -74,6 +77,18 @@ def test_no_documents(name, without_documents, queries_only_dir):
     verify(name, without_documents[name].result(), Collection(queries_only_dir))
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_root):
+    folder = str(data_root / "sf0.01")
+    return Collection(folder), run_together(spark, folder, PLANS, selected_names(request, "test_sample_tables"))
+
+
+@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
+def test_sample_tables(name, on_sample_tables):
+    collection, results = on_sample_tables
+    verify(name, results[name].result(), collection)
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowded"), crowded_tables())

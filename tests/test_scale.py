@@ -20,6 +20,7 @@ from lexloom.operators import matching, pruning
 from lexloom.operators.bloom import CAPACITY, BloomFilter
 from lexloom.operators.joins import BROADCAST_SETTING, Lookup
 from lexloom.operators.long_queries import score_contenders, search_long_queries
+from lexloom.operators.metadata import renumber
 from lexloom.operators.ordering import number_rows, number_within, running_total, top_k
 from lexloom.operators.queries import prepare_queries
 from lexloom.operators.search import score_documents, search
@@ -88,6 +89,15 @@ def test_numbering_and_running_totals_continue_across_ranges(spark):
         assert sorted_rows(totals, "before", "value") == list(zip(accumulate(falling, initial=0), falling))
 
 
+def test_renumbering_broadcasts_ranges_where_single_ids_would_not_fit(spark):
+    ids = [-(2**63), *range(-3000, 3000, 2), 2**63 - 1]
+    documents = local_table(spark, [(doc_id,) for doc_id in [7, *ids]], "doc_id long")
+    with settings(spark, {BROADCAST_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = renumber(documents, documents.where("doc_id != 7"), first=5)
+        assert "Exchange hashpartitioning" not in physical_plan(numbered)
+    assert sorted_rows(numbered, "doc_id", "source_id") == list(enumerate(ids, 5))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, WIDE_SHUFFLES):
         hot = number_within(skewed.dropna(), ["key"], ["doc_id"], "n").where("key = 0 and doc_id % 2 = 0")

@@ -129,7 +129,7 @@ def test_an_append_that_reuses_an_id_is_refused(spark, whole, ids):
 def test_an_index_can_number_appended_documents_itself(spark, folder, expected):
     index_table(fruit(spark, FRUIT[:3]), folder, FRUIT_SPEC)
     batch = fruit(spark, [(10 * place, *rest) for place, (_, *rest) in enumerate(FRUIT[3:])][::-1])
-    assert [append_table(batch, folder, ["doc_id"], "rest").version for _ in range(2)] == [2, 2]
+    assert [append_table(batch, folder, "rest").version for _ in range(2)] == [2, 2]
     assert contents(open_index(spark, folder)) == expected
 
 
