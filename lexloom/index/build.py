@@ -35,6 +35,9 @@ SEGMENTS_PER_WRITE = 2000
 _ROWS_PER_TASK = (20_000, 20_000_000)
 _MAX_TASKS = 100_000
 
+# A rough ratio by which a lexicon is sized before it has been counted.
+_POSTINGS_PER_TERM = 40
+
 _SORT_KEYS = {"postings": ["term", "doc_id"], "lexicon": ["term"], "documents": ["doc_id"], "direct": ["doc_id"]}
 
 SegmentStats = Mapping[int, CollectionStats]
@@ -147,8 +150,9 @@ def write_table(
     order = [*subfolders, *_SORT_KEYS[table]]
     if is_split or shuffle:
         whole = sum(stats.values(), CollectionStats())
-        n_rows = whole.n_postings if table in ("postings", "direct") else whole.n_docs
-        rows = rows.repartitionByRange(_task_count(index, n_rows, len(segments)), *order)
+        n_rows = {"documents": whole.n_docs, "lexicon": whole.n_postings // _POSTINGS_PER_TERM}
+        n_tasks = _task_count(index, n_rows.get(table, whole.n_postings), len(segments))
+        rows = rows.repartitionByRange(n_tasks, *order) if n_tasks > 1 else rows.coalesce(1)
     writer = rows.sortWithinPartitions(*order).write.partitionBy(*subfolders)
     writer.options(**_parquet_options(_SORT_KEYS[table][0])).parquet(f"{index.folder}/{name}", compression=compression)
     return {number: f"{name}/part={number}" if is_split else name for number in segments}
