@@ -1,12 +1,15 @@
 """Rule-based stemming for fifteen languages. The rules run as regular expressions in the JVM."""
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexloom.functions import porter
 from lexloom.functions.suffix_rules import LANGUAGES, Rule
+from lexloom.functions.tokens import lower_case
 
 # Appended by a rule that has applied, so that no later rule of its step finds an ending.
 _SETTLED = "\n"
@@ -30,6 +33,20 @@ def stem_by_language(word: Column, language: Column) -> Column:
     return stemmed.otherwise(word)
 
 
+def language_code(tag: Column) -> Column:
+    """The lower-case language of a tag such as 'DE' or 'pt-BR'; empty for null."""
+    return lower_case(F.regexp_extract(F.coalesce(tag, F.lit("")), r"\A\s*([A-Za-z]*)", 1))
+
+
+def composed(word: Column) -> Column:
+    """The word with letters and their accents joined into single characters, as the rules spell them."""
+
+    def compose(words: pa.Array) -> pa.Array:
+        return pa.array([word and unicodedata.normalize("NFC", word) for word in words.to_pylist()], words.type)
+
+    return F.arrow_udf(compose, "string")(word)
+
+
 def _apply_first(word: Column, rules: Sequence[Rule]) -> Column:
     mark = _SETTLED if len(rules) > 1 else ""
     for rule in rules:

@@ -28,6 +28,7 @@ SCHEMAS = {
     "chunk_files": "file_path string, file_bytes binary",
     "corpus_files": "file_path string, corpus string, file_bytes binary",
     "documents": "doc_id long, text string",
+    "language_texts": "text_id long, lang string, body string",
     "benchmark": "item_id long, text string",
     "topics": "qid string, query_text string, site string, scopes string, first_rank int, last_rank int",
     "query_clauses": """clause_id long, qid string, kind string, terms array<string>, occur string,

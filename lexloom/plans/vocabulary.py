@@ -106,6 +106,22 @@ def stem_by_language_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflate(_unicode_counts(spark, data_dir), lambda forms: forms.withColumn("stem", by_rule), by=["lang"])
 
 
+def stem_multilingual_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stems of texts in all fifteen languages with rules, however their language tags and accents are written.
+
+    'DE' and 'de-AT' count as German, and an accent typed after its letter as the accented letter. Otherwise
+    such texts would silently stay unstemmed. The rows are like those of `stem_by_language`.
+    """
+    texts = inputs.corpus(spark, data_dir, "language_texts", "text_id").withColumnRenamed("text_id", "doc_id")
+    lang = language_stems.language_code(F.col("lang")).alias("lang")
+
+    def to_stem(forms: DataFrame) -> DataFrame:
+        spelled = forms.withColumn("stem", language_stems.composed(F.col("term")))
+        return spelled.withColumn("stem", language_stems.stem_by_language(F.col("stem"), F.col("lang")))
+
+    return conflate(token_counts(texts, UNICODE.tokens(F.col("body")), lang), to_stem, by=["lang"])
+
+
 def analyze_custom_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary under a caller's own tokeniser, which keeps hyphens, and own stages, with protected words.
 

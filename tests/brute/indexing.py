@@ -247,6 +247,12 @@ def conflated(occurrences):
     return [(*key, len({d for d, _ in seen}), len(seen), len({f for _, f in seen})) for key, seen in groups.items()]
 
 
+def multilingual_tokens(c):
+    for row in c["language_texts"]:
+        lang = re.split("[-_]", (row["lang"] or "").strip().lower())[0]
+        yield from ((lang, row["text_id"], token) for token in text.unicode_words(row["body"]))
+
+
 def unicode_tokens(c):
     return [(row["lang"], d, t) for d, row in c.articles.items() for t in text.unicode_words(row["title"], row["body"])]
 

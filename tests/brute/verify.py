@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from functools import partial
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +56,11 @@ def _estimates_are_close(rows, collection):
     assert all(abs(got[-1] - true[-1]) <= max(2, 0.05 * true[-1]) for got, true in zip(sorted(rows), exact))
 
 
-def _stems_partition_the_words(rows, collection):
+def _stems_partition_the_words(rows, collection, tokens_of=indexing.unicode_tokens, spelled=str):
     """Exact for English and for languages without rules; elsewhere no word or occurrence may be lost."""
     with_rules = set("da de es fi fr hu it nl no pt ro ru sv tr".split())
-    tokens = indexing.unicode_tokens(collection)
-    expected = indexing.conflated(((lang or "", text.stem(t) if lang == "en" else t), d, t) for lang, d, t in tokens)
+    tokens = ((lang or "", spelled(t), d, t) for lang, d, t in tokens_of(collection))
+    expected = indexing.conflated(((lang, text.stem(s) if lang == "en" else s), d, t) for lang, s, d, t in tokens)
     assert_same_rows(*([row for row in side if row[0] not in with_rules] for side in (rows, expected)))
     for lang in with_rules:
         (df, *totals), (unstemmed_df, *wanted) = (
@@ -105,6 +107,9 @@ _BOUNDED = {
     "relayout_index": _ranges_are_ordered_and_balanced,
     "estimate_vocabulary_size": _estimates_are_close,
     "stem_by_language_rules": _stems_partition_the_words,
+    "stem_multilingual_texts": partial(
+        _stems_partition_the_words, tokens_of=indexing.multilingual_tokens, spelled=partial(normalize, "NFC")
+    ),
     "learn_score_weights": _weights_are_optimal,
     "rerank_learned_weights": _scores_follow_the_best_weights,
 }

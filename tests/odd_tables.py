@@ -306,6 +306,10 @@ def odd_tables(seed=7):
             )
         ],
         "documents": [{"doc_id": row["doc_id"], "text": row["body"]} for row in articles],
+        "language_texts": [
+            {"text_id": row["doc_id"], "lang": row["lang"] and f"{row['lang'].upper()}-x", "body": row["body"]}
+            for row in articles
+        ],
         "benchmark": [{"item_id": number, "text": text} for number, text in enumerate(ODD_TEXTS)],
         "topics": topics,
         "query_clauses": _query_clauses(rng),

@@ -3,6 +3,7 @@
 import json
 import random
 from functools import partial
+from unicodedata import normalize
 
 import pytest
 from hypothesis import given
@@ -25,7 +26,10 @@ from lexloom.operators.analysis import (
     field_mask,
     term_stage,
 )
+from lexloom.plans.vocabulary import stem_by_language_rules, stem_multilingual_texts
 from tests.brute import text
+from tests.odd_tables import write_tables
+from tests.support import sorted_rows
 
 # For each language, the forms of a few words. Forms of one word must share a stem, and different words must not.
 WORD_FORMS = {
@@ -138,6 +142,20 @@ def test_language_rules_conflate_the_forms_of_a_word_and_nothing_else(spark):
     assert all(row.stems == [row.forms] for row in found if row.lang not in WORD_FORMS)
 
 
+@pytest.mark.parametrize("plan", [stem_by_language_rules, stem_multilingual_texts])
+def test_the_stemming_plans_conflate_every_language(spark, tmp_path, plan):
+    texts = [(number, lang, " ".join(words)) for number, (lang, words) in enumerate(WORD_FORMS.items())]
+    tables = {
+        "articles": [{"doc_id": number, "lang": lang, "body": body} for number, lang, body in texts],
+        "language_texts": [
+            {"text_id": number, "lang": f"{lang.upper()}_XX", "body": normalize("NFD", body)}
+            for number, lang, body in texts
+        ],
+    }
+    expected = sorted((lang, len(forms.split())) for lang, words in WORD_FORMS.items() for forms in words)
+    assert sorted_rows(plan(spark, write_tables(tmp_path, tables)), "lang", "n_forms") == expected
+
+
 def test_every_sharp_s_is_spelled_out(spark):
     analyzer = Analyzer(Words("unicode"), [StemLanguage("de")])
     assert analysed(spark, analyzer, "Großstraße Grossstrasse") == [["grossstrass"] * 2]
