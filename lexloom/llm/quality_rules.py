@@ -124,7 +124,7 @@ def judge_texts(measured: DataFrame, thresholds: DataFrame, groups: Sequence[str
     """Join each measured text to the thresholds of its narrowest scope, and add `failed_rules` and `kept`.
 
     A value on a threshold passes, and so does one for which there is no threshold at all. A text
-    that misses a floor is never kept.
+    that misses a floor is never kept. If the thresholds outgrow a broadcast, large groups are split by `doc_id`.
     """
     known, scope = Lookup(thresholds), spare_name(measured, "scope")
     overall = known.table.where(F.col("depth") == 0).select("limits").scalar()
@@ -148,7 +148,7 @@ def keep_by_rules(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     The texts are measured twice, to fit and to judge, which costs less than storing or shuffling them.
     """
     name = spare_name(docs, "row")
-    measured = measure_texts(docs.select("text", *groups, F.struct("*").alias(name)))
+    measured = measure_texts(docs.select("doc_id", "text", *groups, F.struct("*").alias(name)))
     thresholds = fit_thresholds(sketch_signals(measured, groups), groups)
     return judge_texts(measured, thresholds, groups).where("kept").select(f"{name}.*")
 

@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from lexloom.operators.joins import BROADCAST_SETTING
 from tests.support import local_table
@@ -71,6 +72,17 @@ def documents(spark, rows, partitions=3):
     return local_table(spark, complete, DOCUMENTS).repartition(partitions)
 
 
+def failing_once(docs):
+    """The same rows, from tasks whose first attempt dies after it has delivered them, as with a lost executor."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+
+    return docs.mapInArrow(deliver, docs.schema)
+
+
 def in_order(table, *columns):
     """The values of the columns in the order of doc_id; single values for a single column."""
     rows = sorted(table.select("doc_id", *columns).collect(), key=lambda row: row[0])

@@ -5,12 +5,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
-from lexloom.llm.byte_bpe import safe_cuts
 from lexloom.llm.packing import assemble_sequences, pack_documents
 from lexloom.llm.plans import piece_layout
 from tests.llm import brute
-from tests.llm.corpus import ODD_TEXTS, documents, prose, scrambles
+from tests.llm.corpus import ODD_TEXTS, documents, failing_once, prose, scrambles
 from tests.support import sorted_rows
 
 
@@ -79,6 +79,13 @@ def test_a_sequence_joins_its_pieces_in_order(spark, byte_library, texts):
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces.collect())
 
 
-def test_texts_are_not_cut_for_a_tokenizer_that_normalises_them(byte_library):
-    definition = json.loads(byte_library.to_str()) | {"normalizer": {"type": "Strip"}}
-    assert safe_cuts(byte_library.to_str()).any() and not safe_cuts(json.dumps(definition)).any()
+def test_a_tokenizer_that_normalises_is_given_whole_texts(spark, tmp_path, byte_library):
+    definition = json.dumps(json.loads(byte_library.to_str()) | {"normalizer": {"type": "Prepend", "prepend": "x"}})
+    (tmp_path / "own.json").write_text(definition)
+    pieces = pieces_of(spark, ODD_TEXTS, tokenizer_path=str(tmp_path / "own.json"))
+    brute.check_packing(pieces, ids_of(Tokenizer.from_str(definition), ODD_TEXTS))
+
+
+def test_tasks_that_fail_midway_pack_each_token_once(spark, byte_library, texts):
+    docs = failing_once(documents(spark, enumerate(texts)))
+    brute.check_packing(piece_layout(pack_documents(docs)).collect(), ids_of(byte_library, texts))
