@@ -5,17 +5,21 @@ whatever further ones these have. Texts are processed whole, a null text counts
 stage without rows returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexloom.llm.inputs import documents, quality_labels
-from lexloom.llm.packing import pack_documents
+from lexloom.llm.packing import assemble_sequences, pack_documents
 from lexloom.llm.plans import piece_layout
 from lexloom.llm.quality_classifier import keep_high_quality, train_quality_model
 from lexloom.llm.quality_rules import keep_by_rules
 from lexloom.llm.simhash import drop_near_duplicates
 from lexloom.llm.substring_dedup import remove_repeated_spans
+from lexloom.runtime import folders
 from lexloom.runtime.scratch import new_folder
+from lexloom.runtime.session import build_session
 from lexloom.sources.parquet import store
 
 
@@ -69,8 +73,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is a Parquet table in the cluster's shared folder."""
-    docs = documents(spark, sf_dir)
+    """Apply all stages to the folder's documents.
+
+    Each result is a new Parquet table in the cluster's shared folder, which is removed once the next one is complete.
+    """
+    docs, previous = documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
+        folder = new_folder(spark, name)
+        docs = store(stage(spark, docs, sf_dir), folder)
+        if previous:
+            folders.remove(spark, previous)
+        previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.input)).write.parquet(args.output)
