@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.arrays import constant
+from lexloom.functions.ranges import range_number
 from lexloom.index.build import with_merged_lexicon, write_segments
 from lexloom.index.inversion import add_up_lexicons
 from lexloom.index.model import CollectionStats, Index, IndexSpec, require_compatible
@@ -89,7 +90,9 @@ def united_table(indexes: Sequence[StoredIndex], spec: IndexSpec, table: str) ->
 
     def scan(own_spec: IndexSpec, owners: dict[int, int], paths: list[str]) -> DataFrame:
         rows = _conform(read_folders(indexes[0].spark, paths, own_spec.schema(table)), spec, table)
-        return rows.withColumn("index_no", constant(owners, "map<string, int>")[F.col("segment").cast("string")])
+        numbers = sorted(owners)
+        in_order = constant([owners[number] for number in numbers], "array<int>")
+        return rows.withColumn("index_no", F.get(in_order, range_number(F.col("segment"), numbers[1:])))
 
     return _union(scan(*members) for members in scans)
 
