@@ -1,125 +1,99 @@
 """Link 64-bit fingerprints that differ in few bits, by an equality join on one-wildcard signatures.
 
 Cut into d // 2 + 1 segments, two fingerprints within distance d have a segment in which at most one
-bit differs. With that bit made a wildcard the segments are equal. So each fingerprint is indexed
-under 64 signatures, one per wildcard bit, and those that share a signature are verified.
+bit differs. With that bit made a wildcard the segments are equal. Fingerprints are first gathered
+by segment, so the wildcard variants are indexed and joined once per distinct segment. A signature
+then stands for at most two segments, and the join stops growing once all segments occur.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexloom.llm.hamming_blocks import LINKS, verify_blocks
 from lexloom.operators.joins import Lookup
+from lexloom.runtime.scratch import materialize
 from lexloom.runtime.session import shuffle_partitions
 
 BITS = 64
 
-# Up to this many fingerprints with one signature are joined row by row, more of them block by block.
-SMALL_BUCKET = 16
-
-# The fingerprints of one block, and how many of them are compared with as many others at a time.
+# The fingerprints that share a segment travel in blocks of about this many at most.
 BLOCK_SIZE = 16_384
-_TILE_SIZE = 2048
-
-Segments = list[tuple[int, int]]
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Links `high` > `low` that connect distinct `fingerprint` values just as all close pairs would.
+    """Distinct links `high` > `low` that connect distinct `fingerprint` values just as all close pairs would.
 
-    A crowded signature gives one link per member of each connected group in it, and not all pairs.
+    A crowded segment gives about one link per member of each connected group in it, and not all pairs.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    count = max(2, max_distance // 2 + 1)
-    segments = list(pairwise(BITS * bound // count for bound in range(count + 1)))
-    # Adaptive execution sizes partitions for the fingerprints, not for the 64 times as many signatures.
-    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
-    index = spread.select("fingerprint", F.explode(_signatures(F.col("fingerprint"), segments)).alias("signature"))
-    crowded = Lookup(index.groupBy("signature").count().where(F.col("count") > SMALL_BUCKET))
-    sparse, dense = (crowded.join(index, ["signature"], how, "fingerprint", crowded.table) for how in ("anti", "inner"))
-    return _join_rows(sparse, segments, max_distance).unionByName(_join_blocks(dense, max_distance, block_size))
-
-
-def _segment(bits: Column, start: int, stop: int) -> Column:
-    return F.shiftrightunsigned(bits, start).bitwiseAND((1 << stop - start) - 1)
-
-
-def _signatures(fingerprint: Column, segments: Segments) -> Column:
-    """For each bit, its segment with that bit cleared, followed by the bit's number."""
-    variants = []
-    for start, stop in segments:
-        value = _segment(fingerprint, start, stop)
-        variants += [value.bitwiseAND(~(1 << bit - start)) * BITS + bit for bit in range(start, stop)]
-    return F.array(*variants)
-
-
-def _first_shared_wildcard(difference: Column, segments: Segments) -> Column:
-    """The lowest wildcard bit whose signature two fingerprints share, given their exclusive or."""
-    choices = []
-    for start, stop in segments:
-        differing = _segment(difference, start, stop)
-        only_bit = start + F.bit_count(differing - 1)
-        choices.append(F.when(differing == 0, start).when(F.bit_count(differing) == 1, only_bit))
-    return F.coalesce(*choices)
-
-
-def _join_rows(index: DataFrame, segments: Segments, max_distance: int) -> DataFrame:
-    """The close pairs, each reported only under the first signature that it shares."""
-    highs, lows = (index.withColumnRenamed("fingerprint", side) for side in ("high", "low"))
-    difference = F.col("high").bitwiseXOR(F.col("low"))
-    close = (F.col("high") > F.col("low")) & (F.bit_count(difference) <= max_distance)
-    first = F.col("signature") % BITS == _first_shared_wildcard(difference, segments)
-    return highs.join(lows.hint("merge"), "signature").where(close & first).select("high", "low")
-
-
-def _join_blocks(index: DataFrame, max_distance: int, block_size: int) -> DataFrame:
-    """Deal each signature's fingerprints into blocks, and verify every two blocks in whichever task they meet."""
-    dealt = index.withColumn("n_blocks", F.ceil(F.col("count") / block_size))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
-    blocks = dealt.groupBy("signature", "n_blocks", "block").agg(F.collect_list("fingerprint").alias("members"))
-
-    def copies(own: str, partner: str, partners: Column) -> DataFrame:
-        members = F.col("members").alias(f"{own}_members")
-        return blocks.select("signature", F.col("block").alias(own), F.explode(partners).alias(partner), members)
-
-    rows = copies("row", "column", F.sequence("block", F.col("n_blocks") - 1))
-    columns = copies("column", "row", F.sequence(F.lit(0), "block"))
-    pairs = rows.join(columns.hint("merge"), ["signature", "row", "column"]).select("row_members", "column_members")
-    return pairs.mapInArrow(partial(_verify_blocks, max_distance=max_distance), "high long, low long")
-
-
-def _verify_blocks(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    def tiles(block: pa.ListScalar) -> list[np.ndarray]:
-        return np.split(np.sort(block.values.to_numpy()), range(_TILE_SIZE, len(block), _TILE_SIZE))
-
-    for batch in batches:
-        groups = [
-            group
-            for blocks in zip(*batch.columns)
-            for rows, columns in product(*map(tiles, blocks))
-            for group in _connected_groups(rows, columns, max_distance)
-        ]
-        if groups:
-            lows = np.repeat([group[0] for group in groups], [len(group) - 1 for group in groups])
-            yield pa.record_batch({"high": np.concatenate([group[1:] for group in groups]), "low": lows})
-
-
-def _connected_groups(rows: np.ndarray, columns: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """The sorted groups of fingerprints that close pairs of a row and a column connect, found breadth first."""
-    distance = np.bitwise_count((rows[:, None] ^ columns).view(np.uint64))
-    close = (distance > 0) & (distance <= max_distance)
-    new_rows, new_columns = close.any(axis=1), close.any(axis=0)
-    while new_rows.any():
-        frontier, members = [new_rows.argmax()], []
-        while len(frontier):
-            reached = np.flatnonzero(close[frontier].any(axis=0) & new_columns)
-            new_rows[frontier] = new_columns[reached] = False
-            members += [rows[frontier], columns[reached]]
-            frontier = np.flatnonzero(close[:, reached].any(axis=1) & new_rows)
-        yield np.unique(np.concatenate(members))
+    postings = fingerprints.select("fingerprint", F.inline(_segments(max(2, max_distance // 2 + 1))))
+    counted = postings.groupBy("segment", "width").count()
+    segments = materialize(counted.withColumn("n_blocks", F.ceil(F.col("count") / block_size)))
+    shared = segments.where(F.col("count") > 1).select("segment", "n_blocks", "segment", "n_blocks")
+    pairs = _block_pairs(_one_bit_apart(segments).union(shared), _blocks(postings, segments))
+    return pairs.mapInArrow(partial(verify_blocks, max_distance=max_distance), LINKS).distinct()
+
+
+def _segments(count: int) -> Column:
+    """Each `segment` of the fingerprint, as its bits followed by its number, with its `width`."""
+    cuts = []
+    for number, (start, stop) in enumerate(pairwise(BITS * bound // count for bound in range(count + 1))):
+        bits = F.shiftrightunsigned("fingerprint", start).bitwiseAND((1 << stop - start) - 1)
+        cuts.append(F.struct((bits * BITS + number).alias("segment"), F.lit(stop - start).alias("width")))
+    return F.array(*cuts)
+
+
+def _one_bit_apart(segments: DataFrame) -> DataFrame:
+    """Join segments on their signatures: the segment without one bit, followed by that wildcard's place.
+
+    The row segment has a 0 at the wildcard, and the column segment a 1.
+    """
+
+    def wildcard(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(BITS).cast("long"), place.cast("int"))
+
+    # Adaptive execution sizes partitions for the segments, not for some twenty times as many signatures.
+    spread = segments.repartition(shuffle_partitions(segments.sparkSession), "segment")
+    variants = spread.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+    hidden = F.col("segment").bitwiseAND(wildcard(F.col("place")))
+    signature = ((F.col("segment") - hidden) * BITS + F.col("place")).alias("signature")
+    zeros = variants.where(hidden == 0).select(signature, F.col("n_blocks").alias("row_blocks"))
+    ones = variants.where(hidden != 0).select(signature, F.col("n_blocks").alias("column_blocks"))
+    visible = F.expr(f"signature div {BITS}")
+    return zeros.join(ones.hint("merge"), "signature").select(
+        visible.alias("row_segment"),
+        "row_blocks",
+        (visible + wildcard(F.col("signature") % BITS)).alias("column_segment"),
+        "column_blocks",
+    )
+
+
+def _blocks(postings: DataFrame, segments: DataFrame) -> DataFrame:
+    """The fingerprints of each segment, dealt by their hashes into the `members` of its blocks."""
+    crowded = Lookup(segments.where(F.col("n_blocks") > 1).drop("width"))
+    sized = crowded.join(postings, ["segment"], "left", "fingerprint", crowded.table).fillna({"n_blocks": 1})
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
+    return dealt.groupBy("segment", "block", "n_blocks").agg(F.collect_list("fingerprint").alias("members"))
+
+
+def _block_pairs(segment_pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The members of every two blocks of paired segments.
+
+    A block meets its partners in as many lanes as its segment has blocks, which spreads a hot segment over tasks.
+    """
+
+    def numbers(count: str, first: Column = F.lit(0)) -> Column:
+        return F.explode(F.sequence(first, F.col(count) - 1))
+
+    first_column = F.when(F.col("row_segment") == F.col("column_segment"), F.col("row")).otherwise(0)
+    pairs = segment_pairs.withColumn("row", numbers("row_blocks"))
+    pairs = pairs.withColumn("column", numbers("column_blocks", first_column))
+    pairs = pairs.withColumn("lane", F.col("row") % F.col("column_blocks"))
+    row_key, column_key = ["row_segment", "row"], ["column_segment", "column", "lane"]
+    rows = blocks.select("segment", "block", "members").toDF(*row_key, "rows")
+    columns = blocks.select("segment", "block", numbers("n_blocks"), "members").toDF(*column_key, "columns")
+    return pairs.join(rows.hint("merge"), row_key).join(columns.hint("merge"), column_key).select("rows", "columns")

@@ -3,10 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lexloom.llm.components import component_roots
+from lexloom.llm.hamming_blocks import narrow_down
 from lexloom.llm.hamming_join import hamming_links
 from lexloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from lexloom.llm.skew import spread_join, with_group_minimum
@@ -42,7 +44,7 @@ def test_every_close_pair_is_found_once(spark, max_distance):
     assert sorted(links_of(spark, values, max_distance)) == sorted(expected)
 
 
-@pytest.mark.parametrize(("block_size", "changes"), [(5000, {}), (40, AS_IF_LARGE)])
+@pytest.mark.parametrize(("block_size", "changes"), [(5000, {}), (40, AS_IF_LARGE), (3, {})])
 def test_crowded_signatures_lose_no_link(spark, block_size, changes):
     rng = random.Random(5)
     cluster = {flipped(rng, 12345, rng.randint(0, 7)) for _ in range(500)}
@@ -58,6 +60,22 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
     assert len(set(links_of(spark, values, 4))) < math.comb(len(values), 2) / 50
 
 
+def test_a_full_block_is_narrowed_down_without_losing_a_close_pair():
+    rng = random.Random(8)
+    centres = [flipped(rng, 0, 32) for _ in range(8000)]
+    sharing_a_segment = np.unique(np.array([*centres, *(flipped(rng, centre, 5) for centre in centres)]) >> 21 << 21)
+
+    def close(rows, columns):
+        at_row, at_column = np.nonzero(np.bitwise_count((rows[:, None] ^ columns).view(np.uint64)) <= 4)
+        return zip(rows[at_row].tolist(), columns[at_column].tolist())
+
+    tiles = list(narrow_down(sharing_a_segment, sharing_a_segment, 4))
+    expected = {pair for rows in np.array_split(sharing_a_segment, 50) for pair in close(rows, sharing_a_segment)}
+    assert len(expected) > 1.5 * len(sharing_a_segment)
+    assert {pair for tile in tiles for pair in close(*tile)} == expected
+    assert sum(len(rows) * len(columns) for rows, columns in tiles) < len(sharing_a_segment) ** 2 / 50
+
+
 def test_components_of_chains_hubs_and_random_links(spark):
     rng = random.Random(6)
     links = [(node + 1, node) for node in range(200)] + [(999, node) for node in range(500, 700)]
