@@ -26,7 +26,7 @@ def safe_cuts(definition: str) -> np.ndarray:
     letter. Of any other tokenizer nothing is assumed, so that it is given whole texts.
     """
     settings, cuts = json.loads(definition), np.zeros((256, 256), bool)
-    if _is_plain_byte_level(settings):
+    if is_plain_byte_level(settings):
         ends_of_spaces = [character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]
         cuts[:, list(b" \n")] = True
         cuts[ends_of_spaces] = False
@@ -36,7 +36,7 @@ def safe_cuts(definition: str) -> np.ndarray:
     return cuts
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
+def is_plain_byte_level(settings: dict) -> bool:
     """Whether the tokenizer splits by the byte-level pattern, and its tokens spell out the text byte for byte."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex") or model.get("type") != "BPE":

@@ -75,12 +75,14 @@ def normalized(texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
     return cut_bytes(np.insert(data, offsets[:-1][filled], ord(" ")), offsets + np.r_[0, np.cumsum(filled)])
 
 
-def merge_pairs(text: str, ranks: dict[str, int]) -> tuple[int, list[int]]:
+def merge_pairs(text: str, ranks: dict[str, int], seams: dict[str, int] | None = None) -> tuple[int, list[int]]:
     """Merge the adjacent symbols of lowest rank, the leftmost first, until no two of them form a piece.
 
     The symbols start as characters and are a doubly linked list over their first positions. The
     agenda of adjacent pairs is a heap, from which outdated pairs are dropped as they come up, so even
     a text without any space takes O(n log n). Returns the number of merges and the forward links.
+
+    With `seams`, a piece is formed only from a left symbol of the length given there.
     """
     n, rank_of, merges = len(text), ranks.get, 0
     after, before = list(range(1, n + 2)), list(range(-1, n))
@@ -89,7 +91,7 @@ def merge_pairs(text: str, ranks: dict[str, int]) -> tuple[int, list[int]]:
     while agenda:
         _, left, end = heappop(agenda)
         right = after[left]
-        if after[right] != end:
+        if after[right] != end or (seams and seams[text[left:end]] != right - left):
             continue
         # The absorbed symbol now points at the end of the text, so no pair starts at it any more.
         after[left], after[right], before[end] = end, n, left

@@ -1,30 +1,39 @@
-"""Count the tokens of each text under a merge-type SentencePiece vocabulary, without producing any."""
+"""Count the tokens of each text under a byte-pair vocabulary, without producing any."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lexloom.llm.batches import ChunkFunction, map_chunks, text_bytes
 from lexloom.llm.columns import text_or_empty
 from lexloom.llm.fragments import FragmentCache
+from lexloom.llm.merge_list import MergeList
 from lexloom.llm.piece_model import DEFAULT_MODEL, PieceModel, merge_pairs, normalized
 
 
 def count_tokens(docs: DataFrame, model_path: str = DEFAULT_MODEL) -> DataFrame:
     """Add `n_bytes` of UTF-8 and `n_tokens`, without begin and end ids; both are 0 for a null or empty text.
 
-    The names of special tokens count as ordinary text, and of equal ranks the leftmost pair merges first.
+    A path that ends in .json is a byte-level vocabulary of `tokenizers`, where the name of a special token is
+    one token. Any other is a SentencePiece model, where it is ordinary text. Of equal ranks the leftmost pair
+    merges first. Nothing is shuffled, and an empty table stays empty.
     Every row, repeated or not, keeps its other columns; an input column with an output's name is replaced.
     """
-    n_tokens = map_chunks(text_bytes(), pa.int64(), partial(token_counter, PieceModel.load(model_path)))
+    if model_path.endswith(".json"):
+        prepare = partial(byte_token_counter, MergeList.load(model_path))
+    else:
+        prepare = partial(token_counter, PieceModel.load(model_path))
+    n_tokens = map_chunks(text_bytes(), pa.int64(), prepare)
     return docs.withColumns({"n_bytes": F.octet_length(text_or_empty()).cast("long"), "n_tokens": n_tokens})
 
 
 def token_counter(model: PieceModel) -> ChunkFunction:
-    """A function from texts to their numbers of tokens: initial symbols less merges."""
+    """A function from texts to their numbers of SentencePiece tokens: initial symbols less merges."""
     characters = frozenset(piece for piece in model.ranks if len(piece) == 1)
 
     def initial_symbols(fragment: str) -> int:
@@ -33,13 +42,28 @@ def token_counter(model: PieceModel) -> ChunkFunction:
             return len(fragment)
         return sum(1 if character in characters else len(character.encode()) for character in fragment)
 
-    def count_fragments(fragments: list[str]) -> list[int]:
-        return [initial_symbols(fragment) - merge_pairs(fragment, model.ranks)[0] for fragment in fragments]
+    count = _summed(lambda fragment: initial_symbols(fragment) - merge_pairs(fragment, model.ranks)[0], model.cuts)
+    return lambda texts: count(normalized(texts))
 
-    cache = FragmentCache(model.cuts, count_fragments, pa.int64())
+
+def byte_token_counter(model: MergeList) -> ChunkFunction:
+    """The same for a byte-level vocabulary, whose initial symbols are the bytes of each word."""
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+    def count_fragment(fragment: str) -> int:
+        between_added = model.added.split(fragment)
+        words = [word for part in between_added for word, _ in split(part)]
+        merges = sum(merge_pairs(word, model.ranks, model.seams)[0] for word in words)
+        return len(between_added) - 1 + sum(map(len, words)) - merges
+
+    return _summed(count_fragment, model.cuts)
+
+
+def _summed(count_fragment: Callable[[str], int], cuts: np.ndarray) -> ChunkFunction:
+    cache = FragmentCache(cuts, partial(map, count_fragment), pa.int64())
 
     def count(texts: pa.LargeBinaryArray) -> pa.Array:
-        counts, offsets = cache(normalized(texts))
+        counts, offsets = cache(texts)
         return pa.array(np.diff(np.r_[0, np.cumsum(counts.to_numpy())][offsets]))
 
     return count
