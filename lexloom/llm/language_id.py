@@ -6,6 +6,7 @@ one, estimates the cross entropy. The language with the lowest wins.
 """
 
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase
@@ -29,8 +30,9 @@ EXCERPT_CHARS = 256
 # Bounds the model, which every task holds, at about half a megabyte per language.
 MAX_LANGUAGES = 256
 
-# Texts are parsed in stretches of this many bytes, side by side. A new phrase starts with each, in every language.
+# Texts are parsed in stretches of this many bytes, side by side, each after a run-up through the bytes before it.
 STRETCH_BYTES = 256
+_RUN_UP_BYTES = 64
 
 _SPACE, _PADDING = ord(" "), 0
 _AUTOMATON = "lang string, n_bytes long, moves binary"
@@ -52,13 +54,22 @@ class Language:
         """A position in the reference and a length. This offsets the longer matches that a longer reference offers."""
         return math.log2(self.n_bytes * STRETCH_BYTES)
 
-    def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of greedy phrases in each column of bytes."""
+    def count_phrases(self, stretches: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many greedy phrases start in each column of bytes, which may continue the text of the one before.
+
+        Greedy parses from different places soon fall into step, so the run-up nearly always finds the state
+        in which a stretch is entered. The other stretches are parsed again in order, which makes the counts exact.
+        """
         steps, column_of = self._steps()
-        step, counts = np.zeros((2, stretches.shape[1]), np.int32)
-        for symbols in stretches:
-            step = steps.take((step >> 1) + column_of.take(symbols))
-            counts += step & 1
+        columns = column_of.take(stretches)
+        after_run_up, _ = _parse(steps, columns[-_RUN_UP_BYTES:], 0)
+        entries = np.where(continues, np.roll(after_run_up, 1), 0)
+        exits, counts = _parse(steps, columns, entries)
+        for at in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while at < len(continues) and continues[at] and entries[at] != exits[at - 1]:
+                entries[at] = exits[at - 1]
+                exits[at], counts[at] = _parse(memoryview(steps), columns[:, at].tolist(), int(entries[at]))
+                at += 1
         return counts
 
     def _steps(self) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +90,15 @@ class Language:
         return steps, column_of
 
 
+def _parse(steps: Sequence[int], columns: Iterable, state: int | np.ndarray) -> tuple:
+    """The last state and the number of phrases begun, for one stretch or for arrays of them."""
+    count = 0
+    for column in columns:
+        step = steps[state + column]
+        state, count = step >> 1, count + (step & 1)
+    return state, count
+
+
 def train_languages(
     docs: DataFrame,
     sample_docs: int = SAMPLE_DOCS,
@@ -127,7 +147,9 @@ def count_phrases(texts: pa.Array, languages: list[Language]) -> np.ndarray:
     padded = np.full(first[-1] * STRETCH_BYTES, _PADDING, np.uint8)
     padded[np.arange(len(data)) + np.repeat(first[:-1] * STRETCH_BYTES - offsets[:-1], lengths)] = data
     stretches = padded.reshape(-1, STRETCH_BYTES).T.copy()
-    return np.array([np.diff(np.r_[0, np.cumsum(language.count_phrases(stretches))][first]) for language in languages])
+    continues = ~np.isin(np.arange(first[-1]), first)
+    counts = (language.count_phrases(stretches, continues) for language in languages)
+    return np.array([np.diff(np.r_[0, np.cumsum(by_stretch)][first]) for by_stretch in counts])
 
 
 def _predict(texts: pa.LargeBinaryArray, languages: list[Language]) -> pa.StructArray:

@@ -42,8 +42,10 @@ def test_phrase_counts_equal_those_of_a_plain_search(spark):
     reference = prose(rng, 300, "bb")
     languages = train_languages(documents(spark, [(0, reference, "bb")]), excerpt_chars=len(reference))
     texts = [prose(rng, 3**size, lang) for size in range(6) for lang in SYLLABLES] + ODD_TEXTS[1:9] + [reference]
-    stretches = [re.findall(b"(?s).{1,%d}" % STRETCH_BYTES, letters(text)) for text in texts]
-    expected = [sum(brute.count_phrases(stretch, letters(reference)) for stretch in own) for own in stretches]
+    # In a periodic text, parses from different places may never fall into step.
+    texts += [reference[start : start + size] * STRETCH_BYTES for start in range(12) for size in (1, 2, 7)]
+    texts += [reference * 3, reference[100:]]
+    expected = [brute.count_phrases(letters(text), letters(reference)) for text in texts]
     assert count_phrases(pa.array(texts), languages).tolist() == [expected]
 
 
