@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Like `qualified` for a path that exists, but followed through a mount table to where it really lies."""
+    system, location = _resolve(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under `path`, and their bytes."""
     system, location = _resolve(spark, path)
@@ -59,3 +65,9 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder. Only the run that made the folder may call this."""
     system, location = _resolve(spark, path)
     system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder deleted when the application ends. Only the run that made the folder may call this."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)

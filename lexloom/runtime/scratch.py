@@ -60,6 +60,20 @@ def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *totals)), observation.get
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but into a Parquet table that is removed when the application ends.
+
+    This is for data of corpus size. Unlike a checkpoint it is compressed, and a reader skips what it filters out.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        folders.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame, *totals: Column) -> Iterator[tuple[DataFrame, dict]]:
     """Like `materialize_with_totals`, but into a Parquet table that is removed when the block ends.

@@ -55,10 +55,11 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
     """Every file under `folder`: its relative `file_path`, its full `location` and `n_bytes`.
 
     The top levels are opened one at a time, and the subtrees below them are walked in parallel.
+    A viewfs folder has to lie within one mount, and its files are located in the mounted file system.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(folder)
-    root = folders.qualified(spark, folder).rstrip("/")
+    root = folders.resolved(spark, folder).rstrip("/")
     entries = spark.range(1, numPartitions=1).select(F.lit(root), F.lit(None).cast("long")).toDF(*_ENTRY.names)
     for _ in range(_FAN_OUT_LEVELS if recursive else 0):
         entries = flat_map(entries, partial(_open_folder, recursive=False), _ENTRY)

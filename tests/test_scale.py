@@ -25,7 +25,7 @@ from lexloom.operators.ordering import number_rows, number_within, running_total
 from lexloom.operators.queries import prepare_queries
 from lexloom.operators.search import score_documents, search
 from lexloom.plans.matching import match_all_terms, match_phrases, search_structured
-from lexloom.runtime.scratch import new_folder, shared_folder
+from lexloom.runtime.scratch import materialize_as_table, new_folder, shared_folder
 from lexloom.sources.items import once_each
 from tests.brute.verify import assert_same_rows, rows_of, verify
 from tests.support import FRUIT_SCHEMA, FRUIT_SPEC, fruit, local_table, physical_plan, queries_of, settings, sorted_rows
@@ -149,6 +149,12 @@ def test_a_stored_index_reads_little_more_than_the_wanted_postings(spark, finely
         assert sorted_rows(pruned) == sorted_rows(wanted.join(finely_stored.postings, ["term"], "left_semi"))
 
 
+def test_a_reader_of_a_materialized_table_skips_what_it_filters_out(spark):
+    table = materialize_as_table(spark.range(200_000).selectExpr("id", "if(id < 199990, 1, null) AS finished"))
+    assert table.count() == 200_000
+    assert 10 <= rows_scanned(table.where("finished IS NULL")) <= 20_000
+
+
 def test_a_run_too_large_to_list_or_broadcast_still_skips_most_documents(spark, finely_stored):
     with settings(spark, {BROADCAST_SETTING: "0"}):
         hits = Lookup(spark.range(40_000).where("id % 10000 < 2600").toDF("doc_id"))

@@ -25,7 +25,7 @@ from lexloom.plans import inputs
 from lexloom.plans.documents import SELECTED_TAGS
 from lexloom.sources import pages, thrift, xml_files
 from lexloom.sources.chunks import ITEM_LAYOUT, summarise_records
-from lexloom.sources.files import UNPACK_ERRORS, unpacked_blocks
+from lexloom.sources.files import UNPACK_ERRORS, list_files, unpacked_blocks
 from lexloom.sources.items import META_WIDTHS
 from lexloom.sources.xml_files import XmlLayout, read_records
 from tests.brute import text
@@ -55,6 +55,14 @@ def test_chunk_files_are_decoded_up_to_their_damage(spark, tmp_path, folder, odd
     assert damaged == ["b/bad-type.sc", "b/c/d/cut-record.sc.xz", "b/cut-archive.sc.xz", "b/error-page.sc.xz"]
 
 
+def test_files_are_read_through_a_mount_table(spark, tmp_path, folder, odd):
+    root = write_files(tmp_path / "in", odd["chunk_files"])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archive.link./crawl", f"file://{root}")
+    assert sorted_rows(list_files(spark, "viewfs://archive/crawl/b")) == sorted_rows(list_files(spark, f"{root}/b"))
+    items = ingest.convert_chunk_files(spark, "viewfs://archive/crawl", folder)
+    verify("read_chunk_files", rows_of(summarise_records(items).toArrow()), odd)
+
+
 def test_listed_chunk_files_are_indexed_and_the_rest_is_reported(spark, tmp_path, folder, odd, odd_dir):
     root = write_files(tmp_path / "in", odd["chunk_files"])
     analyzer = inputs.stopping(spark, odd_dir, indexing.ITEM_ANALYSIS)
