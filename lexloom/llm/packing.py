@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lexloom.llm.batches import DocumentChunks, as_list, map_documents
 from lexloom.llm.byte_bpe import DEFAULT_TOKENIZER, safe_cuts, text_encoder
 from lexloom.llm.fragments import TOKEN_ID, pack_ids, read_tokenizer_file
-from lexloom.runtime.scratch import materialize
+from lexloom.runtime.scratch import materialize_as_table
 
 CAPACITY = 2048
 END_ID = 1
@@ -81,8 +81,9 @@ def pack_documents(
         return _placed(_harmonic(pieces_of(chunks), capacity))
 
     filled, task = map_documents(docs, fill, _PLACED), F.spark_partition_id().cast("long")
-    # The checkpoint fixes the sequences, so that a lost executor cannot change them between their two readers.
-    filled = materialize(filled.withColumn("sequence_id", 2 * task * _NUMBERS_PER_TASK + F.col("sequence_id")))
+    numbered = filled.withColumn("sequence_id", 2 * task * _NUMBERS_PER_TASK + F.col("sequence_id"))
+    # The table fixes the sequences, so that a lost executor cannot change them between their two readers.
+    filled = materialize_as_table(numbered)
     unfinished = F.col("size_class").isNull()
     return filled.where(~unfinished).unionByName(_finish_pools(filled.where(unfinished), capacity))
 
