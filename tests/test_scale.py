@@ -18,6 +18,7 @@ from lexloom.jobs.indexing import index_table, tokenize_table
 from lexloom.models.classic import bm25
 from lexloom.operators import matching, pruning
 from lexloom.operators.bloom import CAPACITY, BloomFilter
+from lexloom.operators.feedback import feedback_terms
 from lexloom.operators.joins import BROADCAST_SETTING, Lookup
 from lexloom.operators.long_queries import score_contenders, search_long_queries
 from lexloom.operators.metadata import renumber
@@ -129,7 +130,7 @@ def finely_stored(spark, tmp_path_factory):
     """An index in small row groups and pages, of documents that arrive in no order."""
     tokens = "transform(sequence(1, 5), i -> concat('t', hash(id, i) % 1500)) AS tokens"
     documents = spark.range(40_000).repartition(4).selectExpr("id AS doc_id", "hex(id) AS docno", tokens)
-    spec = IndexSpec(positions=Positions(), meta=["docno"])
+    spec = IndexSpec(positions=Positions(), meta=["docno"], direct=True)
     with settings(spark, {"parquet.block.size": "20000", "parquet.page.size": "1000"}):
         return build_index(documents, spec, str(tmp_path_factory.mktemp("fine"))).open()
 
@@ -149,6 +150,20 @@ def test_a_stored_index_reads_little_more_than_the_wanted_postings(spark, finely
         assert sorted_rows(pruned) == sorted_rows(wanted.join(finely_stored.postings, ["term"], "left_semi"))
 
 
+def test_feedback_reads_few_term_vectors_beyond_those_of_its_documents(spark, finely_stored, monkeypatch):
+    scans, prune = {}, Lookup.prune
+
+    def recording(lookup, stored, key):
+        scans[key] = prune(lookup, stored, key)
+        return scans[key]
+
+    monkeypatch.setattr(Lookup, "prune", recording)
+    chosen = local_table(spark, [("t7", doc_id) for doc_id in (5, 17_000, 39_000)], "qid string, doc_id long")
+    terms = feedback_terms(finely_stored, queries_of(spark, "t7"), chosen)
+    assert sum(row.x for row in terms.collect()) == 15
+    assert 3 <= rows_scanned(scans["doc_id"]) < finely_stored.stats.n_docs / 20
+
+
 def test_a_reader_of_a_materialized_table_skips_what_it_filters_out(spark):
     table = materialize_as_table(spark.range(200_000).selectExpr("id", "if(id < 199990, 1, null) AS finished"))
     assert table.count() == 200_000
