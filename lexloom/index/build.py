@@ -32,13 +32,17 @@ REJECTS = "rejects"
 # Each segment has folders of its own. More segments than this are written in several turns, under one commit.
 SEGMENTS_PER_WRITE = 2000
 
-# A task writes at least the first number of rows, and at most the second until there are too many to sample bounds for.
-_ROWS_PER_TASK = (20_000, 20_000_000)
+# A task writes at least these rows, and sorts at most these bytes until there are too many tasks to sample bounds for.
+_MIN_ROWS_PER_TASK = 20_000
+_SORT_BYTES_PER_TASK = 192 << 20
 _MAX_TASKS = 100_000
 
 # A rough ratio by which a lexicon is sized before it has been counted.
 _POSTINGS_PER_TERM = 40
 
+# Roughly what a row takes while it is sorted, and what a count, a list of positions and a metadata value add to it.
+_ROW_BYTES, _COUNT_BYTES, _LIST_BYTES, _META_BYTES = 96, 8, 32, 256
+
 _SORT_KEYS = {"postings": ["term", "doc_id"], "lexicon": ["term"], "documents": ["doc_id"], "direct": ["doc_id"]}
 
 SegmentStats = Mapping[int, CollectionStats]
@@ -151,8 +155,7 @@ def write_table(
     order = [*subfolders, *_SORT_KEYS[table]]
     if is_split or shuffle:
         whole = sum(stats.values(), CollectionStats())
-        n_rows = {"documents": whole.n_docs, "lexicon": whole.n_postings // _POSTINGS_PER_TERM}
-        n_tasks = _task_count(index, n_rows.get(table, whole.n_postings), len(segments))
+        n_tasks = task_count(index, table, whole, len(segments))
         if n_tasks == 1:
             rows = rows.coalesce(1)
         elif table == "postings":
@@ -176,11 +179,23 @@ def _parquet_options(key: str) -> dict[str, str]:
     }
 
 
-def _task_count(index: StoredIndex, n_rows: int, n_segments: int) -> int:
-    """Sized by the data, so that a micro-batch and a whole corpus both get files of a sensible size."""
-    fewest_rows, most_rows = _ROWS_PER_TASK
-    worthwhile = min(index.spark.sparkContext.defaultParallelism, max(n_segments, n_rows // fewest_rows))
-    return max(worthwhile, min(_MAX_TASKS, math.ceil(n_rows / most_rows)))
+def task_count(index: StoredIndex, table: str, stats: CollectionStats, n_segments: int = 1) -> int:
+    """Sized by the data, so that a micro-batch gets few files and a whole corpus is sorted without spilling."""
+    n_rows = {"documents": stats.n_docs, "lexicon": stats.n_postings // _POSTINGS_PER_TERM}.get(table, stats.n_postings)
+    worthwhile = min(index.spark.sparkContext.defaultParallelism, max(n_segments, n_rows // _MIN_ROWS_PER_TASK))
+    needed = math.ceil(_sort_bytes(index.spec, table, n_rows, stats.n_tokens) / _SORT_BYTES_PER_TASK)
+    return max(worthwhile, min(_MAX_TASKS, needed))
+
+
+def _sort_bytes(spec: IndexSpec, table: str, n_rows: int, n_tokens: int) -> int:
+    # A posting has two structs of counts by field, each with an offset and a header.
+    n_counts = 2 * (len(spec.fields) + 2) if spec.fields else 0
+    n_bytes = n_rows * (_ROW_BYTES + n_counts * _COUNT_BYTES)
+    if table == "documents":
+        return n_bytes + n_rows * len(spec.meta) * _META_BYTES
+    if spec.positions and table != "lexicon":
+        return n_bytes + n_rows * _LIST_BYTES + n_tokens * _COUNT_BYTES // 2
+    return n_bytes
 
 
 def with_merged_lexicon(index: StoredIndex, entries: DataFrame | None = None) -> StoredIndex:
