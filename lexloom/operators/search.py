@@ -4,6 +4,7 @@ Query terms are matched against the postings where these lie. The scored matches
 query and document, so a frequent term makes no task larger than the others.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,9 @@ from lexloom.runtime.scratch import materialize
 
 DEFAULT_MODEL = pl2
 
+# A task keeps a sum in memory for each of its pairs of query and document.
+_PAIRS_PER_TASK = (20_000, 1_000_000)
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -50,18 +54,37 @@ def sum_of_values(value: Column) -> Column:
     return or_zero(F.sum(F.nanvl(value.cast("double"), F.lit(0.0))))
 
 
-def score_matches(index: Index, matches: DataFrame, models: Mapping[str, Model], *extra: Column) -> DataFrame:
-    """One row per query and document with a score column for each model, and any `extra` aggregates."""
+def scoring_tasks(index: Index, terms: DataFrame) -> int:
+    """How many tasks should share the pairs of query and document that the resolved `terms` can match."""
+    by_query = terms.groupBy("qid").agg(F.least(F.sum("df"), F.lit(index.stats.n_docs)).alias("pairs"))
+    n_pairs, (fewest, most) = int(by_query.agg(F.sum("pairs")).first()[0] or 0), _PAIRS_PER_TASK
+    worthwhile = min(terms.sparkSession.sparkContext.defaultParallelism, n_pairs // fewest)
+    return max(2, worthwhile, math.ceil(n_pairs / most))
+
+
+def score_matches(
+    index: Index, matches: DataFrame, models: Mapping[str, Model], *extra: Column, n_tasks: int | None = None
+) -> DataFrame:
+    """One row per query and document with a score column for each model, and any `extra` aggregates.
+
+    With `n_tasks`, the matches are dealt out to that many tasks before any of them are added up.
+    """
     evidence = Evidence.of(index)
-    scores = [sum_of_values(model(evidence)).alias(name) for name, model in models.items()]
-    return matches.groupBy("qid", "doc_id").agg(*scores, *extra)
+    values = {f"_value{i}": model(evidence) for i, model in enumerate(models.values())}
+    valued = matches.select("*", *(value.alias(name) for name, value in values.items()))
+    scores = [sum_of_values(F.col(value)).alias(name) for name, value in zip(models, values)]
+    dealt = valued.repartition(n_tasks, "qid", "doc_id") if n_tasks else valued
+    return dealt.groupBy("qid", "doc_id").agg(*scores, *extra)
 
 
 def score_documents(
     index: Index, queries: DataFrame, models: Mapping[str, Model], *extra: Column, skip_frequent: bool = True
 ) -> DataFrame:
     """`score_matches` for every document that holds a term of the query, uncut and unranked."""
-    return score_matches(index, matching_postings(index, resolve_terms(index, queries, skip_frequent)), models, *extra)
+    terms = Lookup(resolve_terms(index, queries, skip_frequent)).table
+    # Stored postings lie by term, so the task that reads a frequent one would hold a sum for each of its matches.
+    n_tasks = scoring_tasks(index, terms) if index.is_stored else None
+    return score_matches(index, matching_postings(index, terms), models, *extra, n_tasks=n_tasks)
 
 
 def search(
