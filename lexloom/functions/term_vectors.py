@@ -2,10 +2,10 @@
 
 This is the map-side combine of indexing. Exploding tokens and grouping them by document and term
 gives the same rows, but needs a shuffle of the whole corpus and a sort-based aggregate for the
-positions. Here one vectorised sort per Arrow batch does it.
+positions. Here one vectorised sort per run of documents does it.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Counting takes over a hundred bytes of working arrays per token, so this bounds the memory of a worker.
+_TOKENS_PER_RUN = 200_000
+
 
 @dataclass(frozen=True)
 class Positions:
@@ -76,13 +79,26 @@ def count_terms(
     """
 
     def count_batch(*columns: pa.Array) -> pa.Array:
-        return _count(columns[0], columns[1] if fields else None, fields, positions, leading, rewrite)
+        counted = [
+            _count(columns[0][run], columns[1][run] if fields else None, fields, positions, leading, rewrite)
+            for run in _runs(columns[0])
+        ]
+        return pa.concat_arrays(counted)
 
     # Declared non-deterministic so that a filter on the counts is not pushed down as a second evaluation.
     count = F.arrow_udf(count_batch, counts_type(fields, positions is not None)).asNondeterministic()
     return count(terms, field_masks) if fields else count(terms)
 
 
+def _runs(terms: pa.Array) -> Iterator[slice]:
+    """Runs of documents with at most `_TOKENS_PER_RUN` tokens in all; a longer document is a run of its own."""
+    offsets, start = terms.offsets.to_numpy().astype(np.int64), 0
+    while start < len(terms):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _TOKENS_PER_RUN, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def _count(terms, field_masks, fields, positions, leading, rewrite) -> pa.StructArray:
     flat = rewrite(terms.flatten()) if rewrite else terms.flatten()
     vocabulary = pc.unique(flat).drop_null().sort()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexloom.functions.arrays import or_empty
 from lexloom.functions.numeric import or_zero
 from lexloom.index.model import IndexSpec
+from lexloom.runtime.session import limit_arrow_batches
 
 
 def _present(table: DataFrame, *columns: str) -> list[str]:
@@ -31,6 +32,7 @@ def sum_by_field(column: str, fields: Sequence[str], name: str) -> list[Column]:
 
 def term_vectors(documents: DataFrame, spec: IndexSpec) -> DataFrame:
     """Analyse and count every tokenised document; only a stop table takes a shuffle."""
+    limit_arrow_batches(documents.sparkSession)
     documents = spec.analyzer.screen(documents, "doc_id")
     counts = spec.analyzer.count(
         or_empty(F.col("tokens")),
