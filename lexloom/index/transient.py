@@ -12,6 +12,9 @@ from lexloom.index.model import CollectionStats, Index, IndexSpec
 from lexloom.operators.joins import Lookup
 from lexloom.runtime.scratch import materialize, materialize_with_totals
 
+# More query terms than this match much of every text, and an aggregate would hold all of a task's postings.
+_MAX_AGGREGATED_TERMS = 2000
+
 
 def transient_index(documents: DataFrame, spec: IndexSpec) -> Index:
     """A complete index, direct index included."""
@@ -39,7 +42,7 @@ def index_for_terms(documents: DataFrame, spec: IndexSpec, terms: DataFrame) ->
     wanted = Lookup(terms)
     by_delimiters = spec.positions and spec.positions.delimiters
     if wanted.is_small and not (spec.meta or spec.skip_empty or spec.leading_terms is not None or by_delimiters):
-        stats, postings, described = _count_wanted(spec.analyzer.screen(documents, "doc_id"), spec, wanted)
+        stats, postings, described = _count_wanted(documents, spec, wanted)
     else:
         vectors, stats = _counted_vectors(documents, spec)
         postings, described = materialize(wanted.join(invert(vectors), ["term"], "left_semi")), vectors
@@ -57,18 +60,26 @@ def _counted_vectors(documents: DataFrame, spec: IndexSpec) -> tuple[DataFrame,
 
 
 def _count_wanted(documents: DataFrame, spec: IndexSpec, terms: Lookup) -> tuple[CollectionStats, DataFrame, DataFrame]:
-    """The totals, the postings of `terms` and the documents, counted in the JVM."""
+    """The totals, the postings of `terms` and the documents. Few terms are counted in the JVM."""
     lengths = ["dl", "field_len"] if spec.fields else ["dl"]
     # Each document's first token is kept as well, without its term, so that every document is counted.
     opens_document = or_zero(F.col("ord")) == 0
     term = F.when(F.col("term").isin(F.broadcast(terms.table.select("term"))), F.col("term"))
-    counted = (
-        _occurrences(documents, spec)
-        .withColumn("term", term)
-        .where(F.col("term").isNotNull() | opens_document)
-        .groupBy("doc_id", *lengths, "term")
-        .agg(F.some(opens_document).alias("opens_document"), *_posting_aggregates(spec))
-    )
+
+    def only_wanted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", term).where(F.col("term").isNotNull() | opens_document)
+
+    if terms.n_rows > _MAX_AGGREGATED_TERMS:
+        vectors = term_vectors(documents, spec)
+        entries = vectors.select("doc_id", *lengths, F.posexplode_outer("vector").alias("ord", "entry"))
+        counted = only_wanted(entries.select("*", "entry.*")).withColumn("opens_document", opens_document)
+        counted = counted.drop("ord", "entry")
+    else:
+        counted = (
+            only_wanted(_occurrences(spec.analyzer.screen(documents, "doc_id"), spec))
+            .groupBy("doc_id", *lengths, "term")
+            .agg(F.some(opens_document).alias("opens_document"), *_posting_aggregates(spec))
+        )
     is_document = F.col("opens_document")
     counted, totals = materialize_with_totals(
         counted.withColumn("n_terms", F.lit(None).cast("long")), *CollectionStats.aggregates(spec.fields, is_document)

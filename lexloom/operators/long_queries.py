@@ -16,7 +16,7 @@ from lexloom.index.model import Index
 from lexloom.models.evidence import Model
 from lexloom.operators.joins import Lookup
 from lexloom.operators.ordering import DEFAULT_DEPTH, rank_scores
-from lexloom.operators.search import resolve_terms, score_matches
+from lexloom.operators.search import resolve_terms, score_matches, scoring_tasks
 from lexloom.runtime.session import shuffle_partitions
 
 # More than rounding and the order of a sum can move a score.
@@ -35,15 +35,16 @@ def score_contenders(index: Index, queries: DataFrame, model: Model, k: int) ->
     """
     terms = Lookup(resolve_terms(index, queries))
     postings = index.fetch("postings", terms.reduced(lambda rows: rows.select("term").distinct()))
+    n_tasks = scoring_tasks(index, terms.table)
 
-    def scores(some: DataFrame) -> DataFrame:
+    def scores(some: DataFrame, one_in: int = 1) -> DataFrame:
         # A fixed number of partitions, as adaptive execution cannot foresee how many queries each posting meets.
-        gathered = some.repartition(shuffle_partitions(queries.sparkSession), "doc_id")
+        gathered = some.repartition(max(shuffle_partitions(queries.sparkSession), n_tasks // one_in), "doc_id")
         matches = replace(index, postings=gathered, is_stored=False).fetch("postings", terms)
         return score_matches(index, matches, {"score": model})
 
     one_in = max(1, math.isqrt(index.stats.n_docs // k))
-    sampled = rank_scores(scores(postings.where(F.xxhash64("doc_id") % one_in == 0)), k)
+    sampled = rank_scores(scores(postings.where(F.xxhash64("doc_id") % one_in == 0), one_in), k)
     floors = Lookup(sampled.where(F.col("rank") == k - 1).select("qid", (F.col("score") - _MARGIN).alias("floor")))
     reaches_floor = F.col("floor").isNull() | (F.col("score") >= F.col("floor"))
     return floors.join(scores(postings), ["qid"], "left").where(reaches_floor).drop("floor")
