@@ -141,7 +141,7 @@ def write_table(
     """Write one sorted table for the segments in `stats`, and return the new folder of each that has rows in it.
 
     Each file holds one range of keys, so that a lookup can skip the others.
-    `shuffle` can be turned off for postings that already lie in ranges of terms.
+    `shuffle` can be turned off for rows that already lie in such ranges.
     """
     by_term = table in ("postings", "lexicon")
     segments = [number for number, totals in stats.items() if totals.n_postings or not by_term]

@@ -5,7 +5,7 @@ fields, and the spec's metadata columns. It may also name its `segment`. A row w
 no document: it only travels along, with its `detail`, to be stored in the index's reject table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +53,19 @@ def _as_indexed(vectors: DataFrame, spec: IndexSpec) -> DataFrame:
     return vectors.where((F.col("dl") > 0) | is_reject)
 
 
-def vectors_from_counts(documents: DataFrame, counts: DataFrame, spec: IndexSpec) -> DataFrame:
+def vectors_from_counts(
+    documents: DataFrame,
+    counts: DataFrame,
+    spec: IndexSpec,
+    gather: Callable[[DataFrame], DataFrame] = lambda rows: rows.repartition("doc_id"),
+) -> DataFrame:
     """Term vectors for `documents` from rows of doc_id, term, tf and optionally field_tf and positions.
 
     This transposes postings, and also takes documents that were counted elsewhere. Counts without
     fields go to the index's last field, and counts without positions match no phrase. Counts for a
     doc_id that `documents` lacks fail the job.
+
+    `gather` partitions rows by doc_id. It comes first, as partial vectors would cost a sort and be no smaller.
     """
     if spec.fields and "field_tf" not in counts.columns:
         shares = [(F.col("tf") if name == spec.fields[-1] else F.lit(0)).alias(name) for name in spec.fields]
@@ -72,6 +79,7 @@ def vectors_from_counts(documents: DataFrame, counts: DataFrame, spec: IndexSpec
     orphan = F.raise_error(F.format_string("there are counts for doc_id %s, but no such document", "doc_id"))
     vectors = (
         entries.unionByName(described.select("doc_id", F.struct("*").alias("document")), allowMissingColumns=True)
+        .transform(gather)
         .groupBy("doc_id")
         .agg(
             F.any_value("document", True).alias("document"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexloom.functions.ranges import range_number
-from lexloom.index.build import with_attachment, write_table
+from lexloom.index.build import task_count, with_attachment, write_table
 from lexloom.index.inversion import vectors_from_counts
 from lexloom.index.store import StoredIndex
 from lexloom.operators.joins import Lookup
@@ -29,8 +29,13 @@ def add_direct_index(index: StoredIndex) -> StoredIndex:
         raise FileExistsError(f"the index in {index.folder} already has a direct index")
     if any(segment.stats.n_postings and "postings" not in segment.folders for segment in index.segments.values()):
         raise FileNotFoundError(f"the index in {index.folder} has no postings to transpose")
-    vectors = vectors_from_counts(index.table("documents"), index.table("postings"), replace(index.spec, meta=()))
-    written = write_table(index, "direct", vectors, index.stats_by_segment)
+
+    def by_id_range(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(task_count(index, "direct", index.stats), "doc_id")
+
+    spec = replace(index.spec, meta=())
+    vectors = vectors_from_counts(index.table("documents"), index.table("postings"), spec, by_id_range)
+    written = write_table(index, "direct", vectors, index.stats_by_segment, shuffle=False)
     return replace(index.with_table("direct", written), spec=replace(index.spec, direct=True)).commit()
 
 
