@@ -17,6 +17,7 @@ from tests.support import settings, sorted_rows
 COUNTING = [
     "index_articles",
     "search_result_pages",
+    "collection_stats",
 ]
 
 
