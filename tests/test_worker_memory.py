@@ -18,6 +18,7 @@ COUNTING = [
     "index_articles",
     "search_result_pages",
     "collection_stats",
+    "append_documents",
 ]
 
 
