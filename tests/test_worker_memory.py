@@ -19,6 +19,7 @@ COUNTING = [
     "search_result_pages",
     "collection_stats",
     "append_documents",
+    "consolidate_segments",
 ]
 
 
