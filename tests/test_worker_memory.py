@@ -20,6 +20,7 @@ COUNTING = [
     "collection_stats",
     "append_documents",
     "consolidate_segments",
+    "assign_term_ids",
 ]
 
 
